@@ -61,12 +61,16 @@ def join_latest_versions(df: DataFrame, keys: Sequence[str] = KEY,
     """Every row carrying its key's latest arrival time; ties and duplicates kept.
 
     The latest arrival per key is a partial aggregate (small), joined back with
-    a semi join; adaptive execution splits a key with very many copies.
+    a null-safe semi join; adaptive execution splits a key with very many copies.
     """
     group = (["rec_type"] if per_rec_type else []) + list(keys)
     clean = with_complete_key(df, keys)
-    latest = (clean.groupBy(*group).agg(F.max("arrival_tm").alias("arrival_tm")))
-    return clean.join(latest, [*group, "arrival_tm"], "left_semi")
+    latest = clean.groupBy(*group).agg(F.max("arrival_tm").alias("_latest"))
+    latest = latest.select(*[F.col(c).alias(f"_l_{c}") for c in group], "_latest")
+    cond = F.col("arrival_tm") == F.col("_latest")
+    for c in group:
+        cond = cond & clean[c].eqNullSafe(F.col(f"_l_{c}"))
+    return clean.join(latest, cond, "left_semi")
 
 
 def superseded_versions(df: DataFrame, keys: Sequence[str] = KEY,
