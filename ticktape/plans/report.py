@@ -26,17 +26,19 @@ from ticktape.session import run_dir
 from ticktape.sources.storage import write_report, write_report_dates
 from ticktape.sources.tables import read_quotes, read_trades
 
-# DuckDB reference for the full report over tables trades_eod and quotes_eod.
-QUOTE_REPORT_SQL = """
+def quote_report_sql(trades: str = "trades_eod", quotes: str = "quotes_eod") -> str:
+    """DuckDB reference for the full report over two table expressions holding
+    stored (uncorrected) trades and quotes."""
+    return f"""
 WITH t AS (
-  SELECT * FROM trades_eod
+  SELECT * FROM {trades}
   WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
     AND event_tm IS NOT NULL AND event_seq_nb IS NOT NULL AND arrival_tm IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
     ORDER BY arrival_tm DESC, trade_pr DESC NULLS LAST) = 1
 ), q AS (
-  SELECT * FROM quotes_eod
+  SELECT * FROM {quotes}
   WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
     AND event_tm IS NOT NULL AND event_seq_nb IS NOT NULL AND arrival_tm IS NOT NULL
   QUALIFY row_number() OVER (
@@ -58,8 +60,8 @@ WITH t AS (
                              ORDER BY event_tm DESC, event_seq_nb DESC) = 1
 ), cal AS (
   SELECT trade_dt, lag(trade_dt) OVER (ORDER BY trade_dt) AS prev_dt
-  FROM (SELECT trade_dt FROM trades_eod WHERE trade_dt IS NOT NULL
-        UNION SELECT trade_dt FROM quotes_eod WHERE trade_dt IS NOT NULL)
+  FROM (SELECT trade_dt FROM {trades} WHERE trade_dt IS NOT NULL
+        UNION SELECT trade_dt FROM {quotes} WHERE trade_dt IS NOT NULL)
 )
 SELECT q.trade_dt, q.symbol, q.event_tm, q.event_seq_nb, q.exchange,
        CAST(q.bid_pr AS DOUBLE) AS bid_pr, q.bid_size,
@@ -76,6 +78,16 @@ LEFT JOIN closes c
 """
 
 
+QUOTE_REPORT_SQL = quote_report_sql()
+
+# The daily run's default: the report rows of the two latest trading days.
+QUOTE_REPORT_FOR_DATES_SQL = f"""
+SELECT * FROM ({QUOTE_REPORT_SQL})
+WHERE trade_dt IN (SELECT trade_dt FROM (SELECT trade_dt FROM trades_eod UNION SELECT trade_dt FROM quotes_eod)
+                   WHERE trade_dt IS NOT NULL ORDER BY trade_dt DESC LIMIT 2)
+"""
+
+
 def corrected_trades(trades: DataFrame) -> DataFrame:
     return latest_versions(trades.select(*TRADE_COLUMNS))
 
