@@ -8,7 +8,9 @@ Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,73 +73,84 @@ def _all_present(cols: list[Column]) -> Column:
     return cond
 
 
-def classify(rec_type: Column, fields: dict[str, Column], is_trade: Column, is_quote: Column) -> dict[str, Column]:
-    """Event columns plus ``partition``: the record class, or B with every event column null."""
-    common = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "arrival_tm"]
-    trade_ok = is_trade & _all_present([fields[c] for c in common + ["trade_pr"]])
-    quote_ok = is_quote & _all_present([fields[c] for c in common + ["bid_pr", "bid_size", "ask_pr", "ask_size"]])
-    good = F.coalesce(trade_ok | quote_ok, F.lit(False))
-    out = {"trade_dt": fields["trade_dt"], "rec_type": rec_type}
+_COMMON = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "arrival_tm"]
+_QUOTE_ONLY = ["bid_pr", "bid_size", "ask_pr", "ask_size"]
+
+
+def _classify(fields: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """From typed fields (and ``_type``, ``_is_t``, ``_is_q``) to the landing columns.
+
+    Each step is its own projection, so the validity flag is computed once
+    per line rather than once per output column.
+    """
+    trade_ok = F.col("_is_t") & _all_present([F.col(c) for c in _COMMON + ["trade_pr"]])
+    quote_ok = F.col("_is_q") & _all_present([F.col(c) for c in _COMMON + _QUOTE_ONLY])
+    flagged = fields.select("*", F.coalesce(trade_ok | quote_ok, F.lit(False)).alias("_good"))
+    good = F.col("_good")
+    out = []
     for c in EVENT_COLUMNS:
-        if c in ("trade_dt", "rec_type"):
-            continue
-        value = fields[c]
+        value = F.col("_type") if c == "rec_type" else F.col(c)
         if c == "trade_pr":
-            value = F.when(is_trade, value)
-        elif c in ("bid_pr", "bid_size", "ask_pr", "ask_size"):
-            value = F.when(is_quote, value)
-        out[c] = value
-    typed = {c: F.when(good, v).alias(c) for c, v in out.items()}
-    typed["partition"] = F.when(good, rec_type).otherwise(F.lit(BAD)).alias("partition")
-    return typed
+            value = F.when(F.col("_is_t"), value)
+        elif c in _QUOTE_ONLY:
+            value = F.when(F.col("_is_q"), value)
+        out.append(F.when(good, value).alias(c))
+    out.append(F.when(good, F.col("_type")).otherwise(F.lit(BAD)).alias("partition"))
+    return flagged.select(*keep, *out)
 
 
-def csv_event_columns(line: Column) -> list[Column]:
-    """The 13 landing columns of a CSV line: split on commas, no quoting or trimming."""
-    parts = F.split(line, ",", -1)
-    n = F.size(parts)
+def parse_csv_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """CSV lines (column ``line``) to the 13 landing columns: split on commas,
+    no quoting or trimming; field 2 chooses the layout, later fields are ignored."""
+    parts = lines.select(*keep, F.split(F.col("line"), ",", -1).alias("_f"))
+    f = F.col("_f")
 
     def field(i: int) -> Column:
-        return F.get(parts, i)
-
-    rec_type = field(2)
-    is_trade = F.coalesce((rec_type == TRADE) & (n >= CSV_MIN_FIELDS[TRADE]), F.lit(False))
-    is_quote = F.coalesce((rec_type == QUOTE) & (n >= CSV_MIN_FIELDS[QUOTE]), F.lit(False))
-    fields = {
-        "trade_dt": parse_date(field(0)),
-        "arrival_tm": parse_timestamp(field(1)),
-        "symbol": field(3),
-        "event_tm": parse_timestamp(field(4)),
-        "event_seq_nb": parse_integer(field(5)),
-        "exchange": field(6),
-        "trade_pr": parse_price(field(7)),
-        "bid_pr": parse_price(field(7)),
-        "bid_size": parse_integer(field(8)),
-        "ask_pr": parse_price(field(9)),
-        "ask_size": parse_integer(field(10)),
-    }
-    typed = classify(rec_type, fields, is_trade, is_quote)
-    return [typed[c] for c in [*EVENT_COLUMNS, "partition"]]
-
-
-def json_event_columns(line: Column) -> list[Column]:
-    """The 13 landing columns of a JSON line: a strict object whose layout keys are all non-null."""
-    obj = F.when(line.rlike(JSON_OBJECT_PATTERN), F.from_json(line, JSON_SCHEMA, JSON_OPTIONS))
-    rec_type = obj["event_type"]
-    is_trade = F.coalesce(rec_type == TRADE, F.lit(False))
-    is_quote = F.coalesce(rec_type == QUOTE, F.lit(False))
-    fields = {
-        "trade_dt": parse_date(obj["trade_dt"]),
-        "arrival_tm": parse_timestamp(obj["file_tm"]),
-        "symbol": obj["symbol"],
-        "event_tm": parse_timestamp(obj["event_tm"]),
-        "event_seq_nb": obj["event_seq_nb"],
-        "exchange": obj["exchange"],
-        "trade_pr": obj["price"],
-        "bid_pr": obj["bid_pr"],
-        "bid_size": obj["bid_size"],
-        "ask_pr": obj["ask_pr"],
-        "ask_size": obj["ask_size"],
-    }
-    typed = classify(rec_type, fields, is_trade, is_quote)
-    return [typed[c] for c in [*EVENT_COLUMNS, "partition"]]
+        return F.get(f, i)
+
+    n = F.size(f)
+    fields = parts.select(
+        *keep,
+        field(2).alias("_type"),
+        F.coalesce((field(2) == TRADE) & (n >= CSV_MIN_FIELDS[TRADE]), F.lit(False)).alias("_is_t"),
+        F.coalesce((field(2) == QUOTE) & (n >= CSV_MIN_FIELDS[QUOTE]), F.lit(False)).alias("_is_q"),
+        parse_date(field(0)).alias("trade_dt"),
+        parse_timestamp(field(1)).alias("arrival_tm"),
+        field(3).alias("symbol"),
+        parse_timestamp(field(4)).alias("event_tm"),
+        parse_integer(field(5)).alias("event_seq_nb"),
+        field(6).alias("exchange"),
+        parse_price(field(7)).alias("trade_pr"),
+        parse_price(field(7)).alias("bid_pr"),
+        parse_integer(field(8)).alias("bid_size"),
+        parse_price(field(9)).alias("ask_pr"),
+        parse_integer(field(10)).alias("ask_size"),
+    )
+    return _classify(fields, keep)
+
+
+def parse_json_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """JSON lines (column ``line``) to the 13 landing columns: a strict object
+    whose layout keys are all present and non-null; extra keys are ignored."""
+    line = F.col("line")
+    objs = lines.select(*keep, F.when(line.rlike(JSON_OBJECT_PATTERN),
+                                      F.from_json(line, JSON_SCHEMA, JSON_OPTIONS)).alias("_j"))
+    j = F.col("_j")
+    fields = objs.select(
+        *keep,
+        j["event_type"].alias("_type"),
+        F.coalesce(j["event_type"] == TRADE, F.lit(False)).alias("_is_t"),
+        F.coalesce(j["event_type"] == QUOTE, F.lit(False)).alias("_is_q"),
+        parse_date(j["trade_dt"]).alias("trade_dt"),
+        parse_timestamp(j["file_tm"]).alias("arrival_tm"),
+        j["symbol"].alias("symbol"),
+        parse_timestamp(j["event_tm"]).alias("event_tm"),
+        j["event_seq_nb"].alias("event_seq_nb"),
+        j["exchange"].alias("exchange"),
+        j["price"].alias("trade_pr"),
+        j["bid_pr"].alias("bid_pr"),
+        j["bid_size"].alias("bid_size"),
+        j["ask_pr"].alias("ask_pr"),
+        j["ask_size"].alias("ask_size"),
+    )
+    return _classify(fields, keep)

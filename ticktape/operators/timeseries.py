@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 
 from ticktape.schema import KEY
 
-# Width of the time buckets a symbol-day is split into.
-DEFAULT_BUCKET = "1 minute"
+# Width of the time buckets a symbol-day is split into. A bucket is the unit of
+# work of a task, so it bounds what one busy symbol can put into one task; lower
+# it (e.g. to "1 minute") when a symbol trades millions of times a day.
+DEFAULT_BUCKET = "15 minutes"
 
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
@@ -104,17 +106,21 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
     ids = list(ids)
     rest = [c for c in df.columns if c not in ids]
     vtype = df.schema[value].dataType
-    base = df.withColumn("_t", epoch_micros(ts))
-    upper = base.select(*ids, *rest, "_t", F.lit(1).alias("_kind"),
-                        F.col(value).alias("_v"), F.lit(True).alias("_upper"))
-    lower = base.select(*ids, *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in rest],
-                        (F.col("_t") - F.lit(w_us)).alias("_t"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast(vtype).alias("_v"), F.lit(False).alias("_upper"))
-    points = running_totals(upper.unionByName(lower), by, ["_t", "_kind"], "_v", b_us)
+    # Each row yields two points in one pass: itself (adding its value) and a
+    # probe at ts - window (adding nothing) where the frame's lower edge is read.
+    edge = F.explode(F.array(
+        F.struct(F.lit(1).alias("_kind"), F.col("_t").alias("_pt"), F.col(value).alias("_v"),
+                 F.lit(True).alias("_upper")),
+        F.struct(F.lit(0).alias("_kind"), (F.col("_t") - F.lit(w_us)).alias("_pt"),
+                 F.lit(None).cast(vtype).alias("_v"), F.lit(False).alias("_upper"))))
+    points = (df.withColumn("_t", epoch_micros(ts))
+                .select(*ids, *rest, edge.alias("_e"))
+                .select(*ids, *rest, F.col("_e._pt").alias("_t"), "_e._kind", "_e._v", "_e._upper"))
+    points = running_totals(points, by, ["_t", "_kind"], "_v", b_us)
     signed_sum = F.when(F.col("_upper"), F.col("_sum")).otherwise(-F.col("_sum"))
     signed_cnt = F.when(F.col("_upper"), F.col("_cnt")).otherwise(-F.col("_cnt"))
     frames = points.groupBy(*ids).agg(
-        *[F.max(c).alias(c) for c in rest],
+        *[F.max(F.when(F.col("_upper"), F.col(c))).alias(c) for c in rest],
         F.sum(signed_sum).alias("_fs"), F.sum(signed_cnt).alias("_fc"))
     return (frames.withColumn(out, F.try_divide(F.col("_fs").cast("double"), F.col("_fc").cast("double")))
                   .select(*df.columns, out))

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.functions.parsing import csv_event_columns, json_event_columns
+from ticktape.functions.parsing import parse_csv_lines, parse_json_lines
 from ticktape.schema import BAD, EVENT_COLUMNS, QUOTE, TRADE
 from ticktape.session import run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
@@ -25,12 +25,12 @@ LANDING_COLUMNS = [*EVENT_COLUMNS, "partition"]
 
 def ingest_csv(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """CSV feed lines to landing rows; ``keep`` carries line columns along."""
-    return lines.select(*keep, *csv_event_columns(F.col("line")))
+    return parse_csv_lines(lines, keep)
 
 
 def ingest_json(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """JSON feed lines to landing rows; ``keep`` carries line columns along."""
-    return lines.select(*keep, *json_event_columns(F.col("line")))
+    return parse_json_lines(lines, keep)
 
 
 def union_feeds(*events: DataFrame) -> DataFrame:
@@ -83,10 +83,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def ingest_feeds(spark: SparkSession, root: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:
     """Parse both feed tables of ``root`` into a fresh landing table and read it back."""
-    out = run_dir(spark, "ingest")
-    landing, bad = f"{out}/landing", f"{out}/quarantine"
-    job_ingest(read_feed_lines(spark, root, CSV, dates), read_feed_lines(spark, root, JSON, dates),
-               landing, bad)
+    landing = f"{run_dir(spark, 'ingest')}/landing"
+    job_ingest(read_feed_lines(spark, root, CSV, dates), read_feed_lines(spark, root, JSON, dates), landing)
     return spark.read.parquet(landing).select(*LANDING_COLUMNS)
 
 

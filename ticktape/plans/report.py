@@ -133,9 +133,12 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
         present, needed = dates_with_prior(calendar, dates)
         trades = trades.where(F.col("trade_dt").isin(needed))
         quotes = quotes.where(F.col("trade_dt").isin(present))
+    # The corrected quotes and the trades with their averages are each read by
+    # several steps; checkpointing them to the shared folder computes them once
+    # and cuts the lineage there.
     q = corrected_quotes(quotes).select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
-                                        "bid_pr", "bid_size", "ask_pr", "ask_size")
-    ma = moving_averages(trades, window, bucket)
+                                        "bid_pr", "bid_size", "ask_pr", "ask_size").checkpoint()
+    ma = moving_averages(corrected_trades(trades).checkpoint(), window, bucket, corrected=True).checkpoint()
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
     matched = asof_match(q, same_day, payload=["trade_pr", "mov_avg_pr"],
