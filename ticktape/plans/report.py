@@ -22,7 +22,7 @@ from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
 from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, trailing_mean
 from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, TRADE_COLUMNS
-from ticktape.session import run_dir
+from ticktape.session import materialize, run_dir
 from ticktape.sources.storage import write_report, write_report_dates
 from ticktape.sources.tables import read_quotes, read_trades
 
@@ -99,7 +99,7 @@ def corrected_quotes(quotes: DataFrame) -> DataFrame:
 def moving_averages(trades: DataFrame, window="30 minutes", bucket=DEFAULT_BUCKET,
                     corrected: bool = False) -> DataFrame:
     """Corrected trades with ``mov_avg_pr``; prices as double."""
-    t = trades if corrected else corrected_trades(trades)
+    t = trades if corrected else materialize(corrected_trades(trades), "trades")
     ma = trailing_mean(t.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr"),
                        window, bucket=bucket)
     return ma.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
@@ -133,12 +133,11 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
         present, needed = dates_with_prior(calendar, dates)
         trades = trades.where(F.col("trade_dt").isin(needed))
         quotes = quotes.where(F.col("trade_dt").isin(present))
-    # The corrected quotes and the trades with their averages are each read by
-    # several steps; checkpointing them to the shared folder computes them once
-    # and cuts the lineage there.
-    q = corrected_quotes(quotes).select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
-                                        "bid_pr", "bid_size", "ask_pr", "ask_size").checkpoint()
-    ma = moving_averages(corrected_trades(trades).checkpoint(), window, bucket, corrected=True).checkpoint()
+    # The corrected quotes and trades, and the trades with their averages, are
+    # each read by several steps: they are written once to the shared folder.
+    q = materialize(corrected_quotes(quotes).select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
+                                                    "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes")
+    ma = materialize(moving_averages(trades, window, bucket), "moving_avg")
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
     matched = asof_match(q, same_day, payload=["trade_pr", "mov_avg_pr"],

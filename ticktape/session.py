@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins at run time
 # (a small side becomes a broadcast, a skewed partition is split) and coalesces
@@ -50,3 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/ticktape/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared area and read it back.
+
+    Used where a result feeds several later steps: it is computed once, and
+    the lineage is cut, so a lost executor only costs a re-read of these files.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, f"stage/{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
