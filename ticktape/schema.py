@@ -70,3 +70,8 @@ MOVING_AVG_COLUMNS = [
 TRADE = "T"
 QUOTE = "Q"
 BAD = "B"
+
+TRADE_SCHEMA = T.StructType([
+    T.StructField("rec_type", T.StringType()),
+    *[f for f in EVENT_SCHEMA.fields if f.name in TRADE_COLUMNS and f.name != "rec_type"],
+])
