@@ -1,0 +1,54 @@
+"""Row selections and projections of event tables."""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticktape.schema import EVENT_COLUMNS, LANDING_SCHEMA, QUOTE_COLUMNS, TRADE_COLUMNS
+
+
+def project_trades(events: DataFrame) -> DataFrame:
+    """The 8 trade columns of an event table."""
+    return events.select(*TRADE_COLUMNS)
+
+
+def project_quotes(events: DataFrame) -> DataFrame:
+    """The 11 quote columns of an event table."""
+    return events.select(*QUOTE_COLUMNS)
+
+
+def conform_common_event(df: DataFrame) -> DataFrame:
+    """Give any event rows the landing schema: typed columns in order, missing ones null."""
+    cols = []
+    for f in LANDING_SCHEMA.fields:
+        c = F.col(f.name) if f.name in df.columns else F.lit(None)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def filter_trade_date(df: DataFrame, trade_dt: _dt.date) -> DataFrame:
+    """Rows of one trade date; on a date-partitioned table only that folder is read."""
+    return df.where(F.col("trade_dt") == F.lit(trade_dt))
+
+
+def filter_symbol(df: DataFrame, symbol: str) -> DataFrame:
+    """Rows of one symbol, compared exactly."""
+    return df.where(F.col("symbol") == F.lit(symbol))
+
+
+def lookup_record(df: DataFrame, trade_dt: _dt.date, symbol: str, event_seq_nb: int) -> DataFrame:
+    """Every row, all versions, of the records with this date, symbol and sequence number."""
+    return df.where((F.col("trade_dt") == F.lit(trade_dt)) & (F.col("symbol") == F.lit(symbol))
+                    & (F.col("event_seq_nb") == F.lit(event_seq_nb)))
+
+
+def sort_records(df: DataFrame) -> DataFrame:
+    """Rows ordered by date, symbol and sequence number, then exchange and time (a range-partitioned sort)."""
+    return df.orderBy("trade_dt", "symbol", "event_seq_nb", "exchange", "event_tm")
+
+
+def event_columns(df: DataFrame) -> DataFrame:
+    return df.select(*EVENT_COLUMNS)

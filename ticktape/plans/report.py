@@ -119,6 +119,75 @@ def dates_with_prior(calendar: DataFrame, dates: Iterable[_dt.date]) -> tuple[li
     return present, needed
 
 
+def prior_day_moving_avg(trades: DataFrame, trade_dt: _dt.date, window="30 minutes",
+                         bucket=DEFAULT_BUCKET) -> DataFrame:
+    """The moving averages of one (prior) trading day, as ``last_pr``."""
+    day = trades.where(F.col("trade_dt") == F.lit(trade_dt))
+    return moving_averages(day, window, bucket).withColumnRenamed("mov_avg_pr", "last_pr")
+
+
+def align_timeline(quotes: DataFrame, trades_with_avg: DataFrame) -> DataFrame:
+    """Quotes and trades padded to one 12-column shape, trades tagged ``T``."""
+    cols = ["trade_dt", "rec_type", "symbol", "event_tm", "event_seq_nb", "exchange",
+            "bid_pr", "bid_size", "ask_pr", "ask_size", "trade_pr", "mov_avg_pr"]
+    q = quotes.withColumn("rec_type", F.lit("Q"))
+    t = trades_with_avg.withColumn("rec_type", F.lit("T"))
+    return q.unionByName(t, allowMissingColumns=True).select(*cols)
+
+
+def union_timeline(quotes: DataFrame, trades_with_avg: DataFrame, corrected: bool = True) -> DataFrame:
+    """The aligned timeline; duplicates are only possible (and dropped) when inputs are uncorrected."""
+    timeline = align_timeline(quotes, trades_with_avg)
+    return timeline if corrected else timeline.distinct()
+
+
+def carry_last_trade(timeline: DataFrame, direction: str = "backward", bucket=DEFAULT_BUCKET) -> DataFrame:
+    """Timeline rows with ``last_trade_pr`` and ``last_mov_avg_pr`` carried from the
+    latest trade at or before each row of the same day and symbol (or the next
+    one, ``direction='forward'``); trade rows come back unchanged."""
+    trades = timeline.where(F.col("rec_type") == "T").select(
+        "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
+        F.col("trade_pr").cast("double").alias("trade_pr"), "mov_avg_pr")
+    rows = timeline.where(F.col("rec_type") != "T")
+    matched = asof_match(rows, trades, payload=["trade_pr", "mov_avg_pr"],
+                         names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, bucket=bucket)
+    rest = timeline.where(F.col("rec_type") == "T").select(
+        "*", F.lit(None).cast("double").alias("last_trade_pr"), F.lit(None).cast("double").alias("last_mov_avg_pr"))
+    return matched.unionByName(rest)
+
+
+def filter_quote_rows(timeline: DataFrame) -> DataFrame:
+    """The quote rows of a filled timeline, in the report's leading columns."""
+    return timeline.where(F.col("rec_type") == "Q").select(
+        "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
+        "bid_pr", "bid_size", "ask_pr", "ask_size", "last_trade_pr", "last_mov_avg_pr")
+
+
+def join_prior_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Quotes with ``close_pr`` of their symbol and exchange on the prior trading day.
+
+    A left equi-join on (trade_dt, symbol, exchange). Closes hold one row per
+    symbol, exchange and day; adaptive execution broadcasts them when their
+    measured size is small and otherwise shuffles both sides, splitting the
+    partition of a very busy symbol.
+    """
+    return quotes.join(closes.select("trade_dt", "symbol", "exchange", "close_pr"),
+                       ["trade_dt", "symbol", "exchange"], "left")
+
+
+def price_movement(quotes_with_close: DataFrame) -> DataFrame:
+    """Report columns: prices as double, and bid/ask minus the prior close (null without one)."""
+    bid = F.col("bid_pr").cast("double")
+    ask = F.col("ask_pr").cast("double")
+    return quotes_with_close.select(
+        "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
+        bid.alias("bid_pr"), "bid_size", ask.alias("ask_pr"), "ask_size",
+        "last_trade_pr", "last_mov_avg_pr",
+        (bid - F.col("close_pr")).alias("bid_pr_mv"),
+        (ask - F.col("close_pr")).alias("ask_pr_mv"),
+    ).select(*REPORT_COLUMNS)
+
+
 def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes",
                        measure: str = "moving_avg", direction: str = "backward",
                        dates: Iterable[_dt.date] | None = None,
@@ -142,16 +211,7 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
     matched = asof_match(q, same_day, payload=["trade_pr", "mov_avg_pr"],
                          names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, bucket=bucket)
-    joined = matched.join(closes, ["trade_dt", "symbol", "exchange"], "left")
-    bid = F.col("bid_pr").cast("double")
-    ask = F.col("ask_pr").cast("double")
-    return joined.select(
-        "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
-        bid.alias("bid_pr"), "bid_size", ask.alias("ask_pr"), "ask_size",
-        "last_trade_pr", "last_mov_avg_pr",
-        (bid - F.col("close_pr")).alias("bid_pr_mv"),
-        (ask - F.col("close_pr")).alias("ask_pr_mv"),
-    ).select(*REPORT_COLUMNS)
+    return price_movement(join_prior_close(matched, closes))
 
 
 def quote_report(spark: SparkSession, root: str) -> DataFrame:
