@@ -66,27 +66,46 @@ def _bucket(t: str, bucket_us: int) -> Column:
     return F.floor(F.col(t) / F.lit(bucket_us)).cast("long")
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str,
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str],
                    bucket_us: int, t: str = "_t") -> DataFrame:
-    """Adds ``_sum`` and ``_cnt``: sum and count of ``value`` over all rows of the
-    same ``by`` group ordered at or before each row by ``order`` (peers included).
+    """Adds ``_sum_<v>`` for each of ``values`` and ``_cnt``: sums and the count of
+    non-null ``values[0]`` over all rows of the same ``by`` group ordered at or
+    before each row by ``order`` (peers included).
 
     ``order`` must start with the bigint time column ``t``. Null values add
-    nothing, so rows with a null ``value`` act as probes.
+    nothing, so rows with null values act as probes.
     """
     base = df.withColumn("_b", _bucket(t, bucket_us))
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    within = (base.withColumn("_in_s", F.sum(value).over(w_in))
-                  .withColumn("_in_c", F.count(value).over(w_in)))
-    totals = base.groupBy(*by, "_b").agg(F.sum(value).alias("_bs"), F.count(value).alias("_bc"))
+    within = base.select("*", *[F.sum(v).over(w_in).alias(f"_in_{v}") for v in values],
+                         F.count(values[0]).over(w_in).alias("_in_cnt"))
+    totals = base.groupBy(*by, "_b").agg(*[F.sum(v).alias(f"_bs_{v}") for v in values],
+                                         F.count(values[0]).alias("_bs_cnt"))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_b", F.sum("_bs").over(w_b).alias("_os"),
-                            F.sum("_bc").over(w_b).alias("_oc"))
+    offsets = totals.select(*by, "_b", *[F.sum(f"_bs_{v}").over(w_b).alias(f"_os_{v}") for v in values],
+                            F.sum("_bs_cnt").over(w_b).alias("_os_cnt"))
     out = within.join(offsets, [*by, "_b"])
-    return (out.withColumn("_sum", F.coalesce(F.col("_os"), F.lit(0)) + F.coalesce(F.col("_in_s"), F.lit(0)))
-               .withColumn("_cnt", F.coalesce(F.col("_oc"), F.lit(0)) + F.col("_in_c"))
-               .drop("_b", "_in_s", "_in_c", "_os", "_oc"))
+    sums = {f"_sum_{v}": F.coalesce(F.col(f"_os_{v}"), F.lit(0)) + F.coalesce(F.col(f"_in_{v}"), F.lit(0))
+            for v in values}
+    sums["_cnt"] = F.coalesce(F.col("_os_cnt"), F.lit(0)) + F.col("_in_cnt")
+    drop = ["_b", "_in_cnt", "_os_cnt"] + [f"_{k}_{v}" for v in values for k in ("in", "os")]
+    return out.withColumns(sums).drop(*drop)
+
+
+# Decimal values are summed exactly as two longs: the high and low 30 bits of
+# their unscaled value. Each half of a sum of n values stays below n * 2**30.
+_HALF_BITS = 30
+
+
+def _split_decimal(c: Column, scale: int) -> tuple[Column, Column]:
+    unscaled = (c * F.lit(10 ** scale)).cast("long")
+    return F.shiftright(unscaled, _HALF_BITS), unscaled.bitwiseAND(F.lit((1 << _HALF_BITS) - 1))
+
+
+def _join_decimal(hi: Column, lo: Column, scale: int) -> Column:
+    unscaled = hi.cast("decimal(38,0)") * F.lit(1 << _HALF_BITS) + lo.cast("decimal(38,0)")
+    return unscaled * F.lit(10 ** -scale).cast(f"decimal({scale + 1},{scale})") if scale else unscaled
 
 
 def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes",
@@ -98,7 +117,8 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
 
     The frame sum is the running sum up to the row minus the running sum
     strictly before ``ts - window``; the latter is read at a probe row placed at
-    ``ts - window``. ``ids`` must identify rows uniquely.
+    ``ts - window``. ``ids`` must identify rows uniquely. Decimal values are
+    summed exactly; the mean is the exact frame sum as double over the count.
     """
     w_us = duration_micros(window)
     b_us = duration_micros(bucket)
@@ -106,23 +126,34 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
     ids = list(ids)
     rest = [c for c in df.columns if c not in ids]
     vtype = df.schema[value].dataType
+    exact = isinstance(vtype, T.DecimalType) and vtype.precision <= 18
+    if exact:
+        hi, lo = _split_decimal(F.col(value), vtype.scale)
+        parts = {"_vh": hi, "_vl": lo}
+    else:
+        parts = {"_v": F.col(value)}
     # Each row yields two points in one pass: itself (adding its value) and a
     # probe at ts - window (adding nothing) where the frame's lower edge is read.
     edge = F.explode(F.array(
-        F.struct(F.lit(1).alias("_kind"), F.col("_t").alias("_pt"), F.col(value).alias("_v"),
-                 F.lit(True).alias("_upper")),
-        F.struct(F.lit(0).alias("_kind"), (F.col("_t") - F.lit(w_us)).alias("_pt"),
-                 F.lit(None).cast(vtype).alias("_v"), F.lit(False).alias("_upper"))))
+        F.struct(F.lit(1).alias("_kind"), F.col("_t").alias("_pt"), F.lit(True).alias("_upper"),
+                 *[p.alias(n) for n, p in parts.items()]),
+        F.struct(F.lit(0).alias("_kind"), (F.col("_t") - F.lit(w_us)).alias("_pt"), F.lit(False).alias("_upper"),
+                 *[F.lit(None).cast(T.LongType() if exact else vtype).alias(n) for n in parts])))
     points = (df.withColumn("_t", epoch_micros(ts))
                 .select(*ids, *rest, edge.alias("_e"))
-                .select(*ids, *rest, F.col("_e._pt").alias("_t"), "_e._kind", "_e._v", "_e._upper"))
-    points = running_totals(points, by, ["_t", "_kind"], "_v", b_us)
-    signed_sum = F.when(F.col("_upper"), F.col("_sum")).otherwise(-F.col("_sum"))
-    signed_cnt = F.when(F.col("_upper"), F.col("_cnt")).otherwise(-F.col("_cnt"))
+                .select(*ids, *rest, F.col("_e._pt").alias("_t"), "_e._kind", "_e._upper",
+                        *[f"_e.{n}" for n in parts]))
+    points = running_totals(points, by, ["_t", "_kind"], list(parts), b_us)
+
+    def signed(c: str) -> Column:
+        return F.when(F.col("_upper"), F.col(c)).otherwise(-F.col(c))
+
     frames = points.groupBy(*ids).agg(
         *[F.max(F.when(F.col("_upper"), F.col(c))).alias(c) for c in rest],
-        F.sum(signed_sum).alias("_fs"), F.sum(signed_cnt).alias("_fc"))
-    return (frames.withColumn(out, F.try_divide(F.col("_fs").cast("double"), F.col("_fc").cast("double")))
+        *[F.sum(signed(f"_sum_{n}")).alias(f"_f{n}") for n in parts],
+        F.sum(signed("_cnt")).alias("_fc"))
+    total = (_join_decimal(F.col("_f_vh"), F.col("_f_vl"), vtype.scale) if exact else F.col("_f_v"))
+    return (frames.withColumn(out, F.try_divide(total.cast("double"), F.col("_fc").cast("double")))
                   .select(*df.columns, out))
 
 
@@ -145,25 +176,29 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     b_us = duration_micros(bucket)
     by = list(by)
     names = list(names or payload)
+    tie_keys = [f"_k{i}" for i in range(len(ties))]
     rows = right.select(*by, epoch_micros(ts).alias("_t"), F.lit(0).alias("_kind"),
+                        *[F.col(c).alias(k) for c, k in zip(ties, tie_keys)],
                         F.struct(epoch_micros(ts).alias("t"), *ties, *payload).alias("_m"))
     probes = left.select(*by, epoch_micros(ts).alias("_t"), F.lit(1).alias("_kind"),
-                         F.struct(*left.columns).alias("_row"))
+                         *[c for c in left.columns if c not in by])
     both = rows.unionByName(probes, allowMissingColumns=True).withColumn("_b", _bucket("_t", b_us))
-    if direction == "backward":
-        pick, order, border = F.max, [F.col("_t").asc(), F.col("_kind").asc()], F.col("_b").asc()
-    else:
-        pick, order, border = F.min, [F.col("_t").desc(), F.col("_kind").asc()], F.col("_b").desc()
+    back = direction == "backward"
+    # Within a bucket, rows run in match order (trades before quotes at equal
+    # times); a quote takes the last trade seen.
+    order = [F.col("_t").asc() if back else F.col("_t").desc(), F.col("_kind").asc(),
+             *[F.col(k).asc() if back else F.col(k).desc() for k in tie_keys]]
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    hits = both.withColumn("_hit", pick("_m").over(w_in)).where(F.col("_kind") == 1)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hits = both.withColumn("_hit", F.last("_m", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
+    # Across buckets, each bucket's best trade is carried to the buckets after it.
+    pick = F.max if back else F.min
     per_bucket = both.groupBy(*by, "_b").agg(pick("_m").alias("_bm"))
-    w_b = Window.partitionBy(*by).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    w_b = (Window.partitionBy(*by).orderBy(F.col("_b").asc() if back else F.col("_b").desc())
+           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*by, "_b", pick("_bm").over(w_b).alias("_carry"))
-    matched = (hits.join(carry, [*by, "_b"])
-                   .select("_row", F.coalesce("_hit", "_carry").alias("_match")))
-    return matched.select(*[F.col(f"_row.{c}").alias(c) for c in left.columns],
-                          *[F.col(f"_match.{p}").alias(n) for p, n in zip(payload, names)])
+    matched = hits.join(carry, [*by, "_b"]).withColumn("_match", F.coalesce("_hit", "_carry"))
+    return matched.select(*left.columns, *[F.col(f"_match.{p}").alias(n) for p, n in zip(payload, names)])
 
 
 def last_by(df: DataFrame, by: Sequence[str], order: Sequence[str], values: dict[str, Column]) -> DataFrame:
