@@ -28,7 +28,7 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf, query, sql):
+def test_matches_duckdb_statement(spark, sf, query, sql):
     assert_same_rows(rows_of(query(spark, sf)), duck_rows(duck(sf), sql))
 
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the analytics queries, over tables trades_eod,
+"""DuckDB statements of the expected results of the analytics queries, over tables trades_eod,
 quotes_eod and landing_events."""
 
 _KEY = "trade_dt, symbol, exchange, event_tm, event_seq_nb"

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the end-of-day queries, over tables landing_events,
+"""DuckDB statements of the expected results of the end-of-day queries, over tables landing_events,
 trades_eod and quotes_eod."""
 
 _KEY = "trade_dt, symbol, exchange, event_tm, event_seq_nb"

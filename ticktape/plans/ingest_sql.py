@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the ingest queries, over tables csv_feed and json_feed.
+"""DuckDB statements of the expected results of the ingest queries, over tables csv_feed and json_feed.
 
 It parses lines with DuckDB's own list, JSON and cast functions, sharing no
 code with the Spark expressions.

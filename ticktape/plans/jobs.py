@@ -26,7 +26,7 @@ from ticktape.sources.tables import read_landing, read_quotes, read_trades
 _T_COLS = "trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr"
 _Q_COLS = "trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, bid_pr, bid_size, ask_pr, ask_size"
 
-# DuckDB reference: the report over stored rows merged with the good feed lines.
+# DuckDB statement of the expected result: the report over stored rows merged with the good feed lines.
 END_TO_END_REPORT_SQL = quote_report_sql(
     trades=f"""(SELECT {_T_COLS} FROM trades_eod UNION ALL
                SELECT {_T_COLS} FROM ({PARSED_FEEDS_SQL}) WHERE partition = 'T')""",
@@ -42,7 +42,7 @@ _MERGED_Q = f"""(SELECT {_Q_COLS} FROM quotes_eod UNION ALL
       AND symbol IS NOT NULL AND exchange IS NOT NULL AND event_tm IS NOT NULL
       AND event_seq_nb IS NOT NULL AND arrival_tm IS NOT NULL)"""
 
-# DuckDB reference: the report over merged tables, restricted to the corrected
+# DuckDB statement of the expected result: the report over merged tables, restricted to the corrected
 # dates and the trading day after each.
 REFRESH_REPORT_AFTER_CORRECTIONS_SQL = f"""
 WITH touched AS (

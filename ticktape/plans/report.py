@@ -27,7 +27,7 @@ from ticktape.sources.storage import write_report, write_report_dates
 from ticktape.sources.tables import read_quotes, read_trades
 
 def quote_report_sql(trades: str = "trades_eod", quotes: str = "quotes_eod") -> str:
-    """DuckDB reference for the full report over two table expressions holding
+    """DuckDB statement of the full report over two table expressions holding
     stored (uncorrected) trades and quotes."""
     return f"""
 WITH t AS (

@@ -35,14 +35,14 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# DuckDB reference for the latest quote per symbol and exchange, over quotes_eod.
+# DuckDB statement of the latest quote per symbol and exchange, over quotes_eod.
 LATEST_QUOTE_SQL = """
 SELECT symbol, exchange, trade_dt, event_tm, event_seq_nb, bid_pr, bid_size, ask_pr, ask_size
 FROM quotes_eod WHERE event_tm IS NOT NULL AND event_seq_nb IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, exchange ORDER BY event_tm DESC, event_seq_nb DESC) = 1
 """
 
-# DuckDB reference for the streamed landing table: every feed line with its id.
+# DuckDB statement of the streamed landing table: every feed line with its id.
 STREAM_INGEST_FEEDS_SQL = f"""
 SELECT line_id, trade_dt, rec_type, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
        trade_pr, bid_pr, bid_size, ask_pr, ask_size, partition
