@@ -4,7 +4,7 @@ from ticktape.sources.tables import read_quotes, read_trades
 from .conftest import assert_same_rows, duck, duck_rows, rows_of
 
 
-def test_quote_report_matches_reference_sql(spark, sf):
+def test_quote_report_matches_duckdb_statement(spark, sf):
     got = rows_of(quote_report(spark, sf))
     want = duck_rows(duck(sf), QUOTE_REPORT_SQL)
     assert_same_rows(got, want)
