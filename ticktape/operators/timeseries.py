@@ -25,9 +25,12 @@ from pyspark.sql import types as T
 from ticktape.schema import KEY
 
 # Width of the time buckets a symbol-day is split into. A bucket is the unit of
-# work of a task, so it bounds what one busy symbol can put into one task; lower
-# it (e.g. to "1 minute") when a symbol trades millions of times a day.
-DEFAULT_BUCKET = "15 minutes"
+# work of a task, so it bounds what one busy symbol can put into one task.
+# "auto" sizes it from the data so that the busiest group's buckets hold about
+# BUCKET_TARGET_ROWS rows each; a duration such as "1 minute" fixes it.
+DEFAULT_BUCKET = "auto"
+BUCKET_TARGET_ROWS = 1 << 20
+_MIN_BUCKET_US = 1_000
 
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
@@ -56,6 +59,33 @@ def duration_micros(value: str | int | _dt.timedelta) -> int:
     return micros
 
 
+def auto_bucket_micros(frames: Sequence[DataFrame], by: Sequence[str], ts: str = "event_tm",
+                       weight: int = 1, target_rows: int = BUCKET_TARGET_ROWS) -> int:
+    """A bucket width that splits the busiest ``by`` group into buckets of about
+    ``target_rows`` rows (``weight`` rows per input row).
+
+    One partial aggregate over the grouping and time columns; a single row
+    (the busiest group's size and time span) reaches the driver.
+    """
+    rows = None
+    for f in frames:
+        part = f.select(*by, epoch_micros(ts).alias("_t"))
+        rows = part if rows is None else rows.unionByName(part)
+    top = (rows.groupBy(*by)
+               .agg(F.count(F.lit(1)).alias("n"), (F.max("_t") - F.min("_t")).alias("span"))
+               .orderBy(F.col("n").desc()).limit(1).collect())
+    if not top or top[0].n * weight <= target_rows:
+        return _UNIT_MICROS["day"]
+    pieces = -(-top[0].n * weight // target_rows)
+    return max(_MIN_BUCKET_US, (top[0].span or 0) // pieces + 1)
+
+
+def _bucket_micros(bucket, frames: Sequence[DataFrame], by: Sequence[str], ts: str, weight: int = 1) -> int:
+    if isinstance(bucket, str) and bucket == "auto":
+        return auto_bucket_micros(frames, by, ts, weight)
+    return duration_micros(bucket)
+
+
 def epoch_micros(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, as bigint."""
     c = F.col(col) if isinstance(col, str) else col
@@ -121,8 +151,8 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
     summed exactly; the mean is the exact frame sum as double over the count.
     """
     w_us = duration_micros(window)
-    b_us = duration_micros(bucket)
     by = list(by)
+    b_us = _bucket_micros(bucket, [df], by, ts, weight=2)
     ids = list(ids)
     rest = [c for c in df.columns if c not in ids]
     vtype = df.schema[value].dataType
@@ -173,8 +203,8 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
-    b_us = duration_micros(bucket)
     by = list(by)
+    b_us = _bucket_micros(bucket, [left.select(*by, ts), right.select(*by, ts)], by, ts)
     names = list(names or payload)
     tie_keys = [f"_k{i}" for i in range(len(ties))]
     rows = right.select(*by, epoch_micros(ts).alias("_t"), F.lit(0).alias("_kind"),
