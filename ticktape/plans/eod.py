@@ -20,7 +20,7 @@ from ticktape.operators.corrections import (join_latest_versions, latest_version
 from ticktape.operators.quality import (correction_counts, duplicate_or_incomplete_keys,
                                         require_unique_keys)
 from ticktape.schema import EVENT_COLUMNS, KEY, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS
-from ticktape.session import run_dir
+from ticktape.session import materialize, run_dir
 from ticktape.sources.storage import write_date_partitions, write_eod_partitions
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
 
@@ -90,8 +90,8 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame,
 
     Only the trade dates receiving rows are read, checked for one row per key,
     merged (latest arrival, then greatest prices and sizes) and rewritten.
-    The merged rows are checkpointed to the shared folder first, so the
-    rewrite never depends on the files it replaces. Returns the dates rewritten.
+    The merged rows are written to the shared folder first, so the rewrite
+    never depends on the files it replaces. Returns the dates rewritten.
     """
     cols = TABLE_COLUMNS[rec_class]
     dates = sorted(r.trade_dt for r in incoming.select("trade_dt").distinct().collect())
@@ -100,7 +100,7 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame,
     stored = spark.read.parquet(table_path).where(F.col("trade_dt").isin(dates)).select(*cols)
     require_unique_keys(stored, table_path, REQUIRED[rec_class])
     merged = latest_versions(stored.unionByName(incoming.select(*cols)))
-    write_date_partitions(merged.checkpoint(eager=True), table_path)
+    write_date_partitions(materialize(merged, "merge"), table_path)
     return dates
 
 
