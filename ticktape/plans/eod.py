@@ -56,11 +56,21 @@ def job_eod_load(landing: DataFrame, trades_path: str, quotes_path: str,
     ``dates`` (default: all present) are the trade dates loaded; each is
     replaced as a whole, and one with no rows is emptied.
     """
-    if dates is not None:
-        dates = sorted(set(dates))
-        landing = landing.where(F.col("trade_dt").isin(dates))
-    write_eod_partitions(correct_trades(landing), trades_path, dates)
-    write_eod_partitions(correct_quotes(landing), quotes_path, dates)
+    if dates is None:
+        write_eod_partitions(correct_trades(landing), trades_path)
+        write_eod_partitions(correct_quotes(landing), quotes_path)
+        return
+    dates = sorted(set(dates))
+    landing = landing.where(F.col("trade_dt").isin(dates))
+    for rec_class, path in ((TRADE, trades_path), (QUOTE, quotes_path)):
+        write_eod_partitions(correct_records(landing, rec_class), path, dates,
+                             present=_dates_with_records(landing, rec_class))
+
+
+def _dates_with_records(landing: DataFrame, rec_class: str) -> list:
+    """Dates that keep at least one record after correction (a scan of the key columns only)."""
+    rows = with_complete_key(record_class(landing, rec_class)).select("trade_dt").distinct()
+    return [r.trade_dt for r in rows.collect()]
 
 
 def eod_rows(spark: SparkSession, trades_path: str, quotes_path: str) -> DataFrame:
@@ -135,9 +145,10 @@ def reload_dates(spark: SparkSession, table_path: str, landing: DataFrame, rec_c
     landing rows ends up empty; other dates are not touched.
     """
     dates = sorted(set(dates))
-    rows = correct_records(landing.where(F.col("trade_dt").isin(dates)), rec_class, per_rec_type=False)
+    landing = landing.where(F.col("trade_dt").isin(dates))
+    rows = correct_records(landing, rec_class, per_rec_type=False)
     write_eod_partitions(rows.withColumn("rec_type", F.lit(rec_class)).select(*TABLE_COLUMNS[rec_class]),
-                         table_path, dates)
+                         table_path, dates, present=_dates_with_records(landing, rec_class))
 
 
 def reload_eod_dates(spark: SparkSession, root: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:

@@ -34,18 +34,22 @@ def write_date_partitions(df: DataFrame, path: str) -> None:
        .partitionBy("trade_dt").parquet(path))
 
 
-def write_eod_partitions(df: DataFrame, path: str, dates: Iterable | None = None) -> None:
+def write_eod_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
+                         present: Iterable | None = None) -> None:
     """Replace the given dates of a date-partitioned table with the rows of ``df``.
 
-    Dates asked for but absent from ``df`` end up empty: their folders are
-    replaced by an empty write of the same schema. Without ``dates`` only the
-    dates present in ``df`` are replaced.
+    Dates asked for but absent from ``df`` end up empty: Spark overwrites their
+    partitions with no rows. Without ``dates`` only the dates present in ``df``
+    are replaced. ``present``, when the caller knows it cheaply, lists the
+    dates ``df`` has rows for, so ``df`` is not computed an extra time.
     """
     spark = df.sparkSession
     if dates is not None:
         wanted = sorted(set(dates))
         df = df.where(F.col("trade_dt").isin(wanted))
-        present = {r.trade_dt for r in df.select("trade_dt").distinct().collect()}
+        if present is None:
+            present = {r.trade_dt for r in df.select("trade_dt").distinct().collect()}
+        present = set(present)
         missing = [d for d in wanted if d not in present]
         if missing and _exists(spark, path):
             _clear_dates(spark, path, missing)
