@@ -144,17 +144,25 @@ def start_moving_avg(trades: DataFrame, state_path: str, output_path: str, check
                      window: str = "30 minutes") -> StreamingQuery:
     """Keep 30-minute moving averages current while trades stream in.
 
-    Each batch is merged into the corrected trades; the averages of every
-    date it touches are recomputed from them and replace that date's output,
-    so a late trade updates every frame containing it.
+    Each batch is merged into the corrected trades. Frames never cross a
+    symbol-day, so only the symbol-days the batch touches are recomputed; the
+    other symbols' averages of those dates are carried over, and the dates are
+    rewritten. A late trade thus updates every frame that contains it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        touched = materialize(with_complete_key(batch).select("trade_dt", "symbol").distinct(), "touched")
         dates = upsert_versions(spark, state_path, batch.select(*TRADE_COLUMNS), TRADE_COLUMNS)
-        if dates:
-            day = spark.read.parquet(state_path).where(F.col("trade_dt").isin(dates))
-            write_date_partitions(moving_averages(day, window, corrected=True).select(*MOVING_AVG_COLUMNS),
-                                  output_path)
+        if not dates:
+            return
+        state = spark.read.parquet(state_path).where(F.col("trade_dt").isin(dates))
+        fresh = moving_averages(state.join(touched, ["trade_dt", "symbol"], "left_semi"), window,
+                                corrected=True).select(*MOVING_AVG_COLUMNS)
+        if _exists(spark, output_path):
+            kept = (spark.read.parquet(output_path).where(F.col("trade_dt").isin(dates))
+                    .join(touched, ["trade_dt", "symbol"], "left_anti").select(*MOVING_AVG_COLUMNS))
+            fresh = fresh.unionByName(kept)
+        write_date_partitions(materialize(fresh, "moving-avg-batch"), output_path)
 
     return start_batches(trades, handle, checkpoint)
 
