@@ -71,3 +71,14 @@ def test_restart_neither_loses_nor_repeats(spark, sf, split_root):
     got = rows_of(S._both_tables(spark, f"{out}/trades", f"{out}/quotes"))
     assert_same_rows(got, duck_rows(duck(sf), eod_sql.EOD_LOAD_SQL))
     assert len(os.listdir(f"{out}/ckpt/commits")) > 1
+
+
+def test_report_batches_by_symbol_group(spark, sf):
+    """Later batches touch only some symbols of known dates; the others' rows are kept."""
+    root = tempfile.mkdtemp(prefix="ticktape-bysym-")
+    for t in ["trades_eod", "quotes_eod"]:
+        df = spark.read.parquet(f"{sf}/{t}.parquet").withColumn("_g", F.abs(F.hash("symbol")) % 3)
+        for g in range(3):
+            df.where(F.col("_g") == g).drop("_g").coalesce(1).write.mode("append").parquet(f"{root}/{t}.parquet")
+    got = rows_of(S.stream_quote_report(spark, root, max_files_per_trigger=1))
+    assert_same_rows(got, duck_rows(duck(sf), report.QUOTE_REPORT_SQL))

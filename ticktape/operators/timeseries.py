@@ -8,8 +8,10 @@ operators here partition by ``(trade_dt, symbol, time bucket)`` instead:
 * across buckets, a small per-bucket table (one row per symbol, day and
   bucket) carries totals or the last match forward, and is joined back.
 
-Every result is exact: running sums are decimal and frames are delimited in
-microseconds. Work is linear in the rows; no pairs of rows are formed.
+Every result is exact: decimal values are summed as two long halves of their
+unscaled value and rebuilt once per row, and frames are delimited in
+microseconds. Work is linear in the rows; no pairs of rows are formed. The
+bucket width is sized from the data (``bucket="auto"``) or given.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import prior_day_close, trading_calendar as build_calendar
@@ -18,7 +18,7 @@ from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, epoch_micr
 from ticktape.plans.report import corrected_quotes, corrected_trades, moving_averages
 from ticktape.schema import EVENT_COLUMNS, MOVING_AVG_COLUMNS, QUOTE, TRADE, TRADE_COLUMNS
 from ticktape.session import run_dir
-from ticktape.sources.storage import export_csv, read_csv_export, save_staging_table
+from ticktape.sources.storage import export_csv, publish_dataset, read_csv_export, save_staging_table
 from ticktape.sources.tables import read_landing, read_quotes, read_trades, table_path
 
 # Spread and lag quantiles are exact in rank to 1/10000 of a group's size.
@@ -114,8 +114,6 @@ def symbol_activity(spark: SparkSession, root: str) -> DataFrame:
 
     The share's window sees one row per symbol and exchange of a day.
     """
-    from pyspark.sql import Window
-
     keys = ["trade_dt", "symbol", "exchange"]
     t = corrected_trades(read_trades(spark, root)).select(*keys, F.lit(1).alias("t"), F.lit(0).alias("q"))
     q = corrected_quotes(read_quotes(spark, root)).select(*keys, F.lit(0).alias("t"), F.lit(1).alias("q"))
@@ -199,8 +197,6 @@ def rename_eod_columns(spark: SparkSession, root: str, suffix: str = "_df") -> D
 def publish_eod_tables(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Copy both stored tables to ``destination`` (default: a fresh shared folder),
     partitioned by trade date, and read the trade table back from there."""
-    from ticktape.sources.storage import publish_dataset
-
     dst = destination or run_dir(spark, "publish")
     publish_dataset(spark, table_path(root, "quotes_eod"), f"{dst}/quotes_eod")
     trades = publish_dataset(spark, table_path(root, "trades_eod"), f"{dst}/trades_eod")

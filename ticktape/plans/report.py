@@ -191,13 +191,16 @@ def price_movement(quotes_with_close: DataFrame) -> DataFrame:
 def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes",
                        measure: str = "moving_avg", direction: str = "backward",
                        dates: Iterable[_dt.date] | None = None,
-                       bucket=DEFAULT_BUCKET) -> DataFrame:
+                       bucket=DEFAULT_BUCKET, calendar: DataFrame | None = None) -> DataFrame:
     """The report over stored (uncorrected) trades and quotes; see the module doc.
 
     ``dates`` restricts the output to those trade dates; their prior trading
     days are read too, so rows are identical to the full report's.
+    ``calendar`` (trade_dt, prior_dt) is needed when ``trades`` and ``quotes``
+    hold only some symbols; by default it is built from them.
     """
-    calendar = trading_calendar(trades, quotes)
+    if calendar is None:
+        calendar = trading_calendar(trades, quotes)
     if dates is not None:
         present, needed = dates_with_prior(calendar, dates)
         trades = trades.where(F.col("trade_dt").isin(needed))

@@ -51,12 +51,13 @@ def write_eod_partitions(df: DataFrame, path: str, dates: Iterable | None = None
             present = {r.trade_dt for r in df.select("trade_dt").distinct().collect()}
         present = set(present)
         missing = [d for d in wanted if d not in present]
-        if missing and _exists(spark, path):
+        if missing and path_exists(spark, path):
             _clear_dates(spark, path, missing)
     write_date_partitions(df, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -18,17 +18,11 @@ from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, LANDING_SCHEMA, MO
                              QUOTE_COLUMNS, REPORT_COLUMNS, TRADE, TRADE_COLUMNS, TRADE_SCHEMA)
 from ticktape.session import materialize, run_dir
 from ticktape.sources.feeds import FEED_TABLES
-from ticktape.sources.storage import write_date_partitions
+from ticktape.sources.storage import path_exists, write_date_partitions
 from ticktape.sources.tables import table_path
 from ticktape.streaming.sources import parquet_stream, table_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -90,7 +84,7 @@ def upsert_versions(spark: SparkSession, path: str, batch: DataFrame, columns: S
     if not dates:
         return []
     rows = batch
-    if _exists(spark, path):
+    if path_exists(spark, path):
         rows = rows.unionByName(spark.read.parquet(path).where(F.col("trade_dt").isin(dates)).select(*columns))
     merged = materialize(latest_versions(rows, per_rec_type=per_rec_type), "upsert")
     write_date_partitions(merged, path)
@@ -131,7 +125,7 @@ def stream_latest_versions(spark: SparkSession, root: str, max_files_per_trigger
 
 def _both_tables(spark: SparkSession, trades_path: str, quotes_path: str) -> DataFrame:
     cols = [c for c in EVENT_COLUMNS]
-    parts = [spark.read.parquet(p) for p in (trades_path, quotes_path) if _exists(spark, p)]
+    parts = [spark.read.parquet(p) for p in (trades_path, quotes_path) if path_exists(spark, p)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -158,7 +152,7 @@ def start_moving_avg(trades: DataFrame, state_path: str, output_path: str, check
         state = spark.read.parquet(state_path).where(F.col("trade_dt").isin(dates))
         fresh = moving_averages(state.join(touched, ["trade_dt", "symbol"], "left_semi"), window,
                                 corrected=True).select(*MOVING_AVG_COLUMNS)
-        if _exists(spark, output_path):
+        if path_exists(spark, output_path):
             kept = (spark.read.parquet(output_path).where(F.col("trade_dt").isin(dates))
                     .join(touched, ["trade_dt", "symbol"], "left_anti").select(*MOVING_AVG_COLUMNS))
             fresh = fresh.unionByName(kept)
@@ -217,27 +211,51 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
     """Emit report rows as trades and quotes stream in.
 
     ``events`` carries trade and quote rows in the landing layout. Each batch
-    is merged into the corrected tables; the report of every date it touches,
-    and of the trading day after each (whose prior close may change), replaces
-    those report dates.
+    is merged into the corrected tables. A report row depends only on its
+    symbol's rows of its day and of the prior trading day, so the rows of the
+    batch's symbols are recomputed for the dates it touches and the trading
+    day after each, and the other symbols' rows of those dates are kept. When
+    the batch brings a new trading date, the next date's prior day changes for
+    every symbol, and those dates are recomputed whole.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = materialize(batch, "report-batch")
+        known = _stored_dates(spark, [trades_path, quotes_path])
         touched = set(upsert_versions(spark, trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS))
         touched |= set(upsert_versions(spark, quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
-        if not touched or not _exists(spark, quotes_path):
+        if not touched or not path_exists(spark, quotes_path):
             return
-        trades = (spark.read.parquet(trades_path) if _exists(spark, trades_path)
+        trades = (spark.read.parquet(trades_path) if path_exists(spark, trades_path)
                   else spark.createDataFrame([], TRADE_SCHEMA))
         quotes = spark.read.parquet(quotes_path)
-        after = trading_calendar(trades, quotes).where(F.col("prior_dt").isin(sorted(touched)))
+        calendar = materialize(trading_calendar(trades, quotes), "calendar")
+        after = calendar.where(F.col("prior_dt").isin(sorted(touched)))
         dates = sorted(touched | {r.trade_dt for r in after.select("trade_dt").collect()})
-        write_date_partitions(build_quote_report(trades, quotes, dates=dates), report_path)
+        if touched - known or not path_exists(spark, report_path):
+            report = build_quote_report(trades, quotes, dates=dates, calendar=calendar)
+        else:
+            symbols = with_complete_key(rows).select("symbol").distinct()
+            fresh = build_quote_report(trades.join(symbols, "symbol", "left_semi"),
+                                       quotes.join(symbols, "symbol", "left_semi"),
+                                       dates=dates, calendar=calendar)
+            kept = (spark.read.parquet(report_path).where(F.col("trade_dt").isin(dates))
+                    .join(symbols, "symbol", "left_anti").select(*REPORT_COLUMNS))
+            report = fresh.unionByName(kept)
+        write_date_partitions(materialize(report, "report-dates"), report_path)
 
     return start_batches(events, handle, checkpoint)
 
 
+def _stored_dates(spark: SparkSession, paths: Sequence[str]) -> set:
+    """Trade dates present in date-partitioned tables (read from the partition column only)."""
+    out: set = set()
+    for p in paths:
+        if path_exists(spark, p):
+            out |= {r.trade_dt for r in spark.read.parquet(p).select("trade_dt").distinct().collect()}
+    return out
+
+
 def stream_quote_report(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored trades and quotes of ``root`` streamed through the report job, read back."""
     out = run_dir(spark, "stream_report")
