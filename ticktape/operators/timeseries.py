@@ -223,12 +223,21 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hits = both.withColumn("_hit", F.last("_m", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
-    # Across buckets, each bucket's best trade is carried to the buckets after it.
+    # Across buckets, each bucket's best right row is carried to the later
+    # buckets holding left rows. Right buckets are a partial aggregate of the
+    # right side; left buckets only need their keys (a hash distinct); the
+    # RANGE frame stops one bucket short, so a bucket never carries into itself.
     pick = F.max if back else F.min
-    per_bucket = both.groupBy(*by, "_b").agg(pick("_m").alias("_bm"))
+    right_b = (rows.withColumn("_b", _bucket("_t", b_us)).groupBy(*by, "_b")
+               .agg(pick("_m").alias("_bm")).withColumn("_left", F.lit(False)))
+    left_b = (probes.withColumn("_b", _bucket("_t", b_us)).select(*by, "_b").distinct()
+              .withColumn("_bm", F.lit(None).cast(right_b.schema["_bm"].dataType))
+              .withColumn("_left", F.lit(True)))
     w_b = (Window.partitionBy(*by).orderBy(F.col("_b").asc() if back else F.col("_b").desc())
-           .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*by, "_b", pick("_bm").over(w_b).alias("_carry"))
+           .rangeBetween(Window.unboundedPreceding, -1))
+    carry = (right_b.unionByName(left_b)
+             .select(*by, "_b", "_left", pick("_bm").over(w_b).alias("_carry"))
+             .where(F.col("_left")).drop("_left"))
     matched = hits.join(carry, [*by, "_b"]).withColumn("_match", F.coalesce("_hit", "_carry"))
     return matched.select(*left.columns, *[F.col(f"_match.{p}").alias(n) for p, n in zip(payload, names)])
 
