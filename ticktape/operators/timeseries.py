@@ -201,7 +201,9 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     at or before the left row's. ``forward``: the smallest ``(ts, *ties)`` with
     ``ts`` at or after it. Right rows at the left row's own time count. Payload
     is null when nothing matches. Output: left columns, then the payload columns
-    renamed to ``names``.
+    renamed to ``names``. Both inputs are read more than once (to size the
+    buckets, and for the per-bucket carry), so costly inputs are best
+    materialized first.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")

@@ -17,7 +17,7 @@ from ticktape.operators.ordering import first_n, global_row_number
 from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, epoch_micros
 from ticktape.plans.report import corrected_quotes, corrected_trades, moving_averages
 from ticktape.schema import EVENT_COLUMNS, MOVING_AVG_COLUMNS, QUOTE, TRADE, TRADE_COLUMNS
-from ticktape.session import run_dir
+from ticktape.session import materialize, run_dir
 from ticktape.sources.storage import export_csv, publish_dataset, read_csv_export, save_staging_table
 from ticktape.sources.tables import read_landing, read_quotes, read_trades, table_path
 
@@ -93,9 +93,14 @@ def daily_close_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asof_next_trade(spark: SparkSession, root: str) -> DataFrame:
-    """Each corrected quote with the next trade of its symbol that day, at or after it."""
-    ma = moving_averages(read_trades(spark, root))
-    q = corrected_quotes(read_quotes(spark, root)).select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb")
+    """Each corrected quote with the next trade of its symbol that day, at or after it.
+
+    Both inputs are read several times by the as-of match, so they are
+    written once to the shared folder first.
+    """
+    ma = materialize(moving_averages(read_trades(spark, root)), "moving_avg")
+    q = materialize(corrected_quotes(read_quotes(spark, root))
+                    .select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"), "quotes")
     return asof_match(q, ma, payload=["trade_pr", "mov_avg_pr"], names=["next_trade_pr", "next_mov_avg_pr"],
                       direction="forward")
 
