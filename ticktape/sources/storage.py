@@ -64,6 +64,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def partition_dates(spark: SparkSession, path: str, column: str = "trade_dt") -> set:
+    """Dates of the ``column=YYYY-MM-DD`` partition folders of a table, from a listing only."""
+    import datetime as _dt
+
+    if not path_exists(spark, path):
+        return set()
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = set()
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            out.add(_dt.date.fromisoformat(name.split("=", 1)[1]))
+    return out
+
+
 def _clear_dates(spark: SparkSession, path: str, dates: list) -> None:
     """Empty the ``trade_dt`` partitions of ``dates`` with Spark's static partition overwrite.
 

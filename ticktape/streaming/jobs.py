@@ -18,7 +18,7 @@ from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, LANDING_SCHEMA, MO
                              QUOTE_COLUMNS, REPORT_COLUMNS, TRADE, TRADE_COLUMNS, TRADE_SCHEMA)
 from ticktape.session import materialize, run_dir
 from ticktape.sources.feeds import FEED_TABLES
-from ticktape.sources.storage import path_exists, write_date_partitions
+from ticktape.sources.storage import partition_dates, path_exists, write_date_partitions
 from ticktape.sources.tables import table_path
 from ticktape.streaming.sources import parquet_stream, table_stream
 
@@ -248,11 +248,10 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
 
 
 def _stored_dates(spark: SparkSession, paths: Sequence[str]) -> set:
-    """Trade dates present in date-partitioned tables (read from the partition column only)."""
+    """Trade dates present in date-partitioned tables, from their folder listings."""
     out: set = set()
     for p in paths:
-        if path_exists(spark, p):
-            out |= {r.trade_dt for r in spark.read.parquet(p).select("trade_dt").distinct().collect()}
+        out |= partition_dates(spark, p)
     return out
 
 
