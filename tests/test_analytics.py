@@ -15,6 +15,7 @@ CASES = [
     (A.daily_close_summary, S.DAILY_CLOSE_SUMMARY_SQL),
     (A.asof_next_trade, S.ASOF_NEXT_TRADE_SQL),
     (A.crossed_quotes, S.CROSSED_QUOTES_SQL),
+    (A.best_bid_offer, S.BEST_BID_OFFER_SQL),
     (A.symbol_activity, S.SYMBOL_ACTIVITY_SQL),
     (A.approx_distinct_symbols, S.APPROX_DISTINCT_SYMBOLS_SQL),
     (A.approx_spread_quantiles, S.APPROX_SPREAD_QUANTILES_SQL),

@@ -74,3 +74,23 @@ def test_asof_matches_brute_force(spark, t_rows, q_rows, direction, bucket_minut
             cands = [c for c in same if c[0] >= t]
             want = min(cands)[3] if cands else None
         assert got[qid] == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=trade_rows, bucket_minutes=st.sampled_from([1, 17, 1440]))
+def test_latest_per_member_matches_brute_force(spark, rows, bucket_minutes):
+    from ticktape.operators.timeseries import latest_per_member
+
+    quotes = _trades(rows)
+    members = ["N", "P", "Q"]
+    df = spark.createDataFrame(quotes, SCHEMA)
+    out = latest_per_member(df, "exchange", members, ["trade_pr"], bucket=dt.timedelta(minutes=bucket_minutes))
+    got = {(r.trade_dt, r.symbol, r.exchange, r.event_tm, r.event_seq_nb):
+           tuple(None if r[f"_latest_{i}"] is None else r[f"_latest_{i}"].trade_pr for i in range(3))
+           for r in out.collect()}
+    for d, sym, ex, t, seq, _ in quotes:
+        want = []
+        for m in members:
+            cands = [(t2, s2, p) for (d2, sy2, e2, t2, s2, p) in quotes if d2 == d and sy2 == sym and e2 == m and t2 <= t]
+            want.append(max(cands)[2] if cands else None)
+        assert got[(d, sym, ex, t, seq)] == tuple(want)

@@ -244,6 +244,38 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     return matched.select(*left.columns, *[F.col(f"_match.{p}").alias(n) for p, n in zip(payload, names)])
 
 
+def latest_per_member(df: DataFrame, member: str, members: Sequence[str], values: Sequence[str],
+                      by: Sequence[str] = ("trade_dt", "symbol"), ts: str = "event_tm",
+                      tie: str = "event_seq_nb", bucket: str | int | _dt.timedelta = DEFAULT_BUCKET) -> DataFrame:
+    """Each row with, for every value ``m`` of ``members``, the ``values`` of the
+    latest row of its ``by`` group whose ``member`` column is ``m`` and whose
+    ``ts`` is at or before the row's (greatest ``(ts, tie)``; rows at the same
+    time all count). Adds one struct column ``_latest_<i>`` per member, null
+    when that member has no row yet.
+
+    ``members`` is a short list (e.g. the exchanges), so each row gains a fixed
+    number of columns and no row is repeated. Split into time buckets like
+    :func:`asof_match`.
+    """
+    by = list(by)
+    b_us = _bucket_micros(bucket, [df.select(*by, ts)], by, ts)
+    base = df.withColumn("_t", epoch_micros(ts)).withColumn("_b", _bucket("_t", b_us))
+    marks = [F.when(F.col(member) == F.lit(m), F.struct(F.col("_t").alias("t"), F.col(tie).alias("tie"),
+                                                          *[F.col(v) for v in values])).alias(f"_m{i}")
+             for i, m in enumerate(members)]
+    x = base.select("*", *marks)
+    w_in = (Window.partitionBy(*by, "_b").orderBy("_t")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.select("*", *[F.max(f"_m{i}").over(w_in).alias(f"_h{i}") for i in range(len(members))])
+    per_bucket = x.groupBy(*by, "_b").agg(*[F.max(f"_m{i}").alias(f"_bm{i}") for i in range(len(members))])
+    w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*by, "_b", *[F.max(f"_bm{i}").over(w_b).alias(f"_c{i}")
+                                           for i in range(len(members))])
+    out = x.join(carry, [*by, "_b"])
+    return out.select(*df.columns, *[F.coalesce(f"_h{i}", f"_c{i}").alias(f"_latest_{i}")
+                                     for i in range(len(members))])
+
+
 def last_by(df: DataFrame, by: Sequence[str], order: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """Per group, the values of the row with the greatest ``order`` (a partial aggregate)."""
     s = F.struct(*[F.col(c) for c in order], *[v.alias(k) for k, v in values.items()])

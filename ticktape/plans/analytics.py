@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import prior_day_close, trading_calendar as build_calendar
 from ticktape.operators.ordering import first_n, global_row_number
-from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, epoch_micros
+from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, epoch_micros, latest_per_member
 from ticktape.plans.report import corrected_quotes, corrected_trades, moving_averages
 from ticktape.schema import EVENT_COLUMNS, MOVING_AVG_COLUMNS, QUOTE, TRADE, TRADE_COLUMNS
 from ticktape.session import materialize, run_dir
@@ -105,6 +105,29 @@ def asof_next_trade(spark: SparkSession, root: str) -> DataFrame:
                       direction="forward")
 
 
+def best_bid_offer(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated best bid and offer at every corrected quote.
+
+    For each quote, every exchange's latest quote of the same day and symbol
+    at or before its time (greatest (event_tm, event_seq_nb); quotes at the
+    same time all count) is taken; the best bid is the highest of their bids,
+    the best ask the lowest of their asks. The exchange list is read from the
+    data (a few values).
+    """
+    q = materialize(corrected_quotes(read_quotes(spark, root))
+                    .select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "bid_pr", "ask_pr"),
+                    "quotes")
+    exchanges = sorted(r.exchange for r in q.select("exchange").distinct().collect())
+    latest = latest_per_member(q, "exchange", exchanges, ["bid_pr", "ask_pr"])
+    bids = [F.col(f"_latest_{i}.bid_pr") for i in range(len(exchanges))]
+    asks = [F.col(f"_latest_{i}.ask_pr") for i in range(len(exchanges))]
+    best_bid = F.greatest(*bids) if len(bids) > 1 else bids[0]
+    best_ask = F.least(*asks) if len(asks) > 1 else asks[0]
+    return latest.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
+                         best_bid.alias("best_bid_pr"), best_ask.alias("best_ask_pr"),
+                         (best_ask - best_bid).cast("double").alias("best_spread"))
+
+
 def crossed_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Corrected quotes with bid at or above ask: 'locked' when equal, 'crossed' when above."""
     q = corrected_quotes(read_quotes(spark, root))

@@ -134,3 +134,16 @@ FROM trades_eod
 PUBLISH_EOD_TABLES_SQL = """
 SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr FROM trades_eod
 """
+
+BEST_BID_OFFER_SQL = f"""
+WITH {_BASE},
+ex AS (SELECT DISTINCT exchange AS ex FROM q),
+last_of_time AS (SELECT * FROM q QUALIFY row_number() OVER (
+                   PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1),
+probe AS (SELECT q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb, ex.ex FROM q, ex),
+m AS (SELECT p.*, o.bid_pr, o.ask_pr FROM probe p ASOF LEFT JOIN last_of_time o
+        ON p.trade_dt = o.trade_dt AND p.symbol = o.symbol AND p.ex = o.exchange AND p.event_tm >= o.event_tm)
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, max(bid_pr) AS best_bid_pr, min(ask_pr) AS best_ask_pr,
+       CAST(min(ask_pr) - max(bid_pr) AS DOUBLE) AS best_spread
+FROM m GROUP BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+"""
