@@ -40,9 +40,10 @@ def prior_day_close(trades_with_avg: DataFrame, calendar: DataFrame,
 
     Columns ``trade_dt`` (the day the close applies to), ``prior_dt`` (the day it
     came from), ``symbol``, ``exchange``, ``close_pr``. The calendar has one row
-    per trading day, so it is broadcast.
+    per trading day; adaptive execution broadcasts it once its measured size is
+    known to be small.
     """
     closes = closing_values(trades_with_avg, measure).withColumnRenamed("trade_dt", "prior_dt")
     nxt = calendar.where(F.col("prior_dt").isNotNull())
-    return (closes.join(F.broadcast(nxt), "prior_dt")
+    return (closes.join(nxt, "prior_dt")
                   .select("trade_dt", "prior_dt", "symbol", "exchange", "close_pr"))
