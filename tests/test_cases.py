@@ -199,3 +199,15 @@ def test_auto_bucket_splits_busy_groups_exactly(spark, sf):
     one_day = {tuple(r[:5]): r.mov_avg_pr for r in moving_averages(trades, bucket="1 day").collect()}
     split = {tuple(r[:5]): r.mov_avg_pr for r in moving_averages(trades, bucket=width).collect()}
     assert split == one_day
+
+
+def test_superseded_copies_of_a_much_repeated_row(spark, events):
+    from ticktape.operators.corrections import superseded_versions
+
+    # Row 11 re-sent 2,500 times more, and row 2 (a superseded version) 1,000 times.
+    many = events.unionByName(spark.createDataFrame([ROWS[10]] * 2500 + [ROWS[1]] * 1000, EVENT_SCHEMA))
+    dropped = superseded_versions(many, per_rec_type=True, chunk_rows=300)
+    counts = {(r.symbol, r.trade_dt, r.event_seq_nb): r["count"]
+              for r in dropped.groupBy("symbol", "trade_dt", "event_seq_nb").count().collect()}
+    assert counts == {("SYMB", D6, 1): 2501, ("SYMA", D5, 2): 1001}
+    assert dropped.count() + latest_versions(many, per_rec_type=True).count() == many.count()

@@ -73,11 +73,28 @@ def join_latest_versions(df: DataFrame, keys: Sequence[str] = KEY,
     return clean.join(latest, cond, "left_semi")
 
 
-def superseded_versions(df: DataFrame, keys: Sequence[str] = KEY,
-                        per_rec_type: bool = False) -> DataFrame:
-    """The rows a correction drops: every row but one copy of each kept version."""
-    kept = latest_versions(df, keys, per_rec_type)
-    return with_complete_key(df, keys).select(*df.columns).exceptAll(kept.select(*df.columns))
+def superseded_versions(df: DataFrame, keys: Sequence[str] = KEY, per_rec_type: bool = False,
+                        chunk_rows: int = 1 << 20) -> DataFrame:
+    """The rows a correction drops: every row but one copy of each kept version.
+
+    Identical rows are first counted (a partial aggregate, so a row re-sent
+    very often costs one row per task); the kept version of each key is ranked
+    among the key's distinct versions only. The surplus copies are then
+    re-created in chunks of at most ``chunk_rows`` rows spread over tasks, so
+    no single task writes all copies of a much-repeated row.
+    """
+    group = (["rec_type"] if per_rec_type else []) + list(keys)
+    cols = df.columns
+    counted = with_complete_key(df, keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*group).orderBy(*version_order(counted))
+    surplus = (counted.withColumn("_rank", F.row_number().over(w))
+               .withColumn("_s", F.when(F.col("_rank") == 1, F.col("_n") - 1).otherwise(F.col("_n")))
+               .where(F.col("_s") > 0))
+    last_chunk = F.floor((F.col("_s") - 1) / F.lit(chunk_rows)).cast("long")
+    chunks = (surplus.select(*cols, "_s", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_c"))
+              .repartition(F.xxhash64(*cols, "_c")))
+    size = F.least(F.lit(chunk_rows).cast("long"), F.col("_s") - F.col("_c") * F.lit(chunk_rows))
+    return chunks.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")).select(*cols)
 
 
 def merge_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
