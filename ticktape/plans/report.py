@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
-from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, trailing_mean
+from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, auto_bucket_micros, trailing_mean
 from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, TRADE_COLUMNS
 from ticktape.session import materialize, run_dir
 from ticktape.sources.storage import write_report, write_report_dates
@@ -209,7 +209,11 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
     # each read by several steps: they are written once to the shared folder.
     q = materialize(corrected_quotes(quotes).select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
                                                     "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes")
-    ma = materialize(moving_averages(trades, window, bucket), "moving_avg")
+    t = materialize(corrected_trades(trades), "trades")
+    if bucket == "auto":
+        # One width for both steps, sized for the busiest symbol-day of quotes and trades.
+        bucket = auto_bucket_micros([q, t], ["trade_dt", "symbol"])
+    ma = materialize(moving_averages(t, window, bucket, corrected=True), "moving_avg")
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
     matched = asof_match(q, same_day, payload=["trade_pr", "mov_avg_pr"],
