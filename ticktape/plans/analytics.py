@@ -17,7 +17,7 @@ from ticktape.operators.ordering import first_n, global_row_number
 from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, epoch_micros, latest_per_member
 from ticktape.plans.report import corrected_quotes, corrected_trades, moving_averages
 from ticktape.schema import EVENT_COLUMNS, MOVING_AVG_COLUMNS, QUOTE, TRADE, TRADE_COLUMNS
-from ticktape.session import materialize, run_dir
+from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.storage import export_csv, publish_dataset, read_csv_export, save_staging_table
 from ticktape.sources.tables import read_landing, read_quotes, read_trades, table_path
 
@@ -98,9 +98,10 @@ def asof_next_trade(spark: SparkSession, root: str) -> DataFrame:
     Both inputs are read several times by the as-of match, so they are
     written once to the shared folder first.
     """
-    ma = materialize(moving_averages(read_trades(spark, root)), "moving_avg")
-    q = materialize(corrected_quotes(read_quotes(spark, root))
-                    .select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"), "quotes")
+    ma, q = run_concurrently(
+        lambda: materialize(moving_averages(read_trades(spark, root)), "moving_avg"),
+        lambda: materialize(corrected_quotes(read_quotes(spark, root))
+                            .select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"), "quotes"))
     return asof_match(q, ma, payload=["trade_pr", "mov_avg_pr"], names=["next_trade_pr", "next_mov_avg_pr"],
                       direction="forward")
 
@@ -226,6 +227,7 @@ def publish_eod_tables(spark: SparkSession, root: str, destination: str | None =
     """Copy both stored tables to ``destination`` (default: a fresh shared folder),
     partitioned by trade date, and read the trade table back from there."""
     dst = destination or run_dir(spark, "publish")
-    publish_dataset(spark, table_path(root, "quotes_eod"), f"{dst}/quotes_eod")
-    trades = publish_dataset(spark, table_path(root, "trades_eod"), f"{dst}/trades_eod")
+    _, trades = run_concurrently(
+        lambda: publish_dataset(spark, table_path(root, "quotes_eod"), f"{dst}/quotes_eod"),
+        lambda: publish_dataset(spark, table_path(root, "trades_eod"), f"{dst}/trades_eod"))
     return trades.select(*TRADE_COLUMNS)

@@ -20,7 +20,7 @@ from ticktape.operators.corrections import (join_latest_versions, latest_version
 from ticktape.operators.quality import (correction_counts, duplicate_or_incomplete_keys,
                                         require_unique_keys)
 from ticktape.schema import EVENT_COLUMNS, KEY, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS
-from ticktape.session import materialize, run_dir
+from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.storage import write_date_partitions, write_eod_partitions
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
 
@@ -57,15 +57,18 @@ def job_eod_load(landing: DataFrame, trades_path: str, quotes_path: str,
     replaced as a whole, and one with no rows is emptied.
     """
     if dates is None:
-        write_eod_partitions(correct_trades(landing), trades_path)
-        write_eod_partitions(correct_quotes(landing), quotes_path)
+        run_concurrently(lambda: write_eod_partitions(correct_trades(landing), trades_path),
+                         lambda: write_eod_partitions(correct_quotes(landing), quotes_path))
         return
     dates = sorted(set(dates))
     landing = landing.where(F.col("trade_dt").isin(dates))
-    for rec_class, path in ((TRADE, trades_path), (QUOTE, quotes_path)):
+
+    def load(rec_class: str, path: str) -> None:
         write_eod_partitions(correct_records(landing, rec_class), path, dates,
                              present=_dates_with_records(landing, rec_class))
 
+    run_concurrently(lambda: load(TRADE, trades_path), lambda: load(QUOTE, quotes_path))
+
 
 def _dates_with_records(landing: DataFrame, rec_class: str) -> list:
     """Dates that keep at least one record after correction (a scan of the key columns only)."""

@@ -18,7 +18,7 @@ from ticktape.plans.ingest import job_ingest
 from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.report import build_quote_report, quote_report_sql
 from ticktape.schema import KEY, QUOTE, REPORT_COLUMNS, TRADE
-from ticktape.session import run_dir
+from ticktape.session import run_concurrently, run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
 from ticktape.sources.storage import write_report, write_report_dates
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
@@ -59,10 +59,18 @@ WHERE trade_dt IN (SELECT trade_dt FROM affected)
 """
 
 
+def _stage_both(spark: SparkSession, root: str, out: str) -> list[str]:
+    """Working copies of both stored tables of ``root``, written side by side."""
+    return run_concurrently(
+        lambda: stage_stored_table(spark, read_trades(spark, root), f"{out}/trades"),
+        lambda: stage_stored_table(spark, read_quotes(spark, root), f"{out}/quotes"))
+
+
 def merge_landing(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str) -> list:
     """Upsert the landing trades and quotes into the stored tables; returns the dates rewritten."""
-    t = merge_into_table(spark, trades_path, incoming_versions(landing, TRADE), TRADE)
-    q = merge_into_table(spark, quotes_path, incoming_versions(landing, QUOTE), QUOTE)
+    t, q = run_concurrently(
+        lambda: merge_into_table(spark, trades_path, incoming_versions(landing, TRADE), TRADE),
+        lambda: merge_into_table(spark, quotes_path, incoming_versions(landing, QUOTE), QUOTE))
     return sorted(set(t) | set(q))
 
 
@@ -93,8 +101,7 @@ def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str
 def refresh_report_after_corrections(spark: SparkSession, root: str) -> DataFrame:
     """The refresh over working copies of the stored tables of ``root``."""
     out = run_dir(spark, "refresh")
-    trades_path = stage_stored_table(spark, read_trades(spark, root), f"{out}/trades")
-    quotes_path = stage_stored_table(spark, read_quotes(spark, root), f"{out}/quotes")
+    trades_path, quotes_path = _stage_both(spark, root, out)
     job_refresh_report(spark, read_landing(spark, root), trades_path, quotes_path, f"{out}/report")
     return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
 
@@ -113,8 +120,7 @@ def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFr
 def end_to_end_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole run over the feed lines and working copies of the stored tables of ``root``."""
     out = run_dir(spark, "end_to_end")
-    trades_path = stage_stored_table(spark, read_trades(spark, root), f"{out}/trades")
-    quotes_path = stage_stored_table(spark, read_quotes(spark, root), f"{out}/quotes")
+    trades_path, quotes_path = _stage_both(spark, root, out)
     job_end_to_end(spark, read_feed_lines(spark, root, CSV), read_feed_lines(spark, root, JSON),
                    trades_path, quotes_path, out, f"{out}/report")
     return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)

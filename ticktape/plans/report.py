@@ -22,7 +22,7 @@ from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
 from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, auto_bucket_micros, trailing_mean
 from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, TRADE_COLUMNS
-from ticktape.session import materialize, run_dir
+from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.storage import write_report, write_report_dates
 from ticktape.sources.tables import read_quotes, read_trades
 
@@ -207,9 +207,11 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
         quotes = quotes.where(F.col("trade_dt").isin(present))
     # The corrected quotes and trades, and the trades with their averages, are
     # each read by several steps: they are written once to the shared folder.
-    q = materialize(corrected_quotes(quotes).select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
-                                                    "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes")
-    t = materialize(corrected_trades(trades), "trades")
+    q, t = run_concurrently(
+        lambda: materialize(corrected_quotes(quotes).select(
+            "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
+            "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes"),
+        lambda: materialize(corrected_trades(trades), "trades"))
     if bucket == "auto":
         # One width for both steps, sized for the busiest symbol-day of quotes and trades.
         bucket = auto_bucket_micros([q, t], ["trade_dt", "symbol"])

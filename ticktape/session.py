@@ -62,3 +62,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = run_dir(spark, f"stage/{label}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(*steps):
+    """Run independent steps (each submitting its own Spark jobs) from separate
+    threads, so their stages share the cluster; returns their results in order.
+
+    An exception in any step is raised here once all steps have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
