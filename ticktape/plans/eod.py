@@ -111,9 +111,11 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame,
     if not dates:
         return []
     stored = spark.read.parquet(table_path).where(F.col("trade_dt").isin(dates)).select(*cols)
-    require_unique_keys(stored, table_path, REQUIRED[rec_class])
     merged = latest_versions(stored.unionByName(incoming.select(*cols)))
-    write_date_partitions(materialize(merged, "merge"), table_path)
+    # The key check and the merged rows only read the table; the write waits for both.
+    _, staged = run_concurrently(lambda: require_unique_keys(stored, table_path, REQUIRED[rec_class]),
+                                 lambda: materialize(merged, "merge"))
+    write_date_partitions(staged, table_path)
     return dates
 
 
