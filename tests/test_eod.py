@@ -29,3 +29,24 @@ def test_matches_duckdb_statement(spark, sf, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_odd_rows(spark, odd, query, sql):
     assert_same_rows(rows_of(query(spark, odd)), duck_rows(duck(odd), sql))
+
+
+def test_merge_refuses_a_table_with_duplicate_keys(spark, sf):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ticktape.operators.quality import DuplicateKeyError
+    from ticktape.sources.tables import read_landing, read_trades
+
+    path = tempfile.mkdtemp(prefix="ticktape-dup-") + "/trades"
+    trades = read_trades(spark, sf)
+    landing = read_landing(spark, sf)
+    day = landing.where("partition = 'T' AND trade_dt IS NOT NULL").first().trade_dt
+    # A stored row copied with a later arrival time: the same key twice.
+    twin = trades.where(F.col("trade_dt") == day).limit(1).withColumn("arrival_tm", F.col("arrival_tm") + F.expr("INTERVAL 1 SECOND"))
+    trades.unionByName(twin).write.partitionBy("trade_dt").parquet(path)
+    before = sorted(spark.read.parquet(path).collect())
+    with pytest.raises(DuplicateKeyError):
+        eod.merge_into_table(spark, path, eod.incoming_versions(landing, "T"), "T")
+    assert sorted(spark.read.parquet(path).collect()) == before
