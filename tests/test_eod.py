@@ -42,7 +42,8 @@ def test_merge_refuses_a_table_with_duplicate_keys(spark, sf):
     path = tempfile.mkdtemp(prefix="ticktape-dup-") + "/trades"
     trades = read_trades(spark, sf)
     landing = read_landing(spark, sf)
-    day = landing.where("partition = 'T' AND trade_dt IS NOT NULL").first().trade_dt
+    landed = {r.trade_dt for r in landing.where("partition = 'T'").select("trade_dt").distinct().collect()}
+    day = min(landed & {r.trade_dt for r in trades.select("trade_dt").distinct().collect()})
     # A stored row copied with a later arrival time: the same key twice.
     twin = trades.where(F.col("trade_dt") == day).limit(1).withColumn("arrival_tm", F.col("arrival_tm") + F.expr("INTERVAL 1 SECOND"))
     trades.unionByName(twin).write.partitionBy("trade_dt").parquet(path)
