@@ -82,3 +82,30 @@ def test_report_batches_by_symbol_group(spark, sf):
             df.where(F.col("_g") == g).drop("_g").coalesce(1).write.mode("append").parquet(f"{root}/{t}.parquet")
     got = rows_of(S.stream_quote_report(spark, root, max_files_per_trigger=1))
     assert_same_rows(got, duck_rows(duck(sf), report.QUOTE_REPORT_SQL))
+
+
+def test_ingest_resumes_without_losing_or_repeating_lines(spark, sf):
+    from collections import Counter
+
+    from ticktape.schema import FEED_LINE_SCHEMA
+
+    src = tempfile.mkdtemp(prefix="ticktape-feedsrc-")
+    out = tempfile.mkdtemp(prefix="ticktape-ingest-")
+    feeds = {f: spark.read.parquet(f"{sf}/{f}_feed.parquet").withColumn("_g", F.col("line_id") % 3)
+             for f in ("csv", "json")}
+
+    def land(groups):
+        for f, df in feeds.items():
+            for g in groups:
+                df.where(F.col("_g") == g).drop("_g").coalesce(1).write.mode("append").parquet(f"{src}/{f}")
+        csv = S.parquet_stream(spark, f"{src}/csv", FEED_LINE_SCHEMA, 1)
+        js = S.parquet_stream(spark, f"{src}/json", FEED_LINE_SCHEMA, 1)
+        S.start_ingest(csv, js, f"{out}/landing", f"{out}/ckpt").awaitTermination()
+
+    land([0])
+    first = spark.read.parquet(f"{out}/landing").count()
+    land([1, 2])
+    got = Counter((r.line_id, r.partition) for r in spark.read.parquet(f"{out}/landing").collect())
+    want = Counter((r[0], r[13]) for r in duck_rows(duck(sf), S.STREAM_INGEST_FEEDS_SQL))
+    assert 0 < first < sum(want.values())
+    assert got == want
