@@ -68,13 +68,13 @@ def job_ingest(csv_lines: DataFrame, json_lines: DataFrame, landing_path: str,
     try:
         write_by_record_class(parsed.select(*LANDING_COLUMNS), landing_path)
         if quarantine_path is not None:
-            quarantine(parsed).write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
+            quarantine_bad_records(parsed).write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
     finally:
         if quarantine_path is not None:
             parsed.unpersist()
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
+def quarantine_bad_records(parsed: DataFrame) -> DataFrame:
     """The bad lines of parsed feeds with their raw text and file position."""
     return (parsed.where(F.col("partition") == BAD)
                   .select("feed", "line_id", "feed_dt", F.col("feed_exchange").alias("exchange"),

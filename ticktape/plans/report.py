@@ -163,6 +163,15 @@ def filter_quote_rows(timeline: DataFrame) -> DataFrame:
         "bid_pr", "bid_size", "ask_pr", "ask_size", "last_trade_pr", "last_mov_avg_pr")
 
 
+def asof_quote_trade(quotes: DataFrame, trades_with_avg: DataFrame, direction: str = "backward",
+                     bucket=DEFAULT_BUCKET) -> DataFrame:
+    """Quotes with ``last_trade_pr`` and ``last_mov_avg_pr`` of their symbol's
+    latest trade that day at or before them (any exchange; ties to the greatest
+    ``(event_seq_nb, exchange)``), or the next one with ``direction='forward'``."""
+    return asof_match(quotes, trades_with_avg, payload=["trade_pr", "mov_avg_pr"],
+                      names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, bucket=bucket)
+
+
 def join_prior_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     """Quotes with ``close_pr`` of their symbol and exchange on the prior trading day.
 
@@ -218,8 +227,7 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
     ma = materialize(moving_averages(t, window, bucket, corrected=True), "moving_avg")
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
-    matched = asof_match(q, same_day, payload=["trade_pr", "mov_avg_pr"],
-                         names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, bucket=bucket)
+    matched = asof_quote_trade(q, same_day, direction, bucket)
     return price_movement(join_prior_close(matched, closes))
 
 
