@@ -211,3 +211,10 @@ def test_superseded_copies_of_a_much_repeated_row(spark, events):
               for r in dropped.groupBy("symbol", "trade_dt", "event_seq_nb").count().collect()}
     assert counts == {("SYMB", D6, 1): 2501, ("SYMA", D5, 2): 1001}
     assert dropped.count() + latest_versions(many, per_rec_type=True).count() == many.count()
+
+
+def test_report_without_any_trade(spark, tables):
+    no_trades = tables[0].limit(0)
+    rows = build_quote_report(no_trades, tables[1]).collect()
+    assert len(rows) == 4
+    assert all(r.last_trade_pr is None and r.bid_pr_mv is None for r in rows)
