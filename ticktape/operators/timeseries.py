@@ -164,6 +164,8 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
         parts = {"_vh": hi, "_vl": lo}
     else:
         parts = {"_v": F.col(value)}
+    if b_us >= w_us:
+        return _trailing_mean_in_buckets(df, parts, exact, vtype, w_us, b_us, by, ts, out)
     # Each row yields two points in one pass: itself (adding its value) and a
     # probe at ts - window (adding nothing) where the frame's lower edge is read.
     edge = F.explode(F.array(
@@ -189,6 +191,36 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
                   .select(*df.columns, out))
 
 
+def _trailing_mean_in_buckets(df: DataFrame, parts: dict, exact: bool, vtype: T.DataType, w_us: int,
+                              b_us: int, by: list, ts: str, out: str) -> DataFrame:
+    """``trailing_mean`` when buckets are at least as wide as the frame.
+
+    A row within ``window`` of the next bucket's start is also copied into that
+    bucket, so every frame lies inside one bucket partition, and the frame sum
+    is the running sum up to the row minus the running sum up to
+    ``ts - window - 1us``, both over a RANGE frame of the same window.
+    """
+    base = df.withColumn("_t", epoch_micros(ts)).withColumn("_b", _bucket("_t", b_us))
+    reaches_next = F.col("_t") + F.lit(w_us) >= (F.col("_b") + F.lit(1)) * F.lit(b_us)
+    homes = F.filter(F.array(F.struct(F.col("_b").alias("b"), F.lit(True).alias("own")),
+                             F.when(reaches_next, F.struct((F.col("_b") + 1).alias("b"),
+                                                           F.lit(False).alias("own")))),
+                     lambda h: h.isNotNull())
+    rows = (base.select("*", *[p.alias(n) for n, p in parts.items()], F.explode(homes).alias("_h"))
+                .select(*df.columns, "_t", *parts, F.col("_h.b").alias("_b"), F.col("_h.own").alias("_own")))
+    w = Window.partitionBy(*by, "_b").orderBy("_t")
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rangeBetween(Window.unboundedPreceding, -(w_us + 1))
+    first = next(iter(parts))
+    sums = [(F.coalesce(F.sum(n).over(upto), F.lit(0)) - F.coalesce(F.sum(n).over(before), F.lit(0))).alias(f"_f{n}")
+            for n in parts]
+    cnt = (F.count(first).over(upto) - F.count(first).over(before)).alias("_fc")
+    frames = rows.select("*", *sums, cnt).where(F.col("_own"))
+    total = (_join_decimal(F.col("_f_vh"), F.col("_f_vl"), vtype.scale) if exact else F.col("_f_v"))
+    return (frames.withColumn(out, F.try_divide(total.cast("double"), F.col("_fc").cast("double")))
+                  .select(*df.columns, out))
+
+
 def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
                by: Sequence[str] = ("trade_dt", "symbol"), ts: str = "event_tm",
                ties: Sequence[str] = ("event_seq_nb", "exchange"), direction: str = "backward",
