@@ -62,7 +62,7 @@ def test_correction_keeps_latest_and_one_copy(events):
     assert kept.where("symbol = 'SYMA' AND event_seq_nb = 2 AND trade_dt = '2020-08-05'").first().trade_pr == 20
 
 
-@pytest.mark.parametrize("bucket", ["auto", "1 millisecond", "1 minute", "15 minutes", "1 hour", "1 day"])
+@pytest.mark.parametrize("bucket", ["auto", "none", "1 millisecond", "1 minute", "15 minutes", "1 hour", "1 day"])
 def test_moving_average_frames(tables, bucket):
     ma = {(r.trade_dt, r.event_seq_nb, r.exchange): r.mov_avg_pr
           for r in moving_averages(tables[0], bucket=bucket).collect()}
@@ -76,7 +76,7 @@ def _report(tables, **kw):
             for r in rep.collect()}
 
 
-@pytest.mark.parametrize("bucket", ["auto", "1 minute", "1 hour"])
+@pytest.mark.parametrize("bucket", ["auto", "none", "1 minute", "1 hour"])
 def test_report(tables, bucket):
     assert _report(tables, bucket=bucket) == {
         ("SYMA", "NYSE", 1): (None, None, 1.0, 2.0),
@@ -187,13 +187,13 @@ def test_parsed_values(spark):
 
 
 def test_auto_bucket_splits_busy_groups_exactly(spark, sf):
-    from ticktape.operators.timeseries import auto_bucket_micros
+    from ticktape.operators.timeseries import NO_SPLIT, auto_bucket_micros
     from ticktape.plans.report import corrected_trades
     from ticktape.sources.tables import read_trades
 
     trades = corrected_trades(read_trades(spark, sf)).where(F.col("trade_dt") == F.lit(dt.date(2030, 6, 3)))
     by = ["trade_dt", "symbol"]
-    assert auto_bucket_micros([trades], by) == 86_400_000_000
+    assert auto_bucket_micros([trades], by) == NO_SPLIT
     width = auto_bucket_micros([trades], by, target_rows=2)
     assert width < 3_600_000_000
     one_day = {tuple(r[:5]): r.mov_avg_pr for r in moving_averages(trades, bucket="1 day").collect()}

@@ -29,10 +29,14 @@ from ticktape.schema import KEY
 # Width of the time buckets a symbol-day is split into. A bucket is the unit of
 # work of a task, so it bounds what one busy symbol can put into one task.
 # "auto" sizes it from the data so that the busiest group's buckets hold about
-# BUCKET_TARGET_ROWS rows each; a duration such as "1 minute" fixes it.
+# BUCKET_TARGET_ROWS rows each; a duration such as "1 minute" fixes it; "none"
+# keeps every group whole.
 DEFAULT_BUCKET = "auto"
 BUCKET_TARGET_ROWS = 1 << 20
 _MIN_BUCKET_US = 1_000
+# Width meaning "do not split": every group is one bucket, and the cross-bucket
+# steps are skipped. "auto" returns it when the busiest group fits one task.
+NO_SPLIT = 1 << 62
 
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
@@ -77,7 +81,7 @@ def auto_bucket_micros(frames: Sequence[DataFrame], by: Sequence[str], ts: str =
                .agg(F.count(F.lit(1)).alias("n"), (F.max("_t") - F.min("_t")).alias("span"))
                .orderBy(F.col("n").desc()).limit(1).collect())
     if not top or top[0].n * weight <= target_rows:
-        return _UNIT_MICROS["day"]
+        return NO_SPLIT
     pieces = -(-top[0].n * weight // target_rows)
     return max(_MIN_BUCKET_US, (top[0].span or 0) // pieces + 1)
 
@@ -85,6 +89,8 @@ def auto_bucket_micros(frames: Sequence[DataFrame], by: Sequence[str], ts: str =
 def _bucket_micros(bucket, frames: Sequence[DataFrame], by: Sequence[str], ts: str, weight: int = 1) -> int:
     if isinstance(bucket, str) and bucket == "auto":
         return auto_bucket_micros(frames, by, ts, weight)
+    if isinstance(bucket, str) and bucket == "none":
+        return NO_SPLIT
     return duration_micros(bucket)
 
 
@@ -95,6 +101,8 @@ def epoch_micros(col: str | Column) -> Column:
 
 
 def _bucket(t: str, bucket_us: int) -> Column:
+    if bucket_us >= NO_SPLIT:
+        return F.lit(0).cast("long")
     return F.floor(F.col(t) / F.lit(bucket_us)).cast("long")
 
 
@@ -201,7 +209,8 @@ def _trailing_mean_in_buckets(df: DataFrame, parts: dict, exact: bool, vtype: T.
     ``ts - window - 1us``, both over a RANGE frame of the same window.
     """
     base = df.withColumn("_t", epoch_micros(ts)).withColumn("_b", _bucket("_t", b_us))
-    reaches_next = F.col("_t") + F.lit(w_us) >= (F.col("_b") + F.lit(1)) * F.lit(b_us)
+    reaches_next = (F.lit(False) if b_us >= NO_SPLIT
+                    else F.col("_t") + F.lit(w_us) >= (F.col("_b") + F.lit(1)) * F.lit(b_us))
     homes = F.filter(F.array(F.struct(F.col("_b").alias("b"), F.lit(True).alias("own")),
                              F.when(reaches_next, F.struct((F.col("_b") + 1).alias("b"),
                                                            F.lit(False).alias("own")))),
@@ -257,6 +266,8 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hits = both.withColumn("_hit", F.last("_m", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
+    if b_us >= NO_SPLIT:
+        return hits.select(*left.columns, *[F.col(f"_hit.{p}").alias(n) for p, n in zip(payload, names)])
     # Across buckets, each bucket's best right row is carried to the later
     # buckets holding left rows. Right buckets are a partial aggregate of the
     # right side; left buckets only need their keys (a hash distinct); the
@@ -299,6 +310,8 @@ def latest_per_member(df: DataFrame, member: str, members: Sequence[str], values
     w_in = (Window.partitionBy(*by, "_b").orderBy("_t")
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     x = x.select("*", *[F.max(f"_m{i}").over(w_in).alias(f"_h{i}") for i in range(len(members))])
+    if b_us >= NO_SPLIT:
+        return x.select(*df.columns, *[F.col(f"_h{i}").alias(f"_latest_{i}") for i in range(len(members))])
     per_bucket = x.groupBy(*by, "_b").agg(*[F.max(f"_m{i}").alias(f"_bm{i}") for i in range(len(members))])
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*by, "_b", *[F.max(f"_bm{i}").over(w_b).alias(f"_c{i}")
