@@ -58,3 +58,28 @@ def test_conform_common_event(spark, sf):
     out = conform_common_event(trades)
     assert out.columns[-1] == "partition" and len(out.columns) == 13
     assert out.where("bid_pr IS NOT NULL").count() == 0
+
+
+def test_report_writer_refuses_an_existing_path(spark, sf):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from ticktape.sources.storage import write_report
+
+    path = tempfile.mkdtemp(prefix="ticktape-report-") + "/report"
+    df = spark.read.parquet(f"{sf}/trades_eod.parquet").limit(5)
+    write_report(df, path)
+    with pytest.raises(AnalysisException):
+        write_report(df, path)
+    write_report(df.limit(2), path, mode="overwrite")
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_staging_table_is_replaced(spark, sf):
+    from ticktape.sources.storage import save_staging_table
+
+    out = tempfile.mkdtemp(prefix="ticktape-staging-")
+    df = spark.read.parquet(f"{sf}/trades_eod.parquet")
+    save_staging_table(df.limit(7), "ticktape_test_stage", f"{out}/a")
+    again = save_staging_table(df.limit(3), "ticktape_test_stage", f"{out}/b")
+    assert again.count() == 3 and spark.table("ticktape_test_stage").count() == 3
