@@ -94,3 +94,35 @@ def test_latest_per_member_matches_brute_force(spark, rows, bucket_minutes):
             cands = [(t2, s2, p) for (d2, sy2, e2, t2, s2, p) in quotes if d2 == d and sy2 == sym and e2 == m and t2 <= t]
             want.append(max(cands)[2] if cands else None)
         assert got[(d, sym, ex, t, seq)] == tuple(want)
+
+
+def test_correction_is_idempotent_and_order_free(spark, sf):
+    from pyspark.sql import functions as F
+
+    from ticktape.operators.corrections import latest_versions
+
+    from .conftest import rows_of
+
+    landing = spark.read.parquet(f"{sf}/landing_events.parquet").where("partition IN ('T', 'Q')")
+    once = latest_versions(landing, per_rec_type=True)
+    twice = latest_versions(once, per_rec_type=True)
+    shuffled = latest_versions(landing.orderBy(F.rand(3)).repartition(7), per_rec_type=True)
+    assert rows_of(once) == rows_of(twice) == rows_of(shuffled)
+
+
+def test_later_trades_never_change_a_backward_match(spark, sf):
+    from pyspark.sql import functions as F
+
+    from ticktape.plans.report import asof_quote_trade, corrected_quotes, moving_averages
+
+    from .conftest import rows_of
+
+    trades = moving_averages(spark.read.parquet(f"{sf}/trades_eod.parquet"))
+    quotes = corrected_quotes(spark.read.parquet(f"{sf}/quotes_eod.parquet")).select(
+        "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb")
+    # Every removed trade is later in its day than every quote kept.
+    cut = F.hour("event_tm") < 12
+    early_quotes = quotes.where(cut)
+    full = rows_of(asof_quote_trade(early_quotes, trades, bucket="1 hour"))
+    pruned = rows_of(asof_quote_trade(early_quotes, trades.where(cut), bucket="1 hour"))
+    assert full == pruned and len(full) > 0
