@@ -17,6 +17,7 @@ CASES = [
     (A.crossed_quotes, S.CROSSED_QUOTES_SQL),
     (A.best_bid_offer, S.BEST_BID_OFFER_SQL),
     (A.symbol_activity, S.SYMBOL_ACTIVITY_SQL),
+    (A.symbol_day_density, S.SYMBOL_DAY_DENSITY_SQL),
     (A.approx_distinct_symbols, S.APPROX_DISTINCT_SYMBOLS_SQL),
     (A.approx_spread_quantiles, S.APPROX_SPREAD_QUANTILES_SQL),
     (A.arrival_lag_quantiles, S.ARRIVAL_LAG_QUANTILES_SQL),

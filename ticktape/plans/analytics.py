@@ -152,6 +152,28 @@ def symbol_activity(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", (F.col("trades") + F.col("quotes")).cast("double") / day)
 
 
+def symbol_day_density(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading day and symbol: corrected trade and quote counts, and the
+    busiest minute (most trades and quotes; the earliest on ties) with its count.
+
+    Shows how concentrated the busiest symbols are, which is what the time
+    buckets of the moving average and as-of steps split. Partial aggregates
+    only: per-minute counts, then one row per symbol-day.
+    """
+    keys = ["trade_dt", "symbol"]
+    minute = F.date_trunc("minute", F.col("event_tm")).alias("minute")
+    t = corrected_trades(read_trades(spark, root)).select(*keys, minute, F.lit(1).alias("t"), F.lit(0).alias("q"))
+    q = corrected_quotes(read_quotes(spark, root)).select(*keys, minute, F.lit(0).alias("t"), F.lit(1).alias("q"))
+    per_minute = (t.unionByName(q).groupBy(*keys, "minute")
+                  .agg(F.sum("t").alias("t"), F.sum("q").alias("q")))
+    busiest = F.max(F.struct((F.col("t") + F.col("q")).alias("n"), (-epoch_micros("minute")).alias("earliest"),
+                             F.col("minute").alias("m")))
+    return (per_minute.groupBy(*keys)
+            .agg(F.sum("t").cast("long").alias("trades"), F.sum("q").cast("long").alias("quotes"), busiest.alias("_b"))
+            .select(*keys, "trades", "quotes", F.col("_b.m").alias("busiest_minute"),
+                    F.col("_b.n").cast("long").alias("busiest_minute_events")))
+
+
 def approx_distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Per trading day, estimated distinct symbols that quoted and that traded.
 

@@ -147,3 +147,15 @@ SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, max(bid_pr) AS best_b
        CAST(min(ask_pr) - max(bid_pr) AS DOUBLE) AS best_spread
 FROM m GROUP BY trade_dt, symbol, exchange, event_tm, event_seq_nb
 """
+
+SYMBOL_DAY_DENSITY_SQL = f"""
+WITH {_BASE},
+e AS (SELECT trade_dt, symbol, date_trunc('minute', event_tm) AS minute, 1 AS t, 0 AS q FROM t
+      UNION ALL SELECT trade_dt, symbol, date_trunc('minute', event_tm), 0, 1 FROM q),
+m AS (SELECT trade_dt, symbol, minute, sum(t) AS t, sum(q) AS q FROM e GROUP BY ALL),
+top AS (SELECT trade_dt, symbol, minute, t + q AS n FROM m
+        QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol ORDER BY t + q DESC, minute) = 1)
+SELECT trade_dt, symbol, CAST(sum(m.t) AS BIGINT) AS trades, CAST(sum(m.q) AS BIGINT) AS quotes,
+       any_value(top.minute) AS busiest_minute, CAST(any_value(top.n) AS BIGINT) AS busiest_minute_events
+FROM m JOIN top USING (trade_dt, symbol) GROUP BY trade_dt, symbol
+"""
