@@ -16,7 +16,7 @@ from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.report import build_quote_report, moving_averages
 from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, LANDING_SCHEMA, MOVING_AVG_COLUMNS, QUOTE,
                              QUOTE_COLUMNS, REPORT_COLUMNS, TRADE, TRADE_COLUMNS, TRADE_SCHEMA)
-from ticktape.session import materialize, run_dir
+from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.feeds import FEED_TABLES
 from ticktape.sources.storage import partition_dates, path_exists, write_date_partitions
 from ticktape.sources.tables import table_path
@@ -103,8 +103,9 @@ def latest_versions_handler(trades_path: str, quotes_path: str) -> Callable[[Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = materialize(batch.where(F.col("partition").isin(TRADE, QUOTE)), "landing-batch")
-        upsert_versions(spark, trades_path, events.where(F.col("partition") == TRADE), TRADE_COLUMNS, True)
-        upsert_versions(spark, quotes_path, events.where(F.col("partition") == QUOTE), QUOTE_COLUMNS, True)
+        run_concurrently(
+            lambda: upsert_versions(spark, trades_path, events.where(F.col("partition") == TRADE), TRADE_COLUMNS, True),
+            lambda: upsert_versions(spark, quotes_path, events.where(F.col("partition") == QUOTE), QUOTE_COLUMNS, True))
 
     return handle
 
@@ -222,8 +223,10 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
         spark = batch.sparkSession
         rows = materialize(batch, "report-batch")
         known = _stored_dates(spark, [trades_path, quotes_path])
-        touched = set(upsert_versions(spark, trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS))
-        touched |= set(upsert_versions(spark, quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
+        t_dates, q_dates = run_concurrently(
+            lambda: upsert_versions(spark, trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS),
+            lambda: upsert_versions(spark, quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
+        touched = set(t_dates) | set(q_dates)
         if not touched or not path_exists(spark, quotes_path):
             return
         trades = (spark.read.parquet(trades_path) if path_exists(spark, trades_path)
