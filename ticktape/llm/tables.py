@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticktape.session import run_dir
 
 #: Rows that one window or Python task holds at most, as a target for splitting.
-ROWS_PER_PIECE = 200_000
+ROWS_PER_PIECE = 20_000
 
 
 class RunTables:
