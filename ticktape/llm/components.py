@@ -24,11 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     run = RunTables(links.sparkSession, "components")
     a, b = links.columns[:2]
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
-    loops = links.where("a = b").select("a")
-    state = run.save(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                     .distinct(), "links")
-    alone, before, number = run.save(loops.distinct(), "loops"), None, 0
+    given = run.save(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                     .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(), "links")
+    state, alone, before, number = given.where("a != b"), given.where("a = b"), None, 0
     while True:
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -38,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         after = run.save(small.select("x.a", "x.b").where("a != b").distinct().observe(
             seen, F.count("*").alias("rows"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")),
             f"round-{number}")
-        run.drop(state)
+        if number > 1:
+            run.drop(state)
         state = after
         if seen.get == before:
             break

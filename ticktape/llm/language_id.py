@@ -81,13 +81,16 @@ def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndar
     """A prototype for every non-null ``lang`` of ``docs`` (``doc_id, text, lang``).
 
     Of each language, about ``sample`` documents are used, chosen by a hash of
-    their id, or all if it has fewer. One vector for each language reaches the
-    driver.
+    their id, or all if it has fewer. One count and one vector for each language
+    reach the driver.
     """
     docs = docs.where("lang is not null and text is not null")
-    counts = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = docs.join(counts, "lang").where(
-        F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) * F.col("n") < F.lit(sample) * float(1 << 30))
+    counts = dict(docs.groupBy("lang").count().collect())
+    if not counts:
+        return {}
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)])
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
+                        < F.element_at(share, F.col("lang")))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -95,7 +98,8 @@ def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndar
             for lang, texts in batch.groupby("lang")["text"]:
                 # Whole numbers add up to the same in any order.
                 sums[lang] = sums.get(lang, 0) + np.rint(profiles(texts) * 1e6).astype(np.int64).sum(axis=0)
-        yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
 
     rows = (chosen.select("lang", "text").mapInPandas(add_up, "lang string, profile array<long>")
             .select("lang", F.posexplode("profile").alias("place", "value"))

@@ -7,9 +7,10 @@ and that bound removes nearly all work, step by step:
 1. Equal sets are one. Of every set, the n-grams in one half of the hash range
    are gathered by range, packed, and each set learns how many of them occur
    elsewhere. If too many don't, the set links with nothing.
-2. In any fixed order of all n-grams, linked sets share one of their first
-   quarter. Taken rarest first, few unlinked sets do; the sets that do are the
-   closed groups in which all further comparison happens.
+2. The remaining sets exchange all their n-grams in the same way. In any fixed
+   order of all n-grams, linked sets share one of their first quarter. Taken
+   rarest first, few unlinked sets do; the sets that do are the closed groups in
+   which all further comparison happens.
 3. Within a group, overlaps are counted as a product of the sparse matrix of
    documents by n-grams with its transpose, in blocks, and pairs whose overlap
    is below the bound that their sizes set are discarded.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.components import connected_components
@@ -35,10 +36,10 @@ from ticktape.llm.words import mixed, pieces, shingles, text_bytes
 WORDS = 5
 #: N-grams of one hash range, about; a task holds them in memory.
 PER_RANGE = 4_000_000
-#: N-grams in so many sets are frequent. The most frequent come last in the order of all n-grams.
-FREQUENT, FREQUENT_KEPT = 32, 200_000
 #: Sets that are compared with each other at a time.
-BLOCK = 512
+BLOCK = 1024
+#: Bits of the table by which documents that can't link are skipped.
+SKIP_BITS = 1 << 26
 
 
 def _sets(batch: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,53 +68,91 @@ def set_sizes(docs: DataFrame, count: int = WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set long, n long, half long")
 
 
-def _packed(docs: DataFrame, bits: int, count: int) -> DataFrame:
-    """The exchanged n-grams of all sets, by ``2**bits`` hash ranges: 32 bits of each, and whose it is."""
+PACKED = "range long, sets binary, sizes binary, owners binary, codes binary"
+
+
+def _pack(grams: np.ndarray, row: np.ndarray, sets: np.ndarray, sizes: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """N-grams below ``2**63`` by ``2**bits`` hash ranges: 32 bits of each, and to which set it belongs."""
+    ranges = (grams >> np.uint64(63 - bits)).astype(np.int64)
+    order = np.argsort(ranges, kind="stable")
+    codes, row = (grams >> np.uint64(31 - bits)).astype(np.uint32)[order], row[order]
+    numbers, begin = np.unique(ranges[order], return_index=True)
+    out = []
+    for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(row)]):
+        present, owner = np.unique(row[a:b], return_inverse=True)
+        out.append((sets[present].tobytes(), sizes[present].astype(np.int64).tobytes(),
+                    owner.astype(np.uint16).tobytes(), codes[a:b].tobytes()))
+    if out:
+        yield pa.record_batch([pa.array(numbers), *(pa.array(x, pa.binary()) for x in zip(*out))],
+                              ["range", "sets", "sizes", "owners", "codes"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of one range: set, its size and code of each n-gram, sorted by code, and where each code begins."""
+    columns = [batch.column(k).to_pylist() for k in ("sets", "sizes", "owners", "codes")]
+    owners = [np.frombuffer(o, np.uint16) for o in columns[2]]
+    sets, sizes = (np.concatenate([np.frombuffer(x, np.int64)[o] for x, o in zip(c, owners)]) for c in columns[:2])
+    codes = np.concatenate([np.frombuffer(c, np.uint32) for c in columns[3]])
+    order = np.argsort(codes)
+    codes = codes[order]
+    return sets[order], sizes[order], codes, np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+
+
+def _exchanged(docs: DataFrame, bits: int, count: int) -> DataFrame:
+    """One half of the n-grams of all sets, packed by range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
                 found, starts, sets = _sets(part, count)
-                own = _halves(found)
-                _, first = np.unique(sets, return_index=True)
                 once = np.zeros(len(sets), bool)
-                once[first] = True
+                once[np.unique(sets, return_index=True)[1]] = True
                 row = np.repeat(np.arange(len(sets)), np.diff(starts))
-                own &= once[row]
-                found, row = found[own], row[own].astype(np.uint16)
-                ranges = (found >> np.uint64(63 - bits)).astype(np.int64)
-                order = np.argsort(ranges, kind="stable")
-                codes = (found >> np.uint64(31 - bits)).astype(np.uint32)[order]
-                row, ranges = row[order], ranges[order]
-                numbers, begin = np.unique(ranges, return_index=True)
-                out = []
-                for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(row)]):
-                    present, owner = np.unique(row[a:b], return_inverse=True)
-                    out.append((sets[present].tobytes(), owner.astype(np.uint16).tobytes(), codes[a:b].tobytes()))
-                if out:
-                    yield pa.record_batch([pa.array(numbers), *(pa.array(x, pa.binary()) for x in zip(*out))],
-                                          ["range", "sets", "owners", "codes"])
-
-    return docs.select("text").mapInArrow(run, "range long, sets binary, owners binary, codes binary")
+                own = _halves(found) & once[row]
+                yield from _pack(found[own], row[own], sets, np.diff(starts), bits)
+
+    return docs.select("text").mapInArrow(run, PACKED)
 
 
 def _shared(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Of one range: how many n-grams each set shares with others, and the frequent ones with minus their number of sets."""
-    columns = [batch.column(k).to_pylist() for k in ("sets", "owners", "codes")]
-    sets = np.concatenate([np.frombuffer(s, np.int64)[np.frombuffer(o, np.uint16)] for s, o, _ in zip(*columns)])
-    codes = np.concatenate([np.frombuffer(c, np.uint32) for c in columns[2]])
-    order = np.argsort(codes)
-    sets, codes = sets[order], codes[order]
-    starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    sizes = np.diff(np.append(starts, len(codes)))
-    several = np.repeat(np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts), sizes)
+    """Of one range: how many n-grams each set shares with others."""
+    sets, _, codes, starts = _unpacked(batch)
+    several = np.repeat(np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts),
+                        np.diff(np.append(starts, len(codes))))
     sets, codes = sets[several], codes[several]
     # Copies in different tasks sent the same n-grams.
     _, once = np.unique(mixed(sets.view(np.uint64) + codes * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
     owners, counts = np.unique(sets[once], return_counts=True)
-    frequent, number = np.unique(codes[once], return_counts=True)
-    frequent, number = frequent[number >= FREQUENT], number[number >= FREQUENT]
-    whole = (np.int64(batch.column("range")[0].as_py()) << 32) | frequent.astype(np.int64)
-    return pa.record_batch({"id": np.concatenate([owners, whole]), "number": np.concatenate([counts, -number])})
+    return pa.record_batch({"set": owners, "shared": counts})
+
+
+def _spread(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """Of one range: each set's n-grams that other sets have too, with how many sets have them."""
+    sets, sizes, codes, starts = _unpacked(batch)
+    counts = np.diff(np.append(starts, len(codes)))
+    number = np.repeat(counts, counts)
+    own = np.flatnonzero(number > 1)
+    own = own[np.argsort(sets[own], kind="stable")]
+    if not len(own):
+        return None
+    grams = (np.int64(batch.column("range")[0].as_py()) << 32) | codes[own].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], sets[own][1:] != sets[own][:-1]]))
+    offsets = pa.array(np.append(first, len(own)).astype(np.int32))
+    return pa.record_batch([pa.array(sets[own][first]), pa.array(sizes[own][first]),
+                            pa.ListArray.from_arrays(offsets, pa.array(grams)),
+                            pa.ListArray.from_arrays(offsets, pa.array(number[own].astype(np.int32)))],
+                           ["set", "n", "grams", "numbers"])
+
+
+def _rarest(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """Of one set: those n-grams of which a linked set has one at least, and how widespread all of them are."""
+    size = batch.column("n")[0].as_py()
+    grams, numbers = (batch.column(k).flatten().to_numpy() for k in ("grams", "numbers"))
+    wanted = size // 4 + 1 - (size - len(grams))  # those that no other set has come first
+    if wanted <= 0:
+        return None
+    first = grams[np.lexsort((grams, numbers))[:wanted]]
+    return pa.record_batch([batch.column("set")[:1], pa.array([float(numbers.sum()) / size]),
+                            pa.array([first], pa.list_(pa.int64()))], ["set", "typical", "first"])
 
 
 def _overlapping(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -127,11 +166,11 @@ def _overlapping(batch: pa.RecordBatch) -> pa.RecordBatch | None:
     grams, row = grams[order], row[order]
     starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
     counts, overlap = np.diff(np.append(starts, len(grams))), np.zeros((len(ids), len(ids)), np.float32)
+    pairs = [np.zeros(0, np.int64)]
     for number in range(2, 17):  # columns with few rows: pair by pair
-        at = starts[counts == number]
-        for i in range(number if len(at) else 0):
-            for j in range(i + 1, number):
-                overlap += np.bincount(row[at + i] * len(ids) + row[at + j], minlength=overlap.size).reshape(overlap.shape)
+        if len(at := starts[counts == number]):
+            pairs += [row[at + i] * len(ids) + row[at + j] for i in range(number) for j in range(i + 1, number)]
+    overlap += np.bincount(np.concatenate(pairs), minlength=overlap.size).reshape(overlap.shape)
     full = np.flatnonzero(counts > 16)
     for a in range(0, len(full), 4096):  # the others: as dense blocks
         own = full[a : a + 4096]
@@ -152,52 +191,71 @@ def _overlapping(batch: pa.RecordBatch) -> pa.RecordBatch | None:
     return pa.record_batch({"set": ids[own], "root": root[own]})
 
 
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SKIP_BITS)).alias("slot")
+
+
+def _bit_table(likely: DataFrame) -> np.ndarray:
+    """``SKIP_BITS`` bits in words of 32, set for the slots of the documents in ``likely``.
+
+    It has the same size for any number of documents. A table that fills up lets
+    more documents through that link with nothing, and loses none.
+    """
+    found = (likely.select(_slot()).groupBy(F.shiftright("slot", 5).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(slot & 31)))").alias("bits")).toPandas())
+    table = np.zeros(SKIP_BITS // 32, np.uint32)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table
+
+
 def linked_sets(docs: DataFrame, sizes: DataFrame, run: RunTables, count: int = WORDS) -> DataFrame:
     """``set, component`` of all sets that link with another; ``sizes`` is what ``set_sizes`` gives."""
     spark = docs.sparkSession
-    exchanged = sizes.agg(F.sum("half")).first()[0] or 0
-    bits = max(0, int(exchanged // PER_RANGE).bit_length())
-    shared = run.save(apply_to_groups(_packed(docs, bits, count), ["range"], _shared, "id long, number long"), "shared")
-    top = (shared.where("number < 0").orderBy("number", "id").limit(FREQUENT_KEPT).orderBy("id").toPandas())
-    frequent = spark.sparkContext.broadcast((top["id"].to_numpy(np.int64), -top["number"].to_numpy(np.int64)))
-
-    elsewhere = shared.where("number > 0").groupBy(F.col("id").alias("set")).agg(F.sum("number").alias("shared"))
-    likely = (sizes.where("n > 0").groupBy("set", "n", "half").agg(F.min("doc_id").alias("doc_id"))
-              .join(elsewhere, "set", "left")
-              .where(F.coalesce("shared", F.lit(0)) >= F.col("half") - F.floor(F.col("n") / 4)).select("doc_id", "set"))
+    bits_for = lambda grams: max(0, int((grams or 0) // PER_RANGE).bit_length())
+    bits = bits_for(sizes.agg(F.sum("half")).first()[0])
+    shared = apply_to_groups(_exchanged(docs, bits, count), ["range"], _shared, "set long, shared long")
+    likely = run.save(sizes.where("n > 0").groupBy("set", "n", "half").agg(F.min("doc_id").alias("doc_id"))
+                      .join(shared.groupBy("set").agg(F.sum("shared").alias("shared")), "set", "left")
+                      .where(F.coalesce("shared", F.lit(0)) >= F.col("half") - F.floor(F.col("n") / 4))
+                      .select("doc_id", "n"), "likely")
+    let_through = spark.sparkContext.broadcast(_bit_table(likely))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number = frequent.value
+        table = let_through.value
         for batch in batches:
-            for part in pieces(batch):
+            slot = batch.column("slot").to_numpy()
+            for part in pieces(batch.filter(pa.array((table[slot >> 5] >> (slot & 31).astype(np.uint32) & 1) == 1))):
                 found, starts, sets = _sets(part, count)
-                rank = np.where(_halves(found), 0, 1)
-                if len(known):
-                    code = (found >> np.uint64(31 - bits)).astype(np.int64)
-                    at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-                    rank = np.where((known[at] == code) & (rank == 0), 1 + number[at], rank)
-                out = {"set": [], "n": [], "typical": [], "first": [], "grams": []}
-                for i in np.flatnonzero(sets == part.column("set").to_numpy()).tolist():
-                    own, order = found[starts[i] : starts[i + 1]].view(np.int64), rank[starts[i] : starts[i + 1]]
-                    for k, v in zip(out, (sets[i], len(own), (order > 1).mean(),
-                                          own[np.argsort(order, kind="stable")[: len(own) // 4 + 1]], own)):
-                        out[k].append(v)
-                yield pa.record_batch(out)
-
-    sets = run.save(docs.select("doc_id", "text").join(likely, "doc_id").mapInArrow(
-        unpack, "set long, n long, typical double, first array<long>, grams array<long>").dropDuplicates(["set"]), "sets")
-    seen = sets.select("set", F.explode("first").alias("gram"))
-    tops = seen.groupBy("gram").agg(F.min("set").alias("top"), F.count("*").alias("sets")).where("sets > 1")
-    groups = connected_components(seen.join(tops, "gram").select("set", "top").distinct()).withColumnRenamed("id", "set")
+                grams = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(found.view(np.int64)))
+                yield pa.record_batch([pa.array(sets), pa.array(np.diff(starts)), grams], ["set", "n", "grams"])
+
+    sets = run.save(docs.select("text", _slot()).mapInArrow(unpack, "set long, n long, grams array<long>").where("n > 0"),
+                    "sets")
+    bits = bits_for(likely.agg(F.sum("n")).first()[0])
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 1024):
+                part = batch.slice(a, 1024)
+                number = part.column("n").to_numpy()
+                grams = part.column("grams").flatten().to_numpy().view(np.uint64) >> np.uint64(1)
+                yield from _pack(grams, np.repeat(np.arange(len(number)), number), part.column("set").to_numpy(), number, bits)
+
+    spread = apply_to_groups(sets.mapInArrow(repack, PACKED), ["range"], _spread,
+                             "set long, n long, grams array<long>, numbers array<int>")
+    rare = run.save(apply_to_groups(spread, ["set"], _rarest, "set long, typical double, first array<long>"), "rare")
+    seen = rare.select("set", F.explode("first").alias("gram"))
+    tops = seen.groupBy("gram").agg(F.min("set").alias("top"), F.max("set").alias("last")).where("top < last")
+    groups = run.save(connected_components(seen.join(tops, "gram").select("set", "top").distinct())
+                      .withColumnRenamed("id", "set").join(rare.select("set", "typical"), "set"), "groups")
 
     # The most typical set of each group against all others.
-    members = run.save(sets.drop("first").join(groups, "set"), "members")
-    leaders = (members.groupBy("component").agg(F.max(F.struct("typical", "n", "set")).alias("best"), F.count("*").alias("size"))
-               .where("size > 1").select("component", "size", F.col("best.set").alias("leader")))
-    led = leaders.join(members.select(F.col("set").alias("leader"), F.col("n").alias("leader_n"),
-                                      F.col("grams").alias("leader_grams")), "leader")
+    leaders = run.save(groups.groupBy("component").agg(F.max(F.struct("typical", "set")).alias("best"), F.count("*").alias("size"))
+                       .select("component", "size", F.col("best.set").alias("leader")), "leaders")
+    led = leaders.join(sets.select(F.col("set").alias("leader"), F.col("n").alias("leader_n"),
+                                   F.col("grams").alias("leader_grams")), "leader")
     linked = 7 * F.size(F.array_intersect("grams", "leader_grams")) >= 3 * (F.col("n") + F.col("leader_n"))
-    compared = run.save(members.join(led, "component").select(
+    compared = run.save(sets.join(groups.select("set", "component"), "set").join(led, "component").select(
         "component", "size", "set", "n", "grams", "leader", linked.alias("linked")), "compared")
 
     # What doesn't link to it, against the whole group, in blocks.
@@ -211,7 +269,8 @@ def linked_sets(docs: DataFrame, sizes: DataFrame, run: RunTables, count: int =
         F.when(F.col("linked"), as_any).otherwise(F.array_union(as_any, as_left))).alias("x"))
     found = apply_to_groups(tasks.select("component", "x.i", "x.j", "set", "n", "grams"), ["component", "i", "j"],
                             _overlapping, "set long, root long")
-    links = compared.where("linked and set != leader").select("set", F.col("leader").alias("root")).unionByName(found)
+    links = run.save(compared.where("linked and set != leader").select("set", F.col("leader").alias("root"))
+                     .unionByName(found), "linked")
     return connected_components(links).withColumnRenamed("id", "set")
 
 
