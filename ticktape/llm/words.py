@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -57,6 +57,18 @@ def _letters() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _bytes() -> np.ndarray:
+    return np.random.Generator(np.random.Philox(key=6)).integers(1, 1 << 63, 260, dtype=np.uint64)
+
+
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function of ``(starts, lengths)`` that hashes these parts of ``data`` (numbers below 260)."""
+    up, down = _powers(max(HASHED, 1 << len(data).bit_length()))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_bytes()[data] * up[: len(data)], dtype=np.uint64)])
+    return lambda starts, lengths: mixed((total[starts + lengths] - total[starts]) * down[starts])
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
