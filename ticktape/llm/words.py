@@ -73,8 +73,8 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's row, hash (A-Z like a-z), first byte and end; words are runs of bytes other than space and \\t to \\r."""
+def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's row, first byte and end; words are runs of bytes other than space and \\t to \\r."""
     inside = ~is_space(data)
     rows = starts[:-1][np.diff(starts) > 0]
     first, last = inside.copy(), inside.copy()
@@ -83,16 +83,21 @@ def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     last[:-1] &= ~inside[1:]
     last[rows[1:] - 1] = inside[rows[1:] - 1]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.searchsorted(starts, begin, "right") - 1, begin, end
+
+
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each word, A-Z like a-z; words must be in order."""
     hashes, a = np.empty(len(begin), np.uint64), 0
     while a < len(begin):
         b = max(a + 1, int(np.searchsorted(end, begin[a] + HASHED, "right")))
         part = data[begin[a] : end[b - 1]]
-        up, down = _powers(max(HASHED, 1 << (len(part) - 1).bit_length()))
+        up, down = _powers(max(HASHED, 1 << len(part).bit_length()))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_letters()[part] * up[: len(part)], dtype=np.uint64)])
         i, j = begin[a:b] - begin[a], end[a:b] - begin[a]
         hashes[a:b] = mixed((total[j] - total[i]) * down[i])
         a = b
-    return np.searchsorted(starts, begin, "right") - 1, hashes, begin, end
+    return hashes
 
 
 def combined(hashes: np.ndarray, count: int, at: np.ndarray | slice | None = None) -> np.ndarray:
@@ -109,7 +114,8 @@ def shingles(data: np.ndarray, starts: np.ndarray, count: int = 5) -> tuple[np.n
 
     A row with fewer words has the whole of them as one; a row without words has none.
     """
-    row, hashes, _, _ = words(data, starts)
+    row, begin, end = word_places(data, starts)
+    hashes = word_hashes(data, begin, end)
     first = np.searchsorted(row, np.arange(len(starts)))
     runs = combined(hashes, count)
     found, sizes = [], np.zeros(len(starts), np.int64)
