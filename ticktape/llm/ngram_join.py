@@ -34,8 +34,8 @@ from ticktape.llm.tables import RunTables, read
 from ticktape.llm.words import mixed, pieces, shingles, text_bytes
 
 WORDS = 5
-#: N-grams of one hash range, about; a task holds them in memory.
-PER_RANGE = 4_000_000
+#: N-grams of one hash range, about; a task holds them in memory. There are ``2**LEAST_BITS`` ranges at least, to use more cores.
+PER_RANGE, LEAST_BITS = 4_000_000, 4
 #: Sets that are compared with each other at a time.
 BLOCK = 1024
 #: Bits of the table by which documents that can't link are skipped.
@@ -211,7 +211,7 @@ def _bit_table(likely: DataFrame) -> np.ndarray:
 def linked_sets(docs: DataFrame, sizes: DataFrame, run: RunTables, count: int = WORDS) -> DataFrame:
     """``set, component`` of all sets that link with another; ``sizes`` is what ``set_sizes`` gives."""
     spark = docs.sparkSession
-    bits_for = lambda grams: max(0, int((grams or 0) // PER_RANGE).bit_length())
+    bits_for = lambda grams: max(LEAST_BITS, int((grams or 0) // PER_RANGE).bit_length())
     bits = bits_for(sizes.agg(F.sum("half")).first()[0])
     shared = apply_to_groups(_exchanged(docs, bits, count), ["range"], _shared, "set long, shared long")
     likely = run.save(sizes.where("n > 0").groupBy("set", "n", "half").agg(F.min("doc_id").alias("doc_id"))

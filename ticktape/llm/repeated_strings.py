@@ -121,7 +121,10 @@ def _edges(docs: DataFrame, table: np.ndarray) -> DataFrame:
 
 
 def _equal_windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-    """Of segments with one core: the hash of each distinct window, where it is, and whether another segment has it."""
+    """Of segments with one core: the windows that several of them have, as hash, segment and place.
+
+    If there are more segments with this core than these, all windows.
+    """
     before, after = batch.column("before").to_pylist(), batch.column("after").to_pylist()
     needed = LENGTH + 1 - batch.column("size")[0].as_py()
     parts, owner, offset = [], [], []
@@ -143,9 +146,12 @@ def _equal_windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
     starts = np.flatnonzero(new)
     sizes = np.diff(np.append(starts, len(order)))
     several = np.repeat(sizes > 1, sizes)
-    keys = np.array(batch.column("segment").to_numpy())
+    keys = batch.column("segment").to_numpy()
+    own = several | batch.column("parted")[0].as_py()
+    order, window, several = order[own], window[own], several[own]
     return pa.record_batch({"core": np.full(len(order), batch.column("core")[0].as_py()), "window": window.view(np.int64),
-                            "segment": keys[owner[order]], "offset": offset[order], "repeats": several})
+                            "segment": keys[owner[order]], "offset": offset[order], "repeats": several,
+                            "parted": np.full(len(order), batch.column("parted")[0].as_py())})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -167,11 +173,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     parts = F.ceil(F.col("segments") / SEGMENTS)
     edges = (_edges(docs, table).dropDuplicates(["core", "segment"]).join(differing, "core")
-             .select("core", F.pmod("segment", parts).alias("part"), "segment", "before", "after", "size"))
-    compared = apply_to_groups(edges, ["core", "part"], _equal_windows,
-                               "core long, window long, segment long, offset long, repeats boolean")
-    windows = run.save(compared.join(differing.where(F.col("segments") > SEGMENTS).select("core", F.lit(True).alias("parted")),
-                                     "core", "left"), "windows")
+             .select("core", F.pmod("segment", parts).alias("part"), (parts > 1).alias("parted"), "segment", "before", "after", "size"))
+    windows = run.save(apply_to_groups(edges, ["core", "part"], _equal_windows,
+                                       "core long, window long, segment long, offset long, repeats boolean, parted boolean"),
+                       "windows")
     # Cores with more segments than one suffix array holds: windows that other parts have too.
     elsewhere = windows.where("parted").groupBy("core", "window").agg(F.count("*").alias("n")).where("n > 1")
     matched = windows.where("repeats").select("core", "segment", "offset").unionByName(

@@ -55,4 +55,6 @@ def apply_to_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Recor
             if found:
                 yield _joined(found)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    # A set number of partitions: merging them by size would leave few tasks for what takes long per byte.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
