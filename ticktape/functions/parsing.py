@@ -17,12 +17,14 @@ from pyspark.sql import types as T
 from ticktape.schema import BAD, EVENT_COLUMNS, PRICE_TYPE, QUOTE, TRADE
 
 # Textual forms accepted for each field type (ASCII digits only).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{1,6}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{1,6}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A JSON line must hold one object, optionally surrounded by JSON white space.
-JSON_OBJECT_PATTERN = r"^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+JSON_OBJECT_PATTERN = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+# A price sent as a string, which the JSON reader would take for a number.
+QUOTED_PRICE_PATTERN = r'(?<!\\)"(price|bid_pr|ask_pr)"[ \t\r\n]*:[ \t\r\n]*"'
 
 # Minimum number of comma-separated fields of each CSV layout.
 CSV_MIN_FIELDS = {TRADE: 8, QUOTE: 11}
@@ -133,8 +135,11 @@ def parse_json_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """JSON lines (column ``line``) to the 13 landing columns: a strict object
     whose layout keys are all present and non-null; extra keys are ignored."""
     line = F.col("line")
-    objs = lines.select(*keep, F.when(line.rlike(JSON_OBJECT_PATTERN),
-                                      F.from_json(line, JSON_SCHEMA, JSON_OPTIONS)).alias("_j"))
+    # Read as an array: text after the object then makes the line invalid or a second element.
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(JSON_SCHEMA), JSON_OPTIONS)
+    strict = line.rlike(JSON_OBJECT_PATTERN) & ~line.rlike(QUOTED_PRICE_PATTERN)
+    arrays = lines.select(*keep, F.when(strict, found).alias("_a"))
+    objs = arrays.select(*keep, F.when(F.size("_a") == 1, F.get("_a", F.lit(0))).alias("_j"))
     j = F.col("_j")
     fields = objs.select(
         *keep,

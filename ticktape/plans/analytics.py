@@ -38,7 +38,7 @@ def save_moving_avg_table(spark: SparkSession, root: str, name: str = "trade_mov
 
 
 def busiest_symbol_day(trades: DataFrame) -> tuple:
-    """The symbol with the most stored trades on the latest trade date (smallest on ties)."""
+    """The symbol with the most trades on the latest trade date present (smallest on ties)."""
     last = trades.agg(F.max("trade_dt").alias("d")).collect()[0].d
     top = (trades.where(F.col("trade_dt") == F.lit(last)).groupBy("symbol").count()
            .orderBy(F.col("count").desc(), "symbol").limit(1).collect())
@@ -48,10 +48,14 @@ def busiest_symbol_day(trades: DataFrame) -> tuple:
 def symbol_moving_avg(spark: SparkSession, root: str, symbol: str | None = None,
                       trade_dt: _dt.date | None = None) -> DataFrame:
     """The 30-minute moving averages of one symbol on one day (default: the busiest
-    symbol of the latest day). Only that day and symbol are read and computed."""
+    symbol of the latest day; of one given value, the other's latest or busiest).
+    Only that day and symbol are read and computed."""
     trades = read_trades(spark, root)
     if symbol is None or trade_dt is None:
-        symbol, trade_dt = busiest_symbol_day(trades)
+        given = trades
+        for column, value in (("symbol", symbol), ("trade_dt", trade_dt)):
+            given = given if value is None else given.where(F.col(column) == F.lit(value))
+        symbol, trade_dt = busiest_symbol_day(given)
     one = trades.where((F.col("symbol") == F.lit(symbol)) & (F.col("trade_dt") == F.lit(trade_dt)))
     return moving_averages(one).select(*MOVING_AVG_COLUMNS)
 
@@ -118,7 +122,7 @@ def best_bid_offer(spark: SparkSession, root: str) -> DataFrame:
     q = materialize(corrected_quotes(read_quotes(spark, root))
                     .select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "bid_pr", "ask_pr"),
                     "quotes")
-    exchanges = sorted(r.exchange for r in q.select("exchange").distinct().collect())
+    exchanges = sorted(r.exchange for r in q.select("exchange").distinct().collect()) or [""]
     latest = latest_per_member(q, "exchange", exchanges, ["bid_pr", "ask_pr"])
     bids = [F.col(f"_latest_{i}.bid_pr") for i in range(len(exchanges))]
     asks = [F.col(f"_latest_{i}.ask_pr") for i in range(len(exchanges))]

@@ -2,9 +2,7 @@
 
 Trades and quotes are corrected separately (a record's identity is its
 rec_type and KEY). Tables are Parquet partitioned by ``trade_dt``; a load
-replaces only the dates it writes, through Spark's dynamic partition
-overwrite, so a stopped job leaves the stored table as it was and a rerun
-writes the same rows.
+replaces only the dates it writes, through Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -14,12 +12,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticktape.operators.corrections import (join_latest_versions, latest_versions,
                                              superseded_versions, with_complete_key)
 from ticktape.operators.quality import (correction_counts, duplicate_or_incomplete_keys,
                                         require_unique_keys)
-from ticktape.schema import EVENT_COLUMNS, KEY, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS
+from ticktape.schema import EVENT_COLUMNS, KEY, LANDING_SCHEMA, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.storage import write_date_partitions, write_eod_partitions
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
@@ -29,6 +28,11 @@ REQUIRED = {TRADE: ["arrival_tm", "trade_pr"],
             QUOTE: ["arrival_tm", "bid_pr", "bid_size", "ask_pr", "ask_size"]}
 
 
+def table_schema(rec_class: str) -> StructType:
+    """The schema of a stored table; a table without rows has no files that tell it."""
+    return StructType([LANDING_SCHEMA[c] for c in TABLE_COLUMNS[rec_class]])
+
+
 def record_class(landing: DataFrame, rec_class: str) -> DataFrame:
     """Landing rows of one class; on a class-partitioned table this prunes directories."""
     return landing.where(F.col("partition") == rec_class)
@@ -78,8 +82,8 @@ def _dates_with_records(landing: DataFrame, rec_class: str) -> list:
 
 def eod_rows(spark: SparkSession, trades_path: str, quotes_path: str) -> DataFrame:
     """Both stored tables read back as one table of event columns."""
-    t = spark.read.parquet(trades_path)
-    q = spark.read.parquet(quotes_path)
+    t = spark.read.schema(table_schema(TRADE)).parquet(trades_path)
+    q = spark.read.schema(table_schema(QUOTE)).parquet(quotes_path)
     return (t.unionByName(q, allowMissingColumns=True)
              .select(*[c for c in EVENT_COLUMNS if c != "partition"]))
 
@@ -101,8 +105,8 @@ def incoming_versions(landing: DataFrame, rec_class: str) -> DataFrame:
 def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame, rec_class: str) -> list:
     """Upsert ``incoming`` versions into the stored table at ``table_path`` by KEY.
 
-    Only the trade dates receiving rows are read, checked for one row per key,
-    merged (latest arrival, then greatest prices and sizes) and rewritten.
+    The whole table is checked for one row per key. Only the trade dates receiving
+    rows are merged (latest arrival, then greatest prices and sizes) and rewritten.
     The merged rows are written to the shared folder first, so the rewrite
     never depends on the files it replaces. Returns the dates rewritten.
     """
@@ -110,10 +114,11 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame,
     dates = sorted(r.trade_dt for r in incoming.select("trade_dt").distinct().collect())
     if not dates:
         return []
-    stored = spark.read.parquet(table_path).where(F.col("trade_dt").isin(dates)).select(*cols)
+    table = spark.read.parquet(table_path).select(*cols)
+    stored = table.where(F.col("trade_dt").isin(dates))
     merged = latest_versions(stored.unionByName(incoming.select(*cols)))
     # The key check and the merged rows only read the table; the write waits for both.
-    _, staged = run_concurrently(lambda: require_unique_keys(stored, table_path, REQUIRED[rec_class]),
+    _, staged = run_concurrently(lambda: require_unique_keys(table, table_path, REQUIRED[rec_class]),
                                  lambda: materialize(merged, "merge"))
     write_date_partitions(staged, table_path)
     return dates
@@ -255,11 +260,15 @@ def record_versions(spark: SparkSession, root: str, trade_dt: _dt.date | None =
                     symbol: str | None = None, event_seq_nb: int | None = None) -> DataFrame:
     """Every landing row of class T or Q for a trade date, symbol and sequence number.
 
-    Without arguments, traces the record with the most versions received.
+    What isn't given is taken from the record with the most versions received.
     """
     landing = read_landing(spark, root)
-    if trade_dt is None:
-        trade_dt, symbol, event_seq_nb = most_versioned_record(landing)
+    given = {"trade_dt": trade_dt, "symbol": symbol, "event_seq_nb": event_seq_nb}
+    if None in given.values():
+        some = landing
+        for column, value in given.items():
+            some = some if value is None else some.where(F.col(column) == F.lit(value))
+        trade_dt, symbol, event_seq_nb = most_versioned_record(some)
     return (landing.where(F.col("partition").isin(TRADE, QUOTE))
             .where((F.col("trade_dt") == F.lit(trade_dt)) & (F.col("symbol") == F.lit(symbol))
                    & (F.col("event_seq_nb") == F.lit(event_seq_nb)))

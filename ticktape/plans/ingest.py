@@ -10,12 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.functions.parsing import parse_csv_lines, parse_json_lines
-from ticktape.schema import BAD, EVENT_COLUMNS, QUOTE, TRADE
+from ticktape.schema import BAD, EVENT_COLUMNS, LANDING_SCHEMA, QUOTE, TRADE
 from ticktape.session import run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
 from ticktape.sources.storage import write_by_record_class
@@ -57,21 +56,13 @@ def job_ingest(csv_lines: DataFrame, json_lines: DataFrame, landing_path: str,
                quarantine_path: str | None = None) -> None:
     """Write the landing table (replacing it) and, optionally, the bad lines.
 
-    The parsed lines are persisted for the two writes; a lost block is
-    recomputed from the feed lines.
+    The lines are parsed once for each table, so that no copy of the feed is kept.
     """
-    keep = ["feed", "line_id", "feed_dt", "exchange", "file_name", "line_no", "line"]
-    keep = [k for k in keep if k == "feed" or k in csv_lines.columns]
-    parsed = parse_feeds(csv_lines, json_lines, keep)
+    write_by_record_class(parse_feeds(csv_lines, json_lines), landing_path)
     if quarantine_path is not None:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_by_record_class(parsed.select(*LANDING_COLUMNS), landing_path)
-        if quarantine_path is not None:
-            quarantine_bad_records(parsed).write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
-    finally:
-        if quarantine_path is not None:
-            parsed.unpersist()
+        keep = ["feed", "line_id", "feed_dt", "exchange", "file_name", "line_no", "line"]
+        parsed = parse_feeds(csv_lines, json_lines, [k for k in keep if k == "feed" or k in csv_lines.columns])
+        quarantine_bad_records(parsed).write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
 
 
 def quarantine_bad_records(parsed: DataFrame) -> DataFrame:
@@ -85,7 +76,7 @@ def ingest_feeds(spark: SparkSession, root: str, dates: Iterable[_dt.date] | Non
     """Parse both feed tables of ``root`` into a fresh landing table and read it back."""
     landing = f"{run_dir(spark, 'ingest')}/landing"
     job_ingest(read_feed_lines(spark, root, CSV, dates), read_feed_lines(spark, root, JSON, dates), landing)
-    return spark.read.parquet(landing).select(*LANDING_COLUMNS)
+    return spark.read.schema(LANDING_SCHEMA).parquet(landing).select(*LANDING_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +84,8 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "ingest")
     job_ingest(read_feed_lines(spark, root, CSV), read_feed_lines(spark, root, JSON),
                f"{out}/landing", f"{out}/quarantine")
-    return (spark.read.parquet(f"{out}/quarantine")
+    schema = "line_id long, feed_dt date, exchange string, file_name string, line_no long, line string, feed string"
+    return (spark.read.schema(schema).parquet(f"{out}/quarantine")
             .select("feed", "line_id", "feed_dt", "exchange", "file_name", "line_no", "line"))
 
 

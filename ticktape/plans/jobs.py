@@ -17,7 +17,7 @@ from ticktape.plans.eod import incoming_versions, merge_into_table, stage_stored
 from ticktape.plans.ingest import job_ingest
 from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.report import build_quote_report, quote_report_sql
-from ticktape.schema import KEY, QUOTE, REPORT_COLUMNS, TRADE
+from ticktape.schema import KEY, LANDING_SCHEMA, QUOTE, REPORT_COLUMNS, REPORT_DDL, TRADE
 from ticktape.session import run_concurrently, run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
 from ticktape.sources.storage import write_report, write_report_dates
@@ -93,8 +93,7 @@ def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str
     merge_landing(spark, landing, trades_path, quotes_path)
     trades, quotes = spark.read.parquet(trades_path), spark.read.parquet(quotes_path)
     dates = affected_dates(landing, trades, quotes)
-    if dates:
-        write_report_dates(build_quote_report(trades, quotes, dates=dates), report_path)
+    write_report_dates(build_quote_report(trades, quotes, dates=dates), report_path)
     return dates
 
 
@@ -103,7 +102,7 @@ def refresh_report_after_corrections(spark: SparkSession, root: str) -> DataFram
     out = run_dir(spark, "refresh")
     trades_path, quotes_path = _stage_both(spark, root, out)
     job_refresh_report(spark, read_landing(spark, root), trades_path, quotes_path, f"{out}/report")
-    return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_DDL).parquet(f"{out}/report").select(*REPORT_COLUMNS)
 
 
 def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame,
@@ -112,7 +111,7 @@ def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFr
     stored tables, then the full report written unpartitioned."""
     landing_path = f"{work}/landing"
     job_ingest(csv_lines, json_lines, landing_path, f"{work}/quarantine")
-    merge_landing(spark, spark.read.parquet(landing_path), trades_path, quotes_path)
+    merge_landing(spark, spark.read.schema(LANDING_SCHEMA).parquet(landing_path), trades_path, quotes_path)
     report = build_quote_report(spark.read.parquet(trades_path), spark.read.parquet(quotes_path))
     write_report(report, report_path, mode="overwrite")
 

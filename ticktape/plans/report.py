@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
 from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, auto_bucket_micros, trailing_mean
-from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, TRADE_COLUMNS
+from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, REPORT_DDL, TRADE_COLUMNS
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.storage import write_report, write_report_dates
 from ticktape.sources.tables import read_quotes, read_trades
@@ -250,4 +250,4 @@ def quote_report_for_dates(spark: SparkSession, root: str, dates: Iterable[_dt.d
     report = build_quote_report(trades, quotes, dates=dates)
     out = run_dir(spark, "quote_report_by_date")
     write_report_dates(report, out)
-    return spark.read.parquet(out).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_DDL).parquet(out).select(*REPORT_COLUMNS)

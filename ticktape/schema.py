@@ -75,3 +75,7 @@ TRADE_SCHEMA = T.StructType([
     T.StructField("rec_type", T.StringType()),
     *[f for f in EVENT_SCHEMA.fields if f.name in TRADE_COLUMNS and f.name != "rec_type"],
 ])
+
+# The report's columns with their types, to read one that has no rows.
+REPORT_DDL = ("trade_dt date, symbol string, event_tm timestamp_ntz, event_seq_nb bigint, exchange string, bid_pr double, "
+              "bid_size bigint, ask_pr double, ask_size bigint, last_trade_pr double, last_mov_avg_pr double, bid_pr_mv double, ask_pr_mv double")

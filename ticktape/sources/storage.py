@@ -26,11 +26,12 @@ def scan_record_class(spark: SparkSession, path: str, record_class: str) -> Data
 def write_date_partitions(df: DataFrame, path: str) -> None:
     """Replace the ``trade_dt`` partitions present in ``df``; other dates stay untouched.
 
-    Spark writes new files to a staging folder and swaps whole partition
-    folders only when the job commits, so a stopped job leaves the table as it
-    was.
+    Rows are gathered by date first, so that a date gets few files; a large date
+    is still written by many tasks. A job stopped before its commit leaves the
+    table as it was. One stopped while the commit exchanges folders can leave
+    a date missing, which must then be loaded again.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "trade_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("trade_dt").parquet(path))
 
 
@@ -123,9 +124,13 @@ def save_staging_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+# Line feeds within a quoted text stay; a quote in it is doubled.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line; timestamps keep every microsecond."""
-    (df.write.mode("errorifexists").option("header", True)
+    """CSV with a header line; timestamps keep every microsecond, texts their white space and line breaks."""
+    (df.write.mode("errorifexists").option("header", True).options(**CSV_TEXT)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
        .option("dateFormat", "yyyy-MM-dd")
@@ -133,7 +138,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).options(**CSV_TEXT)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("dateFormat", "yyyy-MM-dd")
