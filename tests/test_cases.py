@@ -62,10 +62,10 @@ def test_correction_keeps_latest_and_one_copy(events):
     assert kept.where("symbol = 'SYMA' AND event_seq_nb = 2 AND trade_dt = '2020-08-05'").first().trade_pr == 20
 
 
-@pytest.mark.parametrize("bucket", ["auto", "none", "1 millisecond", "1 minute", "15 minutes", "1 hour", "1 day"])
-def test_moving_average_frames(tables, bucket):
+@pytest.mark.parametrize("piece_rows", [1, 2, 3, 1 << 20])
+def test_moving_average_frames(tables, piece_rows):
     ma = {(r.trade_dt, r.event_seq_nb, r.exchange): r.mov_avg_pr
-          for r in moving_averages(tables[0], bucket=bucket).collect()}
+          for r in moving_averages(tables[0], piece_rows=piece_rows).collect()}
     assert ma == {(D5, 1, "NYSE"): 10.0, (D5, 2, "NYSE"): 15.0, (D6, 2, "NYSE"): 30.0,
                   (D6, 2, "NASDAQ"): 35.0, (D6, 4, "NYSE"): 45.0}
 
@@ -76,9 +76,9 @@ def _report(tables, **kw):
             for r in rep.collect()}
 
 
-@pytest.mark.parametrize("bucket", ["auto", "none", "1 minute", "1 hour"])
-def test_report(tables, bucket):
-    assert _report(tables, bucket=bucket) == {
+@pytest.mark.parametrize("piece_rows", [1, 2, 1 << 20])
+def test_report(tables, piece_rows):
+    assert _report(tables, piece_rows=piece_rows) == {
         ("SYMA", "NYSE", 1): (None, None, 1.0, 2.0),
         ("SYMA", "NYSE", 3): (40.0, 35.0, 24.0, 26.0),
         ("SYMA", "NASDAQ", 3): (40.0, 35.0, None, None),
@@ -98,15 +98,15 @@ def test_report_for_one_date_reads_its_prior_day(tables):
     assert _report(tables, dates=[D5]) == {}
 
 
-def test_asof_is_exact_across_buckets(spark):
-    # Trades far apart in time, quotes in empty buckets between them.
+def test_asof_is_exact_across_pieces(spark):
+    # Trades far apart in time, quotes between them.
     t = spark.createDataFrame(
         [(D6, "X", "A", ts(D6, 4, 0), 1, 1.0), (D6, "X", "A", ts(D6, 19, 59), 2, 2.0)],
         "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb long, px double")
     q = spark.createDataFrame([(D6, "X", ts(D6, 12, 0)), (D6, "X", ts(D6, 3, 0)), (D6, "X", ts(D6, 20, 0))],
                               "trade_dt date, symbol string, event_tm timestamp_ntz")
-    back = {r.event_tm.hour: r.px for r in asof_match(q, t, ["px"], bucket="1 minute").collect()}
-    fwd = {r.event_tm.hour: r.px for r in asof_match(q, t, ["px"], direction="forward", bucket="1 minute").collect()}
+    back = {r.event_tm.hour: r.px for r in asof_match(q, t, ["px"], piece_rows=1).collect()}
+    fwd = {r.event_tm.hour: r.px for r in asof_match(q, t, ["px"], direction="forward", piece_rows=1).collect()}
     assert back == {12: 1.0, 3: None, 20: 2.0}
     assert fwd == {12: 2.0, 3: 1.0, 20: None}
 
@@ -186,19 +186,19 @@ def test_parsed_values(spark):
                                                       ts(D5, 17, 0))
 
 
-def test_auto_bucket_splits_busy_groups_exactly(spark, sf):
-    from ticktape.operators.timeseries import NO_SPLIT, auto_bucket_micros
-    from ticktape.plans.report import corrected_trades
-    from ticktape.sources.tables import read_trades
+def test_bursts_are_split(spark):
+    """990 trades within one millisecond and 10 over the day: no piece exceeds 100 rows."""
+    from ticktape.operators.timeseries import epoch_micros, in_pieces
 
-    trades = corrected_trades(read_trades(spark, sf)).where(F.col("trade_dt") == F.lit(dt.date(2030, 6, 3)))
-    by = ["trade_dt", "symbol"]
-    assert auto_bucket_micros([trades], by) == NO_SPLIT
-    width = auto_bucket_micros([trades], by, target_rows=2)
-    assert width < 3_600_000_000
-    one_day = {tuple(r[:5]): r.mov_avg_pr for r in moving_averages(trades, bucket="1 day").collect()}
-    split = {tuple(r[:5]): r.mov_avg_pr for r in moving_averages(trades, bucket=width).collect()}
-    assert split == one_day
+    open_ = ts(D5, 9, 30)
+    times = [open_ + dt.timedelta(microseconds=i) for i in range(990)] + [ts(D5, 10 + h % 6, h) for h in range(10)]
+    rows = spark.createDataFrame([(D5, "SYMA", t) for t in times] + [(D5, "SYMB", open_)],
+                                 "trade_dt date, symbol string, event_tm timestamp_ntz")
+    pieces = in_pieces(rows.withColumn("_t", epoch_micros("event_tm")), ["trade_dt", "symbol"], 100)
+    found = pieces.groupBy("symbol", "_b").agg(F.count("*").alias("n"), F.min("_t").alias("a"),
+                                               F.max("_t").alias("z")).orderBy("symbol", "_b").collect()
+    assert [(r.symbol, r["_b"], r.n) for r in found] == [("SYMA", i, 100) for i in range(10)] + [("SYMB", None, 1)]
+    assert all(x.z < y.a for x, y in zip(found[:9], found[1:10]))
 
 
 def test_superseded_copies_of_a_much_repeated_row(spark, events):

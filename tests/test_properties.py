@@ -1,4 +1,4 @@
-"""Randomised checks of the time-bucketed operators against brute force.
+"""Randomised checks of the time-ordered operators against brute force.
 
 Trades and quotes are invented for the test: a few symbols, two days, times
 drawn from a small grid so that equal timestamps and frame edges are common.
@@ -41,13 +41,13 @@ SCHEMA = ("trade_dt date, symbol string, exchange string, event_tm timestamp_ntz
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=trade_rows, window_steps=st.integers(1, 6), bucket_minutes=st.sampled_from([1, 7, 30, 1440, None]))
-def test_trailing_mean_matches_brute_force(spark, rows, window_steps, bucket_minutes):
+@given(rows=trade_rows, window_steps=st.integers(1, 6), piece_rows=st.sampled_from([1, 3, 10, 1 << 20]))
+def test_trailing_mean_matches_brute_force(spark, rows, window_steps, piece_rows):
     trades = _trades(rows)
     window = STEP * window_steps
     got = {(r.trade_dt, r.symbol, r.exchange, r.event_tm, r.event_seq_nb): r.mov_avg_pr
            for r in trailing_mean(spark.createDataFrame(trades, SCHEMA), window,
-                                  bucket=("none" if bucket_minutes is None else dt.timedelta(minutes=bucket_minutes))).collect()}
+                                  piece_rows=piece_rows).collect()}
     for d, sym, ex, t, seq, _ in trades:
         frame = [p for (d2, s2, _, t2, _, p) in trades if d2 == d and s2 == sym and t - window <= t2 <= t]
         want = float(sum(frame)) / len(frame)
@@ -56,15 +56,15 @@ def test_trailing_mean_matches_brute_force(spark, rows, window_steps, bucket_min
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(t_rows=trade_rows, q_rows=quote_rows, direction=st.sampled_from(["backward", "forward"]),
-       bucket_minutes=st.sampled_from([1, 13, 1440, None]))
-def test_asof_matches_brute_force(spark, t_rows, q_rows, direction, bucket_minutes):
+       piece_rows=st.sampled_from([1, 3, 10, 1 << 20]))
+def test_asof_matches_brute_force(spark, t_rows, q_rows, direction, piece_rows):
     trades = _trades(t_rows)
     quotes = [(DAYS[d], sym, BASE[d] + step * STEP + dt.timedelta(microseconds=m), i)
               for i, (d, sym, step, m) in enumerate(q_rows)]
     left = spark.createDataFrame(quotes, "trade_dt date, symbol string, event_tm timestamp_ntz, qid long")
     right = spark.createDataFrame(trades, SCHEMA)
     got = {r.qid: r.trade_pr for r in asof_match(left, right, ["trade_pr"], direction=direction,
-                                                 bucket=("none" if bucket_minutes is None else dt.timedelta(minutes=bucket_minutes))).collect()}
+                                                 piece_rows=piece_rows).collect()}
     for d, sym, t, qid in quotes:
         same = [(t2, seq, ex, p) for (d2, s2, ex, t2, seq, p) in trades if d2 == d and s2 == sym]
         if direction == "backward":
@@ -77,14 +77,14 @@ def test_asof_matches_brute_force(spark, t_rows, q_rows, direction, bucket_minut
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=trade_rows, bucket_minutes=st.sampled_from([1, 17, 1440, None]))
-def test_latest_per_member_matches_brute_force(spark, rows, bucket_minutes):
+@given(rows=trade_rows, piece_rows=st.sampled_from([1, 3, 10, 1 << 20]))
+def test_latest_per_member_matches_brute_force(spark, rows, piece_rows):
     from ticktape.operators.timeseries import latest_per_member
 
     quotes = _trades(rows)
     members = ["N", "P", "Q"]
     df = spark.createDataFrame(quotes, SCHEMA)
-    out = latest_per_member(df, "exchange", members, ["trade_pr"], bucket=("none" if bucket_minutes is None else dt.timedelta(minutes=bucket_minutes)))
+    out = latest_per_member(df, "exchange", members, ["trade_pr"], piece_rows=piece_rows)
     got = {(r.trade_dt, r.symbol, r.exchange, r.event_tm, r.event_seq_nb):
            tuple(None if r[f"_latest_{i}"] is None else r[f"_latest_{i}"].trade_pr for i in range(3))
            for r in out.collect()}
@@ -123,6 +123,6 @@ def test_later_trades_never_change_a_backward_match(spark, sf):
     # Every removed trade is later in its day than every quote kept.
     cut = F.hour("event_tm") < 12
     early_quotes = quotes.where(cut)
-    full = rows_of(asof_quote_trade(early_quotes, trades, bucket="1 hour"))
-    pruned = rows_of(asof_quote_trade(early_quotes, trades.where(cut), bucket="1 hour"))
+    full = rows_of(asof_quote_trade(early_quotes, trades, piece_rows=5))
+    pruned = rows_of(asof_quote_trade(early_quotes, trades.where(cut), piece_rows=5))
     assert full == pruned and len(full) > 0

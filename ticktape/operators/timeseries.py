@@ -1,17 +1,19 @@
-"""Time-ordered operators over irregular series, split into time buckets.
+"""Time-ordered operators over irregular series, split into pieces of bounded size.
 
 A symbol's trades of one day form one series. A window partitioned by
 ``(trade_dt, symbol)`` would put a very busy symbol in a single task, so the
-operators here partition by ``(trade_dt, symbol, time bucket)`` instead:
+operators here split a series of more than ``piece_rows`` rows into pieces:
 
-* within a bucket, ordinary running windows do the work;
-* across buckets, a small per-bucket table (one row per symbol, day and
-  bucket) carries totals or the last match forward, and is joined back.
+* rows are counted per instant, and a new piece starts after every
+  ``piece_rows`` rows, so pieces are equally large however the rows are spread
+  over the day; only rows of the same microsecond stay together;
+* within a piece, ordinary running windows do the work;
+* across pieces, a small table (one row per piece) carries totals or the last
+  match on, and is joined back.
 
 Every result is exact: decimal values are summed as two long halves of their
 unscaled value and rebuilt once per row, and frames are delimited in
-microseconds. Work is linear in the rows; no pairs of rows are formed. The
-bucket width is sized from the data (``bucket="auto"``) or given.
+microseconds. Work is linear in the rows; no pairs of rows are formed.
 """
 
 from __future__ import annotations
@@ -25,18 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticktape.schema import KEY
+from ticktape.session import materialize
 
-# Width of the time buckets a symbol-day is split into. A bucket is the unit of
-# work of a task, so it bounds what one busy symbol can put into one task.
-# "auto" sizes it from the data so that the busiest group's buckets hold about
-# BUCKET_TARGET_ROWS rows each; a duration such as "1 minute" fixes it; "none"
-# keeps every group whole.
-DEFAULT_BUCKET = "auto"
-BUCKET_TARGET_ROWS = 1 << 20
-_MIN_BUCKET_US = 1_000
-# Width meaning "do not split": every group is one bucket, and the cross-bucket
-# steps are skipped. "auto" returns it when the busiest group fits one task.
-NO_SPLIT = 1 << 62
+# Rows of one series that a task takes at a time.
+PIECE_ROWS = 1 << 20
+# A row finds its piece among those that begin in its minute.
+_SLICE_US = 60_000_000
 
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
@@ -65,67 +61,71 @@ def duration_micros(value: str | int | _dt.timedelta) -> int:
     return micros
 
 
-def auto_bucket_micros(frames: Sequence[DataFrame], by: Sequence[str], ts: str = "event_tm",
-                       weight: int = 1, target_rows: int = BUCKET_TARGET_ROWS) -> int:
-    """A bucket width that splits the busiest ``by`` group into buckets of about
-    ``target_rows`` rows (``weight`` rows per input row).
-
-    One partial aggregate over the grouping and time columns; a single row
-    (the busiest group's size and time span) reaches the driver.
-    """
-    rows = None
-    for f in frames:
-        part = f.select(*by, epoch_micros(ts).alias("_t"))
-        rows = part if rows is None else rows.unionByName(part)
-    top = (rows.groupBy(*by)
-               .agg(F.count(F.lit(1)).alias("n"), (F.max("_t") - F.min("_t")).alias("span"))
-               .orderBy(F.col("n").desc()).limit(1).collect())
-    if not top or top[0].n * weight <= target_rows:
-        return NO_SPLIT
-    pieces = -(-top[0].n * weight // target_rows)
-    return max(_MIN_BUCKET_US, (top[0].span or 0) // pieces + 1)
-
-
-def _bucket_micros(bucket, frames: Sequence[DataFrame], by: Sequence[str], ts: str, weight: int = 1) -> int:
-    if isinstance(bucket, str) and bucket == "auto":
-        return auto_bucket_micros(frames, by, ts, weight)
-    if isinstance(bucket, str) and bucket == "none":
-        return NO_SPLIT
-    return duration_micros(bucket)
-
-
 def epoch_micros(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, as bigint."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
 
 
-def _bucket(t: str, bucket_us: int) -> Column:
-    if bucket_us >= NO_SPLIT:
-        return F.lit(0).cast("long")
-    return F.floor(F.col(t) / F.lit(bucket_us)).cast("long")
+def _slice() -> Column:
+    return F.floor(F.col("_t") / F.lit(_SLICE_US))
+
+
+def piece_starts(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Where the pieces begin of every series with more than ``piece_rows`` rows.
+
+    ``rows`` holds ``by`` and the bigint time ``_t``. The result has one row per
+    such series and minute with rows: ``by``, ``_slice`` and ``_pieces``, an array
+    of ``(start, piece)``. Counts are running totals within a minute plus the
+    total of the minutes before it, so no task sees a whole series.
+    """
+    large = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > piece_rows).select(*by)
+    instants = (rows.join(large, list(by), "left_semi").withColumn("_slice", _slice())
+                    .groupBy(*by, "_slice", "_t").agg(F.count(F.lit(1)).alias("_n")))
+    in_slice = Window.partitionBy(*by, "_slice").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (instants.groupBy(*by, "_slice").agg(F.sum("_n").alias("_n"))
+                       .select(*by, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    before = F.col("_offset") + F.col("_before")
+    return (instants.withColumn("_before", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
+                    .join(offsets, [*by, "_slice"])
+                    .groupBy(*by, "_slice", F.floor(before / F.lit(piece_rows)).alias("piece"))
+                    .agg(F.min("_t").alias("start"))
+                    .groupBy(*by, "_slice").agg(F.collect_list(F.struct("start", "piece")).alias("_pieces")))
+
+
+def in_pieces(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """``rows`` with ``_b``, the number of their piece, in the order of the time ``_t``.
+
+    It is null in a series of up to ``piece_rows`` rows, which is one piece.
+    """
+    starts = materialize(piece_starts(rows.select(*by, "_t"), by, piece_rows), "pieces")
+    begun = F.filter("_pieces", lambda p: p["start"] <= F.col("_t"))
+    return (rows.withColumn("_slice", _slice()).join(starts, [*by, "_slice"], "left")
+                .withColumn("_b", F.array_max(F.transform(begun, lambda p: p["piece"])))
+                .drop("_slice", "_pieces"))
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str],
-                   bucket_us: int, t: str = "_t") -> DataFrame:
+                   piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Adds ``_sum_<v>`` for each of ``values`` and ``_cnt``: sums and the count of
     non-null ``values[0]`` over all rows of the same ``by`` group ordered at or
     before each row by ``order`` (peers included).
 
-    ``order`` must start with the bigint time column ``t``. Null values add
+    ``order`` must start with the bigint time column ``_t``. Null values add
     nothing, so rows with null values act as probes.
     """
-    base = df.withColumn("_b", _bucket(t, bucket_us))
+    base = in_pieces(df, by, piece_rows)
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     within = base.select("*", *[F.sum(v).over(w_in).alias(f"_in_{v}") for v in values],
                          F.count(values[0]).over(w_in).alias("_in_cnt"))
-    totals = base.groupBy(*by, "_b").agg(*[F.sum(v).alias(f"_bs_{v}") for v in values],
-                                         F.count(values[0]).alias("_bs_cnt"))
+    totals = base.where(F.col("_b").isNotNull()).groupBy(*by, "_b").agg(
+        *[F.sum(v).alias(f"_bs_{v}") for v in values], F.count(values[0]).alias("_bs_cnt"))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_b", *[F.sum(f"_bs_{v}").over(w_b).alias(f"_os_{v}") for v in values],
                             F.sum("_bs_cnt").over(w_b).alias("_os_cnt"))
-    out = within.join(offsets, [*by, "_b"])
+    out = within.join(offsets, [*by, "_b"], "left")
     sums = {f"_sum_{v}": F.coalesce(F.col(f"_os_{v}"), F.lit(0)) + F.coalesce(F.col(f"_in_{v}"), F.lit(0))
             for v in values}
     sums["_cnt"] = F.coalesce(F.col("_os_cnt"), F.lit(0)) + F.col("_in_cnt")
@@ -151,7 +151,7 @@ def _join_decimal(hi: Column, lo: Column, scale: int) -> Column:
 def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes",
                   value: str = "trade_pr", by: Sequence[str] = ("trade_dt", "symbol"),
                   ts: str = "event_tm", ids: Sequence[str] = KEY, out: str = "mov_avg_pr",
-                  bucket: str | int | _dt.timedelta = DEFAULT_BUCKET) -> DataFrame:
+                  piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Adds ``out``: the mean of ``value`` over rows of the same ``by`` group with
     ``ts`` in ``[ts - window, ts]``, both ends included, ties all counted.
 
@@ -162,7 +162,6 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
     """
     w_us = duration_micros(window)
     by = list(by)
-    b_us = _bucket_micros(bucket, [df], by, ts, weight=2)
     ids = list(ids)
     rest = [c for c in df.columns if c not in ids]
     vtype = df.schema[value].dataType
@@ -172,8 +171,6 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
         parts = {"_vh": hi, "_vl": lo}
     else:
         parts = {"_v": F.col(value)}
-    if b_us >= w_us:
-        return _trailing_mean_in_buckets(df, parts, exact, vtype, w_us, b_us, by, ts, out)
     # Each row yields two points in one pass: itself (adding its value) and a
     # probe at ts - window (adding nothing) where the frame's lower edge is read.
     edge = F.explode(F.array(
@@ -185,7 +182,7 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
                 .select(*ids, *rest, edge.alias("_e"))
                 .select(*ids, *rest, F.col("_e._pt").alias("_t"), "_e._kind", "_e._upper",
                         *[f"_e.{n}" for n in parts]))
-    points = running_totals(points, by, ["_t", "_kind"], list(parts), b_us)
+    points = running_totals(points, by, ["_t", "_kind"], list(parts), piece_rows)
 
     def signed(c: str) -> Column:
         return F.when(F.col("_upper"), F.col(c)).otherwise(-F.col(c))
@@ -199,42 +196,10 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
                   .select(*df.columns, out))
 
 
-def _trailing_mean_in_buckets(df: DataFrame, parts: dict, exact: bool, vtype: T.DataType, w_us: int,
-                              b_us: int, by: list, ts: str, out: str) -> DataFrame:
-    """``trailing_mean`` when buckets are at least as wide as the frame.
-
-    A row within ``window`` of the next bucket's start is also copied into that
-    bucket, so every frame lies inside one bucket partition, and the frame sum
-    is the running sum up to the row minus the running sum up to
-    ``ts - window - 1us``, both over a RANGE frame of the same window.
-    """
-    base = df.withColumn("_t", epoch_micros(ts)).withColumn("_b", _bucket("_t", b_us))
-    reaches_next = (F.lit(False) if b_us >= NO_SPLIT
-                    else F.col("_t") + F.lit(w_us) >= (F.col("_b") + F.lit(1)) * F.lit(b_us))
-    homes = F.filter(F.array(F.struct(F.col("_b").alias("b"), F.lit(True).alias("own")),
-                             F.when(reaches_next, F.struct((F.col("_b") + 1).alias("b"),
-                                                           F.lit(False).alias("own")))),
-                     lambda h: h.isNotNull())
-    rows = (base.select("*", *[p.alias(n) for n, p in parts.items()], F.explode(homes).alias("_h"))
-                .select(*df.columns, "_t", *parts, F.col("_h.b").alias("_b"), F.col("_h.own").alias("_own")))
-    w = Window.partitionBy(*by, "_b").orderBy("_t")
-    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rangeBetween(Window.unboundedPreceding, -(w_us + 1))
-    first = next(iter(parts))
-    sums = [(F.coalesce(F.sum(n).over(upto), F.lit(0)) - F.coalesce(F.sum(n).over(before), F.lit(0))).alias(f"_f{n}")
-            for n in parts]
-    cnt = (F.count(first).over(upto) - F.count(first).over(before)).alias("_fc")
-    frames = rows.select("*", *sums, cnt).where(F.col("_own"))
-    total = (_join_decimal(F.col("_f_vh"), F.col("_f_vl"), vtype.scale) if exact else F.col("_f_v"))
-    return (frames.withColumn(out, F.try_divide(total.cast("double"), F.col("_fc").cast("double")))
-                  .select(*df.columns, out))
-
-
 def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
                by: Sequence[str] = ("trade_dt", "symbol"), ts: str = "event_tm",
                ties: Sequence[str] = ("event_seq_nb", "exchange"), direction: str = "backward",
-               bucket: str | int | _dt.timedelta = DEFAULT_BUCKET,
-               names: Sequence[str] | None = None) -> DataFrame:
+               names: Sequence[str] | None = None, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """As-of join: each ``left`` row with ``payload`` of one ``right`` row of the
     same ``by`` group.
 
@@ -242,14 +207,13 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     at or before the left row's. ``forward``: the smallest ``(ts, *ties)`` with
     ``ts`` at or after it. Right rows at the left row's own time count. Payload
     is null when nothing matches. Output: left columns, then the payload columns
-    renamed to ``names``. Both inputs are read more than once (to size the
-    buckets, and for the per-bucket carry), so costly inputs are best
+    renamed to ``names``. Both inputs are read more than once (to find the
+    pieces, and to carry matches across them), so costly inputs are best
     materialized first.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
     by = list(by)
-    b_us = _bucket_micros(bucket, [left.select(*by, ts), right.select(*by, ts)], by, ts)
     names = list(names or payload)
     tie_keys = [f"_k{i}" for i in range(len(ties))]
     rows = right.select(*by, epoch_micros(ts).alias("_t"), F.lit(0).alias("_kind"),
@@ -257,39 +221,30 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
                         F.struct(epoch_micros(ts).alias("t"), *ties, *payload).alias("_m"))
     probes = left.select(*by, epoch_micros(ts).alias("_t"), F.lit(1).alias("_kind"),
                          *[c for c in left.columns if c not in by])
-    both = rows.unionByName(probes, allowMissingColumns=True).withColumn("_b", _bucket("_t", b_us))
+    both = in_pieces(rows.unionByName(probes, allowMissingColumns=True), by, piece_rows)
     back = direction == "backward"
-    # Within a bucket, rows run in match order (trades before quotes at equal
+    # Within a piece, rows run in match order (trades before quotes at equal
     # times); a quote takes the last trade seen.
     order = [F.col("_t").asc() if back else F.col("_t").desc(), F.col("_kind").asc(),
              *[F.col(k).asc() if back else F.col(k).desc() for k in tie_keys]]
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hits = both.withColumn("_hit", F.last("_m", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
-    if b_us >= NO_SPLIT:
-        return hits.select(*left.columns, *[F.col(f"_hit.{p}").alias(n) for p, n in zip(payload, names)])
-    # Across buckets, each bucket's best right row is carried to the later
-    # buckets holding left rows. Right buckets are a partial aggregate of the
-    # right side; left buckets only need their keys (a hash distinct); the
-    # RANGE frame stops one bucket short, so a bucket never carries into itself.
+    # Across pieces, each piece's best right row is carried to the later pieces
+    # of its series. The RANGE frame stops one piece short, so a piece never
+    # carries into itself.
     pick = F.max if back else F.min
-    right_b = (rows.withColumn("_b", _bucket("_t", b_us)).groupBy(*by, "_b")
-               .agg(pick("_m").alias("_bm")).withColumn("_left", F.lit(False)))
-    left_b = (probes.withColumn("_b", _bucket("_t", b_us)).select(*by, "_b").distinct()
-              .withColumn("_bm", F.lit(None).cast(right_b.schema["_bm"].dataType))
-              .withColumn("_left", F.lit(True)))
+    best = both.where(F.col("_b").isNotNull()).groupBy(*by, "_b").agg(pick("_m").alias("_bm"))
     w_b = (Window.partitionBy(*by).orderBy(F.col("_b").asc() if back else F.col("_b").desc())
            .rangeBetween(Window.unboundedPreceding, -1))
-    carry = (right_b.unionByName(left_b)
-             .select(*by, "_b", "_left", pick("_bm").over(w_b).alias("_carry"))
-             .where(F.col("_left")).drop("_left"))
-    matched = hits.join(carry, [*by, "_b"]).withColumn("_match", F.coalesce("_hit", "_carry"))
+    carry = best.select(*by, "_b", pick("_bm").over(w_b).alias("_carry"))
+    matched = hits.join(carry, [*by, "_b"], "left").withColumn("_match", F.coalesce("_hit", "_carry"))
     return matched.select(*left.columns, *[F.col(f"_match.{p}").alias(n) for p, n in zip(payload, names)])
 
 
 def latest_per_member(df: DataFrame, member: str, members: Sequence[str], values: Sequence[str],
                       by: Sequence[str] = ("trade_dt", "symbol"), ts: str = "event_tm",
-                      tie: str = "event_seq_nb", bucket: str | int | _dt.timedelta = DEFAULT_BUCKET) -> DataFrame:
+                      tie: str = "event_seq_nb", piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Each row with, for every value ``m`` of ``members``, the ``values`` of the
     latest row of its ``by`` group whose ``member`` column is ``m`` and whose
     ``ts`` is at or before the row's (greatest ``(ts, tie)``; rows at the same
@@ -297,12 +252,11 @@ def latest_per_member(df: DataFrame, member: str, members: Sequence[str], values
     when that member has no row yet.
 
     ``members`` is a short list (e.g. the exchanges), so each row gains a fixed
-    number of columns and no row is repeated. Split into time buckets like
+    number of columns and no row is repeated. Split into pieces like
     :func:`asof_match`.
     """
     by = list(by)
-    b_us = _bucket_micros(bucket, [df.select(*by, ts)], by, ts)
-    base = df.withColumn("_t", epoch_micros(ts)).withColumn("_b", _bucket("_t", b_us))
+    base = in_pieces(df.withColumn("_t", epoch_micros(ts)), by, piece_rows)
     marks = [F.when(F.col(member) == F.lit(m), F.struct(F.col("_t").alias("t"), F.col(tie).alias("tie"),
                                                           *[F.col(v) for v in values])).alias(f"_m{i}")
              for i, m in enumerate(members)]
@@ -310,13 +264,11 @@ def latest_per_member(df: DataFrame, member: str, members: Sequence[str], values
     w_in = (Window.partitionBy(*by, "_b").orderBy("_t")
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     x = x.select("*", *[F.max(f"_m{i}").over(w_in).alias(f"_h{i}") for i in range(len(members))])
-    if b_us >= NO_SPLIT:
-        return x.select(*df.columns, *[F.col(f"_h{i}").alias(f"_latest_{i}") for i in range(len(members))])
-    per_bucket = x.groupBy(*by, "_b").agg(*[F.max(f"_m{i}").alias(f"_bm{i}") for i in range(len(members))])
+    per_piece = x.where(F.col("_b").isNotNull()).groupBy(*by, "_b").agg(*[F.max(f"_m{i}").alias(f"_bm{i}") for i in range(len(members))])
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*by, "_b", *[F.max(f"_bm{i}").over(w_b).alias(f"_c{i}")
-                                           for i in range(len(members))])
-    out = x.join(carry, [*by, "_b"])
+    carry = per_piece.select(*by, "_b", *[F.max(f"_bm{i}").over(w_b).alias(f"_c{i}")
+                                          for i in range(len(members))])
+    out = x.join(carry, [*by, "_b"], "left")
     return out.select(*df.columns, *[F.coalesce(f"_h{i}", f"_c{i}").alias(f"_latest_{i}")
                                      for i in range(len(members))])
 

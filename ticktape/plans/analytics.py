@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import prior_day_close, trading_calendar as build_calendar
 from ticktape.operators.ordering import first_n, global_row_number
-from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, epoch_micros, latest_per_member
+from ticktape.operators.timeseries import PIECE_ROWS, asof_match, epoch_micros, latest_per_member
 from ticktape.plans.report import corrected_quotes, corrected_trades, moving_averages
 from ticktape.schema import EVENT_COLUMNS, MOVING_AVG_COLUMNS, QUOTE, TRADE, TRADE_COLUMNS
 from ticktape.session import materialize, run_concurrently, run_dir
@@ -26,9 +26,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def moving_avg_window(spark: SparkSession, root: str, window: str = "30 minutes",
-                      bucket=DEFAULT_BUCKET) -> DataFrame:
+                      piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Moving average trade price per symbol over a trailing ``window``, at each corrected trade."""
-    return moving_averages(read_trades(spark, root), window, bucket).select(*MOVING_AVG_COLUMNS)
+    return moving_averages(read_trades(spark, root), window, piece_rows).select(*MOVING_AVG_COLUMNS)
 
 
 def save_moving_avg_table(spark: SparkSession, root: str, name: str = "trade_moving_avg") -> DataFrame:
@@ -161,7 +161,7 @@ def symbol_day_density(spark: SparkSession, root: str) -> DataFrame:
     busiest minute (most trades and quotes; the earliest on ties) with its count.
 
     Shows how concentrated the busiest symbols are, which is what the time
-    buckets of the moving average and as-of steps split. Partial aggregates
+    pieces of the moving average and as-of steps split. Partial aggregates
     only: per-minute counts, then one row per symbol-day.
     """
     keys = ["trade_dt", "symbol"]

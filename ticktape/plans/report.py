@@ -4,8 +4,8 @@
 Plan, with one shuffle per step:
 
 1. keep the latest version of every trade and quote (per record key);
-2. the trailing moving average at every trade (time-bucketed running sums);
-3. each quote's latest trade of the same day and symbol (time-bucketed as-of);
+2. the trailing moving average at every trade (running sums);
+3. each quote's latest trade of the same day and symbol (as-of match);
 4. closes of each day, symbol and exchange attached to the next trading day,
    joined to the quotes; adaptive execution broadcasts them when small.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
-from ticktape.operators.timeseries import DEFAULT_BUCKET, asof_match, auto_bucket_micros, trailing_mean
+from ticktape.operators.timeseries import PIECE_ROWS, asof_match, trailing_mean
 from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, REPORT_DDL, TRADE_COLUMNS
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.storage import write_report, write_report_dates
@@ -96,12 +96,12 @@ def corrected_quotes(quotes: DataFrame) -> DataFrame:
     return latest_versions(quotes.select(*QUOTE_COLUMNS))
 
 
-def moving_averages(trades: DataFrame, window="30 minutes", bucket=DEFAULT_BUCKET,
+def moving_averages(trades: DataFrame, window="30 minutes", piece_rows: int = PIECE_ROWS,
                     corrected: bool = False) -> DataFrame:
     """Corrected trades with ``mov_avg_pr``; prices as double."""
     t = trades if corrected else materialize(corrected_trades(trades), "trades")
     ma = trailing_mean(t.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr"),
-                       window, bucket=bucket)
+                       window, piece_rows=piece_rows)
     return ma.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
                      F.col("trade_pr").cast("double").alias("trade_pr"), "mov_avg_pr")
 
@@ -119,57 +119,13 @@ def dates_with_prior(calendar: DataFrame, dates: Iterable[_dt.date]) -> tuple[li
     return present, needed
 
 
-def prior_day_moving_avg(trades: DataFrame, trade_dt: _dt.date, window="30 minutes",
-                         bucket=DEFAULT_BUCKET) -> DataFrame:
-    """The moving averages of one (prior) trading day, as ``last_pr``."""
-    day = trades.where(F.col("trade_dt") == F.lit(trade_dt))
-    return moving_averages(day, window, bucket).withColumnRenamed("mov_avg_pr", "last_pr")
-
-
-def align_timeline(quotes: DataFrame, trades_with_avg: DataFrame) -> DataFrame:
-    """Quotes and trades padded to one 12-column shape, trades tagged ``T``."""
-    cols = ["trade_dt", "rec_type", "symbol", "event_tm", "event_seq_nb", "exchange",
-            "bid_pr", "bid_size", "ask_pr", "ask_size", "trade_pr", "mov_avg_pr"]
-    q = quotes.withColumn("rec_type", F.lit("Q"))
-    t = trades_with_avg.withColumn("rec_type", F.lit("T"))
-    return q.unionByName(t, allowMissingColumns=True).select(*cols)
-
-
-def union_timeline(quotes: DataFrame, trades_with_avg: DataFrame, corrected: bool = True) -> DataFrame:
-    """The aligned timeline; duplicates are only possible (and dropped) when inputs are uncorrected."""
-    timeline = align_timeline(quotes, trades_with_avg)
-    return timeline if corrected else timeline.distinct()
-
-
-def carry_last_trade(timeline: DataFrame, direction: str = "backward", bucket=DEFAULT_BUCKET) -> DataFrame:
-    """Timeline rows with ``last_trade_pr`` and ``last_mov_avg_pr`` carried from the
-    latest trade at or before each row of the same day and symbol (or the next
-    one, ``direction='forward'``); trade rows come back unchanged."""
-    trades = timeline.where(F.col("rec_type") == "T").select(
-        "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
-        F.col("trade_pr").cast("double").alias("trade_pr"), "mov_avg_pr")
-    rows = timeline.where(F.col("rec_type") != "T")
-    matched = asof_match(rows, trades, payload=["trade_pr", "mov_avg_pr"],
-                         names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, bucket=bucket)
-    rest = timeline.where(F.col("rec_type") == "T").select(
-        "*", F.lit(None).cast("double").alias("last_trade_pr"), F.lit(None).cast("double").alias("last_mov_avg_pr"))
-    return matched.unionByName(rest)
-
-
-def filter_quote_rows(timeline: DataFrame) -> DataFrame:
-    """The quote rows of a filled timeline, in the report's leading columns."""
-    return timeline.where(F.col("rec_type") == "Q").select(
-        "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
-        "bid_pr", "bid_size", "ask_pr", "ask_size", "last_trade_pr", "last_mov_avg_pr")
-
-
 def asof_quote_trade(quotes: DataFrame, trades_with_avg: DataFrame, direction: str = "backward",
-                     bucket=DEFAULT_BUCKET) -> DataFrame:
+                     piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Quotes with ``last_trade_pr`` and ``last_mov_avg_pr`` of their symbol's
     latest trade that day at or before them (any exchange; ties to the greatest
     ``(event_seq_nb, exchange)``), or the next one with ``direction='forward'``."""
     return asof_match(quotes, trades_with_avg, payload=["trade_pr", "mov_avg_pr"],
-                      names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, bucket=bucket)
+                      names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, piece_rows=piece_rows)
 
 
 def join_prior_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
@@ -200,7 +156,7 @@ def price_movement(quotes_with_close: DataFrame) -> DataFrame:
 def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes",
                        measure: str = "moving_avg", direction: str = "backward",
                        dates: Iterable[_dt.date] | None = None,
-                       bucket=DEFAULT_BUCKET, calendar: DataFrame | None = None) -> DataFrame:
+                       piece_rows: int = PIECE_ROWS, calendar: DataFrame | None = None) -> DataFrame:
     """The report over stored (uncorrected) trades and quotes; see the module doc.
 
     ``dates`` restricts the output to those trade dates; their prior trading
@@ -221,13 +177,10 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
             "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
             "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes"),
         lambda: materialize(corrected_trades(trades), "trades"))
-    if bucket == "auto":
-        # One width for both steps, sized for the busiest symbol-day of quotes and trades.
-        bucket = auto_bucket_micros([q, t], ["trade_dt", "symbol"])
-    ma = materialize(moving_averages(t, window, bucket, corrected=True), "moving_avg")
+    ma = materialize(moving_averages(t, window, piece_rows, corrected=True), "moving_avg")
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
-    matched = asof_quote_trade(q, same_day, direction, bucket)
+    matched = asof_quote_trade(q, same_day, direction, piece_rows)
     return price_movement(join_prior_close(matched, closes))
 
 
