@@ -37,6 +37,7 @@ def test_merge_refuses_a_table_with_duplicate_keys(spark, sf):
     from pyspark.sql import functions as F
 
     from ticktape.operators.quality import DuplicateKeyError
+    from ticktape.sources.dated_tables import read_dated, replace_dates
     from ticktape.sources.tables import read_landing, read_trades
 
     path = tempfile.mkdtemp(prefix="ticktape-dup-") + "/trades"
@@ -46,8 +47,8 @@ def test_merge_refuses_a_table_with_duplicate_keys(spark, sf):
     day = min(landed & {r.trade_dt for r in trades.select("trade_dt").distinct().collect()})
     # A stored row copied with a later arrival time: the same key twice.
     twin = trades.where(F.col("trade_dt") == day).limit(1).withColumn("arrival_tm", F.col("arrival_tm") + F.expr("INTERVAL 1 SECOND"))
-    trades.unionByName(twin).write.partitionBy("trade_dt").parquet(path)
-    before = sorted(spark.read.parquet(path).collect())
+    replace_dates(trades.unionByName(twin), path)
+    before = sorted(read_dated(spark, path).collect())
     with pytest.raises(DuplicateKeyError):
         eod.merge_into_table(spark, path, eod.incoming_versions(landing, "T"), "T")
-    assert sorted(spark.read.parquet(path).collect()) == before
+    assert sorted(read_dated(spark, path).collect()) == before

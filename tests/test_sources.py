@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ticktape.operators.filters import conform_common_event
 from ticktape.plans.ingest import ingest_csv
 from ticktape.sources.feeds import read_feed_lines, scan_feed_files
-from ticktape.sources.storage import export_csv, publish_dataset, read_csv_export, write_eod_partitions
-from ticktape.sources.tables import scan_trade_date
+from ticktape.sources.dated_tables import read_dated, replace_dates
+from ticktape.sources.storage import export_csv, publish_dataset, read_csv_export
 
 from .conftest import rows_of
 
@@ -32,15 +32,15 @@ def test_text_feed_files_round_trip(spark, sf):
 def test_date_partitions_replace_only_given_dates(spark, sf):
     path = tempfile.mkdtemp(prefix="ticktape-eod-") + "/trades"
     trades = spark.read.parquet(f"{sf}/trades_eod.parquet")
-    write_eod_partitions(trades, path)
+    replace_dates(trades, path)
     dates = sorted(r.trade_dt for r in trades.select("trade_dt").distinct().collect())
     first, second = dates[0], dates[1]
     # Reload the first date with its own rows and clear the second (no rows for it).
-    write_eod_partitions(trades.where(F.col("trade_dt") == first), path, [first, second])
-    after = spark.read.parquet(path)
+    replace_dates(trades.where(F.col("trade_dt") == first), path, [first, second])
+    after = read_dated(spark, path)
     assert after.where(F.col("trade_dt") == second).count() == 0
     assert after.count() == trades.count() - trades.where(F.col("trade_dt") == second).count()
-    assert scan_trade_date(spark, path, first).count() == trades.where(F.col("trade_dt") == first).count()
+    assert after.where(F.col("trade_dt") == first).count() == trades.where(F.col("trade_dt") == first).count()
 
 
 def test_publish_and_csv_export_round_trip(spark, sf):

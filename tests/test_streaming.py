@@ -64,7 +64,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf, split_root):
     first = S.start_latest_versions(stream(), f"{out}/trades", f"{out}/quotes", f"{out}/ckpt", crash_after_first)
     with pytest.raises(Exception):
         first.awaitTermination()
-    partial = spark.read.parquet(f"{out}/trades").count() + spark.read.parquet(f"{out}/quotes").count()
+    partial = S._both_tables(spark, f"{out}/trades", f"{out}/quotes").count()
     assert partial > 0
     again = S.start_latest_versions(stream(), f"{out}/trades", f"{out}/quotes", f"{out}/ckpt")
     again.awaitTermination()

@@ -49,13 +49,6 @@ def latest_versions(df: DataFrame, keys: Sequence[str] = KEY, per_rec_type: bool
             .drop("_version_rank"))
 
 
-def latest_arrival(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """The latest ``arrival_tm`` of every key, as ``latest_arrival_tm``."""
-    return (with_complete_key(df, keys)
-            .groupBy(*keys)
-            .agg(F.max("arrival_tm").alias("latest_arrival_tm")))
-
-
 def join_latest_versions(df: DataFrame, keys: Sequence[str] = KEY,
                          per_rec_type: bool = False) -> DataFrame:
     """Every row carrying its key's latest arrival time; ties and duplicates kept.
@@ -95,9 +88,3 @@ def superseded_versions(df: DataFrame, keys: Sequence[str] = KEY, per_rec_type:
               .repartition(F.xxhash64(*cols, "_c")))
     size = F.least(F.lit(chunk_rows).cast("long"), F.col("_s") - F.col("_c") * F.lit(chunk_rows))
     return chunks.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")).select(*cols)
-
-
-def merge_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """Upsert: stored rows and new versions compete; the best version per key wins."""
-    cols = stored.columns
-    return latest_versions(stored.unionByName(incoming.select(*cols)), keys)

@@ -1,8 +1,8 @@
 """End-of-day load: the latest version of every record, stored by trade date.
 
 Trades and quotes are corrected separately (a record's identity is its
-rec_type and KEY). Tables are Parquet partitioned by ``trade_dt``; a load
-replaces only the dates it writes, through Spark's dynamic partition overwrite.
+rec_type and KEY). A load replaces whole trade dates, and only once their new
+rows are complete (see ``sources.dated_tables``).
 """
 
 from __future__ import annotations
@@ -12,15 +12,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ticktape.operators.corrections import (join_latest_versions, latest_versions,
                                              superseded_versions, with_complete_key)
 from ticktape.operators.quality import (correction_counts, duplicate_or_incomplete_keys,
                                         require_unique_keys)
-from ticktape.schema import EVENT_COLUMNS, KEY, LANDING_SCHEMA, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS
-from ticktape.session import materialize, run_concurrently, run_dir
-from ticktape.sources.storage import write_date_partitions, write_eod_partitions
+from ticktape.schema import EVENT_COLUMNS, KEY, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS
+from ticktape.session import run_concurrently, run_dir
+from ticktape.sources.dated_tables import publish_run, read_dated, replace_dates, write_run
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
 
 TABLE_COLUMNS = {TRADE: TRADE_COLUMNS, QUOTE: QUOTE_COLUMNS}
@@ -28,11 +27,6 @@ REQUIRED = {TRADE: ["arrival_tm", "trade_pr"],
             QUOTE: ["arrival_tm", "bid_pr", "bid_size", "ask_pr", "ask_size"]}
 
 
-def table_schema(rec_class: str) -> StructType:
-    """The schema of a stored table; a table without rows has no files that tell it."""
-    return StructType([LANDING_SCHEMA[c] for c in TABLE_COLUMNS[rec_class]])
-
-
 def record_class(landing: DataFrame, rec_class: str) -> DataFrame:
     """Landing rows of one class; on a class-partitioned table this prunes directories."""
     return landing.where(F.col("partition") == rec_class)
@@ -60,31 +54,16 @@ def job_eod_load(landing: DataFrame, trades_path: str, quotes_path: str,
     ``dates`` (default: all present) are the trade dates loaded; each is
     replaced as a whole, and one with no rows is emptied.
     """
-    if dates is None:
-        run_concurrently(lambda: write_eod_partitions(correct_trades(landing), trades_path),
-                         lambda: write_eod_partitions(correct_quotes(landing), quotes_path))
-        return
-    dates = sorted(set(dates))
-    landing = landing.where(F.col("trade_dt").isin(dates))
-
-    def load(rec_class: str, path: str) -> None:
-        write_eod_partitions(correct_records(landing, rec_class), path, dates,
-                             present=_dates_with_records(landing, rec_class))
-
-    run_concurrently(lambda: load(TRADE, trades_path), lambda: load(QUOTE, quotes_path))
-
-
-def _dates_with_records(landing: DataFrame, rec_class: str) -> list:
-    """Dates that keep at least one record after correction (a scan of the key columns only)."""
-    rows = with_complete_key(record_class(landing, rec_class)).select("trade_dt").distinct()
-    return [r.trade_dt for r in rows.collect()]
+    if dates is not None:
+        dates = sorted(set(dates))
+        landing = landing.where(F.col("trade_dt").isin(dates))
+    run_concurrently(lambda: replace_dates(correct_trades(landing), trades_path, dates or ()),
+                     lambda: replace_dates(correct_quotes(landing), quotes_path, dates or ()))
 
 
 def eod_rows(spark: SparkSession, trades_path: str, quotes_path: str) -> DataFrame:
     """Both stored tables read back as one table of event columns."""
-    t = spark.read.schema(table_schema(TRADE)).parquet(trades_path)
-    q = spark.read.schema(table_schema(QUOTE)).parquet(quotes_path)
-    return (t.unionByName(q, allowMissingColumns=True)
+    return (read_dated(spark, trades_path).unionByName(read_dated(spark, quotes_path), allowMissingColumns=True)
              .select(*[c for c in EVENT_COLUMNS if c != "partition"]))
 
 
@@ -107,26 +86,24 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame,
 
     The whole table is checked for one row per key. Only the trade dates receiving
     rows are merged (latest arrival, then greatest prices and sizes) and rewritten.
-    The merged rows are written to the shared folder first, so the rewrite
-    never depends on the files it replaces. Returns the dates rewritten.
+    They replace the stored ones only once the check has passed. Returns the dates rewritten.
     """
     cols = TABLE_COLUMNS[rec_class]
     dates = sorted(r.trade_dt for r in incoming.select("trade_dt").distinct().collect())
     if not dates:
         return []
-    table = spark.read.parquet(table_path).select(*cols)
+    table = read_dated(spark, table_path).select(*cols)
     stored = table.where(F.col("trade_dt").isin(dates))
     merged = latest_versions(stored.unionByName(incoming.select(*cols)))
-    # The key check and the merged rows only read the table; the write waits for both.
-    _, staged = run_concurrently(lambda: require_unique_keys(table, table_path, REQUIRED[rec_class]),
-                                 lambda: materialize(merged, "merge"))
-    write_date_partitions(staged, table_path)
+    _, run = run_concurrently(lambda: require_unique_keys(table, table_path, REQUIRED[rec_class]),
+                                 lambda: write_run(merged, table_path))
+    publish_run(merged, table_path, run)
     return dates
 
 
 def stage_stored_table(spark: SparkSession, table: DataFrame, path: str) -> str:
     """Write a stored table date-partitioned at ``path`` (a working copy to merge into)."""
-    table.write.mode("errorifexists").partitionBy("trade_dt").parquet(path)
+    replace_dates(table, path)
     return path
 
 
@@ -134,7 +111,7 @@ def _merge_query(spark: SparkSession, root: str, rec_class: str) -> DataFrame:
     stored = read_trades(spark, root) if rec_class == TRADE else read_quotes(spark, root)
     path = stage_stored_table(spark, stored, f"{run_dir(spark, 'merge')}/table")
     merge_into_table(spark, path, incoming_versions(read_landing(spark, root), rec_class), rec_class)
-    return spark.read.parquet(path).select(*TABLE_COLUMNS[rec_class])
+    return read_dated(spark, path).select(*TABLE_COLUMNS[rec_class])
 
 
 def merge_late_trade_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +134,7 @@ def reload_dates(spark: SparkSession, table_path: str, landing: DataFrame, rec_c
     dates = sorted(set(dates))
     landing = landing.where(F.col("trade_dt").isin(dates))
     rows = correct_records(landing, rec_class, per_rec_type=False)
-    write_eod_partitions(rows.withColumn("rec_type", F.lit(rec_class)).select(*TABLE_COLUMNS[rec_class]),
-                         table_path, dates, present=_dates_with_records(landing, rec_class))
+    replace_dates(rows.withColumn("rec_type", F.lit(rec_class)).select(*TABLE_COLUMNS[rec_class]), table_path, dates)
 
 
 def reload_eod_dates(spark: SparkSession, root: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:
@@ -169,7 +145,7 @@ def reload_eod_dates(spark: SparkSession, root: str, dates: Iterable[_dt.date] |
                  .select("trade_dt").distinct().collect()]
     path = stage_stored_table(spark, read_trades(spark, root), f"{run_dir(spark, 'reload')}/trades")
     reload_dates(spark, path, landing, TRADE, dates)
-    return spark.read.parquet(path).select(*TRADE_COLUMNS)
+    return read_dated(spark, path).select(*TRADE_COLUMNS)
 
 
 def late_corrections(stored: DataFrame, landing: DataFrame, rec_class: str) -> DataFrame:

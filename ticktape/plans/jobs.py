@@ -17,10 +17,11 @@ from ticktape.plans.eod import incoming_versions, merge_into_table, stage_stored
 from ticktape.plans.ingest import job_ingest
 from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.report import build_quote_report, quote_report_sql
-from ticktape.schema import KEY, LANDING_SCHEMA, QUOTE, REPORT_COLUMNS, REPORT_DDL, TRADE
+from ticktape.schema import KEY, LANDING_SCHEMA, QUOTE, REPORT_COLUMNS, TRADE
 from ticktape.session import run_concurrently, run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
-from ticktape.sources.storage import write_report, write_report_dates
+from ticktape.sources.dated_tables import read_dated, replace_dates
+from ticktape.sources.storage import write_report
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
 
 _T_COLS = "trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr"
@@ -91,9 +92,9 @@ def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str
                        report_path: str) -> list[_dt.date]:
     """Merge late corrections into the stored tables, then rewrite the report dates they change."""
     merge_landing(spark, landing, trades_path, quotes_path)
-    trades, quotes = spark.read.parquet(trades_path), spark.read.parquet(quotes_path)
+    trades, quotes = read_dated(spark, trades_path), read_dated(spark, quotes_path)
     dates = affected_dates(landing, trades, quotes)
-    write_report_dates(build_quote_report(trades, quotes, dates=dates), report_path)
+    replace_dates(build_quote_report(trades, quotes, dates=dates), report_path, dates)
     return dates
 
 
@@ -102,7 +103,7 @@ def refresh_report_after_corrections(spark: SparkSession, root: str) -> DataFram
     out = run_dir(spark, "refresh")
     trades_path, quotes_path = _stage_both(spark, root, out)
     job_refresh_report(spark, read_landing(spark, root), trades_path, quotes_path, f"{out}/report")
-    return spark.read.schema(REPORT_DDL).parquet(f"{out}/report").select(*REPORT_COLUMNS)
+    return read_dated(spark, f"{out}/report").select(*REPORT_COLUMNS)
 
 
 def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame,
@@ -112,7 +113,7 @@ def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFr
     landing_path = f"{work}/landing"
     job_ingest(csv_lines, json_lines, landing_path, f"{work}/quarantine")
     merge_landing(spark, spark.read.schema(LANDING_SCHEMA).parquet(landing_path), trades_path, quotes_path)
-    report = build_quote_report(spark.read.parquet(trades_path), spark.read.parquet(quotes_path))
+    report = build_quote_report(read_dated(spark, trades_path), read_dated(spark, quotes_path))
     write_report(report, report_path, mode="overwrite")
 
 

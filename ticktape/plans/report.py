@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
 from ticktape.operators.timeseries import PIECE_ROWS, asof_match, trailing_mean
-from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, REPORT_DDL, TRADE_COLUMNS
+from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, TRADE_COLUMNS
 from ticktape.session import materialize, run_concurrently, run_dir
-from ticktape.sources.storage import write_report, write_report_dates
+from ticktape.sources.dated_tables import read_dated, replace_dates
+from ticktape.sources.storage import write_report
 from ticktape.sources.tables import read_quotes, read_trades
 
 def quote_report_sql(trades: str = "trades_eod", quotes: str = "quotes_eod") -> str:
@@ -202,5 +203,5 @@ def quote_report_for_dates(spark: SparkSession, root: str, dates: Iterable[_dt.d
         dates = [r.trade_dt for r in cal.orderBy(F.col("trade_dt").desc()).limit(2).collect()]
     report = build_quote_report(trades, quotes, dates=dates)
     out = run_dir(spark, "quote_report_by_date")
-    write_report_dates(report, out)
-    return spark.read.schema(REPORT_DDL).parquet(out).select(*REPORT_COLUMNS)
+    replace_dates(report, out, dates)
+    return read_dated(spark, out).select(*REPORT_COLUMNS)

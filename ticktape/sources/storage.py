@@ -1,14 +1,7 @@
-"""Writers for the landing table, end-of-day tables, reports and exports.
-
-Locations are any Hadoop-compatible URI. Date-partitioned tables are always
-read from their root, so the partition column is kept and date filters prune
-directories.
-"""
+"""Writers for the landing table, reports and exports, at any Hadoop-compatible URI."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,99 +16,11 @@ def scan_record_class(spark: SparkSession, path: str, record_class: str) -> Data
     return spark.read.parquet(path).where(F.col("partition") == record_class)
 
 
-def write_date_partitions(df: DataFrame, path: str) -> None:
-    """Replace the ``trade_dt`` partitions present in ``df``; other dates stay untouched.
-
-    Rows are gathered by date first, so that a date gets few files; a large date
-    is still written by many tasks. A job stopped before its commit leaves the
-    table as it was. One stopped while the commit exchanges folders can leave
-    a date missing, which must then be loaded again.
-    """
-    (df.hint("rebalance", "trade_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("trade_dt").parquet(path))
-
-
-def write_eod_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
-                         present: Iterable | None = None) -> None:
-    """Replace the given dates of a date-partitioned table with the rows of ``df``.
-
-    Dates asked for but absent from ``df`` end up empty: Spark overwrites their
-    partitions with no rows. Without ``dates`` only the dates present in ``df``
-    are replaced. ``present``, when the caller knows it cheaply, lists the
-    dates ``df`` has rows for, so ``df`` is not computed an extra time.
-    """
-    spark = df.sparkSession
-    if dates is not None:
-        wanted = sorted(set(dates))
-        df = df.where(F.col("trade_dt").isin(wanted))
-        if present is None:
-            present = {r.trade_dt for r in df.select("trade_dt").distinct().collect()}
-        present = set(present)
-        missing = [d for d in wanted if d not in present]
-        if missing and path_exists(spark, path):
-            _clear_dates(spark, path, missing)
-    write_date_partitions(df, path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def partition_dates(spark: SparkSession, path: str, column: str = "trade_dt") -> set:
-    """Dates of the ``column=YYYY-MM-DD`` partition folders of a table, from a listing only."""
-    import datetime as _dt
-
-    if not path_exists(spark, path):
-        return set()
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = set()
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            out.add(_dt.date.fromisoformat(name.split("=", 1)[1]))
-    return out
-
-
-def _clear_dates(spark: SparkSession, path: str, dates: list) -> None:
-    """Empty the ``trade_dt`` partitions of ``dates`` with Spark's static partition overwrite.
-
-    The table at ``path`` is registered under a throw-away name, and each date
-    is overwritten with no rows; Spark itself replaces the partition.
-    """
-    import uuid
-
-    name = f"ticktape_clear_{uuid.uuid4().hex}"
-    schema = spark.read.parquet(path).schema
-    cols = [f for f in schema.fields if f.name != "trade_dt"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
-    spark.sql(f"CREATE TABLE {name} ({ddl}, trade_dt DATE) USING parquet "
-              f"PARTITIONED BY (trade_dt) LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in cols)
-        for d in dates:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (trade_dt = DATE'{d.isoformat()}') "
-                      f"SELECT {select} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report unpartitioned; by default fail if ``path`` exists."""
     report.write.mode(mode).parquet(path)
 
 
-def write_report_dates(report: DataFrame, path: str) -> None:
-    """Replace only the ``trade_dt`` partitions of a date-partitioned report."""
-    write_date_partitions(report, path)
-
-
 def save_staging_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Save ``df`` as the named table at ``path``, replacing any earlier one."""
     spark = df.sparkSession

@@ -31,21 +31,3 @@ def read_quotes(spark: SparkSession, root: str, name: str = "quotes_eod") -> Dat
 
 def read_landing(spark: SparkSession, root: str, name: str = "landing_events") -> DataFrame:
     return read_table(spark, root, name)
-
-
-def scan_trade_date(spark: SparkSession, path: str, trade_dt) -> DataFrame:
-    """One trade date of a date-partitioned table, read from its root so only that folder is scanned."""
-    from pyspark.sql import functions as F
-
-    return spark.read.parquet(path).where(F.col("trade_dt") == F.lit(trade_dt))
-
-
-def scan_all_dates(spark: SparkSession, path: str) -> DataFrame:
-    """Every date of a date-partitioned table, with ``trade_dt`` recovered from the folder names."""
-    return spark.read.parquet(path)
-
-
-def stage_view(df: DataFrame, name: str) -> DataFrame:
-    """Name an intermediate result so SQL can query it; returns the view as a DataFrame."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ticktape.operators.calendar import trading_calendar
 from ticktape.operators.corrections import latest_versions, with_complete_key
@@ -18,7 +19,7 @@ from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, LANDING_SCHEMA, MO
                              QUOTE_COLUMNS, REPORT_COLUMNS, TRADE, TRADE_COLUMNS, TRADE_SCHEMA)
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.feeds import FEED_TABLES
-from ticktape.sources.storage import partition_dates, path_exists, write_date_partitions
+from ticktape.sources.dated_tables import read_dated, replace_dates, stored_dates, table_exists
 from ticktape.sources.tables import table_path
 from ticktape.streaming.sources import parquet_stream, table_stream
 
@@ -84,10 +85,9 @@ def upsert_versions(spark: SparkSession, path: str, batch: DataFrame, columns: S
     if not dates:
         return []
     rows = batch
-    if path_exists(spark, path):
-        rows = rows.unionByName(spark.read.parquet(path).where(F.col("trade_dt").isin(dates)).select(*columns))
-    merged = materialize(latest_versions(rows, per_rec_type=per_rec_type), "upsert")
-    write_date_partitions(merged, path)
+    if table_exists(spark, path):
+        rows = rows.unionByName(read_dated(spark, path).where(F.col("trade_dt").isin(dates)).select(*columns))
+    replace_dates(latest_versions(rows, per_rec_type=per_rec_type), path)
     return dates
 
 
@@ -125,12 +125,11 @@ def stream_latest_versions(spark: SparkSession, root: str, max_files_per_trigger
 
 
 def _both_tables(spark: SparkSession, trades_path: str, quotes_path: str) -> DataFrame:
-    cols = [c for c in EVENT_COLUMNS]
-    parts = [spark.read.parquet(p) for p in (trades_path, quotes_path) if path_exists(spark, p)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*cols)
+    rows = spark.createDataFrame([], StructType([LANDING_SCHEMA[c] for c in EVENT_COLUMNS]))
+    for path in (trades_path, quotes_path):
+        if table_exists(spark, path):
+            rows = rows.unionByName(read_dated(spark, path), allowMissingColumns=True)
+    return rows.select(*EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- moving averages
@@ -150,14 +149,14 @@ def start_moving_avg(trades: DataFrame, state_path: str, output_path: str, check
         dates = upsert_versions(spark, state_path, batch.select(*TRADE_COLUMNS), TRADE_COLUMNS)
         if not dates:
             return
-        state = spark.read.parquet(state_path).where(F.col("trade_dt").isin(dates))
+        state = read_dated(spark, state_path).where(F.col("trade_dt").isin(dates))
         fresh = moving_averages(state.join(touched, ["trade_dt", "symbol"], "left_semi"), window,
                                 corrected=True).select(*MOVING_AVG_COLUMNS)
-        if path_exists(spark, output_path):
-            kept = (spark.read.parquet(output_path).where(F.col("trade_dt").isin(dates))
+        if table_exists(spark, output_path):
+            kept = (read_dated(spark, output_path).where(F.col("trade_dt").isin(dates))
                     .join(touched, ["trade_dt", "symbol"], "left_anti").select(*MOVING_AVG_COLUMNS))
             fresh = fresh.unionByName(kept)
-        write_date_partitions(materialize(fresh, "moving-avg-batch"), output_path)
+        replace_dates(fresh, output_path)
 
     return start_batches(trades, handle, checkpoint)
 
@@ -167,7 +166,7 @@ def stream_moving_avg(spark: SparkSession, root: str, max_files_per_trigger: int
     out = run_dir(spark, "stream_moving_avg")
     trades = table_stream(spark, root, "trades_eod", max_files_per_trigger)
     _run(start_moving_avg(trades, f"{out}/trades", f"{out}/moving_avg", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/moving_avg").select(*MOVING_AVG_COLUMNS)
+    return read_dated(spark, f"{out}/moving_avg").select(*MOVING_AVG_COLUMNS)
 
 
 # ---------------------------------------------------------------- latest quote
@@ -222,42 +221,34 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = materialize(batch, "report-batch")
-        known = _stored_dates(spark, [trades_path, quotes_path])
+        known = stored_dates(spark, trades_path) | stored_dates(spark, quotes_path)
         t_dates, q_dates = run_concurrently(
             lambda: upsert_versions(spark, trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS),
             lambda: upsert_versions(spark, quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
         touched = set(t_dates) | set(q_dates)
-        if not touched or not path_exists(spark, quotes_path):
+        if not touched or not table_exists(spark, quotes_path):
             return
-        trades = (spark.read.parquet(trades_path) if path_exists(spark, trades_path)
+        trades = (read_dated(spark, trades_path) if table_exists(spark, trades_path)
                   else spark.createDataFrame([], TRADE_SCHEMA))
-        quotes = spark.read.parquet(quotes_path)
+        quotes = read_dated(spark, quotes_path)
         calendar = materialize(trading_calendar(trades, quotes), "calendar")
         after = calendar.where(F.col("prior_dt").isin(sorted(touched)))
         dates = sorted(touched | {r.trade_dt for r in after.select("trade_dt").collect()})
-        if touched - known or not path_exists(spark, report_path):
+        if touched - known or not table_exists(spark, report_path):
             report = build_quote_report(trades, quotes, dates=dates, calendar=calendar)
         else:
             symbols = with_complete_key(rows).select("symbol").distinct()
             fresh = build_quote_report(trades.join(symbols, "symbol", "left_semi"),
                                        quotes.join(symbols, "symbol", "left_semi"),
                                        dates=dates, calendar=calendar)
-            kept = (spark.read.parquet(report_path).where(F.col("trade_dt").isin(dates))
+            kept = (read_dated(spark, report_path).where(F.col("trade_dt").isin(dates))
                     .join(symbols, "symbol", "left_anti").select(*REPORT_COLUMNS))
             report = fresh.unionByName(kept)
-        write_date_partitions(materialize(report, "report-dates"), report_path)
+        replace_dates(report, report_path)
 
     return start_batches(events, handle, checkpoint)
 
 
-def _stored_dates(spark: SparkSession, paths: Sequence[str]) -> set:
-    """Trade dates present in date-partitioned tables, from their folder listings."""
-    out: set = set()
-    for p in paths:
-        out |= partition_dates(spark, p)
-    return out
-
-
 def stream_quote_report(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored trades and quotes of ``root`` streamed through the report job, read back."""
     out = run_dir(spark, "stream_report")
@@ -265,4 +256,4 @@ def stream_quote_report(spark: SparkSession, root: str, max_files_per_trigger: i
     q = table_stream(spark, root, "quotes_eod", max_files_per_trigger)
     events = t.unionByName(q, allowMissingColumns=True)
     _run(start_quote_report(events, f"{out}/trades", f"{out}/quotes", f"{out}/report", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
+    return read_dated(spark, f"{out}/report").select(*REPORT_COLUMNS)
