@@ -2,11 +2,15 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ticktape.plans import analytics_sql, eod_sql, report
+from ticktape.plans import analytics_sql, eod, eod_sql, report
+from ticktape.plans.report import moving_averages
+from ticktape.schema import MOVING_AVG_COLUMNS
+from ticktape.sources import dated_tables
 from ticktape.streaming import jobs as S
 
 from .conftest import assert_same_rows, duck, duck_rows, rows_of
@@ -47,6 +51,37 @@ def test_many_batches(spark, sf, split_root, query, sql):
     assert_same_rows(got, duck_rows(duck(sf), sql))
 
 
+def test_runs_of_batches_are_merged(spark, sf, split_root, monkeypatch):
+    monkeypatch.setattr(dated_tables, "MOST_RUNS", 2)
+    got = rows_of(S.stream_moving_avg(spark, split_root, max_files_per_trigger=1))
+    assert_same_rows(got, duck_rows(duck(sf), analytics_sql.MOVING_AVG_SQL))
+
+
+def test_a_batch_writes_what_it_changes(spark, sf, tmp_path):
+    """A late trade adds itself and the averages of the window after it, and nothing else."""
+    src, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    trades = spark.read.parquet(f"{sf}/trades_eod.parquet")
+    late = eod.latest_versions(trades).orderBy("trade_dt", "event_tm", "symbol", "exchange", "event_seq_nb").limit(1)
+    late = late.withColumn("trade_pr", (F.col("trade_pr") + 1).cast(trades.schema["trade_pr"].dataType))
+    late = late.withColumn("arrival_tm", F.col("arrival_tm") + F.expr("interval 9 days"))
+
+    def run(rows):
+        rows.coalesce(1).write.mode("append").parquet(src)
+        S.start_moving_avg(S.parquet_stream(spark, src, trades.schema, None), f"{out}/t", f"{out}/m", f"{out}/c").awaitTermination()
+
+    run(trades)
+    before = dated_tables.read_dated(spark, f"{out}/m").count()
+    run(late)
+    row = late.first()
+    window = trades.where((F.col("symbol") == row.symbol) & (F.col("trade_dt") == row.trade_dt)
+                          & F.col("event_tm").between(row.event_tm, row.event_tm + timedelta(minutes=30)))
+    results = dated_tables.read_dated(spark, f"{out}/m")
+    assert results.count() - before == eod.latest_versions(window).count() < before
+    assert dated_tables.read_dated(spark, f"{out}/t").count() == eod.latest_versions(trades).count() + 1
+    want = moving_averages(trades.unionByName(late.select(trades.columns))).select(*MOVING_AVG_COLUMNS)
+    assert_same_rows(rows_of(S.latest_results(results).select(*MOVING_AVG_COLUMNS)), rows_of(want))
+
+
 def test_restart_neither_loses_nor_repeats(spark, sf, split_root):
     out = tempfile.mkdtemp(prefix="ticktape-restart-")
     schema = spark.read.parquet(f"{sf}/landing_events.parquet").schema

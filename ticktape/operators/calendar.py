@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as _dt
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktape.operators.timeseries import last_by
@@ -24,6 +27,12 @@ def trading_calendar(*tables: DataFrame) -> DataFrame:
     return dates.select("trade_dt", F.lag("trade_dt").over(Window.orderBy("trade_dt")).alias("prior_dt"))
 
 
+def calendar_of(spark: SparkSession, dates: Iterable[_dt.date]) -> DataFrame:
+    """The calendar of known dates, such as those a dated table lists, without reading a row."""
+    days = sorted(dates)
+    return spark.createDataFrame(list(zip(days, [None, *days])), "trade_dt date, prior_dt date")
+
+
 def closing_values(trades_with_avg: DataFrame, measure: str = "moving_avg") -> DataFrame:
     """Close per ``(trade_dt, symbol, exchange)``: the value at the last trade by
     ``(event_tm, event_seq_nb)``; its moving average or, for ``last_trade``, its price."""

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.operators.calendar import trading_calendar
+from ticktape.operators.calendar import calendar_of
 from ticktape.plans.eod import incoming_versions, merge_into_table, stage_stored_table
 from ticktape.plans.ingest import job_ingest
 from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
@@ -20,7 +20,7 @@ from ticktape.plans.report import build_quote_report, quote_report_sql
 from ticktape.schema import KEY, LANDING_SCHEMA, QUOTE, REPORT_COLUMNS, TRADE
 from ticktape.session import run_concurrently, run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
-from ticktape.sources.dated_tables import read_dated, replace_dates
+from ticktape.sources.dated_tables import read_dated, replace_dates, stored_dates
 from ticktape.sources.storage import write_report
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
 
@@ -75,7 +75,7 @@ def merge_landing(spark: SparkSession, landing: DataFrame, trades_path: str, quo
     return sorted(set(t) | set(q))
 
 
-def affected_dates(landing: DataFrame, trades: DataFrame, quotes: DataFrame) -> list[_dt.date]:
+def affected_dates(landing: DataFrame, calendar: DataFrame) -> list[_dt.date]:
     """Dates of landing records with a complete key, plus the next trading day after each.
 
     Only dates reach the driver: a few per load.
@@ -84,7 +84,7 @@ def affected_dates(landing: DataFrame, trades: DataFrame, quotes: DataFrame) ->
                .where(F.col(KEY[0]).isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
                       & F.col("event_tm").isNotNull() & F.col("event_seq_nb").isNotNull())
                .select("trade_dt").distinct().collect()}
-    after = trading_calendar(trades, quotes).where(F.col("prior_dt").isin(sorted(touched)))
+    after = calendar.where(F.col("prior_dt").isin(sorted(touched)))
     return sorted(touched | {r.trade_dt for r in after.select("trade_dt").collect()})
 
 
@@ -93,8 +93,9 @@ def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str
     """Merge late corrections into the stored tables, then rewrite the report dates they change."""
     merge_landing(spark, landing, trades_path, quotes_path)
     trades, quotes = read_dated(spark, trades_path), read_dated(spark, quotes_path)
-    dates = affected_dates(landing, trades, quotes)
-    replace_dates(build_quote_report(trades, quotes, dates=dates), report_path, dates)
+    calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
+    dates = affected_dates(landing, calendar)
+    replace_dates(build_quote_report(trades, quotes, dates=dates, calendar=calendar), report_path, dates)
     return dates
 
 
@@ -113,7 +114,8 @@ def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFr
     landing_path = f"{work}/landing"
     job_ingest(csv_lines, json_lines, landing_path, f"{work}/quarantine")
     merge_landing(spark, spark.read.schema(LANDING_SCHEMA).parquet(landing_path), trades_path, quotes_path)
-    report = build_quote_report(read_dated(spark, trades_path), read_dated(spark, quotes_path))
+    calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
+    report = build_quote_report(read_dated(spark, trades_path), read_dated(spark, quotes_path), calendar=calendar)
     write_report(report, report_path, mode="overwrite")
 
 

@@ -1,7 +1,7 @@
-"""Tables whose trade dates are replaced as a whole, safely.
+"""Tables kept by trade date, whose dates are replaced or added to safely.
 
 Every write adds a folder ``run=<id>/trade_dt=<date>/`` and touches no earlier
-one. A small list in ``_current`` then names the folder that holds each date,
+one. A small list in ``_current`` then names the folders that hold each date,
 and readers follow the latest list. A job stopped at any point therefore leaves
 the table as it was, and its rerun starts from there. A table has one writer at
 a time. Folders that the latest list doesn't name are no longer read by new jobs
@@ -13,12 +13,14 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "trade_dt="
+#: Runs of one level that make up a date before they are merged.
+MOST_RUNS = 16
 
 
 def _open_path(spark: SparkSession, path: str):
@@ -48,10 +50,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _latest_list(spark, path)[0] > 0
 
 
+def _dates(names: Iterable[str]) -> set[_dt.date]:
+    values = (n.removeprefix(_PREFIX) for n in names)
+    return {_dt.date.fromisoformat(v) for v in values if v[:1].isdigit()}
+
+
 def stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
     """The trade dates that the table holds, read from its list alone."""
-    names = (n.removeprefix(_PREFIX) for n in _latest_list(spark, path)[1]["dates"])
-    return {_dt.date.fromisoformat(n) for n in names if n[:1].isdigit()}
+    return _dates(_latest_list(spark, path)[1]["dates"])
+
+
+def _read(spark: SparkSession, path: str, schema: dict, dates: dict[str, list[str]]) -> DataFrame:
+    schema = T.StructType.fromJson(schema)
+    if not dates:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path}/{run}/{date}" for date, runs in sorted(dates.items()) for run in runs]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
 
 
 def read_dated(spark: SparkSession, path: str) -> DataFrame:
@@ -59,32 +73,38 @@ def read_dated(spark: SparkSession, path: str) -> DataFrame:
     number, current = _latest_list(spark, path)
     if not number:
         raise FileNotFoundError(f"no table at {path}")
-    schema = T.StructType.fromJson(current["schema"])
-    if not current["dates"]:
-        return spark.createDataFrame([], schema)
-    folders = [f"{path}/{run}/{date}" for date, run in sorted(current["dates"].items())]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
+    return _read(spark, path, current["schema"], current["dates"])
 
 
-def write_run(df: DataFrame, path: str) -> str:
+def write_run(df: DataFrame, path: str, level: int = 0) -> str:
     """Write ``df`` beside the table's current rows; no reader sees it before :func:`publish_run`.
 
     Rows are gathered by date first, so that a date gets few files; a large
     date is still written by many tasks.
     """
-    run = f"run=r{uuid.uuid4().hex}"
+    run = f"run=r{level}-{uuid.uuid4().hex}"
     df.hint("rebalance", "trade_dt").write.partitionBy("trade_dt").parquet(f"{path}/{run}")
     return run
 
 
-def publish_run(df: DataFrame, path: str, run: str, dates: Iterable[_dt.date] = ()) -> None:
-    """Let ``run``, written from ``df``, replace the dates it holds; others of ``dates`` end up empty."""
+def _run_dates(spark: SparkSession, path: str, run: str) -> list[str]:
+    return [date for date in _names(spark, f"{path}/{run}") if date.startswith(_PREFIX)]
+
+
+def publish_run(df: DataFrame, path: str, run: str, dates: Iterable[_dt.date] = (),
+                kept: dict[str, list[str]] | None = None) -> None:
+    """Let ``run``, written from ``df``, replace the dates it holds; others of ``dates`` end up empty.
+
+    ``kept`` names the runs of each date that stay beside it instead.
+    """
     spark = df.sparkSession
     number, current = _latest_list(spark, path)
-    emptied = {f"{_PREFIX}{d.isoformat()}" for d in dates}
-    live = {date: old for date, old in current["dates"].items() if date not in emptied}
-    live |= {date: run for date in _names(spark, f"{path}/{run}") if date.startswith(_PREFIX)}
-    text = json.dumps({"schema": df.schema.jsonValue(), "dates": live})
+    written = _run_dates(spark, path, run)
+    if kept is None:
+        gone = {*written, *(f"{_PREFIX}{d.isoformat()}" for d in dates)}
+        kept = {date: runs for date, runs in current["dates"].items() if date not in gone}
+    live = kept | {date: [*kept.get(date, []), run] for date in written}
+    text = json.dumps({"schema": df.schema.jsonValue(), "dates": {date: runs for date, runs in live.items() if runs}})
     draft, fs = _open_path(spark, f"{path}/_current/draft-{uuid.uuid4().hex}")
     stream = fs.create(draft)
     stream.write(bytearray(text.encode()))
@@ -100,3 +120,32 @@ def replace_dates(df: DataFrame, path: str, dates: Iterable[_dt.date] = ()) -> N
     ``df`` may read the table itself.
     """
     publish_run(df, path, write_run(df, path), dates)
+
+
+def _level(run: str) -> int:
+    return int(run.removeprefix("run=r").split("-")[0])
+
+
+def add_rows(df: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame]) -> list[_dt.date]:
+    """Add ``df`` to the table at ``path``, made if need be; returns the dates it has rows for.
+
+    Only ``df`` is written. Once ``MOST_RUNS`` runs of one level make up a date,
+    their rows go through ``combine``, which drops outdated ones, into one run of
+    the next level. A row is thus written again a few times at most, however many
+    batches follow it.
+    """
+    spark, run = df.sparkSession, write_run(df, path)
+    added = _run_dates(spark, path, run)
+    if not added:
+        return []
+    publish_run(df, path, run, (), _latest_list(spark, path)[1]["dates"])
+    level = 0
+    while True:
+        current = _latest_list(spark, path)[1]
+        same = {date: [r for r in runs if _level(r) == level] for date, runs in current["dates"].items()}
+        full = {date: runs for date, runs in same.items() if len(runs) >= MOST_RUNS}
+        if not full:
+            return sorted(_dates(added))
+        merged, level = combine(_read(spark, path, current["schema"], full)), level + 1
+        publish_run(merged, path, write_run(merged, path, level), (), {
+            date: [r for r in runs if r not in full.get(date, [])] for date, runs in current["dates"].items()})

@@ -3,23 +3,25 @@ quotes and the quote report, each resumable from its checkpoint."""
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ticktape.operators.calendar import trading_calendar
+from ticktape.operators.calendar import calendar_of
 from ticktape.operators.corrections import latest_versions, with_complete_key
 from ticktape.plans.ingest import LANDING_COLUMNS, parse_feeds
 from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.report import build_quote_report, moving_averages
-from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, LANDING_SCHEMA, MOVING_AVG_COLUMNS, QUOTE,
+from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, KEY, LANDING_SCHEMA, MOVING_AVG_COLUMNS, QUOTE,
                              QUOTE_COLUMNS, REPORT_COLUMNS, TRADE, TRADE_COLUMNS, TRADE_SCHEMA)
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.feeds import FEED_TABLES
-from ticktape.sources.dated_tables import read_dated, replace_dates, stored_dates, table_exists
+from ticktape.sources.dated_tables import add_rows, read_dated, stored_dates, table_exists
 from ticktape.sources.tables import table_path
 from ticktape.streaming.sources import parquet_stream, table_stream
 
@@ -70,25 +72,28 @@ def stream_ingest_feeds(spark: SparkSession, root: str, max_files_per_trigger: i
     return spark.read.parquet(f"{out}/landing").select("line_id", *LANDING_COLUMNS)
 
 
-# ---------------------------------------------------------------- upserts
+# ---------------------------------------------------------------- tables that batches add to
 
-def upsert_versions(spark: SparkSession, path: str, batch: DataFrame, columns: Sequence[str],
-                    per_rec_type: bool = False) -> list:
-    """Merge a batch of versions into the date-partitioned table at ``path``.
+def add_versions(path: str, batch: DataFrame, columns: Sequence[str], per_rec_type: bool = False) -> list[_dt.date]:
+    """Add a batch of record versions to the dated table at ``path``; returns the batch's dates.
 
-    The stored rows of the batch's dates compete with the batch (latest
-    arrival, then greatest prices and sizes); only those dates are rewritten.
-    Returns the dates rewritten.
+    What is written follows the batch's size. Versions of one record may lie in
+    several batches, so readers take :func:`latest_versions`. A batch that is
+    repeated after a stop changes nothing for them.
     """
-    batch = with_complete_key(batch).select(*columns)
-    dates = sorted(r.trade_dt for r in batch.select("trade_dt").distinct().collect())
-    if not dates:
-        return []
-    rows = batch
-    if table_exists(spark, path):
-        rows = rows.unionByName(read_dated(spark, path).where(F.col("trade_dt").isin(dates)).select(*columns))
-    replace_dates(latest_versions(rows, per_rec_type=per_rec_type), path)
-    return dates
+    keep = partial(latest_versions, per_rec_type=per_rec_type)
+    return add_rows(keep(batch.select(*columns)), path, keep)
+
+
+def latest_results(results: DataFrame) -> DataFrame:
+    """Of the results for one record, those of the latest batch (``batch_id``)."""
+    newest = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
+    return results.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+
+
+def add_results(path: str, results: DataFrame, batch_id: int) -> None:
+    """Add rows that a batch computed anew to the dated table at ``path``, over earlier ones of the same records."""
+    add_rows(results.withColumn("batch_id", F.lit(batch_id).cast("long")), path, latest_results)
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -99,13 +104,12 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 def latest_versions_handler(trades_path: str, quotes_path: str) -> Callable[[DataFrame, int], None]:
-    """The micro-batch step: upsert a batch of landing rows into both stored tables."""
+    """The micro-batch step: add a batch of landing rows to both stored tables."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         events = materialize(batch.where(F.col("partition").isin(TRADE, QUOTE)), "landing-batch")
         run_concurrently(
-            lambda: upsert_versions(spark, trades_path, events.where(F.col("partition") == TRADE), TRADE_COLUMNS, True),
-            lambda: upsert_versions(spark, quotes_path, events.where(F.col("partition") == QUOTE), QUOTE_COLUMNS, True))
+            lambda: add_versions(trades_path, events.where(F.col("partition") == TRADE), TRADE_COLUMNS, True),
+            lambda: add_versions(quotes_path, events.where(F.col("partition") == QUOTE), QUOTE_COLUMNS, True))
 
     return handle
 
@@ -125,10 +129,11 @@ def stream_latest_versions(spark: SparkSession, root: str, max_files_per_trigger
 
 
 def _both_tables(spark: SparkSession, trades_path: str, quotes_path: str) -> DataFrame:
+    """The latest versions in both stored tables."""
     rows = spark.createDataFrame([], StructType([LANDING_SCHEMA[c] for c in EVENT_COLUMNS]))
     for path in (trades_path, quotes_path):
         if table_exists(spark, path):
-            rows = rows.unionByName(read_dated(spark, path), allowMissingColumns=True)
+            rows = rows.unionByName(latest_versions(read_dated(spark, path), per_rec_type=True), allowMissingColumns=True)
     return rows.select(*EVENT_COLUMNS)
 
 
@@ -138,25 +143,23 @@ def start_moving_avg(trades: DataFrame, state_path: str, output_path: str, check
                      window: str = "30 minutes") -> StreamingQuery:
     """Keep 30-minute moving averages current while trades stream in.
 
-    Each batch is merged into the corrected trades. Frames never cross a
-    symbol-day, so only the symbol-days the batch touches are recomputed; the
-    other symbols' averages of those dates are carried over, and the dates are
-    rewritten. A late trade thus updates every frame that contains it.
+    A trade changes the averages of its symbol from its own time to the end of
+    the window after it. Of each symbol-day, only that stretch is computed anew
+    and added to the output, so that the work follows the batch; a late trade
+    updates every average it belongs to. Readers take :func:`latest_results`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = materialize(with_complete_key(batch).select("trade_dt", "symbol").distinct(), "touched")
-        dates = upsert_versions(spark, state_path, batch.select(*TRADE_COLUMNS), TRADE_COLUMNS)
+        spark, span = batch.sparkSession, F.expr(f"interval {window}")
+        rows = materialize(with_complete_key(batch).select(*TRADE_COLUMNS), "trade-batch")
+        dates = add_versions(state_path, rows, TRADE_COLUMNS)
         if not dates:
             return
-        state = read_dated(spark, state_path).where(F.col("trade_dt").isin(dates))
-        fresh = moving_averages(state.join(touched, ["trade_dt", "symbol"], "left_semi"), window,
-                                corrected=True).select(*MOVING_AVG_COLUMNS)
-        if table_exists(spark, output_path):
-            kept = (read_dated(spark, output_path).where(F.col("trade_dt").isin(dates))
-                    .join(touched, ["trade_dt", "symbol"], "left_anti").select(*MOVING_AVG_COLUMNS))
-            fresh = fresh.unionByName(kept)
-        replace_dates(fresh, output_path)
+        reach = rows.groupBy("trade_dt", "symbol").agg(F.min("event_tm").alias("_from"), (F.max("event_tm") + span).alias("_to"))
+        near = (read_dated(spark, state_path).where(F.col("trade_dt").isin(dates)).join(reach, ["trade_dt", "symbol"])
+                .where((F.col("event_tm") >= F.col("_from") - span) & (F.col("event_tm") <= F.col("_to"))))
+        fresh = (moving_averages(near, window).join(reach, ["trade_dt", "symbol"])
+                 .where(F.col("event_tm").between(F.col("_from"), F.col("_to"))))
+        add_results(output_path, fresh.select(*MOVING_AVG_COLUMNS), batch_id)
 
     return start_batches(trades, handle, checkpoint)
 
@@ -166,7 +169,7 @@ def stream_moving_avg(spark: SparkSession, root: str, max_files_per_trigger: int
     out = run_dir(spark, "stream_moving_avg")
     trades = table_stream(spark, root, "trades_eod", max_files_per_trigger)
     _run(start_moving_avg(trades, f"{out}/trades", f"{out}/moving_avg", f"{out}/checkpoint"))
-    return read_dated(spark, f"{out}/moving_avg").select(*MOVING_AVG_COLUMNS)
+    return latest_results(read_dated(spark, f"{out}/moving_avg")).select(*MOVING_AVG_COLUMNS)
 
 
 # ---------------------------------------------------------------- latest quote
@@ -211,40 +214,32 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
     """Emit report rows as trades and quotes stream in.
 
     ``events`` carries trade and quote rows in the landing layout. Each batch
-    is merged into the corrected tables. A report row depends only on its
-    symbol's rows of its day and of the prior trading day, so the rows of the
-    batch's symbols are recomputed for the dates it touches and the trading
-    day after each, and the other symbols' rows of those dates are kept. When
-    the batch brings a new trading date, the next date's prior day changes for
-    every symbol, and those dates are recomputed whole.
+    is added to the stored tables. A report row depends only on its symbol's
+    rows of its day and of the prior trading day, so the rows of the batch's
+    symbols are computed anew for the dates it touches and the trading day after
+    each, and added to the report. When the report has no row yet of one of the
+    batch's dates, the next date's prior day may change for every symbol, and the
+    dates are computed whole. Readers take :func:`latest_results`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = materialize(batch, "report-batch")
-        known = stored_dates(spark, trades_path) | stored_dates(spark, quotes_path)
         t_dates, q_dates = run_concurrently(
-            lambda: upsert_versions(spark, trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS),
-            lambda: upsert_versions(spark, quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
+            lambda: add_versions(trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS),
+            lambda: add_versions(quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
         touched = set(t_dates) | set(q_dates)
         if not touched or not table_exists(spark, quotes_path):
             return
         trades = (read_dated(spark, trades_path) if table_exists(spark, trades_path)
                   else spark.createDataFrame([], TRADE_SCHEMA))
         quotes = read_dated(spark, quotes_path)
-        calendar = materialize(trading_calendar(trades, quotes), "calendar")
-        after = calendar.where(F.col("prior_dt").isin(sorted(touched)))
-        dates = sorted(touched | {r.trade_dt for r in after.select("trade_dt").collect()})
-        if touched - known or not table_exists(spark, report_path):
-            report = build_quote_report(trades, quotes, dates=dates, calendar=calendar)
-        else:
+        days = sorted(stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
+        dates = sorted(touched | {day for prior, day in zip(days, days[1:]) if prior in touched})
+        if touched <= stored_dates(spark, report_path):
             symbols = with_complete_key(rows).select("symbol").distinct()
-            fresh = build_quote_report(trades.join(symbols, "symbol", "left_semi"),
-                                       quotes.join(symbols, "symbol", "left_semi"),
-                                       dates=dates, calendar=calendar)
-            kept = (read_dated(spark, report_path).where(F.col("trade_dt").isin(dates))
-                    .join(symbols, "symbol", "left_anti").select(*REPORT_COLUMNS))
-            report = fresh.unionByName(kept)
-        replace_dates(report, report_path)
+            trades, quotes = (t.join(symbols, "symbol", "left_semi") for t in (trades, quotes))
+        report = build_quote_report(trades, quotes, dates=dates, calendar=calendar_of(spark, days))
+        add_results(report_path, report, batch_id)
 
     return start_batches(events, handle, checkpoint)
 
@@ -256,4 +251,4 @@ def stream_quote_report(spark: SparkSession, root: str, max_files_per_trigger: i
     q = table_stream(spark, root, "quotes_eod", max_files_per_trigger)
     events = t.unionByName(q, allowMissingColumns=True)
     _run(start_quote_report(events, f"{out}/trades", f"{out}/quotes", f"{out}/report", f"{out}/checkpoint"))
-    return read_dated(spark, f"{out}/report").select(*REPORT_COLUMNS)
+    return latest_results(read_dated(spark, f"{out}/report")).select(*REPORT_COLUMNS)
