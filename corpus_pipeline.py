@@ -18,9 +18,9 @@ from ticktape.llm.tables import RunTables, read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter in them, for which no language can be told."""
+    """Drop documents without a letter in them; all others stay, also if no language could be learned."""
     found = language_of("text", learn_prototypes(docs.where(~held_out())))
-    return docs.where(found["lang"] != UNKNOWN)
+    return docs.where(~found["lang"].eqNullSafe(UNKNOWN))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ticktape.llm import (chat_format, components, decontamination, embedding_dedup, language_id, mixing, ngram_join,
                           passages, repeated_strings, sharding, url_filters)
 from ticktape.llm.suffix_array import suffix_array
@@ -140,6 +142,16 @@ def test_languages(spark):
     assert language_id.learn_prototypes(table.limit(0)) == {}
 
 
+def test_only_texts_without_letters_have_no_language(spark):
+    texts = ["a", "1 a", "ab", "é", "..", "", None, "x" * 9, "ab"]
+    found = language_id.profiles(pd.Series(texts))
+    assert found.any(axis=1).tolist() == [bool(re.search("[a-zé]", t or "")) for t in texts]
+    assert (found[2] == found[8]).all()
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 7, 8}
+
+
 def test_url_verdicts(spark):
     urls = {"https://www.Example.com/en/1": "allow", "http://a.example.com/en/": "block", "http://notexample.com/en/": "allow",
             "http://x.net/es/1?q": "block", "http://x.net/ES/1": "allow", "http://ads.shop.org/": "block", "http://loads.org/": "allow",

@@ -35,13 +35,13 @@ def letter_vector(code: int) -> np.ndarray:
 
 def _add_profiles(texts: list[str], owners: list[int], out: np.ndarray) -> None:
     """Add each text's three-letter vectors to its owner's row of ``out``."""
-    joined = "\0\0\0".join(texts)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 3 for t in texts])[: len(codes)]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     found, number = np.unique(codes, return_inverse=True)
     letter = np.array([chr(c).isalpha() for c in found.tolist()])
     kept = letter[number]
-    kept[1:] |= kept[:-1]  # of what is between two words, one place stays
+    kept[1:] |= kept[:-1] | (owner[1:] != owner[:-1])  # of what is between two words, one place stays
+    kept[:1] = True
     found, number, owner = np.where(letter, found, 0), np.where(letter[number], number, -1)[kept], owner[kept]
     if len(number) < 3:
         return
@@ -64,7 +64,8 @@ def profiles(texts: pd.Series) -> np.ndarray:
     out = np.zeros((len(texts), WIDTH), np.float32)
     pieces, owners, size = [], [], 0
     for i, text in enumerate(texts):
-        for a in range(0, len(text or ""), PIECE):
+        text = f"\0{text or ''}\0"  # the first and the last word have an end on both sides too
+        for a in range(0, len(text), PIECE):
             pieces.append(text[max(0, a - 2) : a + PIECE].lower())
             owners.append(i)
             size += len(pieces[-1])
@@ -113,21 +114,19 @@ def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndar
 def language_of(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
     """A struct of ``lang`` and ``score``, the cosine with that language's prototype (0 at least).
 
-    Null texts, texts without letters and any text when no language was learned
-    are ``und`` with score 0. Of equal scores, the first language by name wins.
+    Null texts and texts without letters are ``und`` with score 0. If no language
+    was learned, all others have a null ``lang`` and score 0. Of equal scores, the
+    first language by name wins.
     """
-    names = [*sorted(prototypes), UNKNOWN]
-    matrix = np.stack([*(prototypes[n] for n in names[:-1]), np.zeros(WIDTH)]).astype(np.float32)
+    names = np.array(sorted(prototypes) or [None], object)
+    matrix = np.stack([prototypes.get(n, np.zeros(WIDTH)) for n in names]).astype(np.float32)
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             known = profiles(texts)
-            score = known @ matrix.T
-            score[:, -1] = np.where(known.any(axis=1), -2, 2)
-            best = score.argmax(axis=1)
-            lettered = best < len(names) - 1
-            yield pd.DataFrame({"lang": np.array(names, object)[best],
+            score, lettered = known @ matrix.T, known.any(axis=1)
+            yield pd.DataFrame({"lang": np.where(lettered, names[score.argmax(axis=1)], UNKNOWN),
                                 "score": np.where(lettered, np.clip(score.max(axis=1), 0, 1), 0).astype(np.float64)})
 
     return predict(text)
