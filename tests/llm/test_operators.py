@@ -184,6 +184,21 @@ def test_benchmark_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def leaks(spark, item, *texts):
+    found = decontamination.find_benchmark(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                           spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r.doc_id: r.exact for r in found.collect()}
+
+
+def test_benchmark_with_repeated_clauses(spark):
+    clauses = lambda names, numbers: " and ".join(f"{n} has {k} apples" for n, k in zip(names.split(), numbers)) + " in the basket today."
+    item = clauses("Tom Ann Bob Eve Kim", [3, 5, 6, 8, 9])
+    other = clauses("Max Lea Jim Zoe Pam", [2, 4, 7, 11, 12])
+    mixed = clauses("Max Max Max Max Max", [2, 2, 2, 2, 2])
+    texts = [" ".join(["word"] * n + [item]) for n in range(8)]
+    assert leaks(spark, item, *texts, "Once more: " + other, mixed) == {**dict.fromkeys(range(8), True), 8: False}
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.similar_documents, repeated_strings.without_repeats, passages.shared_passages, sharding.shard_texts,
     lambda d: mixing.words_taken(*mixing.mix_sources(d, mixing.word_count(F.col("text"))))])

@@ -4,19 +4,21 @@ Texts are turned into templates: numbers, names and units become placeholders of
 their type, all other words are lower-cased and lose their punctuation. Five
 words in a row are a window, and a document's windows are joined with the
 benchmark's by hash. A question counts as found where a document has at least
-75 % of its windows close together, and the same placeholder values stand for
-each other throughout.
+75 % of its windows close together, and these have the same words, or the same
+placeholder values stand for each other throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktape.llm.passages import chains
+from ticktape.llm.runs import apply_to_groups
 from ticktape.llm.tables import RunTables, read
 from ticktape.llm.words import combined, pieces, text_bytes, word_hashes, word_places
 
@@ -59,9 +61,9 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``key, place, window, slots`` of all windows of ``texts`` (``key, text``), or of those in the sorted ``wanted``.
+    """``key, place, window, words, slots`` of all windows of ``texts`` (``key, text``), or of those in the sorted ``wanted``.
 
-    ``slots`` has, for each of the window's words, a hash of the value if it is a placeholder, else 0.
+    ``words`` is a hash of the window's words, and ``slots`` has a hash of each, negative if it is a placeholder.
     """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -74,20 +76,47 @@ def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Dat
                 at = np.arange(len(row) - WORDS + 1)
                 filled = np.concatenate([[0], np.cumsum(kind > 0)])
                 typed = filled[WORDS:] - filled[:-WORDS] <= WORDS - LITERAL
-                window = np.where(typed, combined(np.where(kind > 0, kind.astype(np.uint64), hashes), WORDS), combined(hashes, WORDS))
+                words = combined(hashes, WORDS)
+                window = np.where(typed, combined(np.where(kind > 0, kind.astype(np.uint64), hashes), WORDS), words)
                 own = row[at] == row[at + WORDS - 1]
                 if shared is not None and len(shared.value):
                     found = np.minimum(np.searchsorted(shared.value, window), len(shared.value) - 1)
                     own &= shared.value[found] == window
                 at = at[own]
-                slots = np.where(kind > 0, hashes | np.uint64(1), np.uint64(0)).view(np.int64)[at[:, None] + np.arange(WORDS)]
+                values = (hashes >> np.uint64(1)).view(np.int64)
+                slots = np.where(kind > 0, ~values, values)[at[:, None] + np.arange(WORDS)]
                 first = np.searchsorted(row, np.arange(part.num_rows))
                 yield pa.record_batch([
-                    part.column(key).take(pa.array(row[at])), pa.array(at - first[row[at]]), pa.array(window[own].view(np.int64)),
+                    part.column(key).take(pa.array(row[at])), pa.array(at - first[row[at]]), pa.array(window[own].view(np.int64)), pa.array(words[own].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WORDS), pa.array(slots.ravel()))],
-                    [key, "place", "window", "slots"])
+                    [key, "place", "window", "words", "slots"])
 
-    return texts.select(key, "text").mapInArrow(run, f"{key} long, place long, window long, slots array<long>")
+    return texts.select(key, "text").mapInArrow(run, f"{key} long, place long, window long, words long, slots array<long>")
+
+
+def _consistent(similarity: float) -> Callable[[pa.RecordBatch], pa.RecordBatch | None]:
+    """Whether each value of a question stands for one other in a stretch of text, and no two for the same.
+
+    A question can repeat its windows. Each place is therefore compared with one
+    other only, that of the longest chain of matches that it is in.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        x, y = batch.column("item_place").to_numpy(), batch.column("place").to_numpy()
+        one = np.unique(np.stack([x, y]), axis=1, return_index=True)[1]
+        taken, others, chosen = set(), set(), []
+        for chain in chains(x[one], y[one]) if len(one) > 1 else [np.arange(1)]:
+            for i in one[chain].tolist():
+                if x[i] not in taken and y[i] not in others:
+                    taken.add(x[i])
+                    others.add(y[i])
+                    chosen.append(i)
+        a, b = (np.array(batch.column(k).take(pa.array(chosen, pa.int64())).to_pylist(), np.int64).ravel() for k in ("item_slots", "slots"))
+        pairs = np.unique(np.stack([a, np.where(b < 0, ~b, b)])[:, a < 0], axis=1)
+        if min(len(np.unique(side)) for side in pairs) < similarity * pairs.shape[1]:
+            return None
+        return batch.slice(0, 1).select(["doc_id", "item_id", "similarity"])
+
+    return run
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -100,7 +129,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = SI
     """
     run = RunTables(docs.sparkSession, "decontamination")
     items = run.save(windows(benchmark, "item_id"), "items")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("size"), F.count("*").alias("length"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("words").alias("size"), (F.max("place") + 1).alias("length"))
     known = items.select("window").distinct()
     passes = known.count() // WINDOWS_PER_PASS + 1
     hits = None
@@ -108,20 +137,21 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = SI
         wanted = known.where(F.pmod("window", F.lit(passes)) == i).toPandas()["window"].to_numpy(np.int64)
         found = windows(docs, "doc_id", np.sort(wanted.view(np.uint64))) if len(wanted) else windows(docs.limit(0), "doc_id")
         hits = found if hits is None else hits.unionByName(found)
-    pairs = (hits.join(items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}), "window").join(sizes, "item_id")
-             .withColumn("diagonal", (F.col("place") - F.col("item_place")) / F.greatest(F.col("length") / 2, F.lit(4))))
-    # Half overlapping stretches, so that a question lies within one of them wherever it starts.
-    slots = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != 0)
-    found = (pairs.select("doc_id", "item_id", "size", "window", slots.alias("slots"),
-                          F.explode(F.array(2 * F.floor("diagonal"), 2 * F.floor(F.col("diagonal") + 0.5) + 1)).alias("stretch"))
-             .groupBy("doc_id", "item_id", "size", "stretch")
-             .agg((F.countDistinct("window") / F.col("size")).alias("similarity"),
-                  F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
-    # Each value stands for one other, and no two for the same.
-    values = F.least(*[F.size(F.array_distinct(F.transform("slots", lambda x: x[side]))) for side in "ab"])
-    return (found.where((F.col("similarity") >= similarity) & (values >= similarity * F.size("slots")))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("similarity").alias("similarity"), F.max(F.forall("slots", lambda x: x["a"] == x["b"])).alias("exact")))
+    pairs = (run.save(hits, "hits").join(items.withColumnsRenamed({"place": "item_place", "words": "item_words", "slots": "item_slots"}), "window")
+             .join(sizes, "item_id")
+             .withColumn("diagonal", (F.col("place") - F.col("item_place")) / F.greatest(F.col("length") / 2, F.lit(4)))
+             # Half overlapping stretches, so that a question lies within one of them wherever it starts.
+             .withColumn("stretch", F.explode(F.array(2 * F.floor("diagonal"), 2 * F.floor(F.col("diagonal") + 0.5) + 1))))
+    keys = ["doc_id", "item_id", "stretch"]
+    near = run.save(pairs.groupBy(*keys, "size", "item_words").agg(F.max((F.col("words") == F.col("item_words")).cast("int")).alias("same"))
+                    .groupBy(*keys, "size").agg((F.count("*") / F.col("size")).alias("similarity"), (F.sum("same") / F.col("size")).alias("same"))
+                    .where(F.col("similarity") >= similarity), "near")
+    other = pairs.join(near.where(F.col("same") < similarity).select(*keys, "similarity"), keys).select(
+        *keys, "similarity", "place", "item_place", "slots", "item_slots")
+    other = apply_to_groups(other, keys, _consistent(similarity), "doc_id long, item_id long, similarity double")
+    found = near.where(F.col("same") >= similarity).select("doc_id", "item_id", "similarity", (F.col("same") == F.col("similarity")).alias("exact"))
+    return (found.unionByName(other.withColumn("exact", F.lit(False))).groupBy("doc_id", "item_id")
+            .agg(F.max("similarity").alias("similarity"), F.max("exact").alias("exact")))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
