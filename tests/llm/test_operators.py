@@ -199,6 +199,14 @@ def test_benchmark_with_repeated_clauses(spark):
     assert leaks(spark, item, *texts, "Once more: " + other, mixed) == {**dict.fromkeys(range(8), True), 8: False}
 
 
+def test_benchmark_with_dense_values(spark):
+    shop = "A shop sells {} 3 kg of rice for {} dollars and {} 7 kg of beans for {} dollars. How much do they pay?"
+    assert leaks(spark, shop.format("Anna", 5, "Peter", 9), shop.format("Maria", 6, "Oscar", 8)) == {0: False}
+    gift = "{0} has {2} apples. {1} has {3} apples. {0} gives {4} of them to {1}. How many apples does {0} have now?"
+    assert leaks(spark, gift.format("Tom", "Ann", 12, 7, 3), gift.format("Max", "Lea", 15, 8, 2)) == {0: False}
+    assert leaks(spark, "12 5 7 8 9 3", "so 12 5 7 8 9 3 it is", "so 11 4 6 7 8 2 it is") == {0: True}
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.similar_documents, repeated_strings.without_repeats, passages.shared_passages, sharding.shard_texts,
     lambda d: mixing.words_taken(*mixing.mix_sources(d, mixing.word_count(F.col("text"))))])

@@ -2,10 +2,11 @@
 
 Texts are turned into templates: numbers, names and units become placeholders of
 their type, all other words are lower-cased and lose their punctuation. Five
-words in a row are a window, and a document's windows are joined with the
-benchmark's by hash. A question counts as found where a document has at least
-75 % of its windows close together, and these have the same words, or the same
-placeholder values stand for each other throughout.
+words in a row are a window, longer where placeholders leave fewer than three
+other words in it, and a document's windows are joined with the benchmark's by
+hash. A question counts as found where a document has at least 75 % of its
+windows close together, and these have the same words, or the same placeholder
+values stand for each other throughout.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from ticktape.llm.passages import chains
 from ticktape.llm.runs import apply_to_groups
 from ticktape.llm.tables import RunTables, read
-from ticktape.llm.words import combined, pieces, text_bytes, word_hashes, word_places
+from ticktape.llm.words import mixed, pieces, run_hashes, text_bytes, word_hashes, word_places
 
 WORDS, SIMILARITY = 5, 0.75
-#: Words other than placeholders that a window needs; a window with fewer keeps its words as they are.
+#: Words other than placeholders that a window needs; a window with fewer is lengthened.
 LITERAL = 3
 #: Benchmark windows that documents are held against in one pass.
 WINDOWS_PER_PASS = 2_000_000
@@ -40,8 +41,11 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(word_hashes(data, starts[:-1], starts[1:]))
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's row, its hash, and its placeholder's type (1 number, 2 name, 3 unit, 0 none)."""
+def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's row, its hash, and its placeholder's type (1 number, 2 name, 3 unit, 0 none) in two readings.
+
+    A capital at the start of a sentence doesn't make a name in the first reading, and does in the second.
+    """
     data, starts = text_bytes(texts)
     row, begin, end = word_places(data, starts)
     digit, upper = (data >= 48) & (data <= 57), (data >= 65) & (data <= 90)
@@ -52,42 +56,73 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own = letters[end] > letters[begin]  # marks that stand alone are no words
     row, begin, end = row[own], begin[own], end[own]
     hashes = word_hashes(data[kept], letters[begin], letters[end])
-    after = np.ones(len(row), bool)  # at the start of a sentence, a capital doesn't make a name
+    after = np.ones(len(row), bool)  # at the start of a sentence
     after[1:] = (row[1:] != row[:-1]) | np.isin(data[end[:-1] - 1], [33, 46, 58, 63]) | (breaks[begin[1:]] > breaks[end[:-1]])
-    kind = np.where(digits[end] > digits[begin], 1, np.where(upper[begin] & ~after, 2, 0))
-    follows = np.zeros(len(row), bool)
-    follows[1:] = (kind[:-1] == 1) & (row[1:] == row[:-1])
-    return row, hashes, np.where(follows & np.isin(hashes, _unit_hashes()), 3, kind)
+    number, unit = digits[end] > digits[begin], np.zeros(len(row), bool)
+    unit[1:] = number[:-1] & (row[1:] == row[:-1])
+    unit &= np.isin(hashes, _unit_hashes())
+    return row, hashes, *(np.where(unit, 3, np.where(number, 1, np.where(name, 2, 0))) for name in (upper[begin] & ~after, upper[begin]))
+
+
+def _forms(row: np.ndarray, hashes: np.ndarray, readings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window's place and hash in all its forms, and the hash of the five words from each place.
+
+    A window matches another if they have a form in common: its words as they are, or
+    its template in either reading. With too few words besides placeholders, the template
+    goes on until it has enough, once to the right and once to the left.
+    """
+    at = np.arange(len(row) - WORDS + 1)
+    at_rows = np.searchsorted(row, np.arange(row[-1] + 2))
+    first, last = at_rows[row[at]], at_rows[row[at] + 1]
+    words = run_hashes(hashes, at, at + WORDS)
+    places, found = [at], [words]
+    before = np.zeros_like(row)
+    for kind in readings:
+        tokens = np.where(kind > 0, mixed(kind.astype(np.uint64)), hashes)
+        count = np.concatenate([[0], np.cumsum(kind == 0)])
+        other = np.concatenate([[0], np.cumsum(kind != before)])
+        literal = np.concatenate([np.full(LITERAL, -1), np.flatnonzero(kind == 0), np.full(LITERAL, len(row))])
+        right = np.maximum(at + WORDS, literal[count[at] + 2 * LITERAL - 1] + 1)
+        left = np.minimum(at, literal[count[at + WORDS]])
+        few = count[at + WORDS] - count[at] < LITERAL
+        # Only what differs from the form before is a form of its own.
+        on = np.flatnonzero(right <= last)
+        on = on[other[right[on]] > other[on]]
+        back = np.flatnonzero(few & (left >= first))
+        back = back[other[back + WORDS] > other[left[back]]]
+        places += [on, back]
+        found += [run_hashes(tokens, on, right[on]), mixed(run_hashes(tokens, left[back], back + WORDS) + np.uint64(1))]
+        before = kind
+    places, found = np.concatenate(places), np.concatenate(found)
+    own = row[places] == row[places + WORDS - 1]
+    return places[own], found[own], words
 
 
 def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
     """``key, place, window, words, slots`` of all windows of ``texts`` (``key, text``), or of those in the sorted ``wanted``.
 
-    ``words`` is a hash of the window's words, and ``slots`` has a hash of each, negative if it is a placeholder.
+    A place has a row for each form of its window. ``words`` is a hash of the five words
+    there, and ``slots`` has a hash of each, negative if the word can be a placeholder.
     """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
-                row, hashes, kind = templates(part.column("text"))
+                row, hashes, *readings = templates(part.column("text"))
                 if len(row) < WORDS:
                     continue
-                at = np.arange(len(row) - WORDS + 1)
-                filled = np.concatenate([[0], np.cumsum(kind > 0)])
-                typed = filled[WORDS:] - filled[:-WORDS] <= WORDS - LITERAL
-                words = combined(hashes, WORDS)
-                window = np.where(typed, combined(np.where(kind > 0, kind.astype(np.uint64), hashes), WORDS), words)
-                own = row[at] == row[at + WORDS - 1]
+                at, window, words = _forms(row, hashes, readings)
                 if shared is not None and len(shared.value):
                     found = np.minimum(np.searchsorted(shared.value, window), len(shared.value) - 1)
-                    own &= shared.value[found] == window
-                at = at[own]
+                    own = shared.value[found] == window
+                    at, window = at[own], window[own]
                 values = (hashes >> np.uint64(1)).view(np.int64)
-                slots = np.where(kind > 0, ~values, values)[at[:, None] + np.arange(WORDS)]
+                slots = np.where(readings[-1] > 0, ~values, values)[at[:, None] + np.arange(WORDS)]
                 first = np.searchsorted(row, np.arange(part.num_rows))
                 yield pa.record_batch([
-                    part.column(key).take(pa.array(row[at])), pa.array(at - first[row[at]]), pa.array(window[own].view(np.int64)), pa.array(words[own].view(np.int64)),
+                    part.column(key).take(pa.array(row[at])), pa.array(at - first[row[at]]), pa.array(window.view(np.int64)),
+                    pa.array(words[at].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WORDS), pa.array(slots.ravel()))],
                     [key, "place", "window", "words", "slots"])
 

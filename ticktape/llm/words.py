@@ -109,6 +109,13 @@ def combined(hashes: np.ndarray, count: int, at: np.ndarray | slice | None = Non
     return mixed(total)
 
 
+def run_hashes(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the words from each ``begin`` up to its ``end``, for runs of any length."""
+    up, down = _powers(max(HASHED, 1 << len(hashes).bit_length()))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+    return mixed((total[end] - total[begin]) * down[begin])
+
+
 def shingles(data: np.ndarray, starts: np.ndarray, count: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of ``count`` words of all rows, sorted within each row, and each row's start.
 
