@@ -184,6 +184,21 @@ def test_benchmark_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_equal_texts_share_a_shard(spark):
+    def cut(texts):
+        rows = sharding.shard_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+        held = {}
+        for r in rows:
+            held.setdefault(texts[r.doc_id], []).append(r.shard)
+        sizes = [sum(x.count(s) for x in held.values()) for s in range(8)]
+        assert len(rows) == len(texts) and max(sizes) - min(sizes) <= 1
+        return held, sum(len(set(x)) > 1 for x in held.values())
+    pairs = [f"pair {i}" for i in range(1900)] * 2
+    assert cut(pairs + [f"single {i}" for i in range(200)])[1] == 0
+    held, apart = cut(["large"] * 1300 + ["most of a shard"] * 400 + pairs[:650] * 2 + [f"single {i}" for i in range(1000)])
+    assert apart == 1 and len(set(held["large"])) <= 6
+
+
 def leaks(spark, item, *texts):
     found = decontamination.find_benchmark(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
                                            spark.createDataFrame([(1, item)], "item_id long, text string"))

@@ -1,10 +1,10 @@
 """Put documents into equally large shards so that linked documents share one.
 
-Balanced label propagation: documents start in a hashed shard. In each round,
-every group of linked documents looks for the shard where most of its members
-are, and the others move there as far as that shard's quota allows. Documents
-without links then fill the shards up to equal counts, so that links are cut
-only where a group is larger than a shard.
+Balanced label propagation: documents start in a hashed shard. Large groups of
+linked documents are placed first, each where it fits best. The others go where
+most of their members are, as far as there is room, and then to any shard with
+room, until no group fits anywhere. What members leave behind counts as room.
+Documents without links then fill the shards up to equal counts.
 """
 
 from __future__ import annotations
@@ -14,55 +14,58 @@ from pyspark.sql import functions as F
 
 from ticktape.llm.tables import ROWS_PER_PIECE, RunTables, read, with_prefix_sums
 
-ROUNDS = 4
+#: A group is large if it takes more than this share of a shard.
+LARGE = 0.01
 #: Bytes that a document takes besides its text.
 ROW_BYTES = 16
 
 
-def _spread(*cols: Column | str) -> Column:
-    """A number from 0 up to 1 that depends on the columns only."""
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) / float(1 << 30)
+def _nth(values: list[int], i: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), i.cast("int") + 1)
 
 
-def propagate_shards(members: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
-    """Where the members of every group move: ``group, start, shard``.
+def propagate_shards(members: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """The shard of every group that fits one: ``group, shard``.
 
     ``members`` has ``group``, ``start`` (their shard so far) and ``n`` (how many
     members of the group start there), one row for each pair, so that the work
     follows the number of groups and not of documents. Shards never get more than
-    ``capacity`` members.
+    ``capacity`` members. Large groups, of which a shard holds a set number at
+    most, are placed on the driver.
     """
-    run = RunTables(members.sparkSession, "sharding-rounds")
-    state = run.save(members.withColumn("shard", F.col("start")), "start")
-    for i in range(rounds):
-        held = state.groupBy("shard").agg(F.sum("n").alias("held"))
-        room = (members.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-                .join(held, "shard", "left").select("shard", (capacity - F.coalesce("held", F.lit(0))).alias("room")))
-        votes = (state.groupBy("group", "shard").agg(F.sum("n").alias("here"))
-                 .join(room, "shard"))
-        total = F.sum("here")
-        # Of the shards where it has members, a group prefers those that have room for all of it.
-        wish = (votes.groupBy("group").agg(
-                    total.alias("size"),
-                    F.max(F.struct((F.col("room") > 0).alias("free"), F.col("here"),
-                                   F.xxhash64("group", "shard").alias("tie"), "shard", "room")).alias("best"))
-                .where("size > best.here and best.free")
-                .select("group", F.col("best.shard").alias("to"), F.col("best.room").alias("room"),
-                        (F.col("size") - F.col("best.here")).alias("coming")))
-        asked = wish.groupBy("to").agg(F.sum("coming").alias("asked"))
-        # Groups move whole or stay; the second test keeps a large one out of a small gap.
-        granted = (wish.join(asked, "to").where("coming <= room")
-                   .where((F.col("asked") <= F.col("room")) |
-                          (_spread("group", F.lit(i)) < 0.9 * F.col("room") / F.col("asked")))
-                   .select("group", "to"))
-        moved = run.save(state.join(granted, "group", "left").select(
-            "group", "start", "n", F.coalesce("to", "shard").alias("shard")), f"round-{i}")
-        run.drop(state)
-        state = moved
-    return state.select("group", "start", "shard")
-
-
-def shard_documents(docs: DataFrame, group: list[Column], shards: int = 40, rounds: int = ROUNDS) -> DataFrame:
+    spark = members.sparkSession
+    run = RunTables(spark, "sharding-rounds")
+    groups = run.save(members.groupBy("group").agg(F.sum("n").alias("size"), F.max_by("start", F.struct("n", F.xxhash64("group", "start"))).alias("home")),
+                      "groups")
+    room, placed = [capacity] * shards, []
+    for group, size in sorted(groups.where(F.col("size") > LARGE * capacity).select("group", "size").collect(), key=lambda r: (-r[1], r[0])):
+        fitting = [(free, s) for s, free in enumerate(room) if free >= size]
+        if fitting:
+            shard = min(fitting)[1]
+            room[shard] -= size
+            placed.append((group, shard))
+    out = spark.createDataFrame(placed, "group long, shard int")
+    left = groups.where(F.col("size") <= LARGE * capacity)
+    pieces, i = left.count() // (shards * ROWS_PER_PIECE) + 1, 0
+    while True:
+        # The shards with most room first, so that those with enough for a group are the first ones.
+        order = sorted(range(shards), key=lambda s: -room[s])
+        enough = F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in room]), lambda x: x >= F.col("size")))
+        to = _nth(order, F.pmod(F.xxhash64("group", F.lit(i)), F.col("enough"))) if i else F.col("home")
+        wish = (left.withColumn("enough", enough).where("enough > 0").select("group", "size", to.cast("int").alias("shard"))
+                .withColumn("piece", F.pmod(F.xxhash64("group", F.lit("piece")), F.lit(pieces))))
+        granted = run.save(with_prefix_sums(wish, ["shard"], "piece", ["group"], ahead=F.col("size"))
+                           .where(F.col("ahead") + F.col("size") <= _nth(room, F.col("shard"))).select("group", "shard", "size"), f"round-{i}")
+        taken = granted.groupBy("shard").agg(F.sum("size")).collect()
+        if i and not taken:
+            return out
+        for shard, size in taken:
+            room[shard] -= size
+        out = out.unionByName(granted.select("group", "shard"))
+        left, i = run.save(left.join(granted, "group", "left_anti"), f"left-{i}"), i + 1
+
+
+def shard_documents(docs: DataFrame, group: list[Column], shards: int = 40) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps in its shard) to ``docs``.
 
     Rows with equal values in ``group`` are linked. Shard sizes differ by one row
@@ -80,15 +83,16 @@ def shard_documents(docs: DataFrame, group: list[Column], shards: int = 40, roun
     start = F.pmod(F.col("_key"), F.lit(shards)).cast("int")
 
     sizes = rows.groupBy("_group").agg(F.count("*").alias("_size")).where("_size > 1")
-    part = F.pmod(F.shiftright("_key", 20), F.ceil(F.col("_size") / max(1, low // 2)))
+    part = F.when(F.col("_size") <= low, 0).otherwise(F.pmod(F.shiftright("_key", 20), F.ceil(F.col("_size") / max(1, low // 2))))
     linked = run.save(rows.join(sizes, "_group", "left").select(
         *rows.columns, F.when(F.col("_size") > 1, F.xxhash64("_group", part)).alias("_part"), start.alias("_start")), "linked")
     members = (linked.where("_part is not null").groupBy(F.col("_part").alias("group"), F.col("_start").alias("start"))
                .agg(F.count("*").alias("n")))
-    moves = propagate_shards(members, shards, low, rounds)
-    moves = moves.select(F.col("group").alias("_part"), F.col("start").alias("_start"), F.col("shard").alias("_to"))
-    # Free documents come last in their shard, so that they are the ones to make room.
-    piece = F.when(F.col("_part").isNull(), pieces).otherwise(0) + F.pmod(F.shiftright("_key", 8), F.lit(pieces))
+    members = run.save(members, "members")
+    moves = members.join(propagate_shards(members, shards, low), "group").select(
+        F.col("group").alias("_part"), F.col("start").alias("_start"), F.col("shard").alias("_to"))
+    # Groups that fit nowhere and then free documents come last in their shard, so that they are the ones to make room.
+    piece = F.when(F.col("_part").isNull(), 2 * pieces).when(F.col("_to").isNull(), pieces).otherwise(0) + F.pmod(F.shiftright("_key", 8), F.lit(pieces))
     placed = linked.join(moves, ["_part", "_start"], "left").select(
         *rows.columns, F.coalesce("_to", "_start").alias("_shard"), piece.alias("_piece"))
     numbered = run.save(with_prefix_sums(placed, ["_shard"], "_piece", ["_key", "doc_id"], _slot=F.lit(1)), "numbered")
