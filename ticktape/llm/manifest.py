@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticktape.llm.tables import RunTables
+from ticktape.llm.tables import RunTables, with_places
 
 FAN_OUT = 16
 #: Parents whose children one window partition holds.
@@ -50,21 +50,6 @@ def _in_runs(nodes: DataFrame) -> DataFrame:
                             f"place div {FAN_OUT * BLOCK} AS block")
 
 
-def _numbered(run: RunTables, nodes: DataFrame, order: list[str]) -> DataFrame:
-    """Add every row's ``place`` in its ``tree``, from 0, and the tree's ``size``.
-
-    Rows are dealt out by range, so that a large tree is spread over many tasks.
-    """
-    ranged = run.save(nodes.repartitionByRange("tree", *order).withColumn("piece", F.spark_partition_id()), "ranged")
-    whole = Window.partitionBy("tree")
-    pieces = ranged.groupBy("tree", "piece").agg(F.count("*").alias("n")).select(
-        "tree", "piece", F.sum("n").over(whole).alias("size"),
-        (F.sum("n").over(whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("ahead"))
-    inside = Window.partitionBy("tree", "piece").orderBy(*order)
-    return (ranged.withColumn("nth", F.row_number().over(inside)).join(pieces, ["tree", "piece"])
-            .select(*nodes.columns, (F.col("ahead") + F.col("nth") - 1).alias("place"), "size"))
-
-
 def _levels(run: RunTables, leaves: DataFrame) -> list[DataFrame]:
     """The levels of all trees, leaves first: ``tree, place, size, digest``. A tree ends where its size is 1."""
     levels, most = [leaves], leaves.agg(F.max("size")).first()[0] or 0
@@ -132,9 +117,9 @@ def build_manifest(docs: DataFrame) -> Manifest:
     # Null first, then by bytes.
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("tree")
     leaves = run.save(docs.select("doc_id", tree, row_digest(*FIELDS).alias("digest")), "leaves")
-    sources = _levels(run, run.save(_numbered(run, leaves, ["doc_id", "digest"]), "level-0"))
+    sources = _levels(run, run.save(with_places(run, leaves, "tree", ["doc_id", "digest"]), "level-0"))
     tops = _tops(sources).select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest")
-    return Manifest(sources, _levels(run, run.save(_numbered(run, tops, ["source"]), "sources")))
+    return Manifest(sources, _levels(run, run.save(with_places(run, tops, "tree", ["source"]), "sources")))
 
 
 def check_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:

@@ -60,3 +60,19 @@ def with_prefix_sums(df: DataFrame, group: list[str], piece: str, order: list[Co
     summed = df.select("*", *[(F.sum(v).over(inside) - v).alias(f"_{k}_inside") for k, v in values.items()])
     return summed.join(carried, keys).select(
         *df.columns, *[(F.col(f"_{k}_inside") + F.col(f"_{k}_before")).alias(k) for k in values])
+
+
+def with_places(run: RunTables, df: DataFrame, group: str, order: list[Column | str]) -> DataFrame:
+    """Add every row's ``place`` in its ``group`` by ``order``, from 0, and the ``size`` of the group.
+
+    Rows are dealt out by range, so that a group of any size is spread over many
+    tasks. ``group`` must not be null.
+    """
+    ranged = run.save(df.repartitionByRange(group, *order).withColumn("_piece", F.spark_partition_id()), "ranged")
+    whole = Window.partitionBy(group)
+    pieces = ranged.groupBy(group, "_piece").agg(F.count("*").alias("_n")).select(
+        group, "_piece", F.sum("_n").over(whole).alias("size"),
+        (F.sum("_n").over(whole.orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_ahead"))
+    inside = Window.partitionBy(group, "_piece").orderBy(*order)
+    return (ranged.withColumn("_nth", F.row_number().over(inside)).join(pieces, [group, "_piece"])
+            .select(*df.columns, (F.col("_ahead") + F.col("_nth") - 1).alias("place"), "size"))

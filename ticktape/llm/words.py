@@ -73,9 +73,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's row, first byte and end; words are runs of bytes other than space and \\t to \\r."""
-    inside = ~is_space(data)
+def word_places(data: np.ndarray, starts: np.ndarray,
+                in_words: Callable[[np.ndarray], np.ndarray] = lambda data: ~is_space(data),
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's row, first byte and end; words are runs of bytes other than space and \\t to \\r, or ``in_words``."""
+    inside = in_words(data)
     rows = starts[:-1][np.diff(starts) > 0]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
