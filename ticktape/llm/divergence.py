@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticktape.llm.shared_arrays import SortedFile, look_up, sorted_files
 from ticktape.llm.tables import RunTables, read, with_places
-from ticktape.llm.words import STEP, mixed, pieces, text_bytes, word_hashes, word_places
+from ticktape.llm.words import byte_hashes, mixed, pieces, text_bytes, word_hashes, word_places
 
 #: Documents of a language that must have a term.
 LEAST_DOCUMENTS = 10
 #: Terms that each group reports.
 TOP_TERMS = 10
+#: Bytes of text that a worker takes at a time, and terms that one file holds.
+PIECE, PER_FILE = 8 << 20, 2_000_000
 #: Children of a node.
 FAN_OUT = 16
 #: What the shares of all terms add up to, about.
@@ -37,32 +40,61 @@ def _in_terms(data: np.ndarray) -> np.ndarray:
     return ((data | 32) - 97 < 26) | (data >= 128)
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, documents``: how often each term occurs, and in how many documents.
+def _occurrences(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a piece of text, and of all terms: the first byte, the end, the row, and a hash of term and language."""
+    data, starts = text_bytes(part.column("text"))
+    row, begin, end = word_places(data, starts, _in_terms)
+    lang = part.column("lang").dictionary_encode()
+    names, at = text_bytes(lang.dictionary)
+    named = byte_hashes(names)(at[:-1], np.diff(at))
+    return data, begin, end, row, mixed(word_hashes(data, begin, end) + named[lang.indices.to_numpy()[row]]).view(np.int64)
+
+
+def frequent_terms(docs: DataFrame, least: int, folder: str) -> list[SortedFile]:
+    """Hashes of the terms that at least so many documents of their language have, in files for all workers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, size=PIECE):
+                _, _, _, row, hashes = _occurrences(part)
+                order = np.argsort(hashes, kind="stable")
+                hashes, row = hashes[order], row[order]
+                new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])])[: len(row)]
+                term, documents = np.unique(hashes[new], return_counts=True)
+                yield pa.record_batch({"term": term, "documents": documents})
+
+    found = docs.select("lang", "text").mapInArrow(run, "term long, documents long")
+    return sorted_files(found.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least),
+                        "term", "documents", folder, PER_FILE)
+
+
+def count_terms(docs: DataFrame, wanted: list[SortedFile]) -> DataFrame:
+    """``lang, source, term, n, documents``: how often each of the ``wanted`` terms occurs, and in how many documents.
 
     Rows are partial counts, to be added up. A-Z counts as a-z.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
-                data, starts = text_bytes(part.column("text"))
-                row, begin, end = word_places(data, starts, _in_terms)
-                if not len(row):
+            for part in pieces(batch, size=PIECE):
+                data, begin, end, row, hashes = _occurrences(part)
+                own, at = np.unique(hashes, return_inverse=True)
+                known = np.zeros(len(own), bool)
+                for _, some, place, _ in look_up(wanted, own):
+                    known[some] = place >= 0
+                kept = np.flatnonzero(known[at])
+                if not len(kept):
                     continue
-                keys = [part.column(k).dictionary_encode() for k in ("lang", "source")]
-                group = (keys[0].indices.to_numpy().astype(np.int64) * len(keys[1].dictionary) + keys[1].indices.to_numpy())[row]
-                hashes = mixed(word_hashes(data, begin, end) + group.astype(np.uint64) * np.uint64(STEP))
-                order = np.argsort(hashes, kind="stable")
-                group, hashes, row = group[order], hashes[order], row[order]
-                new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-                own = new | np.concatenate([[True], row[1:] != row[:-1]])
-                first = np.flatnonzero(new)
-                text = data.tobytes()
-                terms = [text[a:b].decode().translate(LOWER) for a, b in zip(begin[order[first]].tolist(), end[order[first]].tolist())]
-                lang, source = np.divmod(group[first], len(keys[1].dictionary))
+                source = part.column("source").dictionary_encode()
+                row, at = row[kept], at[kept]
+                order = np.lexsort((row, at, source.indices.to_numpy()[row]))
+                kept, row, at = kept[order], row[order], at[order]
+                by = source.indices.to_numpy()[row]
+                new = np.concatenate([[True], (at[1:] != at[:-1]) | (by[1:] != by[:-1])])
+                documents, first = new | np.concatenate([[True], row[1:] != row[:-1]]), np.flatnonzero(new)
+                text, spans = data.tobytes(), zip(begin[kept[first]].tolist(), end[kept[first]].tolist())
                 yield pa.record_batch([
-                    keys[0].dictionary.take(pa.array(lang)), keys[1].dictionary.take(pa.array(source)), pa.array(terms, pa.string()),
-                    pa.array(np.diff(np.append(first, len(group)))), pa.array(np.add.reduceat(own.astype(np.int64), first))],
+                    part.column("lang").take(pa.array(row[first])), source.dictionary.take(pa.array(by[first])),
+                    pa.array([text[a:b].decode().translate(LOWER) for a, b in spans], pa.string()),
+                    pa.array(np.diff(np.append(first, len(row)))), pa.array(np.add.reduceat(documents.astype(np.int64), first))],
                     ["lang", "source", "term", "n", "documents"])
 
     return docs.mapInArrow(run, "lang string, source string, term string, n long, documents long")
@@ -77,46 +109,43 @@ def difference(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div ({p} + {q})")
 
 
-def _trees(run: RunTables, counts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The segment trees over ``lang, source, id, n``: every node's children, and each group's root.
+def _trees(run: RunTables, counts: DataFrame, depth: int) -> tuple[list[DataFrame], DataFrame]:
+    """The segment trees over ``lang, source, id, n``: the nodes of each level, lowest first, and every group's root.
 
-    ``node, children``, where children are named by their own children, or are counts
-    in the lowest nodes; a child without counts is null. Equal subtrees are one row.
+    Nodes are ``node, children``. The lowest ones have counts as children, the others
+    nodes; what has no counts is null. Equal subtrees are one row.
     """
-    level, nodes = counts.select("lang", "source", "id", F.col("n").cast("string").alias("name")), None
+    level, nodes = counts.select("lang", "source", "id", F.col("n").alias("name")), []
     for i in range(depth):
-        # A node's name is the digest of its children, so that no table of all names is needed to find equal ones.
+        # A node's name is the digest of its children, so that equal ones need no table to find each other.
         slots = [F.max(F.when(F.col("id") % FAN_OUT == k, F.col("name"))) for k in range(FAN_OUT)]
         built = level.groupBy("lang", "source", F.floor(F.col("id") / FAN_OUT).alias("id")).agg(F.array(*slots).alias("children"))
-        built = run.save(built.withColumn("name", F.md5(F.array_join("children", ",", "-"))), f"tree-{i}")
+        built = run.save(built.withColumn("name", F.md5(F.array_join(F.col("children").cast("array<string>"), ",", "-"))), f"tree-{i}")
         level = built.select("lang", "source", "id", "name")
-        own = built.select(F.lit(i).alias("level"), F.col("name").alias("node"), "children").dropDuplicates(["node"])
-        nodes = own if nodes is None else nodes.unionByName(own)
-    return run.save(nodes, "nodes"), level.select("lang", "source", F.col("name").alias("root"))
+        nodes.append(run.save(built.select(F.col("name").alias("node"), "children").dropDuplicates(["node"]), f"nodes-{i}"))
+    return nodes, level.select("lang", "source", F.col("name").alias("root"))
 
 
-def _meetings(run: RunTables, nodes: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
-    """``lang, source, other, n, m, times``: how often a count of one group meets one of the other at a term.
+def _meetings(run: RunTables, levels: list[DataFrame], pairs: DataFrame) -> DataFrame:
+    """``pair, node, other_node, times``: how often a count of one group meets one of the other at a term.
 
-    ``pairs`` has ``lang, source, other`` and the roots as ``node, other_node``. Terms
-    that neither group has are left out.
+    ``pairs`` has the number of each ``pair`` of groups, and their roots as ``node,
+    other_node``. Terms that neither group has are left out.
     """
-    keys = ["lang", "source", "other"]
     front = pairs.withColumn("times", F.lit(1).cast("long"))
-    for i in reversed(range(depth)):
-        own = nodes.where(F.col("level") == i).select(F.col("node").alias("key"), "children")
+    for i in reversed(range(len(levels))):
+        own = levels[i].select(F.col("node").alias("key"), "children")
         other = own.select(F.col("key").alias("other_key"), F.col("children").alias("other_children"))
-        none = F.array_repeat(F.lit(None).cast("string"), FAN_OUT)
+        none = F.array_repeat(F.lit(None), FAN_OUT).cast(own.schema["children"].dataType)
         children = F.explode(F.arrays_zip(F.coalesce("children", none).alias("node"), F.coalesce("other_children", none).alias("other_node")))
         # Missing nodes have no row; keys of their own keep them from meeting in one task.
         front = front.select("*", F.coalesce("node", F.concat(F.lit("-"), "other_node")).alias("key"),
                              F.coalesce("other_node", F.concat(F.lit("-"), "node")).alias("other_key"))
-        front = (front.join(own, "key", "left").join(other, "other_key", "left").select(*keys, "times", children.alias("x"))
-                 .select(*keys, "x.node", "x.other_node", "times").where("node is not null or other_node is not null")
-                 .groupBy(*keys, "node", "other_node").agg(F.sum("times").alias("times")))
+        front = (front.join(own, "key", "left").join(other, "other_key", "left").select("pair", "times", children.alias("x"))
+                 .select("pair", "x.node", "x.other_node", "times").where("node is not null or other_node is not null")
+                 .groupBy("pair", "node", "other_node").agg(F.sum("times").alias("times")))
         front = run.save(front, f"front-{i}")
-    count = lambda c: F.coalesce(F.col(c).cast("long"), F.lit(0))
-    return front.select(*keys, count("node").alias("n"), count("other_node").alias("m"), "times")
+    return front
 
 
 def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
@@ -131,7 +160,8 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
     run = RunTables(docs.sparkSession, "divergence")
     given = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     groups = run.save(given.select("lang", "source").distinct(), "groups")
-    found = run.save(count_terms(given).groupBy("lang", "source", "term").agg(
+    wanted = frequent_terms(given, least_documents, f"{run.root}/frequent-terms")
+    found = run.save(count_terms(given, wanted).groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.sum("documents").alias("documents")), "terms")
     kept = found.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n")).where(
         F.col("documents") >= least_documents)
@@ -150,17 +180,17 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
     nodes, roots = _trees(run, counts, depth)
     rooted = run.save(totals.join(roots, ["lang", "source"], "left"), "rooted")
     other = rooted.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total"), F.col("root").alias("other_node"))
-    pairs = run.save(rooted.withColumnRenamed("root", "node").join(other, "lang").where("source < other"), "pairs")
-    met = _meetings(run, nodes, pairs.select("lang", "source", "other", "node", "other_node"), depth)
+    pairs = run.save(rooted.withColumnRenamed("root", "node").join(other, "lang").where("source < other")
+                     .withColumn("pair", F.monotonically_increasing_id()), "pairs")
+    met = _meetings(run, nodes, pairs.select("pair", "node", "other_node")).select(
+        "pair", *[F.coalesce(c, F.lit(0)).alias(n) for c, n in (("node", "n"), ("other_node", "m"))], "times")
     # At all other terms, both groups have none.
-    neither = pairs.select("lang", "source", "other", "kept").join(
-        met.groupBy("lang", "source", "other").agg(F.sum("times").alias("met")), ["lang", "source", "other"], "left").select(
-        "lang", "source", "other", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("m"),
-        (F.col("kept") - F.coalesce("met", F.lit(0))).alias("times"))
-    priced = (met.unionByName(neither).where("times > 0").join(pairs.drop("node", "other_node"), ["lang", "source", "other"])
-              .select("lang", "source", "other", "times", share("n", "total", "kept").alias("p"), share("m", "other_total", "kept").alias("q")))
-    sums = priced.groupBy("lang", "source", "other").agg(F.sum(F.col("times") * difference("p", "q")).alias("value"))
-    both = pairs.select("lang", "source", "other").join(sums, ["lang", "source", "other"], "left").select(
+    neither = pairs.join(met.groupBy("pair").agg(F.sum("times").alias("met")), "pair", "left").select(
+        "pair", *[F.lit(0).cast("long").alias(c) for c in "nm"], (F.col("kept") - F.coalesce("met", F.lit(0))).alias("times"))
+    priced = (met.unionByName(neither).where("times > 0").join(pairs.select("pair", "kept", "total", "other_total"), "pair")
+              .select("pair", "times", share("n", "total", "kept").alias("p"), share("m", "other_total", "kept").alias("q")))
+    sums = priced.groupBy("pair").agg(F.sum(F.col("times") * difference("p", "q")).alias("value"))
+    both = pairs.select("pair", "lang", "source", "other").join(sums, "pair", "left").select(
         "lang", F.explode(F.array(F.struct("source", F.col("other").alias("item")), F.struct(F.col("other").alias("source"), F.col("source").alias("item")))).alias("x"),
         F.coalesce("value", F.lit(0)).alias("value")).select("lang", "x.source", F.lit("pair").alias("part"), "x.item", "value")
 

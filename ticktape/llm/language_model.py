@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.runs import apply_to_groups
-from ticktape.llm.shared_arrays import SortedFile, look_up, ranked, read_arrays, write_arrays
+from ticktape.llm.shared_arrays import SortedFile, look_up, read_arrays, sorted_files, write_arrays
 from ticktape.llm.tables import RunTables, read
 from ticktape.llm.words import mixed, pieces, text_bytes, word_hashes, word_places
 
@@ -32,9 +32,9 @@ from ticktape.llm.words import mixed, pieces, text_bytes, word_hashes, word_plac
 END = np.int64(-0x61C8864680B583EB)
 START = np.uint64(0xFFFFFFFF)
 #: Bytes of text that a worker counts or scores at a time; more make fewer passes over the model.
-PIECE = 16 << 20
+PIECE = 8 << 20
 #: Words, or pairs of words, that one file of the model holds, about.
-PER_FILE = 4_000_000
+PER_FILE = 2_000_000
 #: What the simple model that scores are compared with adds to every count.
 ADDED = 0.1
 
@@ -83,18 +83,6 @@ class LanguageModel:
         return (pairs - np.array(self.base_discounts)[np.minimum(pairs, 3)] + rest) / self.base_total
 
 
-def _word_files(counts: DataFrame, folder: str) -> list[SortedFile]:
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [b for b in batches if b.num_rows]
-        if found:
-            word, n = (np.concatenate([b.column(k).to_numpy() for b in found]) for k in ("word", "n"))
-            yield pa.record_batch({"path": [write_arrays(folder, word, n)], "count": [len(word)], "first": [int(word[0])]})
-
-    files = max(1, -(-counts.count() // PER_FILE))
-    rows = counts.repartitionByRange(files, "word").sortWithinPartitions("word").mapInArrow(write, "path string, count long, first long")
-    return ranked([SortedFile(*r) for r in rows.collect()])
-
-
 def _ids(words: list[SortedFile], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every token's rank among the model's words, -1 if it isn't one, and its count."""
     own, at = np.unique(tokens, return_inverse=True)
@@ -166,10 +154,13 @@ def _pair_files(run: RunTables, packed: DataFrame, words: list[SortedFile], fold
         parts = [[_from_planes(x.as_py(), t) for x in batch.column(k)] for k, t in (("keys", np.uint64), ("counts", np.uint32))]
         keys, counts = _summed(np.concatenate(parts[0]), np.concatenate(parts[1]).astype(np.int64))
         first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        as_first = np.stack([counts, counts == 1, counts == 2, counts > 2, np.zeros(len(keys), np.int64)], 1).astype(np.int64)
-        ids, stats = _summed(first, as_first)
-        other, pairs = _summed(second, np.ones(len(keys), np.int64))
-        ids, stats = _summed(np.concatenate([ids, other]), np.concatenate([stats, np.stack([0 * pairs] * 4 + [pairs], 1)]))
+        new = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
+        sums = [np.add.reduceat(x, new, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        other, pairs = np.unique(second, return_counts=True)
+        ids = np.concatenate([first[new], other])
+        stats = np.zeros((len(ids), 5), np.int64)
+        stats[: len(new), :4], stats[len(new) :, 4] = np.stack(sums, 1), pairs
+        ids, stats = _summed(ids, stats)
         file = np.where(ids == int(START), -1, np.searchsorted(ranks, ids, "right") - 1)
         order = np.argsort(file, kind="stable")
         file, ids, stats = file[order], ids[order], stats[order]
@@ -221,7 +212,7 @@ def train(texts: DataFrame) -> LanguageModel:
 
     counts = run.save(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens = counts.agg(F.sum("n")).first()[0] or 0
-    words = _word_files(counts, f"{run.root}/word-files")
+    words = sorted_files(counts, "word", "n", f"{run.root}/word-files", PER_FILE)
     parts = max(1, -(-tokens // PER_FILE))
     merged = _pair_files(run, _count_pairs(texts, words, tokens, parts), words, f"{run.root}/pair-files")
     # A row for each file reaches the driver.

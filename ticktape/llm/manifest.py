@@ -20,7 +20,7 @@ from ticktape.llm.tables import RunTables, with_places
 
 FAN_OUT = 16
 #: Parents whose children one window partition holds.
-BLOCK = 4096
+BLOCK = 256
 #: What is hashed of a document, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -62,11 +63,24 @@ class SortedFile:
     more: str = ""
 
 
-def ranked(files: list[SortedFile]) -> list[SortedFile]:
-    """Files in the order of their keys, with ranks that go on from file to file."""
-    files, rank = sorted((f for f in files if f.count), key=lambda f: f.first), 0
-    for f in files:
-        f.rank, rank = rank, rank + f.count
+def sorted_files(rows: DataFrame, key: str, value: str, folder: str, per_file: int) -> list[SortedFile]:
+    """Write two long columns of ``rows``, sorted by ``key``, in files of about ``per_file`` rows.
+
+    Ranks go on from file to file. One row for each file reaches the driver.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b for b in batches if b.num_rows]
+        if found:
+            keys, values = (np.concatenate([b.column(k).to_numpy() for b in found]) for k in (key, value))
+            yield pa.record_batch({"path": [write_arrays(folder, keys, values)], "count": [len(keys)], "first": [int(keys[0])]})
+
+    parts = max(1, -(-rows.count() // per_file))
+    written = (rows.select(key, value).repartitionByRange(parts, key).sortWithinPartitions(key)
+               .mapInArrow(write, "path string, count long, first long").collect())
+    files, rank = [], 0
+    for path, count, first in sorted(written, key=lambda r: r[2]):
+        files.append(SortedFile(path, count, first, rank))
+        rank += count
     return files
 
 
