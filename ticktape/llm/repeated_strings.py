@@ -231,6 +231,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document, as a digest."""
+    """What is left of every document, as a digest and as ``text``.
+
+    Where a cut leaves part of a character, ``text`` has a replacement character; the digest is of the bytes.
+    """
     return without_repeats(read(spark, folder, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
