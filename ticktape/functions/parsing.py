@@ -26,6 +26,11 @@ JSON_OBJECT_PATTERN = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 # A price sent as a string, which the JSON reader would take for a number.
 QUOTED_PRICE_PATTERN = r'(?<!\\)"(price|bid_pr|ask_pr)"[ \t\r\n]*:[ \t\r\n]*"'
 
+# A price sent as a string, in the line or in something that it holds. The reader of decimals takes such
+# a string for a number and that of doubles doesn't, so these lines are read a second time to tell.
+QUOTED_PRICE_PATTERN = r'(?<!\\)"(price|bid_pr|ask_pr)"[ \t\r\n]*:[ \t\r\n]*"'
+NUMERIC_PRICES = "price double, bid_pr double, ask_pr double"
+
 # Minimum number of comma-separated fields of each CSV layout.
 CSV_MIN_FIELDS = {TRADE: 8, QUOTE: 11}
 
@@ -137,10 +142,15 @@ def parse_json_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     line = F.col("line")
     # Read as an array: text after the object then makes the line invalid or a second element.
     found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(JSON_SCHEMA), JSON_OPTIONS)
-    strict = line.rlike(JSON_OBJECT_PATTERN) & ~line.rlike(QUOTED_PRICE_PATTERN)
-    arrays = lines.select(*keep, F.when(strict, found).alias("_a"))
-    objs = arrays.select(*keep, F.when(F.size("_a") == 1, F.get("_a", F.lit(0))).alias("_j"))
+    strict = line.rlike(JSON_OBJECT_PATTERN)
+    arrays = lines.select(*keep, F.when(strict, found).alias("_a"),
+                          F.when(line.rlike(QUOTED_PRICE_PATTERN), F.from_json(line, NUMERIC_PRICES, JSON_OPTIONS)).alias("_n"))
+    objs = arrays.select(*keep, "_n", F.when(F.size("_a") == 1, F.get("_a", F.lit(0))).alias("_j"))
     j = F.col("_j")
+
+    def price(key: str) -> Column:
+        return F.when(F.col("_n").isNull() | F.col("_n")[key].isNotNull(), j[key])
+
     fields = objs.select(
         *keep,
         j["event_type"].alias("_type"),
@@ -152,10 +162,10 @@ def parse_json_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         parse_timestamp(j["event_tm"]).alias("event_tm"),
         j["event_seq_nb"].alias("event_seq_nb"),
         j["exchange"].alias("exchange"),
-        j["price"].alias("trade_pr"),
-        j["bid_pr"].alias("bid_pr"),
+        price("price").alias("trade_pr"),
+        price("bid_pr").alias("bid_pr"),
         j["bid_size"].alias("bid_size"),
-        j["ask_pr"].alias("ask_pr"),
+        price("ask_pr").alias("ask_pr"),
         j["ask_size"].alias("ask_size"),
     )
     return _classify(fields, keep)

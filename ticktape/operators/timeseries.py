@@ -273,6 +273,20 @@ def latest_per_member(df: DataFrame, member: str, members: Sequence[str], values
                                      for i in range(len(members))])
 
 
+def with_next_instant(instants: DataFrame, by: Sequence[str], out: str = "_next", piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """``instants`` (one row for each ``by`` and bigint time ``_t``) with the time of the group's next row, null for its last.
+
+    Within a piece it is the following row; a piece's last row takes the first time of the next piece.
+    """
+    by = list(by)
+    base = in_pieces(instants, by, piece_rows)
+    following = F.lead("_t").over(Window.partitionBy(*by, "_b").orderBy("_t"))
+    firsts = base.where(F.col("_b").isNotNull()).groupBy(*by, "_b").agg(F.min("_t").alias("_first"))
+    later = firsts.select(*by, "_b", F.lead("_first").over(Window.partitionBy(*by).orderBy("_b")).alias("_later"))
+    return (base.withColumn("_following", following).join(later, [*by, "_b"], "left")
+                .select(*instants.columns, F.coalesce("_following", "_later").alias(out)))
+
+
 def last_by(df: DataFrame, by: Sequence[str], order: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """Per group, the values of the row with the greatest ``order`` (a partial aggregate)."""
     s = F.struct(*[F.col(c) for c in order], *[v.alias(k) for k, v in values.items()])

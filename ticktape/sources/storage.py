@@ -29,8 +29,8 @@ def save_staging_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
-# Line feeds within a quoted text stay; a quote in it is doubled.
-CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+# Line feeds within a quoted text stay; a quote in it is doubled. Nulls have a mark, so that empty texts stay empty.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "nullValue": "\\N"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:

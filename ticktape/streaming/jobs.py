@@ -39,9 +39,9 @@ FROM quotes_eod WHERE event_tm IS NOT NULL AND event_seq_nb IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, exchange ORDER BY event_tm DESC, event_seq_nb DESC) = 1
 """
 
-# DuckDB statement of the streamed landing table: every feed line with its id.
+# DuckDB statement of the streamed landing table: every feed line with its feed and id.
 STREAM_INGEST_FEEDS_SQL = f"""
-SELECT line_id, trade_dt, rec_type, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+SELECT feed, line_id, trade_dt, rec_type, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
        trade_pr, bid_pr, bid_size, ask_pr, ask_size, partition
 FROM ({PARSED_FEEDS_SQL})
 """
@@ -53,10 +53,11 @@ def start_ingest(csv_lines: DataFrame, json_lines: DataFrame, landing_path: str,
                  available_now: bool = True) -> StreamingQuery:
     """Parse both feed line streams and append to the landing table, partitioned by class.
 
+    A line is known by its ``feed`` and ``line_id``.
     The file sink and the checkpoint together write every line exactly once,
     across stops and restarts.
     """
-    parsed = parse_feeds(csv_lines, json_lines, keep=["line_id"]).select("line_id", *LANDING_COLUMNS)
+    parsed = parse_feeds(csv_lines, json_lines, keep=["feed", "line_id"]).select("feed", "line_id", *LANDING_COLUMNS)
     writer = (parsed.writeStream.format("parquet").partitionBy("partition")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -69,7 +70,7 @@ def stream_ingest_feeds(spark: SparkSession, root: str, max_files_per_trigger: i
     csv = parquet_stream(spark, table_path(root, FEED_TABLES["csv"]), FEED_LINE_SCHEMA, max_files_per_trigger)
     js = parquet_stream(spark, table_path(root, FEED_TABLES["json"]), FEED_LINE_SCHEMA, max_files_per_trigger)
     _run(start_ingest(csv, js, f"{out}/landing", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/landing").select("line_id", *LANDING_COLUMNS)
+    return spark.read.parquet(f"{out}/landing").select("feed", "line_id", *LANDING_COLUMNS)
 
 
 # ---------------------------------------------------------------- tables that batches add to
