@@ -20,7 +20,9 @@ TRADE_CSV = "2030-06-18,2030-06-18 10:00:01.000001,T,AAAB,2030-06-18 10:00:00.00
 @pytest.mark.parametrize("line, good", [
     (TRADE_JSON % "12.5", True), (TRADE_JSON % '"1,000"', False), (TRADE_JSON % '"12.5"', False),
     (TRADE_JSON % "12.5" + ' {"x":1}', False), (TRADE_JSON % "12.5" + "junk}", False),
-    (TRADE_JSON % "12.5" + "," + TRADE_JSON % "12.5", False)])
+    (TRADE_JSON % "12.5" + "," + TRADE_JSON % "12.5", False),
+    (TRADE_JSON % '12.5,"raw":{"price":"12.5"}', True), (TRADE_JSON % '12.5,"bid_pr":"n/a"', True),
+    (TRADE_JSON % '"12.5","raw":{"price":12.5}', False)])
 def test_json_lines_hold_one_strict_object(spark, line, good):
     rows = parse_json_lines(spark.createDataFrame([(line,)], "line string")).collect()
     assert [r.partition for r in rows] == ["T" if good else "B"]
@@ -50,7 +52,7 @@ def test_one_given_value_is_used(spark, sf):
 
 
 def test_csv_export_keeps_texts(spark, tmp_path):
-    rows = [(" A ", 1), ("B\nC", 2), ('D"E', 3), ("F,G", 4)]
+    rows = [(" A ", 1), ("B\nC", 2), ('D"E', 3), ("F,G", 4), ("", 5), (None, 6)]
     table = spark.createDataFrame(rows, "symbol string, n int")
     export_csv(table, f"{tmp_path}/out")
-    assert sorted(map(tuple, read_csv_export(spark, f"{tmp_path}/out", table.schema).collect())) == sorted(rows)
+    assert sorted(map(tuple, read_csv_export(spark, f"{tmp_path}/out", table.schema).collect()), key=str) == sorted(rows, key=str)

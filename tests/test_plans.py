@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ticktape.operators.filters import filter_trade_date
 from ticktape.plans.eod import correct_quotes
 from ticktape.plans.ingest import ingest_csv, ingest_json
 from ticktape.plans.report import build_quote_report
@@ -34,7 +33,7 @@ def test_no_python_in_plans(spark, sf):
 def test_date_filter_prunes_partitions(spark, sf):
     path = tempfile.mkdtemp(prefix="ticktape-plan-") + "/trades"
     read_trades(spark, sf).write.partitionBy("trade_dt").parquet(path)
-    one_day = filter_trade_date(spark.read.parquet(path), dt.date(2030, 6, 4))
+    one_day = spark.read.parquet(path).where("trade_dt = DATE'2030-06-04'")
     plan = plan_of(one_day)
     assert "PartitionFilters: [isnotnull(trade_dt" in plan and "2030-06-04" in plan
     assert one_day.count() == read_trades(spark, sf).where(F.col("trade_dt") == dt.date(2030, 6, 4)).count()

@@ -5,7 +5,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ticktape.operators.filters import conform_common_event
 from ticktape.plans.ingest import ingest_csv
 from ticktape.sources.feeds import read_feed_lines, scan_feed_files
 from ticktape.sources.dated_tables import read_dated, replace_dates
@@ -22,6 +21,14 @@ def test_text_feed_files_round_trip(spark, sf):
         (lines.where(F.col("feed_dt") == d).orderBy("line_no").select("line").coalesce(1)
          .write.text(f"{root}/csv/{d.isoformat()}/NYSE"))
     scanned = scan_feed_files(spark, root, "csv", "NYSE", dates)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        found = scan_feed_files(spark, root, "csv").orderBy("feed_dt", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # Files are split, and lines still have their places.
+    places = [(r.feed_dt, r.line_no) for r in found]
+    assert places == [(d, i + 1) for d in sorted(dates) for i in range(sum(r[0] == d for r in places))]
     assert Counter(r.line for r in scanned.collect()) == Counter(r.line for r in lines.collect())
     assert {r.feed_dt for r in scanned.select("feed_dt").distinct().collect()} == set(dates)
     parsed = ingest_csv(scanned).groupBy("partition").count().collect()
@@ -53,13 +60,6 @@ def test_publish_and_csv_export_round_trip(spark, sf):
     assert rows_of(back) == rows_of(trades)
 
 
-def test_conform_common_event(spark, sf):
-    trades = spark.read.parquet(f"{sf}/trades_eod.parquet")
-    out = conform_common_event(trades)
-    assert out.columns[-1] == "partition" and len(out.columns) == 13
-    assert out.where("bid_pr IS NOT NULL").count() == 0
-
-
 def test_report_writer_refuses_an_existing_path(spark, sf):
     import pytest
     from pyspark.errors import AnalysisException

@@ -51,12 +51,6 @@ def test_many_batches(spark, sf, split_root, query, sql):
     assert_same_rows(got, duck_rows(duck(sf), sql))
 
 
-def test_runs_of_batches_are_merged(spark, sf, split_root, monkeypatch):
-    monkeypatch.setattr(dated_tables, "MOST_RUNS", 2)
-    got = rows_of(S.stream_moving_avg(spark, split_root, max_files_per_trigger=1))
-    assert_same_rows(got, duck_rows(duck(sf), analytics_sql.MOVING_AVG_SQL))
-
-
 def test_a_batch_writes_what_it_changes(spark, sf, tmp_path):
     """A late trade adds itself and the averages of the window after it, and nothing else."""
     src, out = f"{tmp_path}/in", f"{tmp_path}/out"
@@ -140,7 +134,7 @@ def test_ingest_resumes_without_losing_or_repeating_lines(spark, sf):
     land([0])
     first = spark.read.parquet(f"{out}/landing").count()
     land([1, 2])
-    got = Counter((r.line_id, r.partition) for r in spark.read.parquet(f"{out}/landing").collect())
-    want = Counter((r[0], r[13]) for r in duck_rows(duck(sf), S.STREAM_INGEST_FEEDS_SQL))
+    got = Counter((r.feed, r.line_id, r.partition) for r in spark.read.parquet(f"{out}/landing").collect())
+    want = Counter((r[0], r[1], r[14]) for r in duck_rows(duck(sf), S.STREAM_INGEST_FEEDS_SQL))
     assert 0 < first < sum(want.values())
     assert got == want

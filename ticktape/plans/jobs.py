@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import calendar_of
@@ -19,7 +19,7 @@ from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.report import build_quote_report, quote_report_sql
 from ticktape.schema import KEY, LANDING_SCHEMA, QUOTE, REPORT_COLUMNS, TRADE
 from ticktape.session import run_concurrently, run_dir
-from ticktape.sources.feeds import CSV, JSON, read_feed_lines
+from ticktape.sources.feeds import CSV, JSON, feed_file_dates, read_feed_lines, scan_feed_files
 from ticktape.sources.dated_tables import read_dated, replace_dates, stored_dates
 from ticktape.sources.storage import write_report
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
@@ -60,7 +60,7 @@ WHERE trade_dt IN (SELECT trade_dt FROM affected)
 """
 
 
-def _stage_both(spark: SparkSession, root: str, out: str) -> list[str]:
+def stage_both(spark: SparkSession, root: str, out: str) -> list[str]:
     """Working copies of both stored tables of ``root``, written side by side."""
     return run_concurrently(
         lambda: stage_stored_table(spark, read_trades(spark, root), f"{out}/trades"),
@@ -89,20 +89,53 @@ def affected_dates(landing: DataFrame, calendar: DataFrame) -> list[_dt.date]:
 
 
 def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str,
-                       report_path: str) -> list[_dt.date]:
-    """Merge late corrections into the stored tables, then rewrite the report dates they change."""
+                       report_path: str, **marks: Column) -> list[_dt.date]:
+    """Merge late corrections into the stored tables, then rewrite the report dates they change.
+
+    ``marks`` are further columns of the rewritten rows, for a report that has them.
+    """
     merge_landing(spark, landing, trades_path, quotes_path)
     trades, quotes = read_dated(spark, trades_path), read_dated(spark, quotes_path)
     calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
     dates = affected_dates(landing, calendar)
-    replace_dates(build_quote_report(trades, quotes, dates=dates, calendar=calendar), report_path, dates)
+    report = build_quote_report(trades, quotes, dates=dates, calendar=calendar)
+    replace_dates(report.withColumns(marks) if marks else report, report_path, dates)
     return dates
 
 
+def job_start_report(spark: SparkSession, trades_path: str, quotes_path: str, report_path: str) -> None:
+    """Fill a lasting report from the stored tables; ``run_dt`` is null until a daily run replaces a date."""
+    calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
+    report = build_quote_report(read_dated(spark, trades_path), read_dated(spark, quotes_path), calendar=calendar)
+    replace_dates(report.withColumn("run_dt", F.lit(None).cast("date")), report_path)
+
+
+def job_daily_run(spark: SparkSession, files: str, feed_dt: _dt.date, trades_path: str, quotes_path: str,
+                  report_path: str, work: str) -> list[_dt.date]:
+    """One day's operation: its feed files are ingested, merged into the stored tables and brought into the report.
+
+    ``files`` has the feeds' text files (see ``sources.feeds``). Bad lines end up in
+    ``work/quarantine`` with their file and line number. Only the report dates that
+    the day's records change are replaced; they get ``run_dt``. A run that was
+    stopped anywhere can be repeated: every step replaces what the same step of the
+    stopped run left, and merging the same records again changes nothing.
+    """
+    csv, json = (scan_feed_files(spark, files, feed, dates=[feed_dt]) for feed in (CSV, JSON))
+    job_ingest(csv, json, f"{work}/landing", f"{work}/quarantine")
+    landing = spark.read.schema(LANDING_SCHEMA).parquet(f"{work}/landing")
+    return job_refresh_report(spark, landing, trades_path, quotes_path, report_path, run_dt=F.lit(feed_dt))
+
+
+def run_days(spark: SparkSession, files: str, trades_path: str, quotes_path: str, report_path: str, work: str) -> None:
+    """A daily run for every feed date that has files, in order."""
+    for feed_dt in sorted({*feed_file_dates(spark, files, CSV), *feed_file_dates(spark, files, JSON)}):
+        job_daily_run(spark, files, feed_dt, trades_path, quotes_path, report_path, f"{work}/{feed_dt.isoformat()}")
+
+
 def refresh_report_after_corrections(spark: SparkSession, root: str) -> DataFrame:
     """The refresh over working copies of the stored tables of ``root``."""
     out = run_dir(spark, "refresh")
-    trades_path, quotes_path = _stage_both(spark, root, out)
+    trades_path, quotes_path = stage_both(spark, root, out)
     job_refresh_report(spark, read_landing(spark, root), trades_path, quotes_path, f"{out}/report")
     return read_dated(spark, f"{out}/report").select(*REPORT_COLUMNS)
 
@@ -122,7 +155,7 @@ def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFr
 def end_to_end_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole run over the feed lines and working copies of the stored tables of ``root``."""
     out = run_dir(spark, "end_to_end")
-    trades_path, quotes_path = _stage_both(spark, root, out)
+    trades_path, quotes_path = stage_both(spark, root, out)
     job_end_to_end(spark, read_feed_lines(spark, root, CSV), read_feed_lines(spark, root, JSON),
                    trades_path, quotes_path, out, f"{out}/report")
     return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)

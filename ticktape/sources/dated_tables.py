@@ -13,14 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "trade_dt="
-#: Runs of one level that make up a date before they are merged.
-MOST_RUNS = 16
 
 
 def _open_path(spark: SparkSession, path: str):
@@ -28,14 +26,15 @@ def _open_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; none if it doesn't exist."""
     p, fs = _open_path(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
 def _latest_list(spark: SparkSession, path: str) -> tuple[int, dict]:
     """Number and content of the latest list; number 0 where the table doesn't exist yet."""
-    numbers = [int(n) for n in _names(spark, f"{path}/_current") if n.isdigit()]
+    numbers = [int(n) for n in names_in(spark, f"{path}/_current") if n.isdigit()]
     if not numbers:
         return 0, {"dates": {}}
     p, fs = _open_path(spark, f"{path}/_current/{max(numbers):012d}")
@@ -76,19 +75,19 @@ def read_dated(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, current["schema"], current["dates"])
 
 
-def write_run(df: DataFrame, path: str, level: int = 0) -> str:
+def write_run(df: DataFrame, path: str) -> str:
     """Write ``df`` beside the table's current rows; no reader sees it before :func:`publish_run`.
 
     Rows are gathered by date first, so that a date gets few files; a large
     date is still written by many tasks.
     """
-    run = f"run=r{level}-{uuid.uuid4().hex}"
+    run = f"run={uuid.uuid4().hex}"
     df.hint("rebalance", "trade_dt").write.partitionBy("trade_dt").parquet(f"{path}/{run}")
     return run
 
 
 def _run_dates(spark: SparkSession, path: str, run: str) -> list[str]:
-    return [date for date in _names(spark, f"{path}/{run}") if date.startswith(_PREFIX)]
+    return [date for date in names_in(spark, f"{path}/{run}") if date.startswith(_PREFIX)]
 
 
 def publish_run(df: DataFrame, path: str, run: str, dates: Iterable[_dt.date] = (),
@@ -122,30 +121,13 @@ def replace_dates(df: DataFrame, path: str, dates: Iterable[_dt.date] = ()) -> N
     publish_run(df, path, write_run(df, path), dates)
 
 
-def _level(run: str) -> int:
-    return int(run.removeprefix("run=r").split("-")[0])
-
-
-def add_rows(df: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame]) -> list[_dt.date]:
+def add_rows(df: DataFrame, path: str) -> list[_dt.date]:
     """Add ``df`` to the table at ``path``, made if need be; returns the dates it has rows for.
 
-    Only ``df`` is written. Once ``MOST_RUNS`` runs of one level make up a date,
-    their rows go through ``combine``, which drops outdated ones, into one run of
-    the next level. A row is thus written again a few times at most, however many
-    batches follow it.
+    Only ``df`` is written.
     """
     spark, run = df.sparkSession, write_run(df, path)
     added = _run_dates(spark, path, run)
-    if not added:
-        return []
-    publish_run(df, path, run, (), _latest_list(spark, path)[1]["dates"])
-    level = 0
-    while True:
-        current = _latest_list(spark, path)[1]
-        same = {date: [r for r in runs if _level(r) == level] for date, runs in current["dates"].items()}
-        full = {date: runs for date, runs in same.items() if len(runs) >= MOST_RUNS}
-        if not full:
-            return sorted(_dates(added))
-        merged, level = combine(_read(spark, path, current["schema"], full)), level + 1
-        publish_run(merged, path, write_run(merged, path, level), (), {
-            date: [r for r in runs if r not in full.get(date, [])] for date, runs in current["dates"].items()})
+    if added:
+        publish_run(df, path, run, (), _latest_list(spark, path)[1]["dates"])
+    return sorted(_dates(added))

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,8 +81,7 @@ def add_versions(path: str, batch: DataFrame, columns: Sequence[str], per_rec_ty
     several batches, so readers take :func:`latest_versions`. A batch that is
     repeated after a stop changes nothing for them.
     """
-    keep = partial(latest_versions, per_rec_type=per_rec_type)
-    return add_rows(keep(batch.select(*columns)), path, keep)
+    return add_rows(latest_versions(batch.select(*columns), per_rec_type=per_rec_type), path)
 
 
 def latest_results(results: DataFrame) -> DataFrame:
@@ -94,7 +92,7 @@ def latest_results(results: DataFrame) -> DataFrame:
 
 def add_results(path: str, results: DataFrame, batch_id: int) -> None:
     """Add rows that a batch computed anew to the dated table at ``path``, over earlier ones of the same records."""
-    add_rows(results.withColumn("batch_id", F.lit(batch_id).cast("long")), path, latest_results)
+    add_rows(results.withColumn("batch_id", F.lit(batch_id).cast("long")), path)
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
