@@ -135,6 +135,7 @@ def probabilities(texts):
 @pytest.mark.parametrize("per_file", [40, 1 << 20])
 def test_language_model(docs, rows, monkeypatch, per_file):
     monkeypatch.setattr(language_model, "PER_FILE", per_file)
+    monkeypatch.setattr(language_model, "WORDS_PER_FILE", per_file)
     tokens = lambda text: [w.translate(LOWER) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")] + ["</s>"]
     learned = [tokens(r[4]) for r in rows if r[1] != "b"]
     words, probability = probabilities(learned)

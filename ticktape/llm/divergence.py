@@ -28,10 +28,16 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Bytes of text that a worker takes at a time, and terms that one file holds.
 PIECE, PER_FILE = 8 << 20, 2_000_000
+#: Parts into which a group's terms are dealt.
+SALTS = 64
 #: Children of a node.
 FAN_OUT = 16
 #: What the shares of all terms add up to, about.
 UNIT = 1_000_000_000
+#: Bits for the number of a source within one task.
+SOURCE_BITS = 24
+SOURCES = (1 << SOURCE_BITS) - 1
+COUNT_COLUMNS = ["source", "key", "n", "lang", "term"]
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
@@ -50,9 +56,9 @@ def _occurrences(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return data, begin, end, row, mixed(word_hashes(data, begin, end) + named[lang.indices.to_numpy()[row]]).view(np.int64)
 
 
-def frequent_terms(docs: DataFrame, least: int, folder: str) -> list[SortedFile]:
+def frequent_terms(run: RunTables, docs: DataFrame, least: int) -> list[SortedFile]:
     """Hashes of the terms that at least so many documents of their language have, in files for all workers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, size=PIECE):
                 _, _, _, row, hashes = _occurrences(part)
@@ -62,42 +68,58 @@ def frequent_terms(docs: DataFrame, least: int, folder: str) -> list[SortedFile]
                 term, documents = np.unique(hashes[new], return_counts=True)
                 yield pa.record_batch({"term": term, "documents": documents})
 
-    found = docs.select("lang", "text").mapInArrow(run, "term long, documents long")
-    return sorted_files(found.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least),
-                        "term", "documents", folder, PER_FILE)
+    found = docs.select("lang", "text").mapInArrow(count, "term long, documents long")
+    found = found.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least)
+    return sorted_files(run.save(found, "frequent"), "term", "documents", f"{run.root}/frequent-terms", PER_FILE)
 
 
 def count_terms(docs: DataFrame, wanted: list[SortedFile]) -> DataFrame:
-    """``lang, source, term, n, documents``: how often each of the ``wanted`` terms occurs, and in how many documents.
+    """``source, key, n, lang, term``: how often each of the ``wanted`` terms occurs, in partial counts to be added up.
 
-    Rows are partial counts, to be added up. A-Z counts as a-z.
+    A term of a language is known by its ``key``, its rank in ``wanted``. Each task
+    names the ``lang`` and ``term`` of a key once. A-Z counts as a-z.
     """
+    size = sum(f.count for f in wanted)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named, sources, codes, counts = np.zeros(size, bool), {}, [], []
+
+        def summed() -> pa.RecordBatch:
+            code, at = np.unique(np.concatenate(codes), return_inverse=True)
+            n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+            source = pa.array(list(sources), pa.string()).take(pa.array(code & SOURCES))
+            codes.clear(), counts.clear()
+            none = pa.nulls(len(n), pa.string())
+            return pa.record_batch([source, pa.array(code >> SOURCE_BITS), pa.array(n), none, none], COUNT_COLUMNS)
+
         for batch in batches:
             for part in pieces(batch, size=PIECE):
                 data, begin, end, row, hashes = _occurrences(part)
-                own, at = np.unique(hashes, return_inverse=True)
-                known = np.zeros(len(own), bool)
-                for _, some, place, _ in look_up(wanted, own):
-                    known[some] = place >= 0
-                kept = np.flatnonzero(known[at])
-                if not len(kept):
-                    continue
+                own, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+                key = np.full(len(own), -1)
+                for file, some, place, _ in look_up(wanted, own):
+                    key[some] = np.where(place < 0, -1, place + file.rank)
+                new = np.flatnonzero(key >= 0)
+                new = new[~named[key[new]]]
+                if len(new):
+                    named[key[new]] = True
+                    text, spans = data.tobytes(), zip(begin[first[new]].tolist(), end[first[new]].tolist())
+                    yield pa.record_batch([
+                        pa.nulls(len(new), pa.string()), pa.array(key[new]), pa.array(np.zeros(len(new), np.int64)),
+                        part.column("lang").take(pa.array(row[first[new]])),
+                        pa.array([text[a:b].decode().translate(LOWER) for a, b in spans], pa.string())], COUNT_COLUMNS)
                 source = part.column("source").dictionary_encode()
-                row, at = row[kept], at[kept]
-                order = np.lexsort((row, at, source.indices.to_numpy()[row]))
-                kept, row, at = kept[order], row[order], at[order]
-                by = source.indices.to_numpy()[row]
-                new = np.concatenate([[True], (at[1:] != at[:-1]) | (by[1:] != by[:-1])])
-                documents, first = new | np.concatenate([[True], row[1:] != row[:-1]]), np.flatnonzero(new)
-                text, spans = data.tobytes(), zip(begin[kept[first]].tolist(), end[kept[first]].tolist())
-                yield pa.record_batch([
-                    part.column("lang").take(pa.array(row[first])), source.dictionary.take(pa.array(by[first])),
-                    pa.array([text[a:b].decode().translate(LOWER) for a, b in spans], pa.string()),
-                    pa.array(np.diff(np.append(first, len(row)))), pa.array(np.add.reduceat(documents.astype(np.int64), first))],
-                    ["lang", "source", "term", "n", "documents"])
-
-    return docs.mapInArrow(run, "lang string, source string, term string, n long, documents long")
+                numbers = np.array([sources.setdefault(s, len(sources)) for s in source.dictionary.to_pylist()], np.int64)
+                key = key[at]
+                code = (key << SOURCE_BITS | numbers[source.indices.to_numpy()[row]])[key >= 0]
+                for out, values in zip((codes, counts), np.unique(code, return_counts=True)):
+                    out.append(values)
+                if sum(map(len, codes)) > PER_FILE:
+                    yield summed()
+        if codes:
+            yield summed()
+
+    return docs.select("lang", "source", "text").mapInArrow(run, "source string, key long, n long, lang string, term string")
 
 
 def share(n: str, total: str, kept: str) -> Column:
@@ -160,25 +182,23 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
     run = RunTables(docs.sparkSession, "divergence")
     given = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     groups = run.save(given.select("lang", "source").distinct(), "groups")
-    wanted = frequent_terms(given, least_documents, f"{run.root}/frequent-terms")
-    found = run.save(count_terms(given, wanted).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents")), "terms")
-    kept = found.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n")).where(
-        F.col("documents") >= least_documents)
-    kept = run.save(kept, "kept")
+    partial = run.save(count_terms(given, frequent_terms(run, given, least_documents)), "terms")
+    found = run.save(partial.where("source is not null").groupBy("source", "key").agg(F.sum("n").alias("n")), "by-source")
+    names = partial.where("term is not null").select("key", "lang", "term").distinct()
+    kept = run.save(names.join(found.groupBy("key").agg(F.sum("n").alias("lang_n")), "key"), "kept")
     # Frequent terms first, so that the rare ones of many groups form equal stretches.
-    terms = run.save(with_places(run, kept.select("lang", "term", "documents"), "lang", [F.col("documents").desc(), "term"])
-                     .select("lang", "term", F.col("place").alias("id"), F.col("size").alias("kept")), "numbered")
-    counts = run.save(found.drop("documents").join(terms, ["lang", "term"]), "counts")
+    terms = run.save(with_places(run, kept, "lang", [F.col("lang_n").desc(), "term"])
+                     .withColumnsRenamed({"place": "id", "size": "kept"}), "numbered")
+    counts = run.save(found.join(terms, "key").drop("key"), "counts")
     totals = run.save(groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(
-        terms.groupBy("lang").agg(F.max("kept").alias("kept")), "lang", "left").select(
-        "lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "kept")]), "totals")
+        terms.groupBy("lang").agg(F.max("kept").alias("kept"), F.sum("lang_n").alias("lang_total")), "lang", "left").select(
+        "lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "kept", "lang_total")]), "totals")
 
     depth, most = 1, totals.agg(F.max("kept")).first()[0] or 0
     while FAN_OUT ** depth < most:
         depth += 1
     nodes, roots = _trees(run, counts, depth)
-    rooted = run.save(totals.join(roots, ["lang", "source"], "left"), "rooted")
+    rooted = run.save(totals.drop("lang_total").join(roots, ["lang", "source"], "left"), "rooted")
     other = rooted.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total"), F.col("root").alias("other_node"))
     pairs = run.save(rooted.withColumnRenamed("root", "node").join(other, "lang").where("source < other")
                      .withColumn("pair", F.monotonically_increasing_id()), "pairs")
@@ -194,9 +214,10 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
         "lang", F.explode(F.array(F.struct("source", F.col("other").alias("item")), F.struct(F.col("other").alias("source"), F.col("source").alias("item")))).alias("x"),
         F.coalesce("value", F.lit(0)).alias("value")).select("lang", "x.source", F.lit("pair").alias("part"), "x.item", "value")
 
-    lang_total = kept.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"))
-    used = (counts.join(kept.select("lang", "term", "lang_n"), ["lang", "term"]).join(totals.select("lang", "source", "total"), ["lang", "source"])
-            .join(lang_total, "lang")
+    # A large group's terms are dealt out over many tasks to meet its totals.
+    salt = F.pmod(F.col("id"), F.lit(SALTS)).alias("salt")
+    salted = totals.select("lang", "source", "total", "lang_total", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+    used = (counts.select("*", salt).join(salted, ["lang", "source", "salt"])
             .select("lang", "source", "term", share("n", "total", "kept").alias("p"), share("lang_n", "lang_total", "kept").alias("q"))
             .where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), difference("p", "q").alias("value")))
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")

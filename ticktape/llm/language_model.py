@@ -33,8 +33,8 @@ END = np.int64(-0x61C8864680B583EB)
 START = np.uint64(0xFFFFFFFF)
 #: Bytes of text that a worker counts or scores at a time; more make fewer passes over the model.
 PIECE = 8 << 20
-#: Words, or pairs of words, that one file of the model holds, about.
-PER_FILE = 2_000_000
+#: Pairs of words in a text, and words, that one file of the model is for, about.
+PER_FILE, WORDS_PER_FILE = 2_000_000, 1 << 17
 #: What the simple model that scores are compared with adds to every count.
 ADDED = 0.1
 
@@ -142,11 +142,10 @@ def _count_pairs(texts: DataFrame, words: list[SortedFile], tokens: int, parts:
 
 
 def _pair_files(run: RunTables, packed: DataFrame, words: list[SortedFile], folder: str) -> DataFrame:
-    """Write each part of the pairs, sorted. A row for each file, and rows for the words in it.
+    """Write each part of the pairs, sorted. A row for each file, and packed rows for the words in it, by their file.
 
-    The latter have, packed for each file of words: the word's rank there, and as a
-    first word its count and its pairs that occur once, twice and more often; as a
-    second word, its pairs.
+    The latter have the words' places there and, for first words, their count and
+    their pairs that occur once, twice and more often; for ``second`` words, their pairs.
     """
     ranks = np.array([f.rank for f in words])
 
@@ -157,23 +156,22 @@ def _pair_files(run: RunTables, packed: DataFrame, words: list[SortedFile], fold
         new = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
         sums = [np.add.reduceat(x, new, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
         other, pairs = np.unique(second, return_counts=True)
-        ids = np.concatenate([first[new], other])
-        stats = np.zeros((len(ids), 5), np.int64)
-        stats[: len(new), :4], stats[len(new) :, 4] = np.stack(sums, 1), pairs
-        ids, stats = _summed(ids, stats)
-        file = np.where(ids == int(START), -1, np.searchsorted(ranks, ids, "right") - 1)
-        order = np.argsort(file, kind="stable")
-        file, ids, stats = file[order], ids[order], stats[order]
-        cut = np.flatnonzero(np.concatenate([[True], file[1:] != file[:-1], [True]])).tolist()
-        rows = [(int(file[a]), _planes((ids[a:b] - (ranks[file[a]] if file[a] >= 0 else 0)).astype(np.uint32)),
-                 _planes(np.ascontiguousarray(stats[a:b].T).ravel()), None, None, None, None) for a, b in zip(cut, cut[1:])]
-        rows.append((None, None, None, write_arrays(folder, keys, counts.astype(np.uint32)), len(keys), batch.column("part")[0].as_py(),
+        rows = []
+        for is_second, ids, stats in ((False, first[new], np.stack(sums)), (True, other, pairs[None])):
+            # Words are in order, and so are their files; the start of a text comes last.
+            file = np.where(ids == int(START), -1, np.searchsorted(ranks, ids, "right") - 1)
+            cut = np.flatnonzero(np.concatenate([[True], file[1:] != file[:-1], [True]])).tolist()
+            for a, b in zip(cut, cut[1:]):
+                place = ids[a:b] - (ranks[file[a]] if file[a] >= 0 else int(START))
+                rows.append((int(file[a]), is_second, _planes(place.astype(np.uint32)),
+                             _planes(stats[:, a:b].ravel()), None, None, None, None))
+        rows.append((None, None, None, None, write_arrays(folder, keys, counts.astype(np.uint32)), len(keys), batch.column("part")[0].as_py(),
                      [int((counts == k).sum()) for k in (1, 2, 3, 4)]))
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-            pa.int64(), pa.binary(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
-            ["file", "ids", "stats", "path", "count", "part", "once_to_four"])
+            pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+            ["file", "second", "ids", "stats", "path", "count", "part", "once_to_four"])
 
-    return run.save(apply_to_groups(packed, ["part"], merge, "file long, ids binary, stats binary, path string, count long, part long, "
+    return run.save(apply_to_groups(packed, ["part"], merge, "file long, second boolean, ids binary, stats binary, path string, count long, part long, "
                                     "once_to_four array<long>"), "pairs")
 
 
@@ -185,15 +183,16 @@ def _follower_files(merged: DataFrame, words: list[SortedFile], discounts: list[
     def add(batch: pa.RecordBatch) -> pa.RecordBatch:
         file = batch.column("file")[0].as_py()
         total = np.zeros((sizes[file], 5), np.int64)
-        for ids, stats in zip(batch.column("ids"), batch.column("stats")):
-            at = _from_planes(ids.as_py(), np.uint32) if file >= 0 else np.zeros(1, np.int64)
-            total[at] += _from_planes(stats.as_py(), np.int64).reshape(5, -1).T
+        for second, ids, stats in zip(*[batch.column(k) for k in ("second", "ids", "stats")]):
+            at, columns = _from_planes(ids.as_py(), np.uint32), [4] if second.as_py() else [0, 1, 2, 3]
+            for column, values in zip(columns, _from_planes(stats.as_py(), np.int64).reshape(len(columns), -1)):
+                total[at, column] += values
         weight = total[:, 1:4] @ np.array(discounts[1:]) / np.maximum(total[:, 0], 1)
         path = write_arrays(folder, total[:, 0], weight, total[:, 4])
         return pa.record_batch({"file": [file], "path": [path], "once_to_four": [[int((total[:, 4] == k).sum()) for k in (1, 2, 3, 4)]],
                                 "second": [int((total[:, 4] > 2).sum())], "total": [int(total[:, 4].sum())]})
 
-    return apply_to_groups(merged.where("file is not null").select("file", "ids", "stats"), ["file"], add,
+    return apply_to_groups(merged.where("file is not null").select("file", "second", "ids", "stats"), ["file"], add,
                            "file long, path string, once_to_four array<long>, second long, total long")
 
 
@@ -212,7 +211,7 @@ def train(texts: DataFrame) -> LanguageModel:
 
     counts = run.save(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens = counts.agg(F.sum("n")).first()[0] or 0
-    words = sorted_files(counts, "word", "n", f"{run.root}/word-files", PER_FILE)
+    words = sorted_files(counts, "word", "n", f"{run.root}/word-files", WORDS_PER_FILE)
     parts = max(1, -(-tokens // PER_FILE))
     merged = _pair_files(run, _count_pairs(texts, words, tokens, parts), words, f"{run.root}/pair-files")
     # A row for each file reaches the driver.
