@@ -43,7 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     taken = words_taken(*mix_sources(docs, word_count(F.col("text")))).where("size > 0")
     copies = taken.groupBy("doc_id").agg(F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
     often = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(copies.where("copies > 0").select("doc_id", often.alias("copy")), "doc_id").select(docs.columns)
+    return docs.join(copies.where("copies > 0").select("doc_id", often.alias("_copy_no")), "doc_id").select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
