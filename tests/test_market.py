@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 from fractions import Fraction
 
@@ -76,6 +77,26 @@ def test_execution_report(rows, tables, piece_rows):
     assert rows_of(market.execution_report(*tables, piece_rows)) == sorted(expected, key=lambda r: tuple((v is not None, v) for v in r))
 
 
+@pytest.mark.parametrize("piece_rows", [4, 9, 1 << 20])
+def test_judged_prices(rows, tables, piece_rows):
+    n, k, slack = 4, Decimal(2), Decimal("0.1")
+    expected = []
+    for symbol in {t[1] for t in rows[0]}:
+        day = sorted((t for t in rows[0] if t[1] == symbol), key=lambda t: (t[3], t[4], t[2]))
+        for i, t in enumerate(day):
+            near = [Fraction(x[5]) for x in day[max(0, i - n):i] + day[i + 1:i + 1 + n]]
+            if not near:
+                expected.append((*t[:5], float(t[5]), 0, None, None, None))
+                continue
+            median = statistics.median(near)
+            deviation = sum(abs(p - median) for p in near) / len(near)
+            suspect = abs(Fraction(t[5]) - median) > Fraction(k) * deviation + Fraction(slack) if len(near) >= n else None
+            expected.append((*t[:5], float(t[5]), len(near), float(median), pytest.approx(float(deviation)), suspect))
+    found = rows_of(market.judge_prices(tables[0], n, float(k), float(slack), piece_rows))
+    assert found == sorted(expected, key=lambda r: r[:5])
+    assert {r[-1] for r in found} == {True, False, None}
+
+
 def test_bars(spark):
     at = lambda h, m, s=0: dt.datetime(2020, 8, 5, h, m, s)
     trades = spark.createDataFrame([(DAY, "SYMA", "X", at(9, 30), 1, Decimal(10)), (DAY, "SYMA", "Y", at(9, 30), 1, Decimal(12)),

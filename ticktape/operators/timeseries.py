@@ -287,6 +287,35 @@ def with_next_instant(instants: DataFrame, by: Sequence[str], out: str = "_next"
                 .select(*instants.columns, F.coalesce("_following", "_later").alias(out)))
 
 
+def with_neighbours(df: DataFrame, value: str, n: int, by: Sequence[str] = ("trade_dt", "symbol"), ts: str = "event_tm",
+                    ties: Sequence[str] = ("event_seq_nb", "exchange"), out: str = "neighbours",
+                    piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Adds ``out``: an array of ``value`` in the ``n`` rows before and the ``n`` rows after each row
+    of its ``by`` group, in the order of ``(ts, *ties)``. At a group's ends there are fewer.
+
+    Rows are numbered through their pieces and cut into blocks of equally many rows.
+    The ``n`` rows at each edge of a block are also sent to the block beyond it, so
+    that every row meets all its neighbours there. Rows must differ in ``(ts, *ties)``.
+    """
+    by, width = list(by), max(piece_rows, n)
+    base = in_pieces(df.withColumn("_t", epoch_micros(ts)), by, piece_rows)
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (base.where(F.col("_b").isNotNull()).groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+                   .select(*by, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(*by, "_b").orderBy("_t", *ties)) - 1
+    numbered = (base.withColumn("_place", place).join(offsets, [*by, "_b"], "left")
+                    .withColumn("_place", F.col("_place") + F.coalesce("_before", F.lit(0))))
+
+    def block(at: Column) -> Column:
+        return F.floor(at / F.lit(width))
+
+    at = F.col("_place")
+    sent = numbered.withColumn("_block", F.explode(F.array_distinct(F.array(block(at - n), block(at), block(at + n)))))
+    order = Window.partitionBy(*by, "_block").orderBy("_place")
+    near = F.concat(F.collect_list(value).over(order.rowsBetween(-n, -1)), F.collect_list(value).over(order.rowsBetween(1, n)))
+    return sent.withColumn(out, near).where(F.col("_block") == block(at)).select(*df.columns, out)
+
+
 def last_by(df: DataFrame, by: Sequence[str], order: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """Per group, the values of the row with the greatest ``order`` (a partial aggregate)."""
     s = F.struct(*[F.col(c) for c in order], *[v.alias(k) for k, v in values.items()])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktape.operators.sequences import missing_ranges
-from ticktape.operators.timeseries import PIECE_ROWS, epoch_micros, latest_per_member, with_next_instant
-from ticktape.schema import QUOTE, TRADE
+from ticktape.operators.timeseries import PIECE_ROWS, epoch_micros, latest_per_member, with_neighbours, with_next_instant
+from ticktape.schema import KEY, QUOTE, TRADE
 from ticktape.session import materialize
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
 
@@ -100,6 +102,30 @@ def bars(trades: DataFrame, minutes: int = 5) -> DataFrame:
         F.col("close_pr").cast("double").alias("close_pr"))
 
 
+def judge_prices(trades: DataFrame, n: int = 25, k: float = 10, slack: float = 0.02, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Each trade's price against the ``n`` trades before and the ``n`` trades after it, on all exchanges.
+
+    ``deviation`` is the mean distance of these prices from their median. A price is
+    ``suspect`` if it is farther from the median than ``k`` deviations and ``slack``;
+    this is null with fewer than ``n`` neighbours. Medians and means resist a few wrong
+    prices nearby, so that one error doesn't hide the next.
+    """
+    near = with_neighbours(trades.select(*KEY, "trade_pr"), "trade_pr", n, out="_near", piece_rows=piece_rows).select(
+        *KEY, "trade_pr", F.array_sort("_near").alias("_near"), F.size("_near").cast("long").alias("neighbours"))
+    # Twice the median and twice the distances, which are exact decimals; the sum of the latter is compared undivided.
+    middle = F.get("_near", F.floor((F.col("neighbours") - 1) / 2).cast("int")) + F.get("_near", F.floor(F.col("neighbours") / 2).cast("int"))
+    rows = near.withColumn("_middle", middle).withColumn("_distances", F.aggregate(
+        "_near", F.lit(0).cast("decimal(27,6)"),
+        lambda total, price: (total + F.abs(price * 2 - F.col("_middle"))).cast("decimal(27,6)")))
+    count = F.col("neighbours").cast("decimal(9,0)")
+    limit = F.col("_distances") * F.lit(Decimal(str(k))) + count * F.lit(2 * Decimal(str(slack)))
+    return rows.select(
+        *KEY, F.col("trade_pr").cast("double").alias("trade_pr"), "neighbours",
+        (F.col("_middle").cast("double") / 2).alias("median_pr"),
+        F.try_divide(F.col("_distances").cast("double"), (F.col("neighbours") * 2).cast("double")).alias("deviation"),
+        F.when(F.col("neighbours") >= n, F.abs(F.col("trade_pr") * 2 - F.col("_middle")) * count > limit).alias("suspect"))
+
+
 MISSING_SEQUENCE_RANGES_SQL = """
 WITH present AS (
   SELECT trade_dt, exchange, event_seq_nb AS n FROM trades_eod UNION SELECT trade_dt, exchange, event_seq_nb FROM quotes_eod
@@ -151,3 +177,8 @@ ASOF JOIN traded p ON p.trade_dt = g.trade_dt AND p.symbol = g.symbol AND g.bar_
 def price_bars(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
     """Price bars of every stored day and symbol, without holes."""
     return bars(read_trades(spark, root), minutes)
+
+
+def suspect_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored trade's price judged by the trades around it."""
+    return judge_prices(read_trades(spark, root))
