@@ -1,5 +1,6 @@
 """Each operator against a brute-force version, on small tables that the tests make up."""
 
+import collections
 import hashlib
 import random
 import re
@@ -163,6 +164,39 @@ def test_url_verdicts(spark):
     assert len(found) == 2 * len(urls) and {r.url: r.verdict for r in found} == urls
 
 
+def site_verdict(url):
+    """Host, path and the longest fitting site rule of a URL, by string comparisons alone."""
+    host, path = "", ""
+    if url and "://" in url:
+        rest = re.split("[?#]", url.split("://", 1)[1], maxsplit=1)[0]
+        host, slash, path = rest.partition("/")
+        host, path = "".join(c.lower() if c.isascii() else c for c in host), slash + path
+    fitting = [(h + p, v) for v, h, p in url_filters.SITE_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    return (host, path, *max(fitting, key=lambda r: len(r[0]), default=(None, "allow")))
+
+
+def test_site_rules_and_clashing_names(spark):
+    hosts = ["example.com", "WWW.Example.com", "a.www.example.com", "badexample.com", "net", "x.NET", "com", "x.com.org", "É.net", ""]
+    urls = [f"{start}{host}{path}" for start in ("http://", "x://y://", "") for host in hosts
+            for path in ("", "/", "/en", "/en/", "/en/a?b", "/es/#/fr/", "?/es/", "/fr/\n", "/EN/", "//es/")] + [None, "", "://"]
+    table = spark.createDataFrame([(u, 1, 2, "r", 3) for u in urls], "url string, _url int, _best int, rule string, token int")
+    found = url_filters.judge_urls(table, url_filters.site_rule_table(spark, url_filters.SITE_RULES))
+    assert found.columns == ["url", "_url", "_best", "token", "host", "path", "rule", "verdict"]
+    rows = {r.url: (r.host, r.path, r.rule, r.verdict) for r in found.collect()}
+    assert rows == {u: site_verdict(u) for u in urls}
+    assert url_filters.judge_urls(table.limit(0), url_filters.site_rule_table(spark, url_filters.SITE_RULES)).count() == 0
+
+
+def test_shards_keep_clashing_columns(spark):
+    names = ["_group", "_key", "_part", "_start", "_size", "_shard", "_piece", "_slot", "_to", "_over", "shard"]
+    docs = spark.createDataFrame([(i, i % 5, *[i] * len(names)) for i in range(50)], ["doc_id", "text", *names])
+    placed = sharding.shard_documents(docs, [F.col("text")], 4)
+    assert placed.columns == ["doc_id", "text", *names[:-1], "shard", "slot"]
+    rows = placed.collect()
+    assert all(r[c] == r.doc_id for r in rows for c in names[:-1])
+    assert sorted(collections.Counter(r.shard for r in rows).values()) == [12, 12, 13, 13]
+
+
 def test_mix_and_shards(spark, docs, texts):
     placed = mixing.words_taken(*mixing.mix_sources(docs, mixing.word_count(F.col("text")), slot_words=16)).collect()
     assert sorted(r.doc_id for r in placed) == list(range(len(texts)))

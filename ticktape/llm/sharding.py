@@ -71,12 +71,16 @@ def shard_documents(docs: DataFrame, group: list[Column], shards: int = 40) -> D
     Rows with equal values in ``group`` are linked. Shard sizes differ by one row
     at most. A group larger than a shard is linked in parts that fit one.
     Repeated rows are documents of their own. ``docs`` needs ``doc_id`` and should
-    hold only narrow columns, as its rows are shuffled.
+    hold only narrow columns, as its rows are shuffled. Columns named like a result
+    column are replaced by it.
     """
     spark = docs.sparkSession
     run = RunTables(spark, "sharding")
-    rows = run.save(docs.select("*", F.xxhash64(*group).alias("_group"), F.xxhash64("doc_id", F.lit("shard")).alias("_key")),
-                    "rows")
+    # The caller's columns go by their position until the end, so that no name clashes.
+    own = {f"own_{i}": c for i, c in enumerate(docs.columns)}
+    doc_id = f"own_{docs.columns.index('doc_id')}"
+    rows = run.save(docs.select(*[docs[i].alias(o) for i, o in enumerate(own)], F.xxhash64(*group).alias("_group"),
+                                F.xxhash64("doc_id", F.lit("shard")).alias("_key")), "rows")
     count = rows.count()
     low, more = divmod(count, shards)
     pieces = count // (shards * ROWS_PER_PIECE) + 1
@@ -95,7 +99,7 @@ def shard_documents(docs: DataFrame, group: list[Column], shards: int = 40) -> D
     piece = F.when(F.col("_part").isNull(), 2 * pieces).when(F.col("_to").isNull(), pieces).otherwise(0) + F.pmod(F.shiftright("_key", 8), F.lit(pieces))
     placed = linked.join(moves, ["_part", "_start"], "left").select(
         *rows.columns, F.coalesce("_to", "_start").alias("_shard"), piece.alias("_piece"))
-    numbered = run.save(with_prefix_sums(placed, ["_shard"], "_piece", ["_key", "doc_id"], _slot=F.lit(1)), "numbered")
+    numbered = run.save(with_prefix_sums(placed, ["_shard"], "_piece", ["_key", doc_id], _slot=F.lit(1)), "numbered")
 
     # One number for each shard reaches the driver.
     held = {r[0]: r[1] for r in numbered.groupBy("_shard").count().collect()}
@@ -111,7 +115,7 @@ def shard_documents(docs: DataFrame, group: list[Column], shards: int = 40) -> D
     moved = numbered.select("*", F.when(F.col("_slot") >= quota, F.col("_slot") + at(overs, F.col("_shard"))).alias("_over"))
     new = F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in free[1:]]), lambda x: x <= F.col("_over")))
     moved = moved.select("*", F.when(F.col("_over").isNotNull(), new).otherwise(F.col("_shard")).alias("_to"))
-    return moved.select(*[c for c in docs.columns if c not in ("shard", "slot")], F.col("_to").cast("int").alias("shard"),
+    return moved.select(*[F.col(o).alias(c) for o, c in own.items() if c not in ("shard", "slot")], F.col("_to").cast("int").alias("shard"),
                         F.when(F.col("_over").isNull(), F.col("_slot"))
                         .otherwise(F.col("_over") + at(frees, F.col("_to"))).cast("long").alias("slot"))
 

@@ -94,7 +94,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     host and path and are allowed unless a pattern fits. Repeated rows stay;
     columns of ``pages`` named like a result column are replaced by it.
     """
-    urls = pages.select(F.col(url).alias("_url")).where("_url is not null").distinct()
+    # The caller's columns go by their position until the end, so that no name clashes.
+    own = [f"own_{i}" for i in range(len(pages.columns))]
+    names, pages = pages.columns, pages.toDF(*own)
+    known = F.col(own[names.index(url)])
+    urls = pages.select(known.alias("_url")).where("_url is not null").distinct()
     # The empty token stands in every URL and fetches the rules that have no whole token.
     tokens = urls.select("_url", F.explode(F.array_union(
         F.regexp_extract_all(F.lower("_url"), F.lit(TOKEN), F.lit(0)), F.array(F.lit("")))).alias("token"))
@@ -111,12 +115,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     rank = F.struct("is_site", F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
     decided = (tokens.join(index, "token").where(F.regexp_like(subject, F.col("regex")))
                .groupBy("_url").agg(F.max(rank).alias("_best")))
-    known = F.col(url)
     new = {"host": host_of(known), "path": path_of(known),
            "rule": F.when(F.col("_best.is_site"), F.col("_best.rule")),
            "verdict": F.coalesce("_best.verdict", F.lit("allow"))}
-    joined = pages.join(decided, F.col(url) == F.col("_url"), "left")
-    return joined.select(*[c for c in pages.columns if c not in new], *[v.alias(k) for k, v in new.items()])
+    joined = pages.join(decided, known == F.col("_url"), "left")
+    return joined.select(*[F.col(o).alias(c) for o, c in zip(own, names) if c not in new], *[v.alias(k) for k, v in new.items()])
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
