@@ -1,11 +1,14 @@
 """Market quality, executions, price bars and sequence gaps against row-by-row versions. All rows are made up for the tests."""
 
 import datetime as dt
+import math
 import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ticktape.operators.sequences import missing_ranges
@@ -109,6 +112,31 @@ def test_bars(spark):
         market.bars(trades, 7)
 
 
+@pytest.mark.parametrize("per_block,days", [(3, 1), (512, 20)])
+def test_peers(spark, per_block, days):
+    rng = np.random.default_rng(5)
+    common, rows, wide = rng.normal(size=(4, 30)), [], {}
+    for i in range(9):
+        for day in range(4):
+            closes = 100 * np.exp(np.cumsum(common[day] * (i % 3) + rng.normal(size=30)) / 100) if i else np.full(30, 5.0)
+            closes[rng.integers(30)] = 0 if i == 4 else closes[0]
+            start = int(rng.integers(5))
+            for at in range(start, 30):
+                rows.append((DAY + dt.timedelta(day), f"S{i}", OPEN + dt.timedelta(day, 300 * at), float(closes[at])))
+                if at > start and closes[at] > 0 and closes[at - 1] > 0:
+                    wide.setdefault(f"S{i}", {})[day, at] = math.log(closes[at] / closes[at - 1])
+    table = spark.createDataFrame(rows, "trade_dt date, symbol string, bar_start timestamp_ntz, close_pr double")
+    returns = pd.DataFrame(wide)
+    expected = []
+    for symbol in returns:
+        known = [(-round(returns[symbol].corr(returns[p]), 6), p, int((returns[symbol].notna() & returns[p].notna()).sum()))
+                 for p in returns if p != symbol and "S0" not in (p, symbol)]
+        near = sorted(r for r in known if r[2] >= 100)[:3]
+        expected += [(symbol, i + 1, p, pytest.approx(-c, abs=1.1e-6), n) for i, (c, p, n) in enumerate(near)]
+    assert rows_of(market.peers(table, 3, 100, per_block=per_block, days=days)) == expected
+    assert market.peers(table.limit(0)).count() == 0
+
+
 def test_missing_ranges_over_many_tasks(spark):
     rng = random.Random(1)
     numbers = sorted({rng.randint(-50, 400) for _ in range(150)} | {5000})
@@ -118,7 +146,8 @@ def test_missing_ranges_over_many_tasks(spark):
 
 
 @pytest.mark.parametrize("query,sql", [(market.missing_sequence_ranges, market.MISSING_SEQUENCE_RANGES_SQL),
-                                       (market.price_bars, market.PRICE_BARS_SQL)], ids=["gaps", "bars"])
+                                       (market.price_bars, market.PRICE_BARS_SQL),
+                                       (market.symbol_peers, market.SYMBOL_PEERS_SQL)], ids=["gaps", "bars", "peers"])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_queries(spark, request, folder, query, sql):
     root = request.getfixturevalue(folder)

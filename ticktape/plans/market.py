@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticktape.operators.comovement import correlations
 from ticktape.operators.sequences import missing_ranges
 from ticktape.operators.timeseries import PIECE_ROWS, epoch_micros, latest_per_member, with_neighbours, with_next_instant
 from ticktape.schema import KEY, QUOTE, TRADE
@@ -182,3 +183,44 @@ def price_bars(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
 def suspect_trades(spark: SparkSession, root: str) -> DataFrame:
     """Every stored trade's price judged by the trades around it."""
     return judge_prices(read_trades(spark, root))
+
+
+def peers(price_bars: DataFrame, k: int = 10, min_shared: int = 100, **blocks: int) -> DataFrame:
+    """For every symbol, the ``k`` symbols whose returns from bar to bar correlate most with its own.
+
+    A return is the logarithm of a bar's close over that of the bar before it on the same
+    day. Pairs need ``min_shared`` bars in which both have one. Equal correlations, at
+    6 decimals, rank by the peer's name.
+    """
+    before = F.lag("close_pr").over(Window.partitionBy(*DAY).orderBy("bar_start"))
+    change = F.when((F.col("close_pr") > 0) & (before > 0), F.ln(F.col("close_pr") / before))
+    returns = price_bars.select(*DAY, epoch_micros("bar_start").alias("at"), change.alias("value")).where("value is not null")
+    series = returns.groupBy(*DAY).agg(F.collect_list(F.struct("at", "value")).alias("_r")).select(
+        F.col("symbol").alias("name"), F.col("trade_dt").alias("day"), F.col("_r.at").alias("at"), F.col("_r.value").alias("value"))
+    # Adding zero turns a negative zero into a plain one, so that both tie.
+    pairs = correlations(materialize(series, "returns"), min_shared, **blocks).withColumn("correlation", F.round("correlation", 6) + F.lit(0.0))
+    sides = F.explode(F.array(F.struct(F.col("name").alias("symbol"), F.col("other").alias("peer")),
+                              F.struct(F.col("other").alias("symbol"), F.col("name").alias("peer"))))
+    both = pairs.select(sides.alias("_s"), "correlation", "shared").select("_s.*", "correlation", F.col("shared").alias("shared_returns"))
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("correlation").desc(), "peer"))
+    return both.withColumn("rank_no", rank).where(F.col("rank_no") <= k).select(
+        "symbol", F.col("rank_no").cast("long").alias("rank_no"), "peer", "correlation", "shared_returns")
+
+
+# DuckDB statement of the expected result, over all pairs of returns at the same time.
+SYMBOL_PEERS_SQL = f"""
+WITH steps AS (SELECT *, lag(close_pr) OVER (PARTITION BY trade_dt, symbol ORDER BY bar_start) AS before FROM ({PRICE_BARS_SQL})),
+returns AS (SELECT trade_dt, symbol, bar_start, CASE WHEN close_pr > 0 AND before > 0 THEN ln(close_pr / before) END AS r FROM steps),
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, count(*) AS shared_returns,
+         CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN round(corr(a.r, b.r), 6) END AS correlation
+  FROM returns a JOIN returns b ON a.trade_dt = b.trade_dt AND a.bar_start = b.bar_start AND a.symbol <> b.symbol
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY ALL HAVING count(*) >= 100)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS rank_no, peer, correlation, shared_returns
+FROM pairs WHERE correlation IS NOT NULL QUALIFY rank_no <= 10
+"""
+
+
+def symbol_peers(spark: SparkSession, root: str, minutes: int = 5, k: int = 10, min_shared: int = 100) -> DataFrame:
+    """The symbols that move most like each stored one."""
+    return peers(bars(read_trades(spark, root), minutes), k, min_shared)
