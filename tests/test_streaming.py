@@ -2,7 +2,8 @@
 
 import os
 import tempfile
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,48 @@ def test_a_batch_writes_what_it_changes(spark, sf, tmp_path):
     assert_same_rows(rows_of(S.latest_results(results).select(*MOVING_AVG_COLUMNS)), rows_of(want))
 
 
+def test_report_batches_write_the_rows_they_reach(spark, tmp_path):
+    """Made-up prices of one symbol on two days; each batch adds the report rows that it can change, and no others."""
+    from pyspark.sql.types import StructType
+
+    from ticktape.schema import EVENT_COLUMNS, LANDING_SCHEMA
+
+    schema, src, out = StructType([LANDING_SCHEMA[c] for c in EVENT_COLUMNS]), f"{tmp_path}/in", f"{tmp_path}/out"
+    monday, tuesday = date(2030, 6, 17), date(2030, 6, 18)
+    sent = []
+
+    def event(kind, day, hour, minute, number, exchange="NYSE", price=10):
+        at = datetime.combine(day, time(hour, minute))
+        row = dict.fromkeys(EVENT_COLUMNS) | {"trade_dt": day, "rec_type": kind, "symbol": "SYMA", "exchange": exchange,
+                                              "event_tm": at, "event_seq_nb": number, "arrival_tm": at}
+        row |= {"trade_pr": Decimal(price)} if kind == "T" else {
+            "bid_pr": Decimal(price), "bid_size": 1, "ask_pr": Decimal(price + 1), "ask_size": 1}
+        return tuple(row[c] for c in EVENT_COLUMNS)
+
+    def run(*rows):
+        """The (day, number) of the report rows that a batch of ``rows`` adds."""
+        sent.extend(rows)
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        S.start_quote_report(S.parquet_stream(spark, src, schema, None), f"{out}/t", f"{out}/q", f"{out}/r", f"{out}/c").awaitTermination()
+        report_rows = dated_tables.read_dated(spark, f"{out}/r")
+        everything = spark.createDataFrame(sent, schema)
+        want = report.build_quote_report(everything.where("rec_type = 'T'"), everything.where("rec_type = 'Q'"))
+        assert_same_rows(rows_of(S.latest_results(report_rows).select(want.columns)), rows_of(want))
+        newest = report_rows.agg(F.max("batch_id")).first()[0]
+        return sorted((r.trade_dt.day, r.event_seq_nb) for r in report_rows.where(F.col("batch_id") == newest).collect())
+
+    quotes = [event("Q", monday, hour, 0, hour) for hour in range(9, 17)]
+    later = [event("Q", tuesday, 9, 0, 1), event("Q", tuesday, 9, 0, 2, "NASDAQ")]
+    trades = [event("T", monday, 9, 30, 101), event("T", monday, 12, 30, 102), event("T", monday, 15, 30, 103, "NASDAQ")]
+    assert run(*quotes, *later, *trades) == [(17, h) for h in range(9, 17)] + [(18, 1), (18, 2)]
+    assert run(event("Q", monday, 10, 30, 50)) == [(17, 50)]
+    # Quotes up to the next trade at 12:30 have this one as their latest.
+    assert run(event("T", monday, 10, 45, 104, price=12)) == [(17, 11), (17, 12)]
+    # Quotes until 10:45 and after 15:15. Monday's last trades of both exchanges, at 15:15 and 15:30, are Tuesday's prior closes.
+    assert run(event("T", monday, 9, 15, 105, price=9), event("T", monday, 15, 15, 106, price=14)) == [
+        (17, 10), (17, 16), (17, 50), (18, 1), (18, 2)]
+
+
 def test_restart_neither_loses_nor_repeats(spark, sf, split_root):
     out = tempfile.mkdtemp(prefix="ticktape-restart-")
     schema = spark.read.parquet(f"{sf}/landing_events.parquet").schema

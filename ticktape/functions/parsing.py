@@ -23,8 +23,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A JSON line must hold one object, optionally surrounded by JSON white space.
 JSON_OBJECT_PATTERN = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
-# A price sent as a string, which the JSON reader would take for a number.
-QUOTED_PRICE_PATTERN = r'(?<!\\)"(price|bid_pr|ask_pr)"[ \t\r\n]*:[ \t\r\n]*"'
 
 # A price sent as a string, in the line or in something that it holds. The reader of decimals takes such
 # a string for a number and that of doubles doesn't, so these lines are read a second time to tell.

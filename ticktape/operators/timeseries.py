@@ -72,14 +72,17 @@ def _slice() -> Column:
 
 
 def piece_starts(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Where the pieces begin of every series with more than ``piece_rows`` rows.
+    """Where the pieces begin of every series with more than ``piece_rows`` rows, as a written table.
 
     ``rows`` holds ``by`` and the bigint time ``_t``. The result has one row per
     such series and minute with rows: ``by``, ``_slice`` and ``_pieces``, an array
     of ``(start, piece)``. Counts are running totals within a minute plus the
-    total of the minutes before it, so no task sees a whole series.
+    total of the minutes before it, so no task sees a whole series. It fits every
+    step over rows at these times, so that a job with several steps finds it once.
     """
-    large = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > piece_rows).select(*by)
+    # Written first: the join below then knows how few these series are, and doesn't shuffle the rows.
+    large = materialize(rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > piece_rows).select(*by),
+                        "busy-series")
     instants = (rows.join(large, list(by), "left_semi").withColumn("_slice", _slice())
                     .groupBy(*by, "_slice", "_t").agg(F.count(F.lit(1)).alias("_n")))
     in_slice = Window.partitionBy(*by, "_slice").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,19 +90,22 @@ def piece_starts(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROW
     offsets = (instants.groupBy(*by, "_slice").agg(F.sum("_n").alias("_n"))
                        .select(*by, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
     before = F.col("_offset") + F.col("_before")
-    return (instants.withColumn("_before", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
-                    .join(offsets, [*by, "_slice"])
-                    .groupBy(*by, "_slice", F.floor(before / F.lit(piece_rows)).alias("piece"))
-                    .agg(F.min("_t").alias("start"))
-                    .groupBy(*by, "_slice").agg(F.collect_list(F.struct("start", "piece")).alias("_pieces")))
+    starts = (instants.withColumn("_before", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
+                      .join(offsets, [*by, "_slice"])
+                      .groupBy(*by, "_slice", F.floor(before / F.lit(piece_rows)).alias("piece"))
+                      .agg(F.min("_t").alias("start"))
+                      .groupBy(*by, "_slice").agg(F.collect_list(F.struct("start", "piece")).alias("_pieces")))
+    return materialize(starts, "pieces")
 
 
-def in_pieces(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
+def in_pieces(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROWS, starts: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``_b``, the number of their piece, in the order of the time ``_t``.
 
     It is null in a series of up to ``piece_rows`` rows, which is one piece.
+    ``starts`` are the :func:`piece_starts` of rows that include these, where a job has them already.
     """
-    starts = materialize(piece_starts(rows.select(*by, "_t"), by, piece_rows), "pieces")
+    if starts is None:
+        starts = piece_starts(rows.select(*by, "_t"), by, piece_rows)
     begun = F.filter("_pieces", lambda p: p["start"] <= F.col("_t"))
     return (rows.withColumn("_slice", _slice()).join(starts, [*by, "_slice"], "left")
                 .withColumn("_b", F.array_max(F.transform(begun, lambda p: p["piece"])))
@@ -107,7 +113,7 @@ def in_pieces(rows: DataFrame, by: Sequence[str], piece_rows: int = PIECE_ROWS)
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str],
-                   piece_rows: int = PIECE_ROWS) -> DataFrame:
+                   piece_rows: int = PIECE_ROWS, starts: DataFrame | None = None) -> DataFrame:
     """Adds ``_sum_<v>`` for each of ``values`` and ``_cnt``: sums and the count of
     non-null ``values[0]`` over all rows of the same ``by`` group ordered at or
     before each row by ``order`` (peers included).
@@ -115,7 +121,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], value
     ``order`` must start with the bigint time column ``_t``. Null values add
     nothing, so rows with null values act as probes.
     """
-    base = in_pieces(df, by, piece_rows)
+    base = in_pieces(df, by, piece_rows, starts)
     w_in = (Window.partitionBy(*by, "_b").orderBy(*order)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     within = base.select("*", *[F.sum(v).over(w_in).alias(f"_in_{v}") for v in values],
@@ -151,7 +157,7 @@ def _join_decimal(hi: Column, lo: Column, scale: int) -> Column:
 def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes",
                   value: str = "trade_pr", by: Sequence[str] = ("trade_dt", "symbol"),
                   ts: str = "event_tm", ids: Sequence[str] = KEY, out: str = "mov_avg_pr",
-                  piece_rows: int = PIECE_ROWS) -> DataFrame:
+                  piece_rows: int = PIECE_ROWS, starts: DataFrame | None = None) -> DataFrame:
     """Adds ``out``: the mean of ``value`` over rows of the same ``by`` group with
     ``ts`` in ``[ts - window, ts]``, both ends included, ties all counted.
 
@@ -159,6 +165,7 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
     strictly before ``ts - window``; the latter is read at a probe row placed at
     ``ts - window``. ``ids`` must identify rows uniquely. Decimal values are
     summed exactly; the mean is the exact frame sum as double over the count.
+    ``starts``: see :func:`in_pieces`; they must know the times of the probes too.
     """
     w_us = duration_micros(window)
     by = list(by)
@@ -182,7 +189,7 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
                 .select(*ids, *rest, edge.alias("_e"))
                 .select(*ids, *rest, F.col("_e._pt").alias("_t"), "_e._kind", "_e._upper",
                         *[f"_e.{n}" for n in parts]))
-    points = running_totals(points, by, ["_t", "_kind"], list(parts), piece_rows)
+    points = running_totals(points, by, ["_t", "_kind"], list(parts), piece_rows, starts)
 
     def signed(c: str) -> Column:
         return F.when(F.col("_upper"), F.col(c)).otherwise(-F.col(c))
@@ -199,7 +206,8 @@ def trailing_mean(df: DataFrame, window: str | int | _dt.timedelta = "30 minutes
 def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
                by: Sequence[str] = ("trade_dt", "symbol"), ts: str = "event_tm",
                ties: Sequence[str] = ("event_seq_nb", "exchange"), direction: str = "backward",
-               names: Sequence[str] | None = None, piece_rows: int = PIECE_ROWS) -> DataFrame:
+               names: Sequence[str] | None = None, piece_rows: int = PIECE_ROWS,
+               starts: DataFrame | None = None) -> DataFrame:
     """As-of join: each ``left`` row with ``payload`` of one ``right`` row of the
     same ``by`` group.
 
@@ -209,7 +217,7 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
     is null when nothing matches. Output: left columns, then the payload columns
     renamed to ``names``. Both inputs are read more than once (to find the
     pieces, and to carry matches across them), so costly inputs are best
-    materialized first.
+    materialized first. ``starts``: see :func:`in_pieces`.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
@@ -221,7 +229,7 @@ def asof_match(left: DataFrame, right: DataFrame, payload: Sequence[str],
                         F.struct(epoch_micros(ts).alias("t"), *ties, *payload).alias("_m"))
     probes = left.select(*by, epoch_micros(ts).alias("_t"), F.lit(1).alias("_kind"),
                          *[c for c in left.columns if c not in by])
-    both = in_pieces(rows.unionByName(probes, allowMissingColumns=True), by, piece_rows)
+    both = in_pieces(rows.unionByName(probes, allowMissingColumns=True), by, piece_rows, starts)
     back = direction == "backward"
     # Within a piece, rows run in match order (trades before quotes at equal
     # times); a quote takes the last trade seen.

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.functions.parsing import parse_csv_lines, parse_json_lines
-from ticktape.schema import BAD, EVENT_COLUMNS, LANDING_SCHEMA, QUOTE, TRADE
+from ticktape.schema import BAD, EVENT_COLUMNS, FEED_LINE_COLUMNS, LANDING_SCHEMA, QUOTE, TRADE
 from ticktape.session import run_dir
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
 from ticktape.sources.storage import write_by_record_class
 
 LANDING_COLUMNS = [*EVENT_COLUMNS, "partition"]
+BAD_LINE_SCHEMA = ("bad_line struct<feed string, line_id long, feed_dt date, exchange string, file_name string, "
+                   "line_no long, line string>, partition string")
 
 
 def ingest_csv(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,20 +58,26 @@ def job_ingest(csv_lines: DataFrame, json_lines: DataFrame, landing_path: str,
                quarantine_path: str | None = None) -> None:
     """Write the landing table (replacing it) and, optionally, the bad lines.
 
-    The lines are parsed once for each table, so that no copy of the feed is kept.
+    Lines are parsed once. For a quarantine, the landing table gets the column
+    ``bad_line`` with a bad record's text and file position; it is null in good ones.
     """
-    write_by_record_class(parse_feeds(csv_lines, json_lines), landing_path)
-    if quarantine_path is not None:
-        keep = ["feed", "line_id", "feed_dt", "exchange", "file_name", "line_no", "line"]
-        parsed = parse_feeds(csv_lines, json_lines, [k for k in keep if k == "feed" or k in csv_lines.columns])
-        quarantine_bad_records(parsed).write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
-
-
-def quarantine_bad_records(parsed: DataFrame) -> DataFrame:
-    """The bad lines of parsed feeds with their raw text and file position."""
-    return (parsed.where(F.col("partition") == BAD)
-                  .select("feed", "line_id", "feed_dt", F.col("feed_exchange").alias("exchange"),
-                          "file_name", "line_no", "line"))
+    if quarantine_path is None:
+        write_by_record_class(parse_feeds(csv_lines, json_lines), landing_path)
+        return
+    write_by_record_class(with_bad_lines(parse_feeds(csv_lines, json_lines, ["feed", *FEED_LINE_COLUMNS])), landing_path)
+    landing = csv_lines.sparkSession.read.schema(BAD_LINE_SCHEMA).parquet(landing_path)
+    quarantine_bad_records(landing).write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
+
+
+def with_bad_lines(parsed: DataFrame) -> DataFrame:
+    """Landing rows of feeds parsed with all line columns; bad ones hold their line in ``bad_line``."""
+    line = F.struct("feed", "line_id", "feed_dt", F.col("feed_exchange").alias("exchange"), "file_name", "line_no", "line")
+    return parsed.select(*LANDING_COLUMNS, F.when(F.col("partition") == BAD, line).alias("bad_line"))
+
+
+def quarantine_bad_records(landing: DataFrame) -> DataFrame:
+    """The bad lines of a landing table with their raw text and file position; only their class is read."""
+    return landing.where(F.col("partition") == BAD).select("bad_line.*")
 
 
 def ingest_feeds(spark: SparkSession, root: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:

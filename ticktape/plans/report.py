@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticktape.operators.calendar import prior_day_close, trading_calendar
 from ticktape.operators.corrections import latest_versions
-from ticktape.operators.timeseries import PIECE_ROWS, asof_match, trailing_mean
+from ticktape.operators.timeseries import PIECE_ROWS, asof_match, duration_micros, epoch_micros, piece_starts, trailing_mean
 from ticktape.schema import QUOTE_COLUMNS, REPORT_COLUMNS, TRADE_COLUMNS
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.dated_tables import read_dated, replace_dates
@@ -98,11 +98,11 @@ def corrected_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def moving_averages(trades: DataFrame, window="30 minutes", piece_rows: int = PIECE_ROWS,
-                    corrected: bool = False) -> DataFrame:
+                    corrected: bool = False, starts: DataFrame | None = None) -> DataFrame:
     """Corrected trades with ``mov_avg_pr``; prices as double."""
     t = trades if corrected else materialize(corrected_trades(trades), "trades")
     ma = trailing_mean(t.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr"),
-                       window, piece_rows=piece_rows)
+                       window, piece_rows=piece_rows, starts=starts)
     return ma.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
                      F.col("trade_pr").cast("double").alias("trade_pr"), "mov_avg_pr")
 
@@ -121,12 +121,20 @@ def dates_with_prior(calendar: DataFrame, dates: Iterable[_dt.date]) -> tuple[li
 
 
 def asof_quote_trade(quotes: DataFrame, trades_with_avg: DataFrame, direction: str = "backward",
-                     piece_rows: int = PIECE_ROWS) -> DataFrame:
+                     piece_rows: int = PIECE_ROWS, starts: DataFrame | None = None) -> DataFrame:
     """Quotes with ``last_trade_pr`` and ``last_mov_avg_pr`` of their symbol's
     latest trade that day at or before them (any exchange; ties to the greatest
     ``(event_seq_nb, exchange)``), or the next one with ``direction='forward'``."""
     return asof_match(quotes, trades_with_avg, payload=["trade_pr", "mov_avg_pr"],
-                      names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, piece_rows=piece_rows)
+                      names=["last_trade_pr", "last_mov_avg_pr"], direction=direction, piece_rows=piece_rows,
+                      starts=starts)
+
+
+def series_times(trades: DataFrame, quotes: DataFrame, window) -> DataFrame:
+    """All times at which the report's steps have a row: those of trades, of their windows' starts, and of quotes."""
+    at = epoch_micros("event_tm")
+    both = F.explode(F.array(at, at - F.lit(duration_micros(window)))).alias("_t")
+    return trades.select("trade_dt", "symbol", both).unionByName(quotes.select("trade_dt", "symbol", at.alias("_t")))
 
 
 def join_prior_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
@@ -178,10 +186,11 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
             "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
             "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes"),
         lambda: materialize(corrected_trades(trades), "trades"))
-    ma = materialize(moving_averages(t, window, piece_rows, corrected=True), "moving_avg")
+    starts = piece_starts(series_times(t, q, window), ["trade_dt", "symbol"], piece_rows)
+    ma = materialize(moving_averages(t, window, piece_rows, corrected=True, starts=starts), "moving_avg")
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
     same_day = ma if dates is None else ma.where(F.col("trade_dt").isin(present))
-    matched = asof_quote_trade(q, same_day, direction, piece_rows)
+    matched = asof_quote_trade(q, same_day, direction, piece_rows, starts)
     return price_movement(join_prior_close(matched, closes))
 
 

@@ -208,37 +208,86 @@ def stream_latest_quote(spark: SparkSession, root: str, max_files_per_trigger: i
 
 # ---------------------------------------------------------------- quote report
 
+def trade_stretches(new_trades: DataFrame, window: str = "30 minutes") -> DataFrame:
+    """The stretches of each symbol's day in which new trades change moving averages.
+
+    Each runs from a new trade at ``_from`` to one window after the last new trade that
+    follows within a window of another, ``_to``. Longer breaks part them, so that a day
+    has no more stretches than windows.
+    """
+    span, day = F.expr(f"interval {window}"), Window.partitionBy("trade_dt", "symbol").orderBy("event_tm")
+    times = with_complete_key(new_trades).select("trade_dt", "symbol", "event_tm").distinct()
+    after_break = F.coalesce(F.col("event_tm") > F.lag("event_tm").over(day) + span, F.lit(True))
+    return (times.withColumn("_break", after_break.cast("int")).withColumn("_stretch", F.sum("_break").over(day))
+                 .groupBy("trade_dt", "symbol", "_stretch")
+                 .agg(F.min("event_tm").alias("_from"), (F.max("event_tm") + span).alias("_to")).drop("_stretch"))
+
+
+def reached_quotes(quotes: DataFrame, trades: DataFrame, new_quotes: DataFrame, new_trades: DataFrame,
+                   calendar: DataFrame, window: str = "30 minutes") -> DataFrame:
+    """The stored ``quotes`` whose report rows new quotes and trades can change, all versions of each.
+
+    ``trades`` holds the stored trades, the new ones included. A quote is reached if
+
+    * it is new itself;
+    * its latest trade lies in one of the :func:`trade_stretches`: it then comes after the
+      stretch begins, and before the first trade beyond the stretch;
+    * the last trade of its symbol and exchange on the prior trading day lies in one, since
+      that trade's average is the close that prices are compared with.
+    """
+    stretches = materialize(trade_stretches(new_trades, window), "stretches")
+    beyond = F.min(F.when(F.col("event_tm") > F.col("_to"), F.col("event_tm"))).alias("_next")
+    ends = materialize(trades.join(stretches, ["trade_dt", "symbol"]).groupBy("trade_dt", "symbol", "exchange", "_from", "_to")
+                       .agg(beyond, F.max("event_tm").alias("_last")), "stretch-ends")
+    spans = (ends.groupBy("trade_dt", "symbol", "_from").agg(F.min("_next").alias("_next"))
+                 .groupBy("trade_dt", "symbol").agg(F.collect_list(F.struct("_from", "_next")).alias("_spans")))
+    closes = (ends.where(F.col("_last").between(F.col("_from"), F.col("_to")))
+                  .select(F.col("trade_dt").alias("prior_dt"), "symbol", "exchange").distinct()
+                  .join(calendar, "prior_dt").select("trade_dt", "symbol", "exchange", F.lit(True).alias("_new_close")))
+    own = with_complete_key(new_quotes).select(*KEY).distinct().withColumn("_new", F.lit(True))
+    at = F.col("event_tm")
+    in_span = F.exists("_spans", lambda s: (at >= s["_from"]) & (s["_next"].isNull() | (at < s["_next"])))
+    return (quotes.join(own, KEY, "left").join(closes, ["trade_dt", "symbol", "exchange"], "left")
+                  .join(spans, ["trade_dt", "symbol"], "left")
+                  .where(F.col("_new") | F.col("_new_close") | in_span).select(quotes.columns))
+
+
 def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, report_path: str,
                        checkpoint: str) -> StreamingQuery:
     """Emit report rows as trades and quotes stream in.
 
     ``events`` carries trade and quote rows in the landing layout. Each batch
-    is added to the stored tables. A report row depends only on its symbol's
-    rows of its day and of the prior trading day, so the rows of the batch's
-    symbols are computed anew for the dates it touches and the trading day after
-    each, and added to the report. When the report has no row yet of one of the
-    batch's dates, the next date's prior day may change for every symbol, and the
-    dates are computed whole. Readers take :func:`latest_results`.
+    is added to the stored tables. Then the rows of :func:`reached_quotes` are
+    computed anew from the trades of their symbols and added to the report, so that
+    it grows with what a batch changes. A trading day that the report has no row of
+    yet becomes the prior day of the next one, whose rows are all computed anew.
+    Readers take :func:`latest_results`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = materialize(batch, "report-batch")
+        new_trades, new_quotes = (rows.where(F.col("rec_type") == kind) for kind in (TRADE, QUOTE))
         t_dates, q_dates = run_concurrently(
-            lambda: add_versions(trades_path, rows.where(F.col("rec_type") == TRADE), TRADE_COLUMNS),
-            lambda: add_versions(quotes_path, rows.where(F.col("rec_type") == QUOTE), QUOTE_COLUMNS))
+            lambda: add_versions(trades_path, new_trades, TRADE_COLUMNS),
+            lambda: add_versions(quotes_path, new_quotes, QUOTE_COLUMNS))
         touched = set(t_dates) | set(q_dates)
         if not touched or not table_exists(spark, quotes_path):
             return
         trades = (read_dated(spark, trades_path) if table_exists(spark, trades_path)
                   else spark.createDataFrame([], TRADE_SCHEMA))
-        quotes = read_dated(spark, quotes_path)
         days = sorted(stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
-        dates = sorted(touched | {day for prior, day in zip(days, days[1:]) if prior in touched})
-        if touched <= stored_dates(spark, report_path):
-            symbols = with_complete_key(rows).select("symbol").distinct()
-            trades, quotes = (t.join(symbols, "symbol", "left_semi") for t in (trades, quotes))
-        report = build_quote_report(trades, quotes, dates=dates, calendar=calendar_of(spark, days))
-        add_results(report_path, report, batch_id)
+        following = {prior: day for prior, day in zip(days, days[1:])}
+        dates = sorted(touched | {following[day] for day in touched if day in following})
+        whole = {following[day] for day in touched - stored_dates(spark, report_path) if day in following}
+        calendar = calendar_of(spark, days)
+        quotes = read_dated(spark, quotes_path).where(F.col("trade_dt").isin(dates))
+        reached = reached_quotes(quotes.where(~F.col("trade_dt").isin(whole)), trades.where(F.col("trade_dt").isin(t_dates)),
+                                 new_quotes, new_trades, calendar)
+        if whole:
+            reached = reached.unionByName(quotes.where(F.col("trade_dt").isin(whole)))
+        else:
+            trades = trades.join(with_complete_key(rows).select("symbol").distinct(), "symbol", "left_semi")
+        add_results(report_path, build_quote_report(trades, reached, dates=dates, calendar=calendar), batch_id)
 
     return start_batches(events, handle, checkpoint)
 
