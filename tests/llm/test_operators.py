@@ -261,3 +261,30 @@ def test_benchmark_with_dense_values(spark):
     lambda d: mixing.words_taken(*mixing.mix_sources(d, mixing.word_count(F.col("text"))))])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("per_range, block", [(4_000_000, 1024), (50, 4)])
+def test_similar_documents_in_many_ranges_and_blocks(spark, monkeypatch, per_range, block):
+    monkeypatch.setattr(ngram_join, "PER_RANGE", per_range)
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    rng, rows = random.Random(8), []
+    for size in (3, 5, 6, 7, 8, 9, 12, 20, 60, 200):  # chains of texts that each differ a little from one before
+        family = [prose(rng, size).split()]
+        for _ in range(14):
+            words = list(rng.choice(family))
+            words[rng.randrange(size)] = prose(rng, 1)
+            family.append(words + [prose(rng, 1)] * rng.randint(0, 1))
+        rows += [" ".join(w) for w in family]
+    rng.shuffle(rows)
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, rows)]
+    links = [(i, j) for i, j in combinations(range(len(sets)), 2) if 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()} == smallest(links, range(len(sets)))
+
+
+def test_exchanged_ngrams_take_few_bytes_in_any_number_of_ranges(spark):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, prose(rng, 300)) for i in range(400)], "doc_id long, text string").coalesce(1)
+    sent = ngram_join._exchanged(docs, docs, 8, 5).where("range >= 0")
+    size = sent.selectExpr("sum(length(owners) + length(codes) + length(numbers)) / sum(length(codes) / 4)").first()[0]
+    assert size <= 8

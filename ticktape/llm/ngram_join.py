@@ -5,15 +5,18 @@ of both. Then at most a quarter of either's n-grams are missing from the other,
 and that bound removes nearly all work, step by step:
 
 1. Equal sets are one. Of every set, the n-grams in one half of the hash range
-   are gathered by range, packed, and each set learns how many of them occur
-   elsewhere. If too many don't, the set links with nothing.
-2. The remaining sets exchange all their n-grams in the same way. In any fixed
-   order of all n-grams, linked sets share one of their first quarter. Taken
-   rarest first, few unlinked sets do; the sets that do are the closed groups in
-   which all further comparison happens.
-3. Within a group, overlaps are counted as a product of the sparse matrix of
-   documents by n-grams with its transpose, in blocks, and pairs whose overlap
-   is below the bound that their sizes set are discarded.
+   are gathered by range, packed, and each set learns which of them occur
+   elsewhere and how often. If too many don't, the set links with nothing.
+2. In any fixed order of all n-grams, linked sets share one of their first
+   quarter. Taken rarest first, few unlinked sets do; the sets that do are the
+   closed groups in which all further comparison happens.
+3. The texts of a group come together. Overlaps are counted as a product of the
+   sparse matrix of documents by n-grams with its transpose, in blocks, and pairs
+   whose overlap is below the bound that their sizes set are discarded.
+
+What is exchanged has a set amount of bytes for each n-gram, however many ranges
+there are: a piece of the input has one packed row for each range, in which a set
+is a place in the piece.
 
 A group of near copies may be very large. Its most typical set is compared with
 all others first; only what doesn't link to it is compared further.
@@ -21,10 +24,12 @@ all others first; only what doesn't link to it is compared further.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,117 +55,143 @@ def _sets(batch: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray, np
     return found, starts, mixed(total[starts[1:]] - total[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _halves(found: np.ndarray) -> np.ndarray:
-    """Whether each n-gram is in the half that all sets exchange."""
-    return found < np.uint64(1 << 63)
-
-
 def set_sizes(docs: DataFrame, count: int = WORDS) -> DataFrame:
-    """``doc_id, set, n, half``: every document's set, its size and how much of it is exchanged."""
+    """``doc_id, set, n``: every document's set and its size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
-                found, starts, sets = _sets(part, count)
-                half = np.concatenate([[0], np.cumsum(_halves(found))])
-                yield pa.record_batch([part.column("doc_id"), pa.array(sets), pa.array(np.diff(starts)),
-                                       pa.array(half[starts[1:]] - half[starts[:-1]])], ["doc_id", "set", "n", "half"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set long, n long, half long")
-
-
-PACKED = "range long, sets binary, sizes binary, owners binary, codes binary"
-
-
-def _pack(grams: np.ndarray, row: np.ndarray, sets: np.ndarray, sizes: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """N-grams below ``2**63`` by ``2**bits`` hash ranges: 32 bits of each, and to which set it belongs."""
-    ranges = (grams >> np.uint64(63 - bits)).astype(np.int64)
-    order = np.argsort(ranges, kind="stable")
-    codes, row = (grams >> np.uint64(31 - bits)).astype(np.uint32)[order], row[order]
-    numbers, begin = np.unique(ranges[order], return_index=True)
-    out = []
-    for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(row)]):
-        present, owner = np.unique(row[a:b], return_inverse=True)
-        out.append((sets[present].tobytes(), sizes[present].astype(np.int64).tobytes(),
-                    owner.astype(np.uint16).tobytes(), codes[a:b].tobytes()))
-    if out:
-        yield pa.record_batch([pa.array(numbers), *(pa.array(x, pa.binary()) for x in zip(*out))],
-                              ["range", "sets", "sizes", "owners", "codes"])
-
-
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of one range: set, its size and code of each n-gram, sorted by code, and where each code begins."""
-    columns = [batch.column(k).to_pylist() for k in ("sets", "sizes", "owners", "codes")]
-    owners = [np.frombuffer(o, np.uint16) for o in columns[2]]
-    sets, sizes = (np.concatenate([np.frombuffer(x, np.int64)[o] for x, o in zip(c, owners)]) for c in columns[:2])
-    codes = np.concatenate([np.frombuffer(c, np.uint32) for c in columns[3]])
-    order = np.argsort(codes)
-    codes = codes[order]
-    return sets[order], sizes[order], codes, np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+                _, starts, sets = _sets(part, count)
+                yield pa.record_batch([part.column("doc_id"), pa.array(sets), pa.array(np.diff(starts))], ["doc_id", "set", "n"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set long, n long")
+
+
+#: N-grams of one piece in one range. The row with the range ``-1 - piece`` tells of the piece's sets instead.
+PACKED = "range long, piece long, owners binary, codes binary, numbers binary"
+
+
+def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["range", "piece", "owners", "codes", "numbers"])
+
 
+def _runs(keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each key of a sorted array with its first place and its end."""
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
+    return zip(keys[first].tolist(), first.tolist(), [*first[1:].tolist(), len(keys)])
+
+
+def _exchanged(docs: DataFrame, first: DataFrame, bits: int, count: int) -> DataFrame:
+    """The n-grams of the sets of the documents in ``first``, packed by piece and range.
+
+    Those below ``2**63`` come in ``2**bits`` ranges. If they are no more than a
+    quarter of a set, which happens to small ones, all of its n-grams are sent.
+    """
+    let_through = _filter(docs, first)
 
-def _exchanged(docs: DataFrame, bits: int, count: int) -> DataFrame:
-    """One half of the n-grams of all sets, packed by range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = TaskContext.get().partitionId() << 24
         for batch in batches:
-            for part in pieces(batch):
+            for part in pieces(let_through(batch)):
                 found, starts, sets = _sets(part, count)
+                sizes, lower = np.diff(starts), found < np.uint64(1 << 63)
+                half = np.diff(np.concatenate([[0], np.cumsum(lower)])[starts])
                 once = np.zeros(len(sets), bool)
                 once[np.unique(sets, return_index=True)[1]] = True
-                row = np.repeat(np.arange(len(sets)), np.diff(starts))
-                own = _halves(found) & once[row]
-                yield from _pack(found[own], row[own], sets, np.diff(starts), bits)
+                row = np.repeat(np.arange(len(sets)), sizes)
+                own = (lower | (half <= sizes // 4)[row]) & once[row]
+                grams, row = found[own], row[own].astype(np.uint16)
+                ranges = (grams >> np.uint64(63 - bits)).astype(np.int64)
+                order = np.argsort(ranges, kind="stable")
+                codes, row = (grams >> np.uint64(31 - bits)).astype(np.uint32)[order], row[order]
+                yield _packed([(-1 - piece, piece, sets.tobytes(), sizes.astype(np.int64).tobytes(), half.astype(np.int64).tobytes()),
+                               *((r, piece, row[a:b].tobytes(), codes[a:b].tobytes(), b"") for r, a, b in _runs(ranges[order]))])
+                piece += 1
+
+    return docs.select("text", _slot()).mapInArrow(run, PACKED)
+
+
+def _several(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Of one range: row, owner and code of the n-grams that several sets have, sorted by code, and how many have each."""
+    owners, codes = ([np.frombuffer(x, t) for x in batch.column(k).to_pylist()] for k, t in (("owners", np.uint16), ("codes", np.uint32)))
+    row = np.repeat(np.arange(len(owners)), [len(o) for o in owners])
+    owners, codes = np.concatenate(owners), np.concatenate(codes)
+    order = np.argsort(codes)
+    counts = np.diff(np.flatnonzero(np.concatenate([[True], np.diff(codes[order]) != 0, [True]])))
+    number = np.repeat(counts, counts)
+    order, number = order[number > 1], number[number > 1]
+    return row[order], owners[order], codes[order], number
 
-    return docs.select("text").mapInArrow(run, PACKED)
 
+def _spread(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """Of one range: each piece's n-grams that other sets have too, with how widespread each is."""
+    number, names = batch.column("range")[0].as_py(), batch.column("piece").to_pylist()
+    if number < 0:
+        return _packed([tuple(r.values()) for r in batch.to_pylist()])
+    row, owners, codes, counts = _several(batch)
+    order = np.argsort(row, kind="stable")
+    owners, codes, levels = owners[order], codes[order], np.round(8 * np.log2(counts)).astype(np.uint8)[order]
+    found = [(number, names[i], owners[a:b].tobytes(), codes[a:b].tobytes(), levels[a:b].tobytes()) for i, a, b in _runs(row[order])]
+    return _packed(found) if found else None
 
-def _shared(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Of one range: how many n-grams each set shares with others."""
-    sets, _, codes, starts = _unpacked(batch)
-    several = np.repeat(np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts),
-                        np.diff(np.append(starts, len(codes))))
-    sets, codes = sets[several], codes[several]
-    # Copies in different tasks sent the same n-grams.
-    _, once = np.unique(mixed(sets.view(np.uint64) + codes * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-    owners, counts = np.unique(sets[once], return_counts=True)
-    return pa.record_batch({"set": owners, "shared": counts})
 
+def _rarest(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch | None:
+    """Of one piece: those n-grams of its sets of which a linked set has one at least.
 
-def _spread(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-    """Of one range: each set's n-grams that other sets have too, with how many sets have them."""
-    sets, sizes, codes, starts = _unpacked(batch)
-    counts = np.diff(np.append(starts, len(codes)))
-    number = np.repeat(counts, counts)
-    own = np.flatnonzero(number > 1)
-    own = own[np.argsort(sets[own], kind="stable")]
-    if not len(own):
+    The order is that of n-grams below ``2**63`` first, and the rarest of these first.
+    """
+    ranges, piece = batch.column("range").to_numpy(), batch.column("piece")[0].as_py()
+    columns = [batch.column(k).to_pylist() for k in ("owners", "codes", "numbers")]
+    sets, sizes, half = (np.frombuffer(c[int(ranges.argmin())], np.int64) for c in columns)
+    rest = np.flatnonzero(ranges >= 0)
+    if not len(rest):
+        return None
+    owners, codes, levels = (np.concatenate([np.frombuffer(c[i], t) for i in rest]) for c, t in zip(columns, (np.uint16, np.uint32, np.uint8)))
+    ranges = np.repeat(ranges[rest], [len(columns[2][i]) for i in rest])
+    order = np.lexsort((codes, ranges, levels, ranges >> bits, owners))
+    owners, codes, levels, ranges = owners[order], codes[order], levels[order], ranges[order]
+    lower = np.bincount(owners[ranges >> bits == 0], minlength=len(sets))
+    both = np.bincount(owners, minlength=len(sets))
+    # N-grams that no other set has come before all others of their half.
+    place = np.arange(len(owners)) - (np.cumsum(both) - both)[owners] + (half - lower)[owners]
+    place += np.where(ranges >> bits, (sizes - half - both + lower)[owners], 0)
+    own = place < (sizes // 4 + 1)[owners]
+    if not own.any():
         return None
-    grams = (np.int64(batch.column("range")[0].as_py()) << 32) | codes[own].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], sets[own][1:] != sets[own][:-1]]))
-    offsets = pa.array(np.append(first, len(own)).astype(np.int32))
-    return pa.record_batch([pa.array(sets[own][first]), pa.array(sizes[own][first]),
-                            pa.ListArray.from_arrays(offsets, pa.array(grams)),
-                            pa.ListArray.from_arrays(offsets, pa.array(number[own].astype(np.int32)))],
-                           ["set", "n", "grams", "numbers"])
-
-
-def _rarest(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-    """Of one set: those n-grams of which a linked set has one at least, and how widespread all of them are."""
-    size = batch.column("n")[0].as_py()
-    grams, numbers = (batch.column(k).flatten().to_numpy() for k in ("grams", "numbers"))
-    wanted = size // 4 + 1 - (size - len(grams))  # those that no other set has come first
-    if wanted <= 0:
+    typical = np.bincount(owners, levels, len(sets)) / np.maximum(np.where(half > sizes // 4, half, sizes), 1)
+    present = np.unique(owners[own])
+    order = np.argsort(ranges[own], kind="stable")
+    owners, codes, ranges = (x[own][order] for x in (owners, codes, ranges))
+    return _packed([(-1 - piece, piece, present.tobytes(), sets[present].tobytes(), typical[present].tobytes()),
+                    *((r, piece, owners[a:b].tobytes(), codes[a:b].tobytes(), b"") for r, a, b in _runs(ranges))])
+
+
+def _meeting(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """Of one range: each place with the first place that has one of its n-grams too; of a piece: the set at each place."""
+    names = batch.column("piece").to_numpy() << 16
+    if batch.column("range")[0].as_py() < 0:
+        owners, sets, typical = (np.frombuffer(batch.column(k)[0].as_py(), t) for k, t in (
+            ("owners", np.uint16), ("codes", np.int64), ("numbers", np.float64)))
+        return pa.record_batch({"place": names[0] + owners, "other": sets, "typical": pa.array(typical)})
+    row, owners, codes, counts = _several(batch)
+    if not len(row):
         return None
-    first = grams[np.lexsort((grams, numbers))[:wanted]]
-    return pa.record_batch([batch.column("set")[:1], pa.array([float(numbers.sum()) / size]),
-                            pa.array([first], pa.list_(pa.int64()))], ["set", "typical", "first"])
+    places = names[row] + owners
+    starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    tops = np.repeat(np.minimum.reduceat(places, starts), counts[starts])
+    order = np.lexsort((tops, places))
+    places, tops = places[order], tops[order]
+    own = np.concatenate([[True], (np.diff(places) != 0) | (np.diff(tops) != 0)]) & (places != tops)
+    return pa.record_batch({"place": places[own], "other": tops[own], "typical": pa.nulls(int(own.sum()), pa.float64())})
 
 
-def _overlapping(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+def _overlapping(batch: pa.RecordBatch, count: int) -> pa.RecordBatch | None:
     """Which sets of a block link, as each set's smallest one in reach."""
-    ids, sizes = batch.column("set").to_numpy(), batch.column("n").to_numpy()
+    ids, first = np.unique(batch.column("set").to_numpy(), return_index=True)
     if len(ids) < 2:
         return None
-    grams = np.concatenate(batch.column("grams").to_numpy(zero_copy_only=False))
+    grams, begin = shingles(*text_bytes(batch.column("text").take(pa.array(first))), count)
+    sizes = np.diff(begin)
     row = np.repeat(np.arange(len(ids)), sizes)
     order = np.argsort(grams, kind="stable")
     grams, row = grams[order], row[order]
@@ -208,55 +239,56 @@ def _bit_table(likely: DataFrame) -> np.ndarray:
     return table
 
 
-def linked_sets(docs: DataFrame, sizes: DataFrame, run: RunTables, count: int = WORDS) -> DataFrame:
-    """``set, component`` of all sets that link with another; ``sizes`` is what ``set_sizes`` gives."""
-    spark = docs.sparkSession
-    bits_for = lambda grams: max(LEAST_BITS, int((grams or 0) // PER_RANGE).bit_length())
-    bits = bits_for(sizes.agg(F.sum("half")).first()[0])
-    shared = apply_to_groups(_exchanged(docs, bits, count), ["range"], _shared, "set long, shared long")
-    likely = run.save(sizes.where("n > 0").groupBy("set", "n", "half").agg(F.min("doc_id").alias("doc_id"))
-                      .join(shared.groupBy("set").agg(F.sum("shared").alias("shared")), "set", "left")
-                      .where(F.coalesce("shared", F.lit(0)) >= F.col("half") - F.floor(F.col("n") / 4))
-                      .select("doc_id", "n"), "likely")
-    let_through = spark.sparkContext.broadcast(_bit_table(likely))
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = let_through.value
+def _filter(docs: DataFrame, wanted: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function that keeps the rows of a batch with ``slot`` whose documents are in ``wanted``, and few others."""
+    let_through = docs.sparkSession.sparkContext.broadcast(_bit_table(wanted))
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        slot = batch.column("slot").to_numpy()
+        return batch.filter(pa.array((let_through.value[slot >> 5] >> (slot & 31).astype(np.uint32) & 1) == 1))
+
+    return keep
+
+
+def _with_texts(docs: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """``members`` (``set, doc_id`` and more) with the ``text`` of each set; a set may come more than once."""
+    let_through = _filter(docs, members)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = batch.column("slot").to_numpy()
-            for part in pieces(batch.filter(pa.array((table[slot >> 5] >> (slot & 31).astype(np.uint32) & 1) == 1))):
-                found, starts, sets = _sets(part, count)
-                grams = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(found.view(np.int64)))
-                yield pa.record_batch([pa.array(sets), pa.array(np.diff(starts)), grams], ["set", "n", "grams"])
+            for part in pieces(let_through(batch)):
+                yield pa.record_batch([pa.array(_sets(part, count)[2]), part.column("text")], ["set", "text"])
+
+    return docs.select("text", _slot()).mapInArrow(run, "set long, text string").join(members.drop("doc_id"), "set")
 
-    sets = run.save(docs.select("text", _slot()).mapInArrow(unpack, "set long, n long, grams array<long>").where("n > 0"),
-                    "sets")
-    bits = bits_for(likely.agg(F.sum("n")).first()[0])
 
-    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked_to_leader(texts: DataFrame, count: int) -> DataFrame:
+    """``texts`` without ``leader_text``, and whether each set links to its leader."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 1024):
-                part = batch.slice(a, 1024)
-                number = part.column("n").to_numpy()
-                grams = part.column("grams").flatten().to_numpy().view(np.uint64) >> np.uint64(1)
-                yield from _pack(grams, np.repeat(np.arange(len(number)), number), part.column("set").to_numpy(), number, bits)
-
-    spread = apply_to_groups(sets.mapInArrow(repack, PACKED), ["range"], _spread,
-                             "set long, n long, grams array<long>, numbers array<int>")
-    rare = run.save(apply_to_groups(spread, ["set"], _rarest, "set long, typical double, first array<long>"), "rare")
-    seen = rare.select("set", F.explode("first").alias("gram"))
-    tops = seen.groupBy("gram").agg(F.min("set").alias("top"), F.max("set").alias("last")).where("top < last")
-    groups = run.save(connected_components(seen.join(tops, "gram").select("set", "top").distinct())
-                      .withColumnRenamed("id", "set").join(rare.select("set", "typical"), "set"), "groups")
+            for part in pieces(batch):
+                _, first, at = np.unique(part.column("leader").to_numpy(), return_index=True, return_inverse=True)
+                own, starts = shingles(*text_bytes(part.column("text")), count)
+                led, begin = shingles(*text_bytes(part.column("leader_text").take(pa.array(first))), count)
+                linked = []
+                for i, k in enumerate(at.tolist()):
+                    a, b = own[starts[i] : starts[i + 1]], led[begin[k] : begin[k + 1]]
+                    linked.append(7 * len(np.intersect1d(a, b, assume_unique=True)) >= 3 * (len(a) + len(b)))
+                kept = part.select([c for c in part.schema.names if c != "leader_text"])
+                yield pa.record_batch([*kept.columns, pa.array(linked, pa.bool_())], [*kept.schema.names, "linked"])
+
+    return texts.mapInArrow(run, "component long, size long, leader long, set long, text string, linked boolean")
 
+
+def _large_groups(docs: DataFrame, members: DataFrame, run: RunTables, count: int) -> DataFrame:
+    """``set, root``: links within groups of more than ``BLOCK`` sets."""
     # The most typical set of each group against all others.
-    leaders = run.save(groups.groupBy("component").agg(F.max(F.struct("typical", "set")).alias("best"), F.count("*").alias("size"))
-                       .select("component", "size", F.col("best.set").alias("leader")), "leaders")
-    led = leaders.join(sets.select(F.col("set").alias("leader"), F.col("n").alias("leader_n"),
-                                   F.col("grams").alias("leader_grams")), "leader")
-    linked = 7 * F.size(F.array_intersect("grams", "leader_grams")) >= 3 * (F.col("n") + F.col("leader_n"))
-    compared = run.save(sets.join(groups.select("set", "component"), "set").join(led, "component").select(
-        "component", "size", "set", "n", "grams", "leader", linked.alias("linked")), "compared")
+    texts = run.save(_with_texts(docs, members, count), "large-groups")
+    leaders = members.groupBy("component").agg(F.max(F.struct("typical", "set"))["set"].alias("leader"))
+    led = leaders.join(texts.groupBy(F.col("set").alias("leader")).agg(F.first("text").alias("leader_text")), "leader")
+    compared = run.save(_linked_to_leader(texts.join(led, "component").select(
+        "component", "size", "leader", "set", "text", "leader_text"), count), "compared")
+    run.drop(texts)
 
     # What doesn't link to it, against the whole group, in blocks.
     left = compared.where("not linked").groupBy("component").agg(F.count("*").alias("left"))
@@ -265,13 +297,32 @@ def linked_sets(docs: DataFrame, sizes: DataFrame, run: RunTables, count: int =
     block, left_block = F.pmod("set", F.col("blocks")), F.pmod("set", F.col("left_blocks"))
     as_any = F.transform(F.sequence(F.lit(0), F.col("left_blocks") - 1), lambda i: F.struct(i.alias("i"), block.alias("j")))
     as_left = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(left_block.alias("i"), j.alias("j")))
-    tasks = rows.select("component", "set", "n", "grams", F.explode(
+    tasks = rows.select("component", "set", "text", F.explode(
         F.when(F.col("linked"), as_any).otherwise(F.array_union(as_any, as_left))).alias("x"))
-    found = apply_to_groups(tasks.select("component", "x.i", "x.j", "set", "n", "grams"), ["component", "i", "j"],
-                            _overlapping, "set long, root long")
-    links = run.save(compared.where("linked and set != leader").select("set", F.col("leader").alias("root"))
-                     .unionByName(found), "linked")
-    return connected_components(links).withColumnRenamed("id", "set")
+    found = apply_to_groups(tasks.select("component", "x.i", "x.j", "set", "text"), ["component", "i", "j"],
+                            partial(_overlapping, count=count), "set long, root long")
+    return compared.where("linked and set != leader").select("set", F.col("leader").alias("root")).unionByName(found)
+
+
+def linked_sets(docs: DataFrame, sizes: DataFrame, run: RunTables, count: int = WORDS) -> DataFrame:
+    """``set, component`` of all sets that link with another; ``sizes`` is what ``set_sizes`` gives."""
+    first = run.save(sizes.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("doc_id")), "first")
+    bits = max(LEAST_BITS, int((first.agg(F.sum("n")).first()[0] or 0) // 2 // PER_RANGE).bit_length())
+    spread = apply_to_groups(_exchanged(docs, first, bits, count), ["range"], _spread, PACKED)
+    rarest = apply_to_groups(spread, ["piece"], partial(_rarest, bits=bits), PACKED)
+    met = run.save(apply_to_groups(rarest, ["range"], _meeting, "place long, other long, typical double"), "met")
+    places = met.where("typical is not null").select("place", F.col("other").alias("set"), "typical")
+    groups = run.save(connected_components(met.where("typical is null").select("place", "other")).withColumnRenamed("id", "place")
+                      .join(places, "place").groupBy("set", "component").agg(F.max("typical").alias("typical")), "groups")
+    members = run.save(groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+                       .join(first.select("set", "doc_id"), "set"), "members")
+
+    small = _with_texts(docs, members.where(F.col("size") <= BLOCK).select("set", "doc_id", "component"), count)
+    links = apply_to_groups(small.select("component", "set", "text"), ["component"], partial(_overlapping, count=count), "set long, root long")
+    large = members.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        links = links.unionByName(_large_groups(docs, large, run, count))
+    return connected_components(run.save(links, "linked")).withColumnRenamed("id", "set")
 
 
 def similar_documents(docs: DataFrame, count: int = WORDS) -> DataFrame:
