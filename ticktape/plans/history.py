@@ -14,7 +14,7 @@ from ticktape.plans.ingest import job_ingest, parse_feeds
 from ticktape.plans.ingest_sql import PARSED_FEEDS_SQL
 from ticktape.plans.jobs import merge_landing, stage_both
 from ticktape.schema import KEY, LANDING_SCHEMA, QUOTE, TRADE, VERSION_ORDER
-from ticktape.session import run_concurrently, run_dir
+from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.dated_tables import read_dated, replace_dates
 from ticktape.sources.feeds import CSV, JSON, read_feed_lines
 from ticktape.sources.tables import read_landing, read_quotes, read_trades
@@ -66,7 +66,8 @@ def as_known_at(history: DataFrame, moment: _dt.datetime) -> DataFrame:
 
 def record_history(spark: SparkSession, root: str) -> DataFrame:
     """The history of every record over the stored tables, the landing table and both feeds of ``root``."""
-    feeds = parse_feeds(read_feed_lines(spark, root, CSV), read_feed_lines(spark, root, JSON))
+    # Written first: a filter on parsed columns would otherwise repeat their parsers for each condition.
+    feeds = materialize(parse_feeds(read_feed_lines(spark, root, CSV), read_feed_lines(spark, root, JSON)), "feeds")
     return version_periods(stored_versions(read_trades(spark, root), read_quotes(spark, root))
                            .unionByName(landed_versions(read_landing(spark, root))).unionByName(landed_versions(feeds)))
 
