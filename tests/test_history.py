@@ -94,3 +94,11 @@ def test_withdrawal_stopped_and_repeated(spark, loaded, monkeypatch):
 def test_unknown_file_changes_nothing(spark, loaded):
     versions, csv_lines, json_lines, _, _ = loaded
     assert history.withdrawn_records(versions, csv_lines, json_lines, FAULTY._replace(file_name="B.txt")).count() == 0
+
+
+def test_feeds_are_parsed_before_versions_are_chosen(spark, sf):
+    csv, json = (history.read_feed_lines(spark, sf, feed) for feed in (history.CSV, history.JSON))
+    stored = history.stored_versions(read_trades(spark, sf), read_quotes(spark, sf))
+    for found in (history.record_history(spark, sf), history.withdrawn_records(stored, csv, json, history.first_file(csv, json))):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "rec_type" in plan and "split(" not in plan and "json" not in plan.lower()

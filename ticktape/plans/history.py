@@ -72,10 +72,6 @@ def record_history(spark: SparkSession, root: str) -> DataFrame:
                            .unionByName(landed_versions(read_landing(spark, root))).unionByName(landed_versions(feeds)))
 
 
-def _only(lines: DataFrame, feed: str, file: FeedFile) -> DataFrame:
-    return lines.where(_is_from(file, F.lit(feed), F.col("exchange")))
-
-
 def _is_from(file: FeedFile, feed: Column, exchange: Column) -> Column:
     return ((feed == file.feed) & (F.col("feed_dt") == F.lit(file.feed_dt)) & (exchange == file.exchange)
             & (F.col("file_name") == file.file_name))
@@ -89,11 +85,12 @@ def withdrawn_records(stored: DataFrame, csv_lines: DataFrame, json_lines: DataF
     whose best version also came another way stay as they are and give no row.
     Only versions of records that the file names are compared.
     """
-    touched = landed_versions(parse_feeds(_only(csv_lines, CSV, file), _only(json_lines, JSON, file))).select(*RECORD).distinct()
+    # Written first: a filter on parsed columns would otherwise repeat their parsers for each condition.
+    lines = materialize(parse_feeds(csv_lines, json_lines, ["feed", "feed_dt", "exchange", "file_name"]), "feeds")
+    from_file = _is_from(file, F.col("feed"), F.col("feed_exchange"))
+    touched = landed_versions(lines.where(from_file)).select(*RECORD).distinct()
     # A load brings few dates, so that stored tables are read for these alone.
     dates = [r.trade_dt for r in touched.select("trade_dt").distinct().collect()]
-    lines = parse_feeds(csv_lines, json_lines, ["feed", "feed_dt", "exchange", "file_name"])
-    from_file = _is_from(file, F.col("feed"), F.col("feed_exchange"))
     versions = (stored.unionByName(landed_versions(lines.where(~from_file))).withColumn("_stays", F.lit(True))
                 .unionByName(landed_versions(lines.where(from_file)).withColumn("_stays", F.lit(False))))
     version = F.struct(*VERSION_ORDER)
