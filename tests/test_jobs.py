@@ -20,3 +20,12 @@ def test_matches_duckdb_statement(spark, sf, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_odd_rows(spark, odd, query, sql):
     assert_same_rows(rows_of(query(spark, odd)), duck_rows(duck(odd), sql))
+
+
+def test_merged_tables_are_not_corrected_again(spark, sf, monkeypatch):
+    def again(rows):
+        raise AssertionError("a merge leaves one row for each record")
+
+    monkeypatch.setattr(report, "corrected_trades", again)
+    monkeypatch.setattr(report, "corrected_quotes", again)
+    assert jobs.end_to_end_report(spark, sf).count() > 0

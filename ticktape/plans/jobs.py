@@ -67,12 +67,15 @@ def stage_both(spark: SparkSession, root: str, out: str) -> list[str]:
         lambda: stage_stored_table(spark, read_quotes(spark, root), f"{out}/quotes"))
 
 
-def merge_landing(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str) -> list:
-    """Upsert the landing trades and quotes into the stored tables; returns the dates rewritten."""
+def merge_landing(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str) -> tuple[bool, bool]:
+    """Upsert the landing trades and quotes into the stored tables.
+
+    Returns whether each table received rows: it was then checked as a whole and has one row for each key.
+    """
     t, q = run_concurrently(
         lambda: merge_into_table(spark, trades_path, incoming_versions(landing, TRADE), TRADE),
         lambda: merge_into_table(spark, quotes_path, incoming_versions(landing, QUOTE), QUOTE))
-    return sorted(set(t) | set(q))
+    return bool(t), bool(q)
 
 
 def affected_dates(landing: DataFrame, calendar: DataFrame) -> list[_dt.date]:
@@ -94,11 +97,11 @@ def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str
 
     ``marks`` are further columns of the rewritten rows, for a report that has them.
     """
-    merge_landing(spark, landing, trades_path, quotes_path)
+    corrected = merge_landing(spark, landing, trades_path, quotes_path)
     trades, quotes = read_dated(spark, trades_path), read_dated(spark, quotes_path)
     calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
     dates = affected_dates(landing, calendar)
-    report = build_quote_report(trades, quotes, dates=dates, calendar=calendar)
+    report = build_quote_report(trades, quotes, dates=dates, calendar=calendar, corrected=corrected)
     replace_dates(report.withColumns(marks) if marks else report, report_path, dates)
     return dates
 
@@ -146,9 +149,9 @@ def job_end_to_end(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFr
     stored tables, then the full report written unpartitioned."""
     landing_path = f"{work}/landing"
     job_ingest(csv_lines, json_lines, landing_path, f"{work}/quarantine")
-    merge_landing(spark, spark.read.schema(LANDING_SCHEMA).parquet(landing_path), trades_path, quotes_path)
+    corrected = merge_landing(spark, spark.read.schema(LANDING_SCHEMA).parquet(landing_path), trades_path, quotes_path)
     calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
-    report = build_quote_report(read_dated(spark, trades_path), read_dated(spark, quotes_path), calendar=calendar)
+    report = build_quote_report(read_dated(spark, trades_path), read_dated(spark, quotes_path), calendar=calendar, corrected=corrected)
     write_report(report, report_path, mode="overwrite")
 
 

@@ -165,13 +165,16 @@ def price_movement(quotes_with_close: DataFrame) -> DataFrame:
 def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes",
                        measure: str = "moving_avg", direction: str = "backward",
                        dates: Iterable[_dt.date] | None = None,
-                       piece_rows: int = PIECE_ROWS, calendar: DataFrame | None = None) -> DataFrame:
+                       piece_rows: int = PIECE_ROWS, calendar: DataFrame | None = None,
+                       corrected: tuple[bool, bool] = (False, False)) -> DataFrame:
     """The report over stored (uncorrected) trades and quotes; see the module doc.
 
     ``dates`` restricts the output to those trade dates; their prior trading
     days are read too, so rows are identical to the full report's.
     ``calendar`` (trade_dt, prior_dt) is needed when ``trades`` and ``quotes``
-    hold only some symbols; by default it is built from them.
+    hold only some symbols; by default it is built from them. ``corrected`` tells
+    whether the trades and the quotes are written tables with one row for each
+    complete key already; these are then neither corrected nor written again.
     """
     if calendar is None:
         calendar = trading_calendar(trades, quotes)
@@ -181,11 +184,10 @@ def build_quote_report(trades: DataFrame, quotes: DataFrame, window="30 minutes"
         quotes = quotes.where(F.col("trade_dt").isin(present))
     # The corrected quotes and trades, and the trades with their averages, are
     # each read by several steps: they are written once to the shared folder.
+    columns = ["trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange", "bid_pr", "bid_size", "ask_pr", "ask_size"]
     q, t = run_concurrently(
-        lambda: materialize(corrected_quotes(quotes).select(
-            "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
-            "bid_pr", "bid_size", "ask_pr", "ask_size"), "quotes"),
-        lambda: materialize(corrected_trades(trades), "trades"))
+        lambda: quotes.select(*columns) if corrected[1] else materialize(corrected_quotes(quotes).select(*columns), "quotes"),
+        lambda: trades.select(*TRADE_COLUMNS) if corrected[0] else materialize(corrected_trades(trades), "trades"))
     starts = piece_starts(series_times(t, q, window), ["trade_dt", "symbol"], piece_rows)
     ma = materialize(moving_averages(t, window, piece_rows, corrected=True, starts=starts), "moving_avg")
     closes = prior_day_close(ma, calendar, measure).drop("prior_dt")
