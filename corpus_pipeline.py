@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.decontamination import find_benchmark
+from ticktape.llm.id_filters import without_ids
 from ticktape.llm.language_id import UNKNOWN, held_out, language_of, learn_prototypes
 from ticktape.llm.mixing import mix_sources, word_count, words_taken
 from ticktape.llm.ngram_join import similar_documents
@@ -26,13 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of similar documents, keep the one with the smallest id."""
     dropped = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without_ids(docs, dropped)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
     leaks = find_benchmark(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return without_ids(docs, leaks)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ticktape.llm import (chat_format, components, decontamination, embedding_dedup, language_id, mixing, ngram_join,
+from ticktape.llm import (chat_format, components, decontamination, embedding_dedup, id_filters, language_id, mixing, ngram_join,
                           passages, repeated_strings, sharding, url_filters)
 from ticktape.llm.suffix_array import suffix_array
 
@@ -288,3 +288,20 @@ def test_exchanged_ngrams_take_few_bytes_in_any_number_of_ranges(spark):
     sent = ngram_join._exchanged(docs, docs, 8, 5).where("range >= 0")
     size = sent.selectExpr("sum(length(owners) + length(codes) + length(numbers)) / sum(length(codes) / 4)").first()[0]
     assert size <= 8
+
+
+@pytest.mark.parametrize("slots", [64, 1 << 26])
+def test_documents_without_dropped_ones(spark, monkeypatch, slots):
+    monkeypatch.setattr(id_filters, "SLOTS", slots)
+    docs = spark.range(300).selectExpr("nullif(id % 200, 7) AS doc_id", "repeat('word ', 2000) || id AS text")
+    dropped = spark.range(0, 200, 9).selectExpr("id AS doc_id")
+    expected = sorted(r.text for r in docs.collect() if r.doc_id is None or r.doc_id % 9)
+    assert sorted(r.text for r in id_filters.without_ids(docs, dropped).collect()) == expected
+    assert id_filters.without_ids(docs, dropped.limit(0)).count() == 300
+
+
+def test_texts_stay_where_they_are_when_similar_documents_go(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan, plan

@@ -24,16 +24,17 @@ all others first; only what doesn't link to it is compared further.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.components import connected_components
+from ticktape.llm.id_filters import batch_filter, id_slot
 from ticktape.llm.runs import apply_to_groups
 from ticktape.llm.tables import RunTables, read
 from ticktape.llm.words import mixed, pieces, shingles, text_bytes
@@ -43,8 +44,6 @@ WORDS = 5
 PER_RANGE, LEAST_BITS = 4_000_000, 4
 #: Sets that are compared with each other at a time.
 BLOCK = 1024
-#: Bits of the table by which documents that can't link are skipped.
-SKIP_BITS = 1 << 26
 
 
 def _sets(batch: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +86,7 @@ def _exchanged(docs: DataFrame, first: DataFrame, bits: int, count: int) -> Data
     Those below ``2**63`` come in ``2**bits`` ranges. If they are no more than a
     quarter of a set, which happens to small ones, all of its n-grams are sent.
     """
-    let_through = _filter(docs, first)
+    let_through = batch_filter(docs, first)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId() << 24
@@ -108,7 +107,7 @@ def _exchanged(docs: DataFrame, first: DataFrame, bits: int, count: int) -> Data
                                *((r, piece, row[a:b].tobytes(), codes[a:b].tobytes(), b"") for r, a, b in _runs(ranges[order]))])
                 piece += 1
 
-    return docs.select("text", _slot()).mapInArrow(run, PACKED)
+    return docs.select("text", id_slot()).mapInArrow(run, PACKED)
 
 
 def _several(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -222,44 +221,16 @@ def _overlapping(batch: pa.RecordBatch, count: int) -> pa.RecordBatch | None:
     return pa.record_batch({"set": ids[own], "root": root[own]})
 
 
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(SKIP_BITS)).alias("slot")
-
-
-def _bit_table(likely: DataFrame) -> np.ndarray:
-    """``SKIP_BITS`` bits in words of 32, set for the slots of the documents in ``likely``.
-
-    It has the same size for any number of documents. A table that fills up lets
-    more documents through that link with nothing, and loses none.
-    """
-    found = (likely.select(_slot()).groupBy(F.shiftright("slot", 5).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(slot & 31)))").alias("bits")).toPandas())
-    table = np.zeros(SKIP_BITS // 32, np.uint32)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table
-
-
-def _filter(docs: DataFrame, wanted: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    """A function that keeps the rows of a batch with ``slot`` whose documents are in ``wanted``, and few others."""
-    let_through = docs.sparkSession.sparkContext.broadcast(_bit_table(wanted))
-
-    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-        slot = batch.column("slot").to_numpy()
-        return batch.filter(pa.array((let_through.value[slot >> 5] >> (slot & 31).astype(np.uint32) & 1) == 1))
-
-    return keep
-
-
 def _with_texts(docs: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """``members`` (``set, doc_id`` and more) with the ``text`` of each set; a set may come more than once."""
-    let_through = _filter(docs, members)
+    let_through = batch_filter(docs, members)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(let_through(batch)):
                 yield pa.record_batch([pa.array(_sets(part, count)[2]), part.column("text")], ["set", "text"])
 
-    return docs.select("text", _slot()).mapInArrow(run, "set long, text string").join(members.drop("doc_id"), "set")
+    return docs.select("text", id_slot()).mapInArrow(run, "set long, text string").join(members.drop("doc_id"), "set")
 
 
 def _linked_to_leader(texts: DataFrame, count: int) -> DataFrame:
