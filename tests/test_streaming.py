@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticktape.plans import analytics_sql, eod, eod_sql, report
 from ticktape.plans.report import moving_averages
-from ticktape.schema import MOVING_AVG_COLUMNS
+from ticktape.schema import KEY, MOVING_AVG_COLUMNS
 from ticktape.sources import dated_tables
 from ticktape.streaming import jobs as S
 
@@ -181,3 +181,9 @@ def test_ingest_resumes_without_losing_or_repeating_lines(spark, sf):
     want = Counter((r[0], r[1], r[14]) for r in duck_rows(duck(sf), S.STREAM_INGEST_FEEDS_SQL))
     assert 0 < first < sum(want.values())
     assert got == want
+
+
+def test_results_of_a_single_batch_are_not_ranked(spark, sf):
+    report = S.stream_quote_report(spark, sf)
+    assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert report.count() == report.select(*KEY).distinct().count() > 0

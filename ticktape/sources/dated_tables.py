@@ -59,6 +59,11 @@ def stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
     return _dates(_latest_list(spark, path)[1]["dates"])
 
 
+def written_once(spark: SparkSession, path: str) -> bool:
+    """Whether every date of the table has rows of one write only."""
+    return all(len(runs) == 1 for runs in _latest_list(spark, path)[1]["dates"].values())
+
+
 def _read(spark: SparkSession, path: str, schema: dict, dates: dict[str, list[str]]) -> DataFrame:
     schema = T.StructType.fromJson(schema)
     if not dates:

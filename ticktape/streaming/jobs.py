@@ -20,7 +20,7 @@ from ticktape.schema import (EVENT_COLUMNS, FEED_LINE_SCHEMA, KEY, LANDING_SCHEM
                              QUOTE_COLUMNS, REPORT_COLUMNS, TRADE, TRADE_COLUMNS, TRADE_SCHEMA)
 from ticktape.session import materialize, run_concurrently, run_dir
 from ticktape.sources.feeds import FEED_TABLES
-from ticktape.sources.dated_tables import add_rows, read_dated, stored_dates, table_exists
+from ticktape.sources.dated_tables import add_rows, read_dated, stored_dates, table_exists, written_once
 from ticktape.sources.tables import table_path
 from ticktape.streaming.sources import parquet_stream, table_stream
 
@@ -90,6 +90,12 @@ def latest_results(results: DataFrame) -> DataFrame:
     return results.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
 
 
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """The latest results in the dated table at ``path``; where no date has those of two batches, that is all of them."""
+    results = read_dated(spark, path)
+    return results if written_once(spark, path) else latest_results(results)
+
+
 def add_results(path: str, results: DataFrame, batch_id: int) -> None:
     """Add rows that a batch computed anew to the dated table at ``path``, over earlier ones of the same records."""
     add_rows(results.withColumn("batch_id", F.lit(batch_id).cast("long")), path)
@@ -145,7 +151,7 @@ def start_moving_avg(trades: DataFrame, state_path: str, output_path: str, check
     A trade changes the averages of its symbol from its own time to the end of
     the window after it. Of each symbol-day, only that stretch is computed anew
     and added to the output, so that the work follows the batch; a late trade
-    updates every average it belongs to. Readers take :func:`latest_results`.
+    updates every average it belongs to. Readers take :func:`read_results`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, span = batch.sparkSession, F.expr(f"interval {window}")
@@ -168,7 +174,7 @@ def stream_moving_avg(spark: SparkSession, root: str, max_files_per_trigger: int
     out = run_dir(spark, "stream_moving_avg")
     trades = table_stream(spark, root, "trades_eod", max_files_per_trigger)
     _run(start_moving_avg(trades, f"{out}/trades", f"{out}/moving_avg", f"{out}/checkpoint"))
-    return latest_results(read_dated(spark, f"{out}/moving_avg")).select(*MOVING_AVG_COLUMNS)
+    return read_results(spark, f"{out}/moving_avg").select(*MOVING_AVG_COLUMNS)
 
 
 # ---------------------------------------------------------------- latest quote
@@ -261,7 +267,7 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
     computed anew from the trades of their symbols and added to the report, so that
     it grows with what a batch changes. A trading day that the report has no row of
     yet becomes the prior day of the next one, whose rows are all computed anew.
-    Readers take :func:`latest_results`.
+    Readers take :func:`read_results`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -283,11 +289,15 @@ def start_quote_report(events: DataFrame, trades_path: str, quotes_path: str, re
         quotes = read_dated(spark, quotes_path).where(F.col("trade_dt").isin(dates))
         reached = reached_quotes(quotes.where(~F.col("trade_dt").isin(whole)), trades.where(F.col("trade_dt").isin(t_dates)),
                                  new_quotes, new_trades, calendar)
+        # Batches are corrected before they are stored: with one for each date, the tables have one row for each record.
+        corrected = bool(whole) and written_once(spark, trades_path), written_once(spark, quotes_path)
+        if corrected[1]:
+            reached = materialize(reached, "reached")
         if whole:
             reached = reached.unionByName(quotes.where(F.col("trade_dt").isin(whole)))
         else:
             trades = trades.join(with_complete_key(rows).select("symbol").distinct(), "symbol", "left_semi")
-        add_results(report_path, build_quote_report(trades, reached, dates=dates, calendar=calendar), batch_id)
+        add_results(report_path, build_quote_report(trades, reached, dates=dates, calendar=calendar, corrected=corrected), batch_id)
 
     return start_batches(events, handle, checkpoint)
 
@@ -299,4 +309,4 @@ def stream_quote_report(spark: SparkSession, root: str, max_files_per_trigger: i
     q = table_stream(spark, root, "quotes_eod", max_files_per_trigger)
     events = t.unionByName(q, allowMissingColumns=True)
     _run(start_quote_report(events, f"{out}/trades", f"{out}/quotes", f"{out}/report", f"{out}/checkpoint"))
-    return latest_results(read_dated(spark, f"{out}/report")).select(*REPORT_COLUMNS)
+    return read_results(spark, f"{out}/report").select(*REPORT_COLUMNS)
