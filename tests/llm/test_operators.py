@@ -4,17 +4,19 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ticktape.llm import (chat_format, components, decontamination, embedding_dedup, id_filters, language_id, mixing, ngram_join,
-                          passages, repeated_strings, sharding, url_filters)
+                          passages, repeated_strings, sharding, url_filters, words)
 from ticktape.llm.suffix_array import suffix_array
 
 SYLLABLES = "ka to mi ren sul vo da pi lo ne sha gru bel tan wi".split()
@@ -305,3 +307,15 @@ def test_texts_stay_where_they_are_when_similar_documents_go(spark, docs, tmp_pa
     kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan, plan
+
+
+def test_text_steps_take_memory_in_proportion_to_a_piece():
+    rng = random.Random(4)
+    text = prose(rng, 3000)
+    batch = pa.record_batch({"text": [text] * (6_000_000 // len(text))})
+    tracemalloc.start()
+    for part in words.pieces(batch):
+        decontamination.templates(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120_000_000

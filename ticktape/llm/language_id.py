@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.tables import read
+from ticktape.llm.words import release_memory
 
 WIDTH = 1024
 UNKNOWN = "und"
@@ -74,8 +75,10 @@ def profiles(texts: pd.Series) -> np.ndarray:
                 pieces, owners, size = [], [], 0
     if pieces:
         _add_profiles(pieces, owners, out)
-    length = np.linalg.norm(out, axis=1, keepdims=True)
-    return out / np.where(length > 0, length, 1)
+    for a in range(0, len(out), TEXTS):
+        length = np.linalg.norm(out[a : a + TEXTS], axis=1, keepdims=True)
+        out[a : a + TEXTS] /= np.where(length > 0, length, 1)
+    return out
 
 
 def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
@@ -98,7 +101,10 @@ def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndar
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 # Whole numbers add up to the same in any order.
-                sums[lang] = sums.get(lang, 0) + np.rint(profiles(texts) * 1e6).astype(np.int64).sum(axis=0)
+                found = profiles(texts)
+                for a in range(0, len(found), TEXTS):
+                    sums[lang] = sums.get(lang, 0) + np.rint(found[a : a + TEXTS] * 1e6).astype(np.int64).sum(axis=0)
+            release_memory()
         if sums:
             yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
 
@@ -128,6 +134,8 @@ def language_of(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column
             score, lettered = known @ matrix.T, known.any(axis=1)
             yield pd.DataFrame({"lang": np.where(lettered, names[score.argmax(axis=1)], UNKNOWN),
                                 "score": np.where(lettered, np.clip(score.max(axis=1), 0, 1), 0).astype(np.float64)})
+            del known
+            release_memory()
 
     return predict(text)
 
