@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ticktape.operators.calendar import trading_calendar
-from ticktape.plans import jobs, restatements
+from ticktape.plans import eod, jobs, restatements
 from ticktape.plans.report import build_quote_report
 from ticktape.schema import REPORT_COLUMNS
 from ticktape.sources.dated_tables import read_dated
@@ -86,6 +86,19 @@ def test_runs_keep_one_report(spark, sf, files, days, tmp_path, monkeypatch):
         assert {r.run_dt for r in read_dated(spark, report).where(f"trade_dt >= '{days[0]}'").select("run_dt").collect()} == {days[2]}
 
 
+def test_stored_tables_are_checked_once_for_all_days(spark, sf, files, tmp_path, monkeypatch):
+    trades, quotes, report = run_all(spark, sf, files, str(tmp_path))
+    check, checked = eod.require_unique_keys, []
+
+    def counted(table, path, *rest):
+        checked.append(path)
+        return check(table, path, *rest)
+
+    monkeypatch.setattr(eod, "require_unique_keys", counted)
+    jobs.run_days(spark, files, trades, quotes, report, f"{tmp_path}/runs")
+    assert sorted(checked) == sorted([trades, quotes])
+
+
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_restatements(spark, request, folder):
     root = request.getfixturevalue(folder)

@@ -81,12 +81,15 @@ def incoming_versions(landing: DataFrame, rec_class: str) -> DataFrame:
             .select(*TABLE_COLUMNS[rec_class]))
 
 
-def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame, rec_class: str) -> list:
+def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame, rec_class: str,
+                     unique: set[str] | None = None) -> list:
     """Upsert ``incoming`` versions into the stored table at ``table_path`` by KEY.
 
     The whole table is checked for one row per key. Only the trade dates receiving
     rows are merged (latest arrival, then greatest prices and sizes) and rewritten.
     They replace the stored ones only once the check has passed. Returns the dates rewritten.
+    ``unique`` names tables that passed the check earlier in the same job and were only
+    merged into since; they aren't checked again, and this one is added.
     """
     cols = TABLE_COLUMNS[rec_class]
     dates = sorted(r.trade_dt for r in incoming.select("trade_dt").distinct().collect())
@@ -95,9 +98,11 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame,
     table = read_dated(spark, table_path).select(*cols)
     stored = table.where(F.col("trade_dt").isin(dates))
     merged = latest_versions(stored.unionByName(incoming.select(*cols)))
-    _, run = run_concurrently(lambda: require_unique_keys(table, table_path, REQUIRED[rec_class]),
-                                 lambda: write_run(merged, table_path))
+    unique = set() if unique is None else unique
+    check = [] if table_path in unique else [lambda: require_unique_keys(table, table_path, REQUIRED[rec_class])]
+    *_, run = run_concurrently(*check, lambda: write_run(merged, table_path))
     publish_run(merged, table_path, run)
+    unique.add(table_path)
     return dates
 
 

@@ -67,15 +67,18 @@ def stage_both(spark: SparkSession, root: str, out: str) -> list[str]:
         lambda: stage_stored_table(spark, read_quotes(spark, root), f"{out}/quotes"))
 
 
-def merge_landing(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str) -> tuple[bool, bool]:
+def merge_landing(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str,
+                  unique: set[str] | None = None) -> tuple[bool, bool]:
     """Upsert the landing trades and quotes into the stored tables.
 
-    Returns whether each table received rows: it was then checked as a whole and has one row for each key.
+    Returns whether each table is known to have one row for each key: it was checked as a
+    whole when it received rows, now or earlier in the same job (see ``merge_into_table`` for ``unique``).
     """
-    t, q = run_concurrently(
-        lambda: merge_into_table(spark, trades_path, incoming_versions(landing, TRADE), TRADE),
-        lambda: merge_into_table(spark, quotes_path, incoming_versions(landing, QUOTE), QUOTE))
-    return bool(t), bool(q)
+    unique = set() if unique is None else unique
+    run_concurrently(
+        lambda: merge_into_table(spark, trades_path, incoming_versions(landing, TRADE), TRADE, unique),
+        lambda: merge_into_table(spark, quotes_path, incoming_versions(landing, QUOTE), QUOTE, unique))
+    return trades_path in unique, quotes_path in unique
 
 
 def affected_dates(landing: DataFrame, calendar: DataFrame) -> list[_dt.date]:
@@ -92,12 +95,13 @@ def affected_dates(landing: DataFrame, calendar: DataFrame) -> list[_dt.date]:
 
 
 def job_refresh_report(spark: SparkSession, landing: DataFrame, trades_path: str, quotes_path: str,
-                       report_path: str, **marks: Column) -> list[_dt.date]:
+                       report_path: str, unique: set[str] | None = None, **marks: Column) -> list[_dt.date]:
     """Merge late corrections into the stored tables, then rewrite the report dates they change.
 
+    ``unique``: see ``merge_into_table``.
     ``marks`` are further columns of the rewritten rows, for a report that has them.
     """
-    corrected = merge_landing(spark, landing, trades_path, quotes_path)
+    corrected = merge_landing(spark, landing, trades_path, quotes_path, unique)
     trades, quotes = read_dated(spark, trades_path), read_dated(spark, quotes_path)
     calendar = calendar_of(spark, stored_dates(spark, trades_path) | stored_dates(spark, quotes_path))
     dates = affected_dates(landing, calendar)
@@ -114,25 +118,27 @@ def job_start_report(spark: SparkSession, trades_path: str, quotes_path: str, re
 
 
 def job_daily_run(spark: SparkSession, files: str, feed_dt: _dt.date, trades_path: str, quotes_path: str,
-                  report_path: str, work: str) -> list[_dt.date]:
+                  report_path: str, work: str, unique: set[str] | None = None) -> list[_dt.date]:
     """One day's operation: its feed files are ingested, merged into the stored tables and brought into the report.
 
     ``files`` has the feeds' text files (see ``sources.feeds``). Bad lines end up in
     ``work/quarantine`` with their file and line number. Only the report dates that
     the day's records change are replaced; they get ``run_dt``. A run that was
     stopped anywhere can be repeated: every step replaces what the same step of the
-    stopped run left, and merging the same records again changes nothing.
+    stopped run left, and merging the same records again changes nothing. ``unique``:
+    see ``merge_into_table``.
     """
     csv, json = (scan_feed_files(spark, files, feed, dates=[feed_dt]) for feed in (CSV, JSON))
     job_ingest(csv, json, f"{work}/landing", f"{work}/quarantine")
     landing = spark.read.schema(LANDING_SCHEMA).parquet(f"{work}/landing")
-    return job_refresh_report(spark, landing, trades_path, quotes_path, report_path, run_dt=F.lit(feed_dt))
+    return job_refresh_report(spark, landing, trades_path, quotes_path, report_path, unique, run_dt=F.lit(feed_dt))
 
 
 def run_days(spark: SparkSession, files: str, trades_path: str, quotes_path: str, report_path: str, work: str) -> None:
-    """A daily run for every feed date that has files, in order."""
+    """A daily run for every feed date that has files, in order; the stored tables are checked as a whole once."""
+    unique: set[str] = set()
     for feed_dt in sorted({*feed_file_dates(spark, files, CSV), *feed_file_dates(spark, files, JSON)}):
-        job_daily_run(spark, files, feed_dt, trades_path, quotes_path, report_path, f"{work}/{feed_dt.isoformat()}")
+        job_daily_run(spark, files, feed_dt, trades_path, quotes_path, report_path, f"{work}/{feed_dt.isoformat()}", unique)
 
 
 def refresh_report_after_corrections(spark: SparkSession, root: str) -> DataFrame:
