@@ -355,3 +355,14 @@ def test_text_steps_take_memory_in_proportion_to_a_piece():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 120_000_000
+
+
+def test_profiles_take_little_memory_with_many_different_letters():
+    rng = np.random.default_rng(4)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x4E00 + 500, 1000))) for _ in range(256)]
+    tracemalloc.start()
+    found = language_id.profiles(pd.Series(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.any(axis=1).all()
+    assert peak < 100_000_000

@@ -9,11 +9,12 @@ its profile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ UNKNOWN = "und"
 SAMPLE = 3000
 #: Characters and texts that are worked on at a time; longer texts are added up piece by piece.
 PIECE, TEXTS = 1 << 18, 256
+#: Three-letter vectors that are made at a time.
+GRAMS = 1024
 
 
 @lru_cache(maxsize=20_000)
@@ -52,15 +55,20 @@ def _add_profiles(texts: list[str], owners: list[int], out: np.ndarray) -> None:
     grams, gram = np.unique(grams[whole], return_inverse=True)
     vectors = np.stack([letter_vector(0), *map(letter_vector, found.tolist())])
     parts = [np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1), vectors]
-    counts = np.bincount(owner[:-2][whole] * len(grams) + gram, minlength=len(texts) * len(grams)).reshape(len(texts), -1)
-    for a in range(0, len(grams), 8192):
-        g = grams[a : a + 8192]
-        bound = (parts[0][g // size**2] * parts[1][g // size % size] * parts[2][g % size]).astype(np.float32)
+    # How often each text has each of its own grams, in the order of grams: most texts lack most of them.
+    cells, counts = np.unique(gram * len(texts) + owner[:-2][whole], return_counts=True)
+    gram, owner = np.divmod(cells, len(texts))
+    for a in range(0, len(grams), GRAMS):
+        g = grams[a : a + GRAMS]
+        own = slice(*np.searchsorted(gram, [a, a + GRAMS]))
         # Damped, so that a line repeated many times doesn't outweigh the rest.
-        np.add.at(out, owners, np.log1p(counts[:, a : a + 8192], dtype=np.float32) @ bound)
+        often = np.zeros((len(texts), len(g)), np.float32)
+        often[owner[own], gram[own] - a] = np.log1p(counts[own], dtype=np.float32)
+        bound = (parts[0][g // size**2] * parts[1][g // size % size] * parts[2][g % size]).astype(np.float32)
+        np.add.at(out, owners, often @ bound)
 
 
-def profiles(texts: pd.Series) -> np.ndarray:
+def profiles(texts: Sequence[str | None]) -> np.ndarray:
     """One row of length 1 for every text; zeros for a null text or one without letters."""
     out = np.zeros((len(texts), WIDTH), np.float32)
     pieces, owners, size = [], [], 0
@@ -75,12 +83,17 @@ def profiles(texts: pd.Series) -> np.ndarray:
                 pieces, owners, size = [], [], 0
     if pieces:
         _add_profiles(pieces, owners, out)
-    for a in range(0, len(out), TEXTS):
-        length = np.linalg.norm(out[a : a + TEXTS], axis=1, keepdims=True)
-        out[a : a + TEXTS] /= np.where(length > 0, length, 1)
+    length = np.linalg.norm(out, axis=1, keepdims=True)
+    out /= np.where(length > 0, length, 1)
     return out
 
 
+def _in_parts(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The profiles of a column, ``TEXTS`` rows at a time."""
+    for a in range(0, len(texts), TEXTS):
+        yield profiles(texts.slice(a, TEXTS).to_pylist())
+
+
 def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """A prototype for every non-null ``lang`` of ``docs`` (``doc_id, text, lang``).
 
@@ -96,19 +109,19 @@ def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndar
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
                         < F.element_at(share, F.col("lang")))
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                # Whole numbers add up to the same in any order.
-                found = profiles(texts)
-                for a in range(0, len(found), TEXTS):
-                    sums[lang] = sums.get(lang, 0) + np.rint(found[a : a + TEXTS] * 1e6).astype(np.int64).sum(axis=0)
+            for lang in batch.column("lang").unique():
+                own = batch.filter(pc.equal(batch.column("lang"), lang))
+                for found in _in_parts(own.column("text")):
+                    # Whole numbers add up to the same in any order.
+                    sums[lang.as_py()] = sums.get(lang.as_py(), 0) + np.rint(found * 1e6).astype(np.int64).sum(axis=0)
             release_memory()
         if sums:
-            yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
+            yield pa.record_batch([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.int64()))], ["lang", "profile"])
 
-    rows = (chosen.select("lang", "text").mapInPandas(add_up, "lang string, profile array<long>")
+    rows = (chosen.select("lang", "text").mapInArrow(add_up, "lang string, profile array<long>")
             .select("lang", F.posexplode("profile").alias("place", "value"))
             .groupBy("lang", "place").agg(F.sum("value").alias("value"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("profile"))
@@ -127,14 +140,15 @@ def language_of(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column
     names = np.array(sorted(prototypes) or [None], object)
     matrix = np.stack([prototypes.get(n, np.zeros(WIDTH)) for n in names]).astype(np.float32)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            known = profiles(texts)
-            score, lettered = known @ matrix.T, known.any(axis=1)
-            yield pd.DataFrame({"lang": np.where(lettered, names[score.argmax(axis=1)], UNKNOWN),
-                                "score": np.where(lettered, np.clip(score.max(axis=1), 0, 1), 0).astype(np.float64)})
-            del known
+            langs, scores = [], []
+            for known in _in_parts(texts):
+                score, lettered = known @ matrix.T, known.any(axis=1)
+                langs += np.where(lettered, names[score.argmax(axis=1)], UNKNOWN).tolist()
+                scores.append(np.where(lettered, np.clip(score.max(axis=1), 0, 1), 0).astype(np.float64))
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(np.concatenate([*scores, np.zeros(0)]))], ["lang", "score"])
             release_memory()
 
     return predict(text)
