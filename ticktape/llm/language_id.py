@@ -9,7 +9,7 @@ its profile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,7 @@ SAMPLE = 3000
 #: Characters and texts that are worked on at a time; longer texts are added up piece by piece.
 PIECE, TEXTS = 1 << 18, 256
 #: Three-letter vectors that are made at a time.
-GRAMS = 1024
+GRAMS = 8192
 
 
 @lru_cache(maxsize=20_000)
@@ -64,34 +64,45 @@ def _add_profiles(texts: list[str], owners: list[int], out: np.ndarray) -> None:
         # Damped, so that a line repeated many times doesn't outweigh the rest.
         often = np.zeros((len(texts), len(g)), np.float32)
         often[owner[own], gram[own] - a] = np.log1p(counts[own], dtype=np.float32)
-        bound = (parts[0][g // size**2] * parts[1][g // size % size] * parts[2][g % size]).astype(np.float32)
+        bound = parts[0][g // size**2].astype(np.float32)
+        bound *= parts[1][g // size % size]
+        bound *= parts[2][g % size]
         np.add.at(out, owners, often @ bound)
+        del bound  # else there are two while the next is made
 
 
-def profiles(texts: Sequence[str | None]) -> np.ndarray:
-    """One row of length 1 for every text; zeros for a null text or one without letters."""
-    out = np.zeros((len(texts), WIDTH), np.float32)
+def _in_parts(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """The rows of ``profiles``, some hundred at a time."""
+    out, row = np.zeros((TEXTS, WIDTH), np.float32), 0
     pieces, owners, size = [], [], 0
-    for i, text in enumerate(texts):
+
+    def finished() -> np.ndarray:
+        length = np.linalg.norm(out[:row], axis=1, keepdims=True)
+        return out[:row] / np.where(length > 0, length, 1)
+
+    for text in texts:
+        if row == len(out):
+            out = np.concatenate([out, np.zeros_like(out)])
         text = f"\0{text or ''}\0"  # the first and the last word have an end on both sides too
         for a in range(0, len(text), PIECE):
             pieces.append(text[max(0, a - 2) : a + PIECE].lower())
-            owners.append(i)
+            owners.append(row)
             size += len(pieces[-1])
             if size >= PIECE or len(pieces) >= TEXTS:
                 _add_profiles(pieces, owners, out)
                 pieces, owners, size = [], [], 0
+        row += 1
+        if not pieces:
+            yield finished()
+            out, row = np.zeros((TEXTS, WIDTH), np.float32), 0
     if pieces:
         _add_profiles(pieces, owners, out)
-    length = np.linalg.norm(out, axis=1, keepdims=True)
-    out /= np.where(length > 0, length, 1)
-    return out
+        yield finished()
 
 
-def _in_parts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The profiles of a column, ``TEXTS`` rows at a time."""
-    for a in range(0, len(texts), TEXTS):
-        yield profiles(texts.slice(a, TEXTS).to_pylist())
+def profiles(texts: Iterable[str | None]) -> np.ndarray:
+    """One row of length 1 for every text; zeros for a null text or one without letters."""
+    return np.concatenate([np.zeros((0, WIDTH), np.float32), *_in_parts(texts)])
 
 
 def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
@@ -114,7 +125,7 @@ def learn_prototypes(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndar
         for batch in batches:
             for lang in batch.column("lang").unique():
                 own = batch.filter(pc.equal(batch.column("lang"), lang))
-                for found in _in_parts(own.column("text")):
+                for found in _in_parts(x.as_py() for x in own.column("text")):
                     # Whole numbers add up to the same in any order.
                     sums[lang.as_py()] = sums.get(lang.as_py(), 0) + np.rint(found * 1e6).astype(np.int64).sum(axis=0)
             release_memory()
@@ -144,7 +155,7 @@ def language_of(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             langs, scores = [], []
-            for known in _in_parts(texts):
+            for known in _in_parts(x.as_py() for x in texts):
                 score, lettered = known @ matrix.T, known.any(axis=1)
                 langs += np.where(lettered, names[score.argmax(axis=1)], UNKNOWN).tolist()
                 scores.append(np.where(lettered, np.clip(score.max(axis=1), 0, 1), 0).astype(np.float64))
